@@ -1,0 +1,53 @@
+"""Changing some rows of a stored table while rewriting as few of its partitions as possible."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.joins import lookup
+from starmart.sources.layer import Layer, TableFiles
+
+Partitions = Collection[int | None]
+
+
+def partitions_of(rows: DataFrame, column: Column | str) -> set[int | None]:
+    """The distinct values of a partition column: a few years or buckets, never data."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The partition of a row in a table that has no date to be partitioned by."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``other``. Null equals null."""
+    key = F.struct(*keys).alias("_row_key")
+    return lookup(rows.select("*", key), other.select(key), "_row_key", "anti").drop("_row_key")
+
+
+def append_rows(
+    layer: Layer, name: str, rows: DataFrame, partition_by: str | None = None
+) -> TableFiles:
+    """Add rows to a table, which is made if the layer lacks it. The caller publishes."""
+    return layer.append(name, rows) if name in layer else layer.write(name, rows, partition_by)
+
+
+def replace_rows(
+    layer: Layer,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    stale: Partitions,
+    removed: DataFrame | None = None,
+) -> TableFiles:
+    """Put ``rows`` in place of the stored rows with the same keys, or with those of ``removed``.
+
+    ``stale`` lists the partitions that hold such stored rows, and only these are rewritten. Rows
+    that belong in other partitions are added to them as new files. The caller publishes.
+    """
+    if stale:
+        kept = without_keys(layer.read(name, stale), rows if removed is None else removed, keys)
+        rows = kept.unionByName(rows.select(*kept.columns))
+    return layer.append(name, rows, replacing=stale)

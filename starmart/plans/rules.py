@@ -1,0 +1,168 @@
+"""The business rules that turn raw rows of the order system into rows fit for the mart.
+
+Batch loads, streams and reports all clean through this module, so they agree on what counts.
+"""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.operators.cleaning import (
+    accepted_rows,
+    clean_text,
+    correct_values,
+    newest,
+    split_rejects,
+)
+from starmart.operators.dimensions import collect_dates
+from starmart.operators.joins import lookup
+from starmart.schemas import CATEGORY, CUSTOMER, PRODUCT, UNKNOWN_TEXT, Dimension
+from starmart.sources.extracts import Source, extract_table
+from starmart.sources.layer import Layer
+
+# What a row must meet to be loaded, by the reason that it is given otherwise, in order.
+LINE_RULES = {
+    "missing_order_id": "order_id IS NOT NULL",
+    "bad_quantity": "quantity > 0",
+    "bad_unit_price": "unit_price >= 0",
+}
+PAYMENT_RULES = {
+    "missing_payment_id": "payment_id IS NOT NULL",
+    "missing_payment_date": "payment_date IS NOT NULL",
+    "missing_amount": "amount IS NOT NULL",
+}
+HEADER_RULES = {"missing_order_id": "order_id IS NOT NULL"}
+
+MERGES = "customer_merges"
+MASTER_TABLES = {"src_customer": CUSTOMER, "src_product": PRODUCT, "src_category": CATEGORY}
+_TRANSACTION_RULES = {
+    "order_header": HEADER_RULES,
+    "order_line": LINE_RULES,
+    "payment": PAYMENT_RULES,
+}
+_BOUNDS = {"credit_limit": (0, None)}
+
+
+def rejects_table(name: str) -> str:
+    """The table in which the rejected rows of a source table are kept."""
+    return f"rejected_{name}"
+
+
+def split_master_rows(rows: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+    """Split master data by whether it has a natural key. A text key is tidied first."""
+    key = dimension.natural_key
+    if dimension.is_text(key):
+        rows = clean_text(rows, [key])
+    return split_rejects(rows, {f"missing_{key}": f"{key} IS NOT NULL"})
+
+
+def clean_attributes(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Tidy the text, label missing text as unknown and raise a negative credit limit to 0."""
+    bounds = {name: limits for name, limits in _BOUNDS.items() if name in dimension.attributes}
+    labels = dict.fromkeys(dimension.labels, UNKNOWN_TEXT)
+    texts = [name for name in dimension.attributes if dimension.is_text(name)]
+    return correct_values(clean_text(rows, texts), bounds=bounds, defaults=labels)
+
+
+def newest_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """The newest row of each member, with its attributes as the source has them."""
+    accepted, _ = split_master_rows(rows, dimension)
+    return newest(accepted, [dimension.natural_key])
+
+
+def clean_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """The newest row of each member, cleaned."""
+    return clean_attributes(newest_members(rows, dimension), dimension)
+
+
+def clean_changes(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Every row of a change feed that names a member, cleaned."""
+    accepted, _ = split_master_rows(rows, dimension)
+    return clean_attributes(accepted, dimension)
+
+
+def newest_headers(headers: DataFrame) -> DataFrame:
+    """The header that counts for each order: a correction replaces the entry before it."""
+    return newest(accepted_rows(headers, HEADER_RULES), ["order_id"])
+
+
+class CleanSource:
+    """Cleaned views of a source's tables. A table is opened only when a view needs it.
+
+    ``merges`` lists each ``customer_id`` that was merged away with its ``survivor_id``. The source
+    is then read as if those customers had always ordered and paid under the surviving id.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, merges: DataFrame | None = None):
+        self.spark = spark
+        self._source = source
+        self._merges = merges
+        self._opened: dict[str, DataFrame] = {}
+
+    @classmethod
+    def for_mart(cls, source: Source, mart: Layer) -> "CleanSource":
+        """The source with the customer merges that were made in ``mart``, so that they last."""
+        return cls(mart.spark, source, mart.read(MERGES) if MERGES in mart else None)
+
+    def raw(self, name: str) -> DataFrame:
+        """A table before any cleaning."""
+        if name not in self._opened:
+            self._opened[name] = self._merged(name, extract_table(self.spark, self._source, name))
+        return self._opened[name]
+
+    def rejected(self, name: str) -> DataFrame:
+        """The rows of a source table that are not loaded, each with its ``reject_reason``."""
+        if name in MASTER_TABLES:
+            return split_master_rows(self.raw(name), MASTER_TABLES[name])[1]
+        return split_rejects(self.raw(name), _TRANSACTION_RULES[name])[1]
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """One cleaned row per customer."""
+        return clean_members(self.raw("src_customer"), CUSTOMER)
+
+    @cached_property
+    def customer_changes(self) -> DataFrame:
+        """The cleaned rows of the customer change feed."""
+        return clean_changes(self.raw("customer_update"), CUSTOMER)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """One cleaned row per product."""
+        return clean_members(self.raw("src_product"), PRODUCT)
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        """One cleaned row per category."""
+        return clean_members(self.raw("src_category"), CATEGORY)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """The customer and date of each order."""
+        columns = ["order_id", "customer_id", "order_date"]
+        return newest_headers(self.raw("order_header")).select(*columns)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The order lines that are sales. Repeats stay, since nothing identifies a line."""
+        return accepted_rows(self.raw("order_line"), LINE_RULES)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        """The usable payments, repeats and refunds included."""
+        return accepted_rows(self.raw("payment"), PAYMENT_RULES)
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        """The distinct days with an order or a payment."""
+        return collect_dates((self.headers, "order_date"), (self.payments, "payment_date"))
+
+    def _merged(self, name: str, table: DataFrame) -> DataFrame:
+        if self._merges is None or "customer_id" not in table.columns:
+            return table
+        if name == "src_customer":
+            return lookup(table, self._merges, "customer_id", "anti")
+        mapped = lookup(table, self._merges, "customer_id")
+        owner = F.coalesce("survivor_id", "customer_id")
+        return mapped.withColumn("customer_id", owner).select(*table.columns)

@@ -1,0 +1,55 @@
+"""Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="starmart-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder, filed under the id of the Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/starmart-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and freeze it, partitions and row order included."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` within a block. It keeps its lineage, so lost partitions are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and continue from a Parquet copy of it.
+
+    Unlike a checkpoint, the copy can be read column by column and has a measured size, which is
+    what later joins need to choose between a broadcast and a shuffle.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
