@@ -9,7 +9,14 @@ from importlib import resources
 
 
 def definition(package: str, name: str) -> str:
-    """One statement for ``<package>/sql/<name>.sql``, with the shared views that it may use."""
-    views = resources.files("starmart").joinpath("sql/cleaned_sources.sql").read_text("utf-8")
-    query = resources.files(package).joinpath(f"sql/{name}.sql").read_text("utf-8")
-    return f"{views}\nSELECT * FROM (\n{query}\n)"
+    """The complete statement for ``<package>/sql/<name>.sql``."""
+    return with_shared_views(_read(package, name))
+
+
+def with_shared_views(query: str) -> str:
+    """Put the views of cleaned sources, first-load dimensions and facts in front of a query."""
+    return f"{_read('starmart', 'cleaned_sources')}\nSELECT * FROM (\n{query}\n)"
+
+
+def _read(package: str, name: str) -> str:
+    return resources.files(package).joinpath(f"sql/{name}.sql").read_text("utf-8")

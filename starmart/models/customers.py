@@ -15,6 +15,8 @@ from starmart.sources.extracts import Source
 from starmart.sources.scratch import checkpoint
 
 _PROFILE = ("recency_days", "order_count", "revenue")
+# Keeps a few orders on neighbouring days from looking like a very fast pace.
+_PACE_PADDING_DAYS = 90
 
 
 def customer_segments(
@@ -50,40 +52,31 @@ def churn_scores(spark: SparkSession, source: Source, cutoff: date = CUTOFF) ->
 
 
 def _buyers_by_year(star: Star, cutoff: date) -> DataFrame:
-    """Each recent buyer as seen from ``cutoff`` and from a year before, looking back two years."""
+    """The buyers of the twelve months before ``cutoff``, and those of the twelve before that."""
     days = (
         star.order_totals()
         .groupBy("customer_key", "date")
-        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+        .count()
         .join(star.customers.select("customer_key", "customer_id"), "customer_key")
         .withColumn("years_back", F.explode(F.lit([0, 1])))
         .withColumn("seen_on", F.add_months(F.lit(cutoff), -12 * F.col("years_back")))
+        .where("date >= add_months(seen_on, -12) AND date < add_months(seen_on, 12)")
     )
-
-    def within(first_month: int, end_month: int) -> Column:
-        start, end = (F.add_months("seen_on", months) for months in (first_month, end_month))
-        return (F.col("date") >= start) & (F.col("date") < end)
-
-    def total(column: str, months: int) -> Column:
-        return F.sum(F.when(within(-months, 0), F.col(column)).otherwise(0))
-
-    age = F.when(within(-24, 0), F.datediff("seen_on", "date"))
+    is_past = F.col("date") < F.col("seen_on")
+    age = F.when(is_past, F.datediff("seen_on", "date"))
     return (
-        days.where(within(-24, 12))
-        .groupBy("customer_id", "years_back")
+        days.groupBy("customer_id", "years_back")
         .agg(
             F.min(age).alias("recency"),
-            F.max(age).alias("tenure"),
-            *[total("orders", months).alias(f"orders_{months}m") for months in (3, 12, 24)],
-            total("revenue", 12).alias("revenue_12m"),
-            (~F.max(within(0, 12))).alias("churned"),
+            (F.max(age) - F.min(age)).alias("active_days"),
+            F.sum(F.when(is_past, F.col("count"))).alias("orders"),
+            F.every(is_past).alias("churned"),
         )
-        .where("orders_12m > 0")
+        .where("orders > 0")
     )
 
 
 def _churn_features() -> list[Column]:
-    # How many orders the customer's usual pace would have brought during its present silence.
-    orders_missed = F.col("recency") * F.col("orders_24m") / (F.col("tenure") - F.col("recency") + 90)
-    counts = ["recency", "tenure", "orders_3m", "orders_12m", "orders_24m", "revenue_12m"]
-    return [F.col("recency"), *map(F.log1p, [orders_missed, *counts])]
+    """Recency, frequency, and the orders that the usual pace would have brought in the silence."""
+    orders_missed = F.col("recency") * F.col("orders") / (F.col("active_days") + _PACE_PADDING_DAYS)
+    return [F.col("recency"), *map(F.log1p, ["recency", "orders", orders_missed])]

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.models import CUTOFF
@@ -18,6 +18,7 @@ RECENT_BUYER_WEIGHT = 10
 PRIOR_PURCHASES = 30
 # The shelf that holds all products. No category can have this name, since blank text is null.
 _EVERYTHING = ""
+_RANKS_PER_RUN = 10_000
 
 
 def product_recommendations(
@@ -42,12 +43,8 @@ def product_recommendations(
     everyone = shelved.groupBy("shelf").agg(F.count("*").alias("bought_by_all"))
     expected = PRIOR_PURCHASES * F.col("bought_by_all") / owned.count()
     boost = F.when(F.col("shelf") == _EVERYTHING, 1.0).otherwise(1 + F.col("bought") / expected)
-    ranks = F.explode(F.sequence(F.lit(1), F.col("bought") + count))
-    slots = materialize(
-        lookup(tastes, everyone, "shelf", census=shelved).select(
-            "customer_id", "shelf", boost.alias("boost"), ranks.alias("rank")
-        )
-    )
+    boosts = lookup(tastes, everyone, "shelf", census=shelved).withColumn("boost", boost)
+    slots = materialize(_first_ranks(boosts, F.col("bought") + count))
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup(slots, ranked, ["shelf", "rank"], "inner")
@@ -59,6 +56,14 @@ def product_recommendations(
     )
 
 
+def _first_ranks(boosts: DataFrame, depth: Column) -> DataFrame:
+    """One row per rank from 1 to ``depth``. A large customer's are made in runs, by many tasks."""
+    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_RUN)))
+    runs = boosts.withColumn("start", starts).repartition("customer_id", "shelf", "start")
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_RUN - 1, depth))
+    return runs.select("customer_id", "shelf", "boost", F.explode(ranks).alias("rank"))
+
+
 def _purchases(star: Star, cutoff: date) -> DataFrame:
     """Each known customer's distinct listed products before ``cutoff``, weighted by recency."""
     bought = materialize(

@@ -1,68 +1,81 @@
 """Exact counts of the items that share baskets, for baskets of any size.
 
-An ordinary basket is gathered into an array and its pairs are counted where it lies. A bulk basket,
-one with more than ``max_rows`` rows, could have the square of the catalogue in pairs, and is never
-gathered. For those a prefix filter applies (Chaudhuri, Ganti and Kaushik, 2006): each item defers
-its ``support - 1`` largest bulk baskets. Two items that share ``support`` baskets must then meet in
-one that neither deferred, so deferred baskets propose no pairs. They are only probed to complete
-the counts of pairs found elsewhere.
+An ordinary basket is gathered into an array of bounded length, and its pairs are counted where it
+lies. A bulk basket could have the square of the catalogue in pairs, and is never gathered. For those
+a prefix filter applies (Chaudhuri, Ganti and Kaushik, 2006): each item defers its ``support - 1``
+largest bulk baskets. Two items that share ``support`` baskets must then meet in one that neither
+deferred, so deferred baskets propose no pairs. They are only probed, to complete the counts of
+pairs that were found elsewhere.
 """
 
-from functools import cached_property
+import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, shuffle_partitions
 from starmart.sources.scratch import materialize
 
+# A basket with more rows than this is a bulk basket. It affects how work is done, not the result.
 MAX_ORDINARY_ROWS = 512
 PAIR = ["item_a", "item_b"]
 
 
 class Baskets:
-    """Baskets from rows of non-null ``basket`` and ``item``. Repeated rows count once."""
-
-    def __init__(self, rows: DataFrame, max_rows: int = MAX_ORDINARY_ROWS):
+    """Baskets from rows of non-null ``basket`` and ``item``. Repeated rows count once.
+
+    ``count`` is the number of baskets. Items are frequent together if at least ``support`` baskets
+    hold them: ``min_baskets``, or the share ``min_share`` of all baskets if that is more.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        min_baskets: int,
+        min_share: float = 0.0,
+        max_rows: int = MAX_ORDINARY_ROWS,
+    ):
+        rows = materialize(rows)
+        sizes = _count_by(rows, ["basket"], "size")
+        self.count, largest = sizes.agg(F.count("*"), F.max("size")).first()
+        self.support = max(min_baskets, math.ceil(Fraction(str(min_share)) * self.count))
         self._max_rows = max_rows
-        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
-        bulk_sizes = materialize(sizes.where(F.col("size") > max_rows))
+        if min_share:
+            # Only few items can reach a fixed share, so most rows go before any pair is formed.
+            common = self._frequent(_count_by(rows, ["item"]))
+            rows = lookup(rows, materialize(common), "item", "semi")
         self._bulk = None
-        if not bulk_sizes.isEmpty():
-            self._bulk = materialize(lookup(rows, bulk_sizes, "basket", "semi").distinct())
-            rows = lookup(rows, bulk_sizes, "basket", "anti")
+        if self.count and largest > max_rows:
+            bulk_baskets = materialize(sizes.where(F.col("size") > max_rows))
+            self._bulk = materialize(lookup(rows, bulk_baskets, "basket", "semi").distinct())
+            rows = lookup(rows, bulk_baskets, "basket", "anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
-        self._ordinary = materialize(rows.groupBy("basket").agg(items))
-
-    @cached_property
-    def count(self) -> int:
-        """The number of baskets."""
-        bulk = 0 if self._bulk is None else self._bulk.select("basket").distinct().count()
-        return self._ordinary.count() + bulk
+        # Pairs outnumber rows, so this work is spread wider than its input's size would suggest.
+        spread = rows.repartition(shuffle_partitions(rows), "basket")
+        self._ordinary = materialize(spread.groupBy("basket").agg(items))
 
     def item_counts(self) -> DataFrame:
-        """Each ``item`` with its ``basket_count``."""
+        """The ``basket_count`` of each ``item`` that may be frequent."""
         items = self._ordinary.select(F.explode("items").alias("item"))
         if self._bulk is not None:
             items = items.unionByName(self._bulk.select("item"))
-        return items.groupBy("item").agg(F.count("*").alias("basket_count"))
+        return _count_by(items, ["item"])
 
-    def frequent_pairs(self, support: int) -> DataFrame:
-        """Every ``item_a < item_b`` that share at least ``support`` baskets, with ``basket_count``."""
+    def frequent_pairs(self) -> DataFrame:
+        """Every frequent ``item_a < item_b`` with its ``basket_count``."""
         if self._bulk is None:
-            counts = _count_by(self._ordinary_pairs(), PAIR)
-        else:
-            counts = self._count_with_bulk(support)
-        return counts.where(F.col("basket_count") >= support)
+            return self._frequent(_count_by(self._ordinary_pairs(), PAIR))
+        return self._frequent(self._count_with_bulk())
 
-    def frequent_sets(self, support: int) -> DataFrame:
-        """Every sorted array of two or more ``items`` in at least ``support`` baskets.
+    def frequent_sets(self) -> DataFrame:
+        """Every frequent set of two or more ``items``, as a sorted array, with its ``basket_count``.
 
         Sets grow one item at a time. An occurrence of a frequent set is extended only along the
         frequent pairs that start at its last item and occur in the same basket.
         """
-        pairs = materialize(self.frequent_pairs(support))
+        pairs = materialize(self.frequent_pairs())
         steps = materialize(self._occurrences(pairs.select(*PAIR)))
         found = [pairs.select(F.array(*PAIR).alias("items"), "basket_count")]
         occurrences = steps.select("basket", F.array(*PAIR).alias("items"))
@@ -72,13 +85,15 @@ class Baskets:
                 .join(steps, ["basket", "item_a"])
                 .select("basket", F.array_append("items", F.col("item_b")).alias("items"))
             )
-            counts = _count_by(extended, ["items"])
-            frequent = materialize(counts.where(F.col("basket_count") >= support))
+            frequent = materialize(self._frequent(_count_by(extended, ["items"])))
             if frequent.isEmpty():
                 return union_all(found)
             found.append(frequent)
             occurrences = lookup(extended, frequent, "items", "semi")
 
+    def _frequent(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("basket_count") >= self.support)
+
     def _ordinary_pairs(self) -> DataFrame:
         firsts = self._ordinary.selectExpr("basket", "items", "posexplode(items) AS (at, item_a)")
         later = "explode(slice(items, at + 2, size(items))) AS item_b"
@@ -96,11 +111,11 @@ class Baskets:
         """The rows whose bulk ``basket`` holds the item in the named column."""
         return lookup(rows, self._bulk.withColumnRenamed("item", item), ["basket", item], "semi")
 
-    def _count_with_bulk(self, support: int) -> DataFrame:
+    def _count_with_bulk(self) -> DataFrame:
         sized = lookup(self._bulk, _count_by(self._bulk, ["basket"], "size"), "basket")
         largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
         ranked = sized.withColumn("rank", F.row_number().over(largest_first))
-        deferred = materialize(ranked.where(F.col("rank") < support).select("basket", "item"))
+        deferred = materialize(ranked.where(F.col("rank") < self.support).select("basket", "item"))
         proposing = materialize(self._bulk.join(deferred, ["basket", "item"], "anti"))
         proposals = union_all([self._ordinary_pairs(), self._tiled_pairs(proposing)])
         candidates = materialize(_count_by(proposals, PAIR))
@@ -115,15 +130,15 @@ class Baskets:
         return counts.groupBy(*PAIR).agg(F.sum("basket_count").alias("basket_count"))
 
     def _tiled_pairs(self, members: DataFrame) -> DataFrame:
-        """Pair up a basket's items block against block, so that no task gets the whole square."""
+        """Pair up the proposing items block against block, so that no task gets a whole basket."""
         blocks = F.ceil(F.count("*") / self._max_rows).alias("blocks")
         placed = lookup(members, members.groupBy("basket").agg(blocks), "basket").withColumn(
             "block", F.pmod(F.xxhash64("item"), "blocks")
         )
-        every_block = "explode(sequence(0, blocks - 1))"
+        tile, every_block = ["basket", "x", "y"], "explode(sequence(0, blocks - 1))"
         rows = placed.selectExpr("basket", "item AS item_a", "block AS x", f"{every_block} AS y")
         columns = placed.selectExpr("basket", "item AS item_b", f"{every_block} AS x", "block AS y")
-        tiles = rows.join(columns.hint("merge"), ["basket", "x", "y"])
+        tiles = rows.repartition(shuffle_partitions(rows), *tile).join(columns.hint("merge"), tile)
         return tiles.where("item_a < item_b").select("basket", *PAIR)
 
 

@@ -1,13 +1,11 @@
-"""Exact percentiles and ranks. Both rank a histogram, so a frequent value is only one row."""
+"""Exact percentiles over groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
 from starmart.operators.ordering import running_totals
-from starmart.sources.scratch import materialize
 
 
 def exact_percentiles(
@@ -19,32 +17,14 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, its ``count`` and the smallest value that each percent of its rows is at or below.
 
-    Spark's own exact percentiles gather all values of a group in one task; this does not.
+    Spark's own exact percentiles gather all values of a group in one task. This takes a running
+    count over a histogram instead, in which a frequent value is a single row.
     """
-    histogram = materialize(df.groupBy(F.struct(*partition_by).alias("_of"), value).count())
-    ranked = running_totals(histogram, {"_through": F.col("count")}, [value], ["_of"])
-    sizes = histogram.groupBy("_of").agg(F.sum("count").alias(count))
+    histogram = df.groupBy(*partition_by, value).count()
+    ranked = running_totals(histogram, {"rows": F.col("count")}, [value], partition_by)
+    rows, all_rows = F.col("rows"), F.col("final_rows")
     picks = [
-        F.min(F.when(F.col("_through") * 100 >= F.col(count) * percent, F.col(value))).alias(name)
+        F.min(F.when(rows * 100 >= all_rows * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    picked = lookup(ranked, sizes, "_of", census=histogram).groupBy("_of", count).agg(*picks)
-    return picked.select("_of.*", count, *percents)
-
-
-def count_lower(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name, the number of rows whose numeric measure is strictly lower.
-
-    ``df`` is read several times, so it should be stored.
-    """
-    values = df.select(*[measure.alias(name) for name, measure in measures.items()])
-    histograms = values.unpivot([], None, "_measure", "_value").groupBy("_measure", "_value").count()
-    ranked = running_totals(histograms, {"_through": F.col("count")}, ["_value"], ["_measure"])
-    ranks = materialize(ranked.withColumn("_lower", F.col("_through") - F.col("count")))
-    result = df
-    for name, measure in measures.items():
-        table = ranks.where(F.col("_measure") == name).selectExpr("_value", f"_lower AS {name}")
-        value = measure.cast(ranks.schema["_value"].dataType).alias("_value")
-        result = lookup(result.select("*", value), table, "_value", census=df.select(value))
-        result = result.drop("_value")
-    return result
+    return ranked.groupBy(*partition_by).agg(F.sum("count").alias(count), *picks)

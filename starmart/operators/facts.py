@@ -77,14 +77,19 @@ def key_sales(
 
 
 def build_fact_sales(
-    lines: DataFrame, headers: DataFrame, dims: Dimensions, keep: Sequence[str] = ()
+    lines: DataFrame,
+    headers: DataFrame,
+    dims: Dimensions,
+    keep: Sequence[str] = (),
+    header_census: DataFrame | None = None,
 ) -> DataFrame:
     """One row per accepted line with four dimension keys, quantity, price and line total.
 
     Customer and date are resolved on the headers, which are far fewer than the lines. ``keep``
-    names further columns of the lines to carry into the fact.
+    names further columns of the lines to carry into the fact. A ``header_census``, such as the raw
+    headers, saves computing ``headers`` a second time to find the hot customers.
     """
-    orders = with_customer_and_date_keys(headers, dims["dim_customer"], "order_date")
+    orders = with_customer_and_date_keys(headers, dims["dim_customer"], "order_date", header_census)
     return key_sales(lines, orders, product_keys(dims), keep)
 
 

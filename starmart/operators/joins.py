@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from starmart.operators.frames import fields, union_all
 
@@ -21,6 +21,14 @@ SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 # A key that is sampled less often than this is too light to matter, whatever its share.
 MIN_SAMPLED_ROWS = 20
+# A hot key is cut into pieces this many times smaller than an average partition, since hashing puts
+# some of them together again.
+PIECES_PER_PARTITION = 8
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -47,21 +55,20 @@ class Salting:
         """
         if fits_broadcast(rows):
             return cls(columns, None)
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows)
         sample = rows.select(F.struct(*columns).alias("_key")).sample(SAMPLE_FRACTION, seed=0)
         heaviest = sample.rollup("_key").count().orderBy(F.desc("count")).take(partitions + 1)
         # The rollup's grand total has the highest count, and is the only row without a key.
         average = heaviest[0]["count"] / partitions if heaviest else 0
         hot = [
-            {"_key": key.asDict(True), "_salts": math.ceil(2 * count / average)}
+            {"_key": key.asDict(True), "_salts": math.ceil(PIECES_PER_PARTITION * count / average)}
             for key, count in heaviest
             if key is not None and count > max(average, MIN_SAMPLED_ROWS)
         ]
         if not hot:
             return cls(columns, None)
         schema = StructType(list(sample.schema)).add("_salts", "integer")
-        return cls(columns, spark.createDataFrame(pa.Table.from_pylist(hot), schema))
+        return cls(columns, rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot), schema))
 
     @property
     def keys(self) -> list[str]:
@@ -71,12 +78,14 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
-        The salt comes from the row's input partition. Unlike a hash of the row, that also splits
-        exact copies, and unlike a random number it is the same when a lost task is run again.
+        The salt is a hash of the row's input partition, which splits even exact copies, and of one
+        more of its ids. Unlike a random number, it is the same when a lost task is run again.
         """
         if self.hot is None:
             return rows
-        salt = F.spark_partition_id() % F.col("_salts")
+        others = rows.drop(*self.columns).schema
+        ids = [field.name for field in others if isinstance(field.dataType, IntegralType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *ids[:1]), "_salts")
         return self._with_salt_count(rows).withColumn(SALT, salt).drop("_salts")
 
     def replicate(self, table: DataFrame) -> DataFrame:

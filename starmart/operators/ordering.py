@@ -2,11 +2,12 @@
 
 A plain window sends a whole group to one task. Here the rows are range-partitioned into slices
 instead, so a large group spans many tasks. Each slice is worked on by itself and then corrected by
-what the earlier slices carry over, which is at most one row per slice.
+what the other slices carry over, which is at most two rows per slice.
+
+Range bounds are sampled anew on every evaluation, so the slices are checkpointed before use.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,18 +20,25 @@ Order = Sequence[Column | str]
 _SLICE, _GROUP = "_slice", "_group"
 # monotonically_increasing_id keeps the row's position within its partition in its low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+_BEFORE = (Window.unboundedPreceding, -1)
+_THROUGH = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def assign_surrogate_keys(df: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
     """Put consecutive keys in front of the rows, in the order of a unique natural key.
 
-    The keys do not depend on how the input is ordered or partitioned. It takes one shuffle.
+    The keys do not depend on how the input is ordered or partitioned. This takes one shuffle, and
+    collects one count per slice.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    sliced = _freeze_slices(ordered.withColumn("_position", position))
-    key = F.col("_offset") + F.col("_position") + start
-    return _with_offsets(sliced, {"_offset": F.count("*")}).select(key.alias(name), *df.columns)
+    sliced = checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), "_at": position}))
+    earlier_slices = range(sliced.rdd.getNumPartitions() - 1)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if earlier_slices else {}
+    firsts = accumulate((sizes.get(number, 0) for number in earlier_slices), initial=start)
+    key = F.expr(f"array({', '.join(map(str, firsts))})[{_SLICE}] + _at")
+    return sliced.select(key.alias(name), *df.columns)
 
 
 def running_totals(
@@ -38,88 +46,72 @@ def running_totals(
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null value from the group's start through the row.
 
+    ``final_<name>`` is the sum over the whole group; it costs nothing unless it is used.
     ``order_by`` must be unique within a group, so aggregate rows that tie beforehand.
     """
-    sliced = _freeze_slices(df.repartitionByRange(*partition_by, *order_by))
-    subtotals = {f"_carry_{name}": F.sum(value) for name, value in values.items()}
-    if partition_by:
-        carried = _with_carry(sliced, partition_by, subtotals, F.sum)
-    else:
-        carried = _with_offsets(sliced, subtotals)
-    so_far = (
-        Window.partitionBy(_SLICE, *partition_by)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = [
-        (F.sum(value).over(so_far) + F.coalesce(f"_carry_{name}", F.lit(0))).alias(name)
-        for name, value in values.items()
-    ]
-    return carried.select(*df.columns, *totals)
+    slices = _Slices(df, order_by, partition_by)
+    subtotals, carries, totals = {}, {}, {}
+    for name, value in values.items():
+        own, earlier, others = f"_own_{name}", f"_earlier_{name}", f"_others_{name}"
+        subtotals[own] = F.sum(value)
+        carries[earlier] = F.sum(own).over(slices.across.rowsBetween(*_BEFORE))
+        carries[others] = F.sum(own).over(slices.across.rowsBetween(*_ALL)) - F.col(own)
+        for result, frame, carry in ((name, _THROUGH, earlier), (f"final_{name}", _ALL, others)):
+            in_slice = F.sum(value).over(slices.within.rowsBetween(*frame))
+            totals[result] = in_slice + F.coalesce(carry, F.lit(0))
+    return slices.carrying(subtotals, carries).withColumns(totals).select(*df.columns, *totals)
 
 
 def previous_values(
-    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str]
+    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``previous_<column>``: the column's last non-null value in the group's earlier rows.
 
     ``order_by`` is ascending and must be unique within a group.
     """
-    sliced = _freeze_slices(df.repartitionByRange(*partition_by, *order_by))
-    last_known = partial(F.last, ignorenulls=True)
-    last_in_slice = {
-        f"_carry_{name}": F.max_by(name, F.when(F.isnotnull(name), F.struct(*order_by)))
-        for name in columns
-    }
-    earlier = (
-        Window.partitionBy(_SLICE, *partition_by)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    previous = [
-        F.coalesce(last_known(name).over(earlier), f"_carry_{name}").alias(f"previous_{name}")
-        for name in columns
-    ]
-    carried = _with_carry(sliced, partition_by, last_in_slice, last_known)
-    return carried.select(*df.columns, *previous)
-
-
-def _freeze_slices(ranged: DataFrame) -> DataFrame:
-    """Range bounds are sampled anew on every evaluation, so the slices must be stored."""
-    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _with_offsets(sliced: DataFrame, subtotals: Mapping[str, Column]) -> DataFrame:
-    """Attach the sums of all earlier slices' ``subtotals``. One row per slice is collected."""
-    per_slice = sliced.groupBy(_SLICE).agg(*[c.alias(name) for name, c in subtotals.items()])
-    rows = {row[_SLICE]: row for row in per_slice.collect()}
-    offsets = {}
-    for name in subtotals:
-        in_order = [rows[n][name] if n in rows else 0 for n in range(max(rows, default=0))]
-        starts = ", ".join(str(start) for start in accumulate(in_order, initial=0))
-        offsets[name] = F.expr(f"array({starts})[{_SLICE}]")
-    return sliced.withColumns(offsets)
-
-
-def _with_carry(
-    sliced: DataFrame,
-    partition_by: Sequence[str],
-    subtotals: Mapping[str, Column],
-    combine: Callable[[str], Column],
-) -> DataFrame:
-    """Attach the combined ``subtotals`` of a group's earlier slices to its rows in later ones.
-
-    Only the first and the last group of a slice can reach into another slice. Both broadcasts are
-    therefore bounded by two rows per slice, and all other groups stay out of the shuffles.
+    slices = _Slices(df, order_by, partition_by)
+    subtotals, carries, previous = {}, {}, {}
+    for name in columns:
+        own, earlier = f"_own_{name}", f"_earlier_{name}"
+        subtotals[own] = F.max_by(name, F.when(F.isnotnull(name), F.struct(*order_by)))
+        carries[earlier] = F.last(own, ignorenulls=True).over(slices.across.rowsBetween(*_BEFORE))
+        in_slice = F.last(name, ignorenulls=True).over(slices.within.rowsBetween(*_BEFORE))
+        previous[f"previous_{name}"] = F.coalesce(in_slice, earlier)
+    return slices.carrying(subtotals, carries).withColumns(previous).select(*df.columns, *previous)
+
+
+class _Slices:
+    """Rows cut into ordered slices.
+
+    ``within`` is the window over a group's rows in one slice, and ``across`` that over a group's
+    subtotals, of which it has one per slice.
     """
-    grouped = sliced.withColumn(_GROUP, F.struct(*partition_by))
-    ends = grouped.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))
-    borders = ends.select(_SLICE, F.explode("_ends").alias(_GROUP))
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        grouped.join(F.broadcast(borders), [_SLICE, _GROUP], "semi")
-        .groupBy(_SLICE, _GROUP)
-        .agg(*[subtotal.alias(name) for name, subtotal in subtotals.items()])
-        .withColumns({name: combine(name).over(earlier) for name in subtotals})
-    )
-    return grouped.join(F.broadcast(carries), [_SLICE, _GROUP], "left")
+
+    def __init__(self, df: DataFrame, order_by: Order, partition_by: Sequence[str]):
+        ranged = df.repartitionByRange(*partition_by, *order_by)
+        if not partition_by:
+            ranged, partition_by = ranged.withColumn("_all", F.lit(True)), ["_all"]
+        self._rows = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        self._group = F.struct(*partition_by)
+        self.within = Window.partitionBy(_SLICE, *partition_by).orderBy(*order_by)
+        self.across = Window.partitionBy(_GROUP).orderBy(_SLICE)
+
+    def carrying(self, subtotals: Mapping[str, Column], carries: Mapping[str, Column]) -> DataFrame:
+        """The rows with the ``carries`` of their group, which are windows over its ``subtotals``.
+
+        Only the first and the last group of a slice can reach into another, so both broadcasts
+        have at most two rows per slice. The carries of all other groups are null.
+        """
+        count = self._rows.rdd.getNumPartitions()
+        if count <= 1:
+            return self._rows.withColumns(dict.fromkeys(carries, F.lit(None)))
+        keys, rows = [_SLICE, _GROUP], self._rows.withColumn(_GROUP, self._group)
+        ends = rows.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))
+        borders = ends.select(_SLICE, F.explode("_ends").alias(_GROUP))
+        carried = (
+            rows.join(F.broadcast(borders), keys, "semi")
+            .groupBy(*keys)
+            .agg(*[subtotal.alias(name) for name, subtotal in subtotals.items()])
+            .withColumns(dict(carries))
+        )
+        return rows.join(F.broadcast(carried), keys, "left").repartitionById(count, _SLICE)

@@ -42,7 +42,7 @@ def load_mart_with_history(source: Source, mart: Layer) -> Layer:
     """First load of a mart whose facts follow the history in the customer change feed."""
     load = MartLoad(source, mart)
     history = replay_history(load.clean.customers, load.clean.customer_changes, CUSTOMER)
-    load.add(load.draft.write_all({"dim_customer": history}))
+    load.add(mart.write_all({"dim_customer": history}))
     load.load_dimensions()
     load.load_facts()
     return load.publish()

@@ -1,44 +1,38 @@
-"""Jobs that load or update one dimension. Each returns the table as it was stored."""
+"""Jobs that load or update one dimension.
+
+Each returns the table as it was stored. If the target already has the dimension, its members keep
+their surrogate keys.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.dimensions import (
-    build_dim_category,
-    build_dim_customer,
-    build_dim_product,
-    build_dim_time,
-    build_dimension,
-    upsert_dimension,
-)
+from starmart.operators.dimensions import build_dim_time, upsert_dimension
+from starmart.plans.mart import MartLoad
 from starmart.plans.rules import CleanSource, clean_members
 from starmart.schemas import CATEGORY, PRODUCT, Dimension
-from starmart.sources.extracts import Source
+from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, open_layer
 from starmart.sources.scratch import checkpoint
 
 
 def load_dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """First load of the customers: cleaned, one row each, keyed and ready to take history."""
-    dim = build_dim_customer(CleanSource(spark, source).customers)
-    return open_layer(spark, target).save("dim_customer", dim)
+    """Load the customers: cleaned, one row each, keyed in id order and ready to take history."""
+    return _load(source, open_layer(spark, target), "dim_customer")
 
 
 def load_dim_product(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """First load of the products: code, name, supplier, category and list price."""
-    dim = build_dim_product(CleanSource(spark, source).products)
-    return open_layer(spark, target).save("dim_product", dim)
+    """Load the products: code, name, supplier, category and list price, keyed in code order."""
+    return _load(source, open_layer(spark, target), "dim_product")
 
 
 def load_dim_category(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """First load of the categories, including those that have no products."""
-    dim = build_dim_category(CleanSource(spark, source).categories)
-    return open_layer(spark, target).save("dim_category", dim)
+    """Load the categories under their tidied text ids, including those that have no products."""
+    return _load(source, open_layer(spark, target), "dim_category")
 
 
 def load_dim_time(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the days on which an order was placed or a payment made."""
-    dim = build_dim_time(CleanSource(spark, source).dates)
-    return open_layer(spark, target).save("dim_time", dim)
+    return _load(source, open_layer(spark, target), "dim_time")
 
 
 def dense_calendar(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,29 +41,31 @@ def dense_calendar(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def upsert_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Merge ``product_update`` into the stored products, and report each member's ``action``."""
-    clean = CleanSource(spark, source)
-    layer = ensure_dimension(open_layer(spark, target), clean.products, PRODUCT)
-    return merge_extract(layer, clean.raw("product_update"), PRODUCT)
+    """Merge ``product_update`` into the stored products, and report each member's ``action``.
+
+    A target without the dimension first gets it from ``src_product``. Safe to repeat.
+    """
+    return _upsert(source, open_layer(spark, target), "product_update", PRODUCT)
 
 
 def upsert_categories(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Merge ``category_update`` into the stored categories, and report each member's ``action``."""
-    clean = CleanSource(spark, source)
-    layer = ensure_dimension(open_layer(spark, target), clean.categories, CATEGORY)
-    return merge_extract(layer, clean.raw("category_update"), CATEGORY)
+    """Merge ``category_update`` into the stored categories, and report each member's ``action``.
+
+    A target without the dimension first gets it from ``src_category``. Safe to repeat.
+    """
+    return _upsert(source, open_layer(spark, target), "category_update", CATEGORY)
 
 
-def ensure_dimension(layer: Layer, members: DataFrame, dimension: Dimension) -> Layer:
-    """Do a dimension's first load from ``members``, unless the layer already has the table."""
-    if not layer.is_loaded(dimension.table):
-        layer.save(dimension.table, build_dimension(members, dimension))
-    return layer
+def _load(source: Source, mart: Layer, name: str) -> DataFrame:
+    load = MartLoad(source, mart)
+    load.load_dimensions([name])
+    return load.publish().read(name)
 
 
-def merge_extract(layer: Layer, extract: DataFrame, dimension: Dimension) -> DataFrame:
-    """Clean a raw extract and merge it into the stored dimension. Safe to repeat."""
-    members = clean_members(extract, dimension)
-    merged = checkpoint(upsert_dimension(layer.read(dimension.table), members, dimension))
-    layer.save(dimension.table, merged.drop("action"))
+def _upsert(source: Source, mart: Layer, extract: str, dimension: Dimension) -> DataFrame:
+    name = dimension.table
+    stored = mart.read(name) if mart.is_loaded(name) else _load(source, mart, name)
+    members = clean_members(extract_table(mart.spark, source, extract), dimension)
+    merged = checkpoint(upsert_dimension(stored, members, dimension))
+    mart.save(name, merged.drop("action"))
     return merged

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import ConflictError
 from starmart.operators.cleaning import split_rejects
 from starmart.operators.facts import key_sales, product_keys, with_customer_and_date_keys
 from starmart.operators.joins import lookup
@@ -37,10 +38,10 @@ def load_sales_batch(mart: Layer, number: int, headers: DataFrame, lines: DataFr
     loaded = mart.notes.get("sales_batches", [])
     if number in loaded:
         return
-    if not loaded and mart.is_loaded("fact_sales"):
-        raise ValueError(f"the sales fact in {mart.root} was loaded whole and takes no batches")
     schemas = {"fact_sales": BATCHED_FACT_SALES, "order_keys": ORDER_KEYS}
     create_layer(mart, schemas, partition_by=dict.fromkeys(schemas, "year"))
+    if "last_batch" not in mart.schema("fact_sales").names:
+        raise ConflictError(f"the sales fact in {mart.root} is loaded whole and takes no batches")
 
     changed = materialize(_changed_orders(mart, headers))
     origins = changed.select("old_year", "is_correction").distinct().collect()

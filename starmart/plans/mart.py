@@ -47,8 +47,8 @@ class MartLoad:
     """A load of the star that stays a draft, unseen by the mart's readers, until it is published.
 
     Dimensions that the mart already has keep their keys, and customers that changed get a new
-    version from ``effective_date``. Facts are rebuilt. Every finished table is recorded in the
-    draft, so a load made with the ``load_id`` of an interrupted one carries on where that stopped.
+    version from ``effective_date``. Facts are rebuilt. A load with a ``load_id`` records each
+    finished step, so that one made with the id of an interrupted load carries on from there.
     """
 
     def __init__(
@@ -61,10 +61,11 @@ class MartLoad:
         self.clean = CleanSource.for_mart(source, mart)
         self.mart = mart
         self.effective_date = effective_date or date.today()
-        self.draft = Layer(mart.spark, mart.root, log="draft")
+        self._draft = Layer(mart.spark, mart.root, log="draft")
         self._load_id = load_id
-        resuming = load_id is not None and self.draft.notes.get("load_id") == load_id
-        self.finished: list[str] = self.draft.notes["finished"] if resuming else []
+        self._finished: dict[str, TableFiles] = {}
+        if load_id and self._draft.notes.get("load_id") == load_id:
+            self._finished = {name: self._draft.tables[name] for name in self._draft.notes["done"]}
 
     def load_dimensions(self, names: Iterable[str] = DIMENSION_TABLES) -> None:
         """Write dimensions, side by side."""
@@ -76,24 +77,28 @@ class MartLoad:
 
     def add(self, tables: dict[str, TableFiles]) -> None:
         """Record written tables as part of this load."""
-        self.finished = sorted({*self.finished, *tables})
-        self.draft.publish(tables, load_id=self._load_id, finished=self.finished)
+        self._finished |= tables
+        if self._load_id:
+            self._draft.publish(tables, load_id=self._load_id, done=list(self._finished))
+
+    def preview(self) -> Layer:
+        """The mart as it would be if this load were published now."""
+        return self.mart.preview(self._finished)
 
     def publish(self) -> Layer:
         """Switch the mart's readers to everything that this load wrote, in one step."""
-        tables = {name: self.draft.tables[name] for name in self.finished}
-        self.mart.publish(tables, load_id=self._load_id)
+        self.mart.publish(self._finished)
         return self.mart
 
     def _load(self, writers: Mapping[str, Callable[[], dict[str, TableFiles]]]) -> None:
-        pending = {name: write for name, write in writers.items() if name not in self.finished}
+        pending = {name: write for name, write in writers.items() if name not in self._finished}
         rejects = {FED_BY[name]: partial(self._write_rejects, FED_BY[name]) for name in pending}
         results = side_by_side(self.mart.spark, pending | rejects)
         if results:
             self.add({name: files for tables in results.values() for name, files in tables.items()})
 
     def _write_rejects(self, name: str) -> dict[str, TableFiles]:
-        return self.draft.write_all({rejects_table(name): self.clean.rejected(name)})
+        return self.mart.write_all({rejects_table(name): self.clean.rejected(name)})
 
     def _write_dimension(self, name: str) -> dict[str, TableFiles]:
         clean = self.clean
@@ -109,15 +114,16 @@ class MartLoad:
         else:
             merged, refused = apply_scd2(stored, clean.customers, CUSTOMER, self.effective_date)
             tables = {name: merged, "refused_customer_change": refused}
-        return self.draft.write_all(tables)
+        return self.mart.write_all(tables)
 
     def _write_fact(self, name: str, keep: Sequence[str]) -> dict[str, TableFiles]:
-        dims = read_dimensions(self.draft)
+        dims = read_dimensions(self.preview())
         if name == "fact_sales":
-            fact = build_fact_sales(self.clean.lines, self.clean.headers, dims, keep)
+            census = self.clean.raw("order_header")
+            fact = build_fact_sales(self.clean.lines, self.clean.headers, dims, keep, census)
         else:
             fact = build_fact_payments(self.clean.payments, dims)
-        return {name: self.draft.write(name, fact, partition_by="year")}
+        return {name: self.mart.write(name, fact, partition_by="year")}
 
 
 def create_mart(mart: Layer) -> Layer:

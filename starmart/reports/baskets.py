@@ -1,8 +1,5 @@
 """Products that are ordered together. A basket is the distinct listed products of one order."""
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +17,8 @@ def basket_pairs(
     spark: SparkSession, source: Source, min_baskets: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """Pairs of products that share baskets, with the confidence in each direction and the lift."""
-    baskets = order_baskets(spark, source)
-    pairs = materialize(baskets.frequent_pairs(min_baskets))
+    baskets = Baskets(_basket_rows(spark, source), min_baskets)
+    pairs = materialize(baskets.frequent_pairs())
     counts = baskets.item_counts()
     with_a = lookup(pairs, counts.toDF("item_a", "count_a"), "item_a")
     return lookup(with_a, counts.toDF("item_b", "count_b"), "item_b", census=pairs).selectExpr(
@@ -38,9 +35,8 @@ def frequent_baskets(
     spark: SparkSession, source: Source, min_baskets: int = 5, min_share: float = 0.0005
 ) -> DataFrame:
     """All sets of two or more products that enough baskets contain: candidates for bundles."""
-    baskets = order_baskets(spark, source)
-    support = max(min_baskets, math.ceil(Fraction(str(min_share)) * baskets.count))
-    return baskets.frequent_sets(support).select(
+    baskets = Baskets(_basket_rows(spark, source), min_baskets, min_share)
+    return baskets.frequent_sets().select(
         F.col("items").alias("product_ids"), F.size("items").alias("set_size"), "basket_count"
     )
 
@@ -49,13 +45,12 @@ def product_copurchase_rank(
     spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Rank products by PageRank in the network of pairs, weighted by the baskets that they share."""
-    links = order_baskets(spark, source).frequent_pairs(MIN_SHARED_BASKETS)
+    links = Baskets(_basket_rows(spark, source), MIN_SHARED_BASKETS).frequent_pairs()
     ranks = page_rank(links.toDF("a", "b", "weight"), iterations, damping)
     return ranks.withColumnRenamed("node", "product_id")
 
 
-def order_baskets(spark: SparkSession, source: Source) -> Baskets:
-    """The baskets of all orders."""
+def _basket_rows(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     listed = star.with_product(star.lines, "product_id", how="inner")
-    return Baskets(listed.selectExpr("order_id AS basket", "product_id AS item"))
+    return listed.selectExpr("order_id AS basket", "product_id AS item")

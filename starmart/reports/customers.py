@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start, months_apart
 from starmart.functions.money import money_sum, ratio
 from starmart.functions.text import or_unknown
-from starmart.operators.distributions import count_lower, exact_percentiles
+from starmart.operators.distributions import exact_percentiles
 from starmart.reports.star import LAST_CLOSE, Star, open_star, summed_measures
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import checkpoint
 
 
 def sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,15 +59,19 @@ def customer_rfm(spark: SparkSession, source: Source, as_of: date = LAST_CLOSE)
 
     A score goes by how many customers are strictly worse, so equal values get equal scores.
     """
-    buyers = materialize(buying_profiles(open_star(spark, source), as_of))
+    buyers = checkpoint(buying_profiles(open_star(spark, source), as_of))
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("order_count"),
         "m_score": F.col("revenue"),
     }
-    total = buyers.count()
-    scores = {name: F.expr(f"CAST(1 + 5 * {name} DIV {total} AS int)") for name in merits}
-    return count_lower(buyers, merits).withColumns(scores)
+    values = buyers.unpivot([], [m.alias(score) for score, m in merits.items()], "score", "merit")
+    quintiles = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
+    scores = dict.fromkeys(merits, F.lit(1))
+    # At least a fifth of all customers are worse exactly if a value is above the first quintile.
+    for cuts in exact_percentiles(values, "merit", quintiles, ["score"]).collect():
+        scores[cuts.score] += sum((merits[cuts.score] > cuts[q]).cast("int") for q in quintiles)
+    return buyers.withColumns(scores)
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:

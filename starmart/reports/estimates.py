@@ -82,19 +82,20 @@ def approx_top_products(spark: SparkSession, source: Source, share: float = 0.00
     """
     cut = 0.9 * share
     tracked = max(TRACKED_PRODUCTS, math.ceil(50 / share))
-    lines = CleanSource(spark, source).lines.where(F.isnotnull("product_id")).select("product_id")
-    # Merging needs at least one sketch, so even an empty table gets a row, which counts nowhere.
+    lines = CleanSource(spark, source).lines.where(F.isnotnull("product_id"))
     sketches = (
-        lines.unionByName(spark.sql("SELECT CAST(NULL AS bigint) AS product_id"))
-        .groupBy(F.floor(F.spark_partition_id() / MERGE_FAN_IN))
+        lines.select("product_id", F.spark_partition_id().alias("partition"))
+        .groupBy(F.floor(F.col("partition") / MERGE_FAN_IN))
         .agg(
-            F.count("product_id").alias("lines"),
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"),
+            F.count("*").alias("lines"),
+            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
         )
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / cut)})"
     return (
-        sketches.selectExpr("sum(lines) AS total_lines", f"{top} AS top")
+        # Without a grouping key, Spark would also try to merge in partitions that have no sketch.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.sum("lines").alias("total_lines"), F.expr(top).alias("top"))
         .selectExpr("inline(top) AS (product_id, line_estimate)", "total_lines")
-        .where(F.isnotnull("product_id") & (F.col("line_estimate") >= cut * F.col("total_lines")))
+        .where(F.col("line_estimate") >= cut * F.col("total_lines"))
     )

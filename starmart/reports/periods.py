@@ -19,37 +19,48 @@ _LABELS = ("city", "country", "supplier")
 
 
 def sales_by_period(
-    spark: SparkSession, source: Source, grain: str = "month", by: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    grain: str = "month",
+    by: Sequence[str] = (),
+    years: Sequence[int] = (),
 ) -> DataFrame:
     """Sales per year, quarter, month or day, split ``by`` any customer and product levels.
 
     A grain comes with its parent levels. Undated sales form a period of nulls, and sales of unknown
-    members a group of their own, so the rows always add up to the whole fact.
+    members a group of their own, so the rows add up to the whole fact. Given ``years``, only those
+    partitions of a mart are read.
     """
     star = open_star(spark, source)
     _check_levels(by, CUSTOMER_LEVELS + PRODUCT_LEVELS)
     of_customer = [level for level in by if level in CUSTOMER_LEVELS]
     of_product = [level for level in by if level in PRODUCT_LEVELS]
     period = calendar_parts("date", grain)
-    if of_product and not of_customer:
-        totals = star.sales.withColumns(period).groupBy(*period, "product_key").agg(*line_measures())
+    rows = _in_years(star.sales if of_product else star.order_totals(), years).withColumns(period)
+    if not of_product:
+        totals = _by_customer(star, rows, period, of_customer, summed_measures())
+    elif not of_customer:
+        totals = rows.groupBy(*period, "product_key").agg(*line_measures())
         totals = totals.join(star.catalogue, "product_key", "left")
     else:
-        sales = star.with_product(star.sales, *of_product) if of_product else star.order_totals()
-        measures = line_measures() if of_product else summed_measures()
-        keys = [*period, *of_product]
-        totals = _by_customer(star, sales.withColumns(period), keys, of_customer, measures)
+        rows = star.with_product(rows, *of_product)
+        totals = _by_customer(star, rows, [*period, *of_product], of_customer, line_measures())
     return _label_unknown(totals, by).groupBy(*period, *by).agg(*summed_measures())
 
 
 def payments_by_period(
-    spark: SparkSession, source: Source, grain: str = "month", by: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    grain: str = "month",
+    by: Sequence[str] = (),
+    years: Sequence[int] = (),
 ) -> DataFrame:
     """Payments per year, quarter, month or day of payment, split ``by`` any customer levels."""
     star = open_star(spark, source)
     _check_levels(by, CUSTOMER_LEVELS)
     period = calendar_parts("date", grain)
-    totals = _by_customer(star, star.payments.withColumns(period), period, by, _payment_measures())
+    rows = _in_years(star.payments, years).withColumns(period)
+    totals = _by_customer(star, rows, period, by, _payment_measures())
     return _resummed(_label_unknown(totals, by), [*period, *by])
 
 
@@ -96,9 +107,7 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     first_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category_id")) == 1
-    parts = star.order_totals("category_id").withColumns(
-        {"year": F.year("date"), "is_first": first_of_order}
-    )
+    parts = star.order_totals("category_id").withColumn("is_first", first_of_order)
     counts = [F.count("*").alias("category_orders"), F.count_if("is_first").alias("orders")]
     cells = _by_customer(
         star, parts, ["year", "category_id"], ["country"], counts + summed_measures()
@@ -144,6 +153,10 @@ def _check_levels(levels: Sequence[str], allowed: Sequence[str]) -> None:
         raise ValueError(f"cannot split by {list(levels)}; choose from {', '.join(allowed)}")
 
 
+def _in_years(facts: DataFrame, years: Sequence[int]) -> DataFrame:
+    return facts.where(F.col("year").isin(*years)) if years else facts
+
+
 def _payment_measures() -> list[Column]:
     return [F.count("*").alias("payment_count"), money_sum("amount").alias("paid")]
 

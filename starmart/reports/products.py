@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import money_sum, or_zero, prorate, ratio
 from starmart.functions.text import or_unknown
 from starmart.operators.ordering import running_totals
-from starmart.reports.star import LAST_CLOSE, Star, line_measures, open_star
+from starmart.reports.star import LAST_CLOSE, Star, line_measures, open_star, summed_measures
 from starmart.sources.extracts import Source
 from starmart.sources.scratch import checkpoint
 
@@ -36,16 +36,17 @@ def sales_by_supplier(spark: SparkSession, source: Source) -> DataFrame:
     list price are left out of that comparison, but not out of the sales.
     """
     star = open_star(spark, source)
+    per_price = star.lines.groupBy("product_key", "unit_price").agg(*line_measures())
     is_priced = F.col("sale_price") > 0
     list_value = money_sum(F.when(is_priced, F.col("quantity") * F.col("sale_price")))
     return (
-        star.with_product(star.lines, "supplier", "sale_price")
+        star.with_product(per_price, "supplier", "sale_price")
         .groupBy(or_unknown("supplier").alias("supplier"))
         .agg(
-            *line_measures(),
+            *summed_measures(),
             list_value.alias("list_value"),
-            F.count_if(F.col("unit_price") < F.col("sale_price")).alias("discounted_lines"),
-            ratio(F.sum(F.when(is_priced, F.col("line_total"))), list_value).alias("realisation"),
+            F.expr("sum(IF(unit_price < sale_price, line_count, 0))").alias("discounted_lines"),
+            ratio(F.sum(F.when(is_priced, F.col("revenue"))), list_value).alias("realisation"),
         )
     )
 
@@ -53,7 +54,7 @@ def sales_by_supplier(spark: SparkSession, source: Source) -> DataFrame:
 def product_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Units per product and day of sale, with the totals of the last 7 and 28 calendar days."""
     star = open_star(spark, source)
-    daily = product_totals(star, F.col("date")).join(star.products, "product_key")
+    daily = product_totals(star, "date").join(star.products, "product_key")
     by_day = Window.partitionBy("product_key").orderBy(F.unix_date("date"))
     trailing = [
         F.sum("quantity").over(by_day.rangeBetween(1 - days, 0)).alias(f"quantity_{days}d")
@@ -90,7 +91,7 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
         {"position": F.lit(1), "cumulative_revenue": F.col("revenue")},
         order_by=[F.desc("revenue"), "product_id"],
     )
-    total = ranked.agg(F.sum("revenue")).scalar()
+    total = F.col("final_cumulative_revenue")
     before = F.col("cumulative_revenue") - F.col("revenue")
     classes = [F.when(before * 100 < total * limit, name) for name, limit in ABC_LIMITS.items()]
     abc_class = F.coalesce(*classes, F.lit("C")).alias("abc_class")
@@ -149,7 +150,7 @@ def dormant_products(
     )
 
 
-def product_totals(star: Star, period: Column) -> DataFrame:
+def product_totals(star: Star, period: Column | str) -> DataFrame:
     """The measures of the dated sales per product key and ``period``."""
     dated = star.sales.where(F.isnotnull("date"))
     return dated.groupBy("product_key", period).agg(*line_measures())
@@ -157,5 +158,5 @@ def product_totals(star: Star, period: Column) -> DataFrame:
 
 def _yearly_totals(star: Star) -> DataFrame:
     """Units and revenue per listed product and year, stored because both users read it twice."""
-    totals = product_totals(star, F.year("date").alias("year")).join(star.catalogue, "product_key")
+    totals = product_totals(star, "year").join(star.catalogue, "product_key")
     return checkpoint(totals.select("year", "category_id", "product_id", "quantity", "revenue"))

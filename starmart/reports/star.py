@@ -35,6 +35,7 @@ LAST_CLOSE = date(2025, 12, 31)
 
 _CUSTOMER_COLUMNS = ("customer_id", *CUSTOMER.attributes)
 _PRODUCT_COLUMNS = ("product_id", *PRODUCT.attributes)
+_WHO_AND_WHEN = ("customer_key", "date", "year")
 
 
 def line_measures() -> list[Column]:
@@ -66,12 +67,12 @@ class Star(ABC):
     @property
     @abstractmethod
     def sales(self) -> DataFrame:
-        """The ``lines`` with the customer_key and date of their order."""
+        """The ``lines`` with the customer_key, date and year of their order."""
 
     @property
     @abstractmethod
     def payments(self) -> DataFrame:
-        """Per payment: payment_id, customer_key, date and amount."""
+        """Per payment: payment_id, customer_key, date, year and amount."""
 
     @property
     @abstractmethod
@@ -104,7 +105,7 @@ class Star(ABC):
 
     @abstractmethod
     def order_totals(self, *product_columns: str) -> DataFrame:
-        """The sales measures per order and any product attributes, with customer_key and date."""
+        """The measures per order and any product attributes, with customer_key, date and year."""
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -114,7 +115,7 @@ class Star(ABC):
         return matched.drop("category_id").withColumnRenamed("listed_id", "category_id")
 
     def with_product(self, sales: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-        """Add columns of the ``catalogue`` to single sales."""
+        """Add columns of the ``catalogue`` to rows in which a product may be hot."""
         if not columns:
             return sales
         products = self.catalogue if "category_id" in columns else self.products
@@ -157,7 +158,11 @@ class ExtractStar(Star):
     @cached_property
     def payments(self) -> DataFrame:
         return self._clean.payments.selectExpr(
-            "payment_id", "customer_id AS customer_key", "payment_date AS date", "amount"
+            "payment_id",
+            "customer_id AS customer_key",
+            "payment_date AS date",
+            "year(payment_date) AS year",
+            "amount",
         )
 
     @cached_property
@@ -204,6 +209,7 @@ class ExtractStar(Star):
             "order_id",
             "IF(order_date IS NULL, NULL, customer_id) AS customer_key",
             "order_date AS date",
+            "year(order_date) AS year",
         )
 
     @cached_property
@@ -220,16 +226,16 @@ class MartStar(Star):
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.sales.drop("customer_key", "date")
+        return self.sales.drop(*_WHO_AND_WHEN)
 
     @cached_property
     def sales(self) -> DataFrame:
         columns = ["order_id", "product_sk AS product_key", "quantity", "unit_price", "line_total"]
-        return self._fact("fact_sales").selectExpr(*columns, "customer_key", "date")
+        return self._fact("fact_sales").selectExpr(*columns, *_WHO_AND_WHEN)
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._fact("fact_payments").select("payment_id", "customer_key", "date", "amount")
+        return self._fact("fact_payments").select("payment_id", *_WHO_AND_WHEN, "amount")
 
     @cached_property
     def products(self) -> DataFrame:
@@ -259,8 +265,7 @@ class MartStar(Star):
 
     def order_totals(self, *product_columns: str) -> DataFrame:
         sales = self.with_product(self.sales, *product_columns)
-        keys = ["order_id", *product_columns, "customer_key", "date"]
-        return sales.groupBy(*keys).agg(*line_measures())
+        return sales.groupBy("order_id", *product_columns, *_WHO_AND_WHEN).agg(*line_measures())
 
     @cached_property
     def _customer_census(self) -> DataFrame:

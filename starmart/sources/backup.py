@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import DamagedBackupError
 from starmart.operators.frames import union_all
 from starmart.session import side_by_side
 from starmart.sources.layer import Layer, TableFiles
@@ -13,10 +14,6 @@ from starmart.sources.layer import Layer, TableFiles
 MANIFEST = "backup_manifest"
 
 
-class DamagedBackupError(RuntimeError):
-    """A backup does not hold the rows that its manifest lists."""
-
-
 def count_rows(layer: Layer, names: Iterable[str]) -> DataFrame:
     """One row of ``table_name`` and ``row_count`` per table, empty ones included."""
     return union_all(
@@ -42,9 +39,7 @@ def restore_layer(path: str, layer: Layer) -> None:
     backup = Layer(layer.spark, path)
     listed = dict(backup.read(MANIFEST).collect())
     copies = _copy_tables(backup, layer, listed)
-    trial = Layer(layer.spark, layer.root, log="restores")
-    trial.publish(copies)
-    restored = dict(count_rows(trial, listed).collect())
+    restored = dict(count_rows(layer.preview(copies), listed).collect())
     damaged = sorted(name for name in listed if restored[name] != listed[name])
     if damaged:
         raise DamagedBackupError(f"row counts differ from the manifest in {', '.join(damaged)}")

@@ -2,20 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import MissingColumnError, MissingTableError
 from starmart.schemas import EXTRACTS
 from starmart.sources.database import Database
-from starmart.sources.layer import Layer, MissingTableError
+from starmart.sources.layer import Layer
 
 # A folder of <table>.parquet extracts, a staging layer or its path, a database, or ready tables.
 Source = str | Layer | Database | Mapping[str, DataFrame]
 
 
-class MissingColumnError(ValueError):
-    """A table lacks a column that its declared schema requires."""
-
-
 def require_columns(df: DataFrame, columns: Iterable[str], table: str = "the input") -> None:
     """Fail early, and by name, on columns that would otherwise be read as all null."""
     present = {column.lower() for column in df.columns}
@@ -43,4 +41,11 @@ def _open(spark: SparkSession, source: Source, name: str) -> DataFrame:
             raise MissingTableError(f"no table {name} was given")
         return source[name]
     layer = Layer(spark, source)
-    return layer.read(name) if layer.tables else spark.read.parquet(f"{layer.root}/{name}.parquet")
+    if layer.tables:
+        return layer.read(name)
+    try:
+        return spark.read.parquet(f"{layer.root}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingTableError(f"{layer.root} has no table {name}") from error

@@ -9,6 +9,7 @@ new folder, and a small numbered manifest says which folders make up each table:
 Readers follow the newest manifest, so they see all of a load or none of it. Nothing is deleted.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Collection, Mapping
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.errors import ConflictError, MissingTableError
 from starmart.session import side_by_side
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_path
@@ -28,10 +30,6 @@ from starmart.sources.scratch import scratch_path
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class MissingTableError(LookupError):
-    """A job needs a table that its input does not hold."""
-
-
 @dataclass(frozen=True)
 class TableFiles:
     """A table's schema (as JSON), its integer partition column if any, and its folders."""
@@ -41,7 +39,8 @@ class TableFiles:
     folders: list[str]
 
 
-def _partition_of(folder: str) -> int | None:
+def partition_of(folder: str) -> int | None:
+    """The partition value in the name of one of a partitioned table's folders."""
     value = folder.rsplit("=", 1)[1]
     return None if value == _NULL_PARTITION else int(value)
 
@@ -80,16 +79,19 @@ class Layer:
         """Whether the table has been written, and not merely created."""
         return name in self.tables and bool(self.tables[name].folders)
 
-    def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
-        """Read a published table, or only the given partitions of it."""
+    def schema(self, name: str) -> StructType:
+        """The columns and types of a published table."""
         if name not in self.tables:
             raise MissingTableError(f"{self.root} has no table {name}")
-        files = self.tables[name]
-        schema = StructType.fromJson(files.schema)
+        return StructType.fromJson(self.tables[name].schema).toNullable()
+
+    def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
+        """Read a published table, or only the given partitions of it."""
+        schema = self.schema(name)
         paths = [
             f"{self.root}/{name}/{folder}"
-            for folder in files.folders
-            if partitions is None or _partition_of(folder) in partitions
+            for folder in self.tables[name].folders
+            if partitions is None or partition_of(folder) in partitions
         ]
         if not paths:
             return empty_table(self.spark, schema)
@@ -119,18 +121,27 @@ class Layer:
     ) -> TableFiles:
         """Write further rows of a published table, in place of the partitions in ``replacing``."""
         files = self.tables[name]
-        added = self.write(name, df.to(self._nullable_schema(name)), files.partition_by)
-        kept = [f for f in files.folders if not replacing or _partition_of(f) not in replacing]
+        added = self.write(name, df.to(self.schema(name)), files.partition_by)
+        kept = [f for f in files.folders if not replacing or partition_of(f) not in replacing]
         return replace(files, folders=kept + added.folders)
 
+    def preview(self, tables: Mapping[str, TableFiles]) -> "Layer":
+        """The layer as readers would see it with ``tables`` published, for checking them first."""
+        preview = copy.copy(self)
+        preview.tables = {**self.tables, **tables}
+        return preview
+
     def publish(self, tables: Mapping[str, TableFiles], **notes: Any) -> None:
         """Switch readers to the given tables and notes in one step. Other tables stay as they are.
 
-        Raises FileExistsError if another job has published since this object was made.
+        Raises ConflictError if another job has published since this object was made.
         """
         tables, notes = {**self.tables, **tables}, {**self.notes, **notes}
         manifest = {"tables": {name: asdict(f) for name, f in tables.items()}, "notes": notes}
-        self._log.create_text(f"{self.version + 1:010d}.json", json.dumps(manifest))
+        try:
+            self._log.create_text(f"{self.version + 1:010d}.json", json.dumps(manifest))
+        except FileExistsError as error:
+            raise ConflictError(f"another job has published to {self.root} meanwhile") from error
         self.version, self.tables, self.notes = self.version + 1, tables, notes
 
     def save(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -138,15 +149,20 @@ class Layer:
         self.publish({name: self.write(name, df, partition_by)})
         return self.read(name)
 
-    def _nullable_schema(self, name: str) -> StructType:
-        return StructType.fromJson(self.tables[name].schema).toNullable()
-
 
 def open_layer(spark: SparkSession, root: str | None) -> Layer:
     """Open the layer at ``root``. Without one, a trial run gets a new layer in scratch space."""
     return Layer(spark, root or scratch_path(spark, "layer"))
 
 
+def existing_layer(spark: SparkSession, root: str) -> Layer:
+    """Open a layer that must already have tables."""
+    layer = Layer(spark, root)
+    if not layer.tables:
+        raise MissingTableError(f"nothing is published at {root}")
+    return layer
+
+
 def create_layer(
     layer: Layer, schemas: Mapping[str, StructType], partition_by: Mapping[str, str] = {}
 ) -> Layer:

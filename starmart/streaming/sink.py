@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.errors import ConflictError
 from starmart.operators.frames import union_all
 from starmart.plans.merging import append_rows, partitions_of, replace_rows
+from starmart.sources.files import Folder
 from starmart.sources.layer import Layer, TableFiles
 from starmart.sources.scratch import cached
 
@@ -35,11 +37,14 @@ class Sink:
         Spark replays the last batch after a crash. If that id was already published, the batch
         changes no table.
         """
+        layer = Layer(stream.sparkSession, self.root)
+        if layer.notes.get("buckets", self.buckets) != self.buckets:
+            raise ConflictError(f"{self.root} was started with {layer.notes['buckets']} buckets")
+        progress = f"{self.root}/_checkpoint"
+        if "stream_batch" in layer.notes and not Folder(layer.spark, progress).names():
+            raise ConflictError(f"{progress} is gone, so new batches would pass for replayed ones")
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            layer = Layer(batch.sparkSession, self.root)
-            if layer.notes.get("buckets", self.buckets) != self.buckets:
-                raise ValueError(f"{self.root} was started with {layer.notes['buckets']} buckets")
             if batch_id <= layer.notes.get("stream_batch", -1):
                 # Stateful operators commit their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -48,7 +53,7 @@ class Sink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
-        return writer.option("checkpointLocation", f"{self.root}/_checkpoint").start()
+        return writer.option("checkpointLocation", progress).start()
 
     def append(self, stream: DataFrame, table: str) -> StreamingQuery:
         """Start a stream whose rows are final, and add them to ``table``."""

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starmart.definitions import with_shared_views
 from starmart.schemas import EXTRACTS
 
 
@@ -17,13 +18,23 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Require the same columns, types and rows, in any order. Only doubles may differ slightly."""
-    assert_same_table(result.toArrow(), connect(folder).sql(sql).to_arrow_table())
+def run_sql(sql: str, folder: str) -> pa.Table:
+    """The result of a statement over the extracts in ``folder``."""
+    return connect(folder).sql(sql).to_arrow_table()
+
+
+def query_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows of a query that may use the views which the definitions share."""
+    return connect(folder).sql(with_shared_views(sql)).fetchall()
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """Require two DataFrames to hold the same rows, in any order."""
+    assert_same_table(actual.toArrow(), expected.toArrow())
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Require two Arrow tables to hold the same multiset of rows."""
+    """Require the same columns, types and rows, in any order. Only doubles may differ slightly."""
     assert _signature(actual) == _signature(expected), (_signature(actual), _signature(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
