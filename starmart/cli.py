@@ -58,6 +58,7 @@ JOBS: tuple[Callable, ...] = (
     dimensions.upsert_categories,
     history.merge_customer_history,
     history.replay_customer_history,
+    history.customer_change_log,
     history.repair_customer_history,
     history.customer_snapshots,
     history.order_versions,
@@ -75,6 +76,7 @@ JOBS: tuple[Callable, ...] = (
     cleaning.deduplicate_headers,
     cleaning.quarantine_order_lines,
     profile.profile_sources,
+    profile.rejects_by_reason,
     keys.missing_references,
     keys.audit_customer_history,
     audits.month_close_reconciliation,
@@ -93,6 +95,7 @@ JOBS: tuple[Callable, ...] = (
     periods.category_monthly_growth,
     products.sales_by_product,
     products.sales_by_supplier,
+    products.sales_by_category,
     products.product_daily_trend,
     products.top_products_per_category,
     products.product_abc_classes,
@@ -125,7 +128,7 @@ JOBS: tuple[Callable, ...] = (
     categories.product_category_imputation,
 )
 
-# Where the credentials of a source given as a JDBC URL are read from, to keep them out of arguments.
+# The variables that hold the credentials for a source given as a JDBC URL.
 CREDENTIAL_VARIABLES = {"user": "STARMART_DB_USER", "password": "STARMART_DB_PASSWORD"}
 
 _FROM_TEXT = {date: date.fromisoformat, int: int, float: float}
@@ -186,4 +189,5 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, **options)
     else:
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+        options |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(flag, **options)

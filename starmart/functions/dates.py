@@ -18,9 +18,11 @@ def key_date(key: Column) -> Column:
 
 
 def calendar_parts(date: Column | str, grain: str = "day") -> dict[str, Column]:
-    """The levels of the calendar by name, from the year down to ``grain``."""
+    """The levels of the calendar by name, from the year down to ``grain``. 'all' has none."""
+    if grain == "all":
+        return {}
     if grain not in GRAINS:
-        raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+        raise ValueError(f"grain must be 'all' or one of {GRAINS}, not {grain!r}")
     levels = GRAINS[: GRAINS.index(grain) + 1]
     parts = (F.year, F.quarter, F.month, F.dayofmonth)
     return {level: part(date) for level, part in zip(levels, parts)}

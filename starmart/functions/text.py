@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.schemas import UNKNOWN_TEXT
 
 # Space, tab, carriage return, line feed and no-break space.
-WHITE_SPACE_RUN = "[ \t\r\n ]+"
+WHITE_SPACE_RUN = "[ \t\r\n\u00a0]+"
 
 
 def tidy(text: Column | str) -> Column:

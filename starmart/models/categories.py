@@ -1,4 +1,8 @@
-"""Proposing a category for each product, with naive Bayes written as joins and aggregates."""
+"""Proposing a category for each product, with naive Bayes written as joins and aggregates.
+
+The model is nothing but counts, so a product's own contribution can be subtracted from them. That
+gives every labelled product a prediction from all the others in a single pass.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from starmart.sources.scratch import materialize
 # Each category's feature frequencies are blended with this many products' worth of overall ones.
 SMOOTHING = 2.0
 PRICE_BANDS_PER_DOUBLING = 2
-# Every product has this feature, so every category is a candidate even where nothing else matches.
+# Every product has this feature, so it gets a prediction even if nothing else about it is familiar.
 _ALWAYS = "product"
 
 
@@ -20,39 +24,26 @@ def product_category_imputation(spark: SparkSession, source: Source) -> DataFram
     """Predict every product's category from its name, supplier and price.
 
     ``known_category`` is null where a product names no listed category; those are the ones to
-    correct. The others are predicted too, each with its own counts taken out of the model, so their
-    agreement with ``known_category`` is a true leave-one-out accuracy.
+    correct. The others are predicted without their own label, so their agreement with
+    ``known_category`` shows how far the proposals can be trusted.
     """
-    catalogue = open_star(spark, source).catalogue.withColumnRenamed("category_id", "known_category")
-    products = materialize(catalogue.select("product_id", "known_category", _features().alias("all")))
-    features = products.select("product_id", "known_category", F.explode("all").alias("feature"))
-    labelled_count = products.where(F.isnotnull("known_category")).count()
-    evidence = lookup(features, materialize(_count_features(features)), "feature", "inner")
-
-    is_labelled = F.isnotnull("known_category").cast("int")
-    is_own = F.equal_null("known_category", "label").cast("int")
-    in_label = F.col("with_label") - is_own
-    overall_rate = (F.col("with_feature") - is_labelled) / (labelled_count - is_labelled)
-    # A feature that a label lacks has the factor `absent`. Only those that it has add more.
-    absent = F.log(SMOOTHING / (F.max(in_label) + SMOOTHING))
-    present = F.log1p((F.col("with_both") - is_own) / (SMOOTHING * overall_rate))
-    usable = evidence.where((F.col("with_feature") > is_labelled) & (in_label > 0))
-    feature_count = F.size(F.collect_set("feature").over(Window.partitionBy("product_id")))
-    score = F.log(F.max(in_label)) + F.max("feature_count") * absent + F.sum(present)
-    predictions = (
-        usable.withColumn("feature_count", feature_count)
-        .groupBy("product_id", "label")
-        .agg(F.round(score, 9).alias("score"))
-        .groupBy("product_id")
-        .agg(F.max_by("label", F.struct("score", "label")).alias("predicted_category"))
+    products = materialize(
+        open_star(spark, source).catalogue.select(
+            "product_id", F.col("category_id").alias("known_category"), _features().alias("all")
+        )
     )
+    features = products.withColumn("feature", F.explode("all")).drop("all")
+    evidence = lookup(features, materialize(_count_features(features)), "feature", "inner")
+    labelled_count = products.where(F.isnotnull("known_category")).count()
+    best = F.max_by("label", F.struct("score", "label")).alias("predicted_category")
+    predictions = _score_labels(evidence, labelled_count).groupBy("product_id").agg(best)
     return products.drop("all").join(predictions, "product_id", "left")
 
 
 def _features() -> Column:
     """The distinct words of the name, the supplier and a logarithmic price band."""
     name, supplier = (F.nullif(text, F.lit(UNKNOWN_TEXT)) for text in ("name", "supplier"))
-    words = F.split(F.regexp_replace(F.lower(name), "(^| )", "$1word:"), " ")
+    words = F.transform(F.split(F.lower(name), " "), lambda word: F.concat(F.lit("word:"), word))
     band = F.floor(F.log2("sale_price") * PRICE_BANDS_PER_DOUBLING)
     others = F.array(
         F.lit(_ALWAYS), F.concat(F.lit("supplier:"), supplier), F.concat(F.lit("price:"), band)
@@ -61,7 +52,7 @@ def _features() -> Column:
 
 
 def _count_features(features: DataFrame) -> DataFrame:
-    """Per feature and label, the labelled products with the feature, with the label and with both."""
+    """Per feature and label, count the labelled products with the one, the other and both."""
     pairs = (
         features.where(F.isnotnull("known_category"))
         .groupBy("feature", F.col("known_category").alias("label"))
@@ -70,3 +61,35 @@ def _count_features(features: DataFrame) -> DataFrame:
     labels = pairs.where(F.col("feature") == _ALWAYS).selectExpr("label", "with_both AS with_label")
     with_feature = F.sum("with_both").over(Window.partitionBy("feature"))
     return lookup(pairs.withColumn("with_feature", with_feature), labels, "label")
+
+
+def _score_labels(evidence: DataFrame, labelled_count: int) -> DataFrame:
+    """The log posterior ``score`` of each product and label, up to a constant per product.
+
+    ``evidence`` lists only the features that a label has. Every feature is therefore charged what
+    a feature costs that the label lacks, and those that it has earn a ``gain`` on top.
+    """
+    is_labelled = F.isnotnull("known_category").cast("int")
+    is_own_label = F.equal_null("known_category", "label").cast("int")
+    without_self = evidence.withColumns(
+        {
+            "with_both": F.col("with_both") - is_own_label,
+            "with_label": F.col("with_label") - is_own_label,
+            "with_feature": F.col("with_feature") - is_labelled,
+        }
+    )
+    overall_rate = F.col("with_feature") / (labelled_count - is_labelled)
+    per_label = (
+        without_self.where("with_feature > 0 AND with_label > 0")
+        .groupBy("product_id", "label", "with_label")
+        .agg(
+            F.sum(F.log1p(F.col("with_both") / (SMOOTHING * overall_rate))).alias("gain"),
+            F.sum(F.col("with_both") / F.col("with_feature")).alias("shares"),
+        )
+    )
+    # A feature's shares add up to 1 over the labels, so this counts those that others have too.
+    familiar_features = F.round(F.sum("shares").over(Window.partitionBy("product_id")))
+    cost_of_lacking = F.log1p(F.col("with_label") / SMOOTHING)
+    score = F.log("with_label") - familiar_features * cost_of_lacking + F.col("gain")
+    # Cutting off the noise of summation lets the label decide ties, the same way on every run.
+    return per_label.select("product_id", "label", F.round(score, 9).alias("score"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start, months_apart
@@ -47,8 +47,8 @@ def product_demand_smoothing(spark: SparkSession, source: Source, alpha: float =
         miss = units(step) - so_far.level
         return state(so_far.level + alpha * miss, so_far.error + F.abs(miss))
 
-    latest = F.lit(history.agg(F.max("last")).first()[0]).cast("date")
-    later_months = months_apart("first", latest)
+    history = history.withColumn("latest", history.agg(F.max("last")).scalar())
+    later_months = months_apart("first", "latest")
     start = state(units(F.lit(0)), F.lit(0.0))
     end = F.aggregate(F.sequence(F.lit(0), later_months), start, observe)
     return history.withColumn("end", end).select(
@@ -69,40 +69,70 @@ def category_demand_forecast(
     that repeating last year's month would copy. ``cutoff`` is the first day of a month.
     """
     star = open_star(spark, source)
-    totals = product_totals(star, months_apart(F.lit(cutoff), "date").alias("offset"))
-    categories = star.catalogue.where(F.isnotnull("category_id"))
-    monthly = totals.where("offset < 12").join(categories, "product_key")
-    months = monthly.groupBy("category_id", "offset").agg(F.sum("quantity").alias("quantity"))
-
+    monthly = (
+        product_totals(star, months_apart(F.lit(cutoff), "date").alias("offset"))
+        .join(star.catalogue.where(F.isnotnull("category_id")), "product_key")
+        .groupBy("category_id", "offset")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    # Both count months from the cutoff: offset to a month with sales, step to one being forecast.
     offset, step, quantity = F.col("offset"), F.col("step"), F.col("quantity")
     past = F.when(offset < 0, quantity)
-    years_back = F.floor((-1 - offset) / 12)
-    year_weights = (1 - LEVEL_DECAY ** (F.max(years_back) + 1)) / (1 - LEVEL_DECAY)
-    level = F.try_divide(F.sum(past * LEVEL_DECAY**years_back), year_weights)
-    apart = F.pmod(offset - step, 12)
-    closeness = F.when(apart == 0, 1 - 2 * SEASON_SMOOTHING).when(apart.isin(1, 11), SEASON_SMOOTHING)
-    share = F.sum(past * closeness.otherwise(0)) / F.sum(past)
     return (
-        months.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        monthly.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy("category_id", F.add_months(F.lit(cutoff), step).alias("month"))
         .agg(
             F.sum(F.when(offset == step, quantity).otherwise(0)).alias("actual_quantity"),
-            (level * share).alias("forecast_quantity"),
+            (_level(past, offset) * _season(past, offset - step)).alias("forecast_quantity"),
         )
         .where(F.isnotnull("forecast_quantity"))
     )
 
 
 def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
-    """Per category, the least-squares line of log quantity on log price relative to list price."""
+    """Per category, the least-squares line of log quantity on log price relative to list price.
+
+    A list price only shifts its product's points sideways. So the lines are reduced to moments per
+    product before any join, and a category's moments are pooled from those.
+    """
     star = open_star(spark, source)
-    lines = star.with_product(star.lines, "category_id", "sale_price", how="inner")
-    points = lines.where("unit_price > 0 AND sale_price > 0 AND category_id IS NOT NULL").selectExpr(
-        "category_id", "ln(double(unit_price) / double(sale_price)) AS x", "ln(quantity) AS y"
+    log_price, log_units = F.ln("unit_price"), F.ln("quantity")
+    per_product = (
+        star.lines.where("unit_price > 0")
+        .groupBy("product_key")
+        .agg(
+            F.count("*").alias("lines"),
+            F.avg(log_price).alias("log_price"),
+            F.avg(log_units).alias("y"),
+            F.var_pop(log_price).alias("variance"),
+            F.covar_pop(log_price, log_units).alias("covariance"),
+        )
+        .join(star.catalogue.where("sale_price > 0 AND category_id IS NOT NULL"), "product_key")
     )
-    prices_vary = F.var_pop("x") >= MIN_PRICE_VARIANCE
-    return points.groupBy("category_id").agg(
-        F.count("*").alias("line_count"),
-        F.when(prices_vary, F.regr_slope("y", "x")).alias("elasticity"),
-        F.when(prices_vary, F.regr_intercept("y", "x")).alias("intercept"),
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("lines") * value) / F.sum("lines")
+
+    x, y = F.col("log_price") - F.ln("sale_price"), F.col("y")
+    variance = mean(F.col("variance") + x * x) - mean(x) * mean(x)
+    covariance = mean(F.col("covariance") + x * y) - mean(x) * mean(y)
+    slope = F.when(variance >= MIN_PRICE_VARIANCE, covariance / variance)
+    return per_product.groupBy("category_id").agg(
+        F.sum("lines").alias("line_count"),
+        slope.alias("elasticity"),
+        (mean(y) - slope * mean(x)).alias("intercept"),
     )
+
+
+def _level(units: Column, offset: Column) -> Column:
+    """The weighted mean of the yearly units since the first sale, quiet years included."""
+    years_back = F.floor((-1 - offset) / 12)
+    all_weights = (1 - LEVEL_DECAY ** (F.max(years_back) + 1)) / (1 - LEVEL_DECAY)
+    return F.try_divide(F.sum(units * LEVEL_DECAY**years_back), all_weights)
+
+
+def _season(units: Column, months_away: Column) -> Column:
+    """The share of the units that fell in this month of the year, blended with its neighbours."""
+    apart = F.pmod(months_away, 12)
+    weight = F.when(apart == 0, 1 - 2 * SEASON_SMOOTHING).when(apart.isin(1, 11), SEASON_SMOOTHING)
+    return F.sum(units * weight.otherwise(0)) / F.sum(units)

@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import money_sum, or_zero
+from starmart.functions.money import money_sum
 from starmart.models import CUTOFF
 from starmart.models.logistic import fit_probability
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import running_totals
-from starmart.reports.star import open_star
+from starmart.reports.star import Star, open_star
 from starmart.sources.extracts import Source
 from starmart.sources.scratch import checkpoint, materialize
 
@@ -30,70 +30,80 @@ def late_payment_risk(
 
     Receipts pay a customer's oldest orders first. The model learns from orders whose term had run
     out before ``cutoff``, and sees only an order's own value and the account up to the day before.
-    ``late`` is what really happened, as far as the data goes, for judging it.
+    ``late`` is what really happened, as far as the data goes, for judging the model.
     """
-    star = open_star(spark, source)
-    orders = materialize(
-        star.customer_orders().where("revenue > 0").select("customer_id", "date", "order_id", "revenue")
-    )
-    receipts = star.customer_payments().where("amount > 0").select("customer_id", "date", "amount")
     settled_before = cutoff - timedelta(days=term_days)
-    of_interest = F.col("date").between(settled_before - TRAINING_SPAN, through)
-    accounts = materialize(_account_history(orders, receipts, term_days).where(of_interest))
+    period = F.col("date").between(settled_before - TRAINING_SPAN, through)
+    orders = checkpoint(_labelled_orders(open_star(spark, source), period, term_days))
+    probability = fit_probability(orders.where(F.col("date") < settled_before), _features(), "late")
+    return orders.where(F.col("date") >= cutoff).select(
+        "order_id", "late", probability.alias("late_probability")
+    )
 
+
+def _labelled_orders(star: Star, period: Column, term_days: int) -> DataFrame:
+    """The period's orders, each with its customer's account and whether it was paid ``late``."""
     day = ["customer_id", "date"]
-    queued = running_totals(orders.where(of_interest), {"queued": F.col("revenue")}, ["order_id"], day)
+    owing = star.customer_orders().where("revenue > 0")
+    orders = materialize(owing.select(*day, "order_id", "revenue"))
+    receipts = star.customer_payments().where("amount > 0").select(*day, "amount")
+    accounts = materialize(_account_history(orders, receipts, term_days).where(period))
+    queued = running_totals(orders.where(period), {"queued": F.col("revenue")}, ["order_id"], day)
     late = F.col("billed_before") + F.col("queued") > F.col("paid_by_term")
-    examples = checkpoint(lookup(queued, accounts, day, census=orders).withColumn("late", late))
-    training = examples.where(F.col("date") < settled_before)
-    probability = fit_probability(training, _features(), "late")
-    return examples.where(F.col("date") >= cutoff).select(
-        "order_id", "late", probability.alias("late_probability")
+    return lookup(queued, accounts, day, census=orders).select(
+        "order_id", "revenue", *accounts.columns, late.alias("late")
     )
 
 
 def _account_history(orders: DataFrame, receipts: DataFrame, term_days: int) -> DataFrame:
-    """Per customer and order day, the account before that day. ``paid_by_term`` is for labels only."""
+    """Per customer and order day, the account before that day.
+
+    ``paid_by_term`` alone looks ahead. It serves the label, and the lateness of days that were
+    already due.
+    """
     by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("date"))
 
-    def total(value: Column | str, first: int, last: int) -> Column:
-        return or_zero(F.sum(value).over(by_day.rangeBetween(first, last)))
+    def until(days_ahead: int, aggregate: Column) -> Column:
+        return aggregate.over(by_day.rangeBetween(Window.unboundedPreceding, days_ahead))
 
-    ever, ordered = Window.unboundedPreceding, F.col("billed") > 0
+    def total_until(days_ahead: int, amount: str) -> Column:
+        return F.coalesce(until(days_ahead, F.sum(amount)), F.lit(0))
+
+    yesterday, last_due_day = -1, -term_days - 1
+    last_receipt = until(yesterday, F.max(F.when(F.col("paid") > 0, F.col("date"))))
+    balances = {
+        "billed_before": total_until(yesterday, "billed"),
+        "due_before": total_until(last_due_day, "billed"),
+        "paid_before": total_until(yesterday, "paid"),
+        "paid_long_ago": total_until(last_due_day, "paid"),
+        "paid_by_term": total_until(term_days, "paid"),
+        "days_since_receipt": F.datediff("date", last_receipt),
+    }
+    ordered = F.col("billed") > 0
     was_late = ordered & (F.col("billed_before") + F.col("billed") > F.col("paid_by_term"))
-    last_receipt = F.max(F.when(F.col("paid") > 0, F.col("date"))).over(by_day.rangeBetween(ever, -1))
-    last_due = -term_days - 1
+    record = {
+        "days_due": until(last_due_day, F.count_if(ordered)),
+        "days_late": until(last_due_day, F.count_if(was_late)),
+    }
     return (
         union_all([orders, receipts])
         .groupBy("customer_id", "date")
         .agg(money_sum("revenue").alias("billed"), money_sum("amount").alias("paid"))
-        .withColumns(
-            {
-                "billed_before": total("billed", ever, -1),
-                "due_before": total("billed", ever, last_due),
-                "paid_before": total("paid", ever, -1),
-                "paid_long_ago": total("paid", ever, last_due),
-                "paid_by_term": total("paid", ever, term_days),
-                "days_since_receipt": F.datediff("date", last_receipt),
-            }
-        )
-        .withColumns(
-            {
-                "days_due": total(ordered.cast("int"), ever, last_due),
-                "days_late": total(was_late.cast("int"), ever, last_due),
-            }
-        )
+        .withColumns(balances)
+        .withColumns(record)
         .where(ordered)
     )
 
 
 def _features() -> list[Column]:
-    def amount(expression: str) -> Column:
+    """Debts are measured against the order's own value, so that large and small buyers compare."""
+
+    def number(expression: str) -> Column:
         return F.expr(expression).cast("double")
 
-    value = amount("revenue")
-    owed, overdue = amount("billed_before - paid_before"), amount("due_before - paid_before")
-    paid_lately = amount("paid_before - paid_long_ago")
+    value = number("revenue")
+    owed, overdue = number("billed_before - paid_before"), number("due_before - paid_before")
+    paid_lately = number("paid_before - paid_long_ago")
     return [
         F.log1p(value),
         F.asinh(owed / value),
@@ -102,7 +112,7 @@ def _features() -> list[Column]:
         (overdue > 0).cast("double"),
         (owed < 0).cast("double"),
         (owed + value <= 0).cast("double"),
-        amount("days_late + 0.5") / amount("days_due + 1"),
+        number("days_late + 0.5") / number("days_due + 1"),
         F.log1p("days_due"),
         F.log1p(F.least("days_since_receipt", F.lit(365))),
     ]

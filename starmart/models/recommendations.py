@@ -51,8 +51,9 @@ def product_recommendations(
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("popularity") * F.col("boost")).alias("score"))
         .join(owned, ["customer_id", "product_id"], "anti")
-        .select("customer_id", F.row_number().over(by_score).alias("position"), "product_id", "score")
+        .withColumn("position", F.row_number().over(by_score))
         .where(F.col("position") <= count)
+        .select("customer_id", "position", "product_id", "score")
     )
 
 

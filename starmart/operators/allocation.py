@@ -22,12 +22,12 @@ def allocate_oldest_first(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     queued = running_totals(
         entries, {"end": F.col("amount")}, ["date", "id"], partition_by=["customer_id", "side"]
     )
-    sides = ["order", "receipt"]
+    sides, entry = ["order", "receipt"], F.struct("id", "date", "end")
     points = queued.select(
         "customer_id",
         "side",
         (F.col("end") - F.col("amount")).alias("start"),
-        *[F.when(F.col("side") == side, F.struct("id", "date", "end")).alias(side) for side in sides],
+        *[F.when(F.col("side") == side, entry).alias(side) for side in sides],
     )
     return (
         previous_values(points, sides, ["start", "side"], partition_by=["customer_id"])

@@ -1,11 +1,11 @@
 """Exact counts of the items that share baskets, for baskets of any size.
 
 An ordinary basket is gathered into an array of bounded length, and its pairs are counted where it
-lies. A bulk basket could have the square of the catalogue in pairs, and is never gathered. For those
-a prefix filter applies (Chaudhuri, Ganti and Kaushik, 2006): each item defers its ``support - 1``
-largest bulk baskets. Two items that share ``support`` baskets must then meet in one that neither
-deferred, so deferred baskets propose no pairs. They are only probed, to complete the counts of
-pairs that were found elsewhere.
+lies. A bulk basket could have the square of the catalogue in pairs, and is never gathered. For
+those a prefix filter applies (Chaudhuri, Ganti and Kaushik, 2006): each item defers its
+``support - 1`` largest bulk baskets. Two items that share ``support`` baskets must then meet in one
+that neither deferred, so deferred baskets propose no pairs. They are only probed, to complete the
+counts of pairs that were found elsewhere.
 """
 
 import math
@@ -70,7 +70,7 @@ class Baskets:
         return self._frequent(self._count_with_bulk())
 
     def frequent_sets(self) -> DataFrame:
-        """Every frequent set of two or more ``items``, as a sorted array, with its ``basket_count``.
+        """Every frequent set of two or more ``items``, in sorted order, with its ``basket_count``.
 
         Sets grow one item at a time. An occurrence of a frequent set is extended only along the
         frequent pairs that start at its last item and occur in the same basket.

@@ -17,7 +17,7 @@ def fill_months(rows: DataFrame, series: str, measures: Sequence[str]) -> DataFr
     """
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
     totals = checkpoint(rows.groupBy(series, "month").agg(*sums))
-    span = totals.agg(F.min("month"), F.max("month")).first()
-    months = month_range(*[F.lit(month).cast("date") for month in span])
-    grid = totals.select(series).distinct().withColumn("month", F.explode(months))
+    months = totals.agg(month_range(F.min("month"), F.max("month"))).scalar()
+    all_series = totals.select(series).distinct().withColumn("months", months)
+    grid = all_series.select(series, F.explode("months").alias("month"))
     return union_all([totals, grid]).groupBy(series, "month").agg(*sums)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import deduplicate, newest
 from starmart.operators.dimensions import next_key, with_unknown_member
-from starmart.operators.frames import union_all
+from starmart.operators.frames import spread_rows, union_all
 from starmart.operators.ordering import assign_surrogate_keys
 from starmart.schemas import BEGINNING_OF_TIME, Dimension
 from starmart.sources.scratch import checkpoint
@@ -108,6 +108,24 @@ def states_to_versions(states: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def attribute_changes(states: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row for each ``attribute`` that a state changes, with its old and new value as text."""
+    by_date = Window.partitionBy(dimension.natural_key).orderBy("effective_date")
+    before = F.lag(F.struct(*dimension.attributes)).over(by_date)
+    rows = [
+        {
+            dimension.natural_key: F.col(dimension.natural_key),
+            "effective_date": F.col("effective_date"),
+            "attribute": name,
+            "old_value": F.col(f"_before.{name}").cast("string"),
+            "new_value": F.col(name).cast("string"),
+        }
+        for name in dimension.attributes
+    ]
+    later_states = states.withColumn("_before", before).where(F.isnotnull("_before"))
+    return spread_rows(later_states, rows).where(~F.equal_null("old_value", "new_value"))
+
+
 def replay_history(members: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """Build a whole history from a first extract and a change feed, in one pass.
 

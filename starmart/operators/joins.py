@@ -28,7 +28,9 @@ PIECES_PER_PARTITION = 8
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(df: DataFrame) -> bool:

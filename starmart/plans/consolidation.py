@@ -34,7 +34,8 @@ def consolidate_customers(
     if not mart.is_loaded("dim_customer"):
         steps["mart"] = partial(load_mart_with_history, source, mart)
     groups = side_by_side(spark, steps)["groups"]
-    merge_customers(mart, groups.where("customer_id != group_id").toDF("customer_id", "survivor_id"))
+    merges = groups.where("customer_id != group_id").withColumnRenamed("group_id", "survivor_id")
+    merge_customers(mart, merges)
     return _describe_versions(mart)
 
 

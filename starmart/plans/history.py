@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from starmart.operators.facts import lookup_key_as_of
 from starmart.operators.history import (
     apply_scd2,
+    attribute_changes,
     is_valid_on,
+    member_states,
     repair_history,
     replay_history,
     resolve_overlaps,
@@ -54,6 +56,13 @@ def replay_customer_history(
     return open_layer(spark, target).save("dim_customer", history)
 
 
+def customer_change_log(spark: SparkSession, source: Source) -> DataFrame:
+    """What the change feed really changed: each customer attribute's old and new value by day."""
+    clean = CleanSource(spark, source)
+    states = member_states(clean.customers, clean.customer_changes, CUSTOMER)
+    return attribute_changes(states, CUSTOMER)
+
+
 def repair_customer_history(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,13 @@ from starmart.operators.joins import lookup
 from starmart.plans.batches import BACKFILL_CUTOFFS, batches
 from starmart.plans.facts import SALES_DIMENSIONS
 from starmart.plans.mart import MartLoad, read_dimensions
-from starmart.plans.merging import Partitions, append_rows, partitions_of, replace_rows
+from starmart.plans.merging import (
+    Partitions,
+    append_rows,
+    mentioned_in,
+    partitions_of,
+    replace_rows,
+)
 from starmart.plans.rules import LINE_RULES, newest_headers, rejects_table
 from starmart.schemas import BATCHED_FACT_SALES, ORDER_KEYS
 from starmart.session import side_by_side
@@ -81,7 +87,7 @@ def backfill_sales(
 
 def _changed_orders(mart: Layer, headers: DataFrame) -> DataFrame:
     """Key the orders that are new or corrected. ``old_year`` is where their lines lie so far."""
-    stored = _stored_orders(mart, headers).select(
+    stored = mentioned_in(headers, mart.read("order_keys"), "order_id").select(
         "order_id", F.col("src_seq").alias("old_seq"), F.col("year").alias("old_year")
     )
     changed = (
@@ -90,19 +96,15 @@ def _changed_orders(mart: Layer, headers: DataFrame) -> DataFrame:
         .where("old_seq IS NULL OR src_seq > old_seq")
     )
     keyed = with_customer_and_date_keys(changed, mart.read("dim_customer"), "order_date", headers)
-    return keyed.select(*ORDER_KEYS.names, "old_year", F.isnotnull("old_seq").alias("is_correction"))
-
-
-def _stored_orders(mart: Layer, rows: DataFrame) -> DataFrame:
-    """The stored orders that a batch mentions. A small batch finds them without a shuffle."""
-    return mart.read("order_keys").join(rows.select("order_id").distinct(), "order_id", "semi")
+    return keyed.selectExpr(*ORDER_KEYS.names, "old_year", "old_seq IS NOT NULL AS is_correction")
 
 
 def _merge_fact(
     mart: Layer, number: int, lines: DataFrame, changed: DataFrame, old_years: Partitions
 ) -> TableFiles:
-    unchanged = _stored_orders(mart, lines).join(changed, "order_id", "anti")
-    orders = unchanged.unionByName(changed.select(*ORDER_KEYS.names))
+    """Write the new lines, and the years in which stored lines belong to ``changed`` orders."""
+    known = mentioned_in(lines, mart.read("order_keys"), "order_id")
+    orders = known.join(changed, "order_id", "anti").unionByName(changed.select(*ORDER_KEYS.names))
     rows = key_sales(lines, orders, product_keys(read_dimensions(mart)))
     rows = rows.withColumn("last_batch", F.lit(number))
 

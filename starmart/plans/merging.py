@@ -21,6 +21,11 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def mentioned_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose key occurs in a batch. A small batch finds them by a mere scan."""
+    return lookup(stored, batch.select(key).distinct(), key, "semi")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``other``. Null equals null."""
     key = F.struct(*keys).alias("_row_key")

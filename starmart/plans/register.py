@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.cleaning import split_rejects
 from starmart.operators.frames import fields, union_all
 from starmart.plans.batches import BACKFILL_CUTOFFS, batches
-from starmart.plans.merging import append_rows, partitions_of, replace_rows
+from starmart.plans.merging import append_rows, mentioned_in, partitions_of, replace_rows
 from starmart.plans.rules import PAYMENT_RULES, rejects_table
 from starmart.schemas import PAYMENT_REGISTER
 from starmart.session import side_by_side
@@ -32,7 +32,7 @@ def merge_payments(layer: Layer, number: int, payments: DataFrame) -> None:
         return
     create_layer(layer, {REGISTER: PAYMENT_REGISTER}, partition_by={REGISTER: "year"})
     accepted, rejected = split_rejects(payments, PAYMENT_RULES)
-    known = layer.read(REGISTER).join(accepted.select("payment_id").distinct(), "payment_id", "semi")
+    known = mentioned_in(accepted, layer.read(REGISTER), "payment_id")
     winners = checkpoint(
         union_all([known, accepted.withColumn("first_received_at", F.col("received_at"))])
         .groupBy("payment_id")

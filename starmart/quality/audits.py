@@ -78,7 +78,8 @@ def price_outliers(
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
         lookup(lines, usual, "product_id", "inner")
-        .select("order_id", "line_number", "product_id", price, median, direction.alias("direction"))
+        .select("order_id", "line_number", "product_id", price, median)
+        .withColumn("direction", direction)
         .where(F.isnotnull("direction"))
     )
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.money import line_value, money_sum
 from starmart.functions.text import tidy
 from starmart.operators.frames import union_all
+from starmart.plans.rules import CleanSource
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources.extracts import Source, extract_table
 
@@ -22,6 +24,18 @@ def profile_sources(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def rejects_by_reason(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows that a load would reject, and the money on them, per source table and reason."""
+    clean = CleanSource(spark, source)
+    rejects = union_all(
+        clean.rejected(name).withColumn("table_name", F.lit(name)) for name in SOURCE_TABLES
+    )
+    return rejects.groupBy("table_name", "reject_reason").agg(
+        F.count("*").alias("row_count"),
+        money_sum(F.coalesce(line_value(), "amount")).alias("total"),
+    )
+
+
 def profile_table(table: DataFrame) -> DataFrame:
     """Profile all columns of a table in one scan, by counting each column's values."""
     texts = [name for name, data_type in table.dtypes if data_type == "string"]

@@ -44,7 +44,7 @@ def frequent_baskets(
 def product_copurchase_rank(
     spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Rank products by PageRank in the network of pairs, weighted by the baskets that they share."""
+    """Rank products by PageRank in the network of pairs, weighted by their shared baskets."""
     links = Baskets(_basket_rows(spark, source), MIN_SHARED_BASKETS).frequent_pairs()
     ranks = page_rank(links.toDF("a", "b", "weight"), iterations, damping)
     return ranks.withColumnRenamed("node", "product_id")

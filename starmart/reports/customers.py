@@ -20,7 +20,8 @@ def sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     Undated sales and those of unknown customers form one row without a ``customer_id``.
     """
     star = open_star(spark, source)
-    per_key = star.order_totals().groupBy("customer_key").agg(
+    orders = star.order_totals()
+    per_key = orders.groupBy("customer_key").agg(
         F.count("*").alias("order_count"),
         *summed_measures(),
         F.min("date").alias("first_order"),
@@ -75,7 +76,7 @@ def customer_rfm(spark: SparkSession, source: Source, as_of: date = LAST_CLOSE)
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """For each month's first-time buyers, how many buy again in each later month, and for how much."""
+    """Follow each month's first-time buyers: how many buy in each later month, and for how much."""
     star = open_star(spark, source)
     activity = (
         star.order_totals()
@@ -102,14 +103,14 @@ def buying_profiles(star: Star, as_of: date) -> DataFrame:
         star.order_totals()
         .where(F.col("date") <= as_of)
         .groupBy("customer_key")
-        .agg(F.max("date").alias("date"), F.count("*").alias("n"), F.sum("revenue").alias("revenue"))
+        .agg(F.max("date").alias("date"), F.count("*").alias("orders"), *summed_measures())
     )
     return (
         per_key.join(star.customers, "customer_key")
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("date")).alias("recency_days"),
-            F.sum("n").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             money_sum("revenue").alias("revenue"),
         )
     )

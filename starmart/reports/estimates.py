@@ -64,13 +64,14 @@ def approx_line_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quartiles and the 95th and 99th percentile of each category's line totals."""
     star = open_star(spark, source)
     shares = [percent / 100 for percent in PERCENTS]
-    quantiles = F.percentile_approx(F.col("line_total").cast(MONEY), shares, QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("line_total", shares, QUANTILE_ACCURACY)
     return (
         star.with_product(star.lines, "category_id")
         .groupBy("category_id")
         .agg(F.count("*").alias("line_count"), quantiles.alias("quantiles"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "quantiles")))
-        .selectExpr("category_id", "key AS percent", "line_count", "value AS line_total")
+        .withColumns({"percent": F.col("key"), "line_total": F.col("value").cast(MONEY)})
+        .select("category_id", "percent", "line_count", "line_total")
     )
 
 
@@ -78,7 +79,8 @@ def approx_top_products(spark: SparkSession, source: Source, share: float = 0.00
     """The products on at least ``share`` of the lines, from one pass with no count per product.
 
     The cut lies a tenth below ``share``, further than the sketch can err, so that no such product
-    is missed. Products just under the share may therefore be reported too.
+    is missed. Products just under the share may therefore be reported too. Unlisted products count
+    as well, so this reads raw or staged lines and not a mart.
     """
     cut = 0.9 * share
     tracked = max(TRACKED_PRODUCTS, math.ceil(50 / share))

@@ -27,9 +27,10 @@ def sales_by_period(
 ) -> DataFrame:
     """Sales per year, quarter, month or day, split ``by`` any customer and product levels.
 
-    A grain comes with its parent levels. Undated sales form a period of nulls, and sales of unknown
-    members a group of their own, so the rows add up to the whole fact. Given ``years``, only those
-    partitions of a mart are read.
+    The levels are customer_id, city, country, product_id, supplier and category_id. A grain comes
+    with its parents, and the grain 'all' sums over time. Undated sales form a period of nulls, and
+    sales of unknown members a group of their own, so the rows add up to the whole fact. Given
+    ``years``, only those partitions of a mart are read.
     """
     star = open_star(spark, source)
     _check_levels(by, CUSTOMER_LEVELS + PRODUCT_LEVELS)
@@ -181,7 +182,7 @@ def _label_unknown(df: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 def _roll_up(fact: str, rows: DataFrame) -> DataFrame:
-    # A rollup of nothing has no rows. This empty one keeps the grand total, and is dropped below it.
+    # A rollup of nothing has no rows. This empty one keeps the grand total and nothing else.
     nothing = rows.sparkSession.sql("SELECT 0 AS row_count")
     sums = [F.sum("row_count").alias("row_count"), money_sum("total").alias("total")]
     level = F.lit([*reversed(GRAINS), "total"])[F.bit_count(F.grouping_id())]

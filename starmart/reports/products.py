@@ -51,6 +51,27 @@ def sales_by_supplier(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
+    """Sales per category with its description, including the categories that sold nothing.
+
+    Sales without a listed category form one row. ``products_sold`` counts listed products only.
+    """
+    star = open_star(spark, source)
+    sold = (
+        star.lines.groupBy("product_key")
+        .agg(*line_measures())
+        .join(star.catalogue, "product_key", "left")
+        .groupBy("category_id")
+        .agg(F.count("product_id").alias("products_sold"), *summed_measures())
+    )
+    return (
+        star.categories.select("category_id", "description")
+        .join(sold, "category_id", "full")
+        .withColumns({"description": or_unknown("description"), "revenue": or_zero("revenue")})
+        .fillna(0, subset=["products_sold", "line_count", "quantity"])
+    )
+
+
 def product_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Units per product and day of sale, with the totals of the last 7 and 28 calendar days."""
     star = open_star(spark, source)

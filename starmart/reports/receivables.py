@@ -43,7 +43,7 @@ def sales_vs_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's statement: revenue and payments per day, and the running balance."""
-    ledger = daily_ledger(open_star(spark, source))
+    ledger = account_days(open_star(spark, source)).withColumn("balance", _running_balance())
     return ledger.select("customer_id", "date", "revenue", "paid", "balance")
 
 
@@ -117,8 +117,10 @@ def days_sales_outstanding(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's receivables at every month end, expressed in days of that month's sales."""
     star = open_star(spark, source)
     monthly = account_totals(star, month_start("date").alias("month"))
-    series = fill_months(monthly.join(star.customers, "customer_key"), "country", ["revenue", "paid"])
-    owed = F.sum(F.col("revenue") - F.col("paid")).over(Window.partitionBy("country").orderBy("month"))
+    placed = monthly.join(star.customers, "customer_key")
+    series = fill_months(placed, "country", ["revenue", "paid"])
+    by_month = Window.partitionBy("country").orderBy("month")
+    owed = F.sum(F.col("revenue") - F.col("paid")).over(by_month)
     days = ratio(F.col("receivables"), F.col("revenue")) * F.dayofmonth(F.last_day("month"))
     return series.withColumn("receivables", owed).withColumn("days_outstanding", days)
 
@@ -136,11 +138,6 @@ def account_days(star: Star) -> DataFrame:
     return account_totals(star, "date").join(ids, "customer_key")
 
 
-def daily_ledger(star: Star) -> DataFrame:
-    """The ``account_days`` with each customer's ``balance`` at the end of the day."""
-    return account_days(star).withColumn("balance", _running_balance())
-
-
 def _sums() -> list[Column]:
     return [money_sum(name).alias(name) for name in ("revenue", "paid")]
 

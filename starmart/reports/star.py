@@ -26,7 +26,7 @@ from starmart.operators.history import (
 from starmart.operators.joins import lookup, lookup_as_of
 from starmart.operators.ordering import assign_surrogate_keys
 from starmart.plans.rules import CleanSource
-from starmart.schemas import CUSTOMER, PRODUCT
+from starmart.schemas import CATEGORY, CUSTOMER, PRODUCT
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer
 
@@ -82,7 +82,7 @@ class Star(ABC):
     @property
     @abstractmethod
     def categories(self) -> DataFrame:
-        """The listed categories."""
+        """Per listed category: category_id and description."""
 
     @property
     @abstractmethod
@@ -244,7 +244,7 @@ class MartStar(Star):
 
     @cached_property
     def categories(self) -> DataFrame:
-        return self._mart.read("dim_category")
+        return known_members(self._mart.read("dim_category"), CATEGORY)
 
     @cached_property
     def customers(self) -> DataFrame:

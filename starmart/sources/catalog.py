@@ -15,7 +15,7 @@ def register_layer(layer: Layer, namespace: str) -> None:
 
 
 def _select(layer: Layer, name: str) -> str:
-    """A partition's value is a literal, so a filter on it removes the other folders from the plan."""
+    """A partition's value is a literal, so that a filter on it prunes the other folders."""
     files, schema = layer.tables[name], layer.schema(name)
 
     def columns(literals: dict[str, int | None]) -> str:

@@ -18,7 +18,7 @@ from starmart.operators.dimensions import (
     next_key,
 )
 from starmart.operators.history import states_to_versions
-from starmart.plans.merging import bucket_of, partitions_of, replace_rows
+from starmart.plans.merging import bucket_of, mentioned_in, partitions_of, replace_rows
 from starmart.plans.rules import CleanSource, clean_changes, clean_members
 from starmart.schemas import CUSTOMER, PRODUCT, Dimension
 from starmart.session import side_by_side
@@ -80,16 +80,16 @@ def maintain_customer_history(changes: DataFrame, source: Source, sink: Sink) ->
     def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
         arrived = clean_changes(batch, CUSTOMER).drop("received_at").withColumn("bucket", bucket)
         buckets = partitions_of(arrived, "bucket")
-        mentioned = arrived.select("customer_id").distinct()
-        known = layer.read(CUSTOMER_STATES, buckets).join(mentioned, "customer_id", "semi")
+        known = mentioned_in(arrived, layer.read(CUSTOMER_STATES, buckets), "customer_id")
         states = checkpoint(newest(known.unionByName(arrived), ["customer_id", "effective_date"]))
         version = ["customer_id", "valid_from"]
         keys = layer.read(CUSTOMER.table, buckets).select("customer_sk", *version)
         versions = states_to_versions(states, CUSTOMER).join(keys, version, "left")
-        tables = {CUSTOMER_STATES: states, CUSTOMER.table: _keyed(layer, versions, CUSTOMER, version)}
+        keyed = _keyed(layer, versions, CUSTOMER, version)
+        touched = arrived.select("customer_id").distinct()
         writes = {
-            name: partial(replace_rows, layer, name, rows, ["customer_id"], buckets, mentioned)
-            for name, rows in tables.items()
+            name: partial(replace_rows, layer, name, rows, ["customer_id"], buckets, touched)
+            for name, rows in ((CUSTOMER_STATES, states), (CUSTOMER.table, keyed))
         }
         return side_by_side(layer.spark, writes)
 

@@ -10,7 +10,7 @@ from starmart.schemas import EXTRACTS
 def read_feed(
     spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files under ``<landing>/<name>`` with the table's declared schema, oldest first."""
+    """Stream the files under ``<landing>/<name>`` with their declared schema, oldest first."""
     reader = spark.readStream.schema(EXTRACTS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -19,6 +19,8 @@ from starmart.streaming.sink import Sink
 
 MATCHED_LINES = "matched_order_line"
 ORDER_RUNS = "order_run"
+# The width of a time slot in matching spans. Only headers near its edge belong to two slots.
+SPANS_PER_SLOT = 8
 
 
 def match_lines_to_headers(
@@ -27,18 +29,18 @@ def match_lines_to_headers(
     sink: Sink,
     within: timedelta = timedelta(hours=24),
     disorder: str = "1 hour",
-    salts: int = 1,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Store each sale with every header of its order that arrives ``within`` a span of it.
 
     A sale that no such header arrives for is stored once with nulls. Besides the order, the join is
-    keyed by a time slot, which spreads a long-running order over tasks and keeps a line from being
-    compared with headers that are days away. Where one order can flood a single slot, ``salts``
-    splits it further, at the cost of that many copies of each header. Neither can change later.
+    keyed by a time slot, so a line is never compared with headers that are weeks away. A stream
+    cannot know its hot orders beforehand, so every order is also split ``salts`` ways, at the cost
+    of that many copies of each header in the state. Neither setting can change once it has run.
     """
 
     def slot(moment: Column) -> Column:
-        return F.floor(F.unix_seconds(moment) / (2 * within.total_seconds()))
+        return F.floor(F.unix_seconds(moment) / (SPANS_PER_SLOT * within.total_seconds()))
 
     line_at, header_at = F.col("line_at"), F.col("header_at")
     sales = accepted_rows(on_arrival_clock(lines, "line_at", disorder), LINE_RULES).select(
@@ -53,12 +55,12 @@ def match_lines_to_headers(
         on_arrival_clock(headers, "header_at", disorder)
         .dropDuplicates(["src_seq", "header_at"])
         .transform(accepted_rows, HEADER_RULES)
-        .withColumnRenamed("order_id", "header_id")
-        .select("header_id", "src_seq", "customer_id", "order_date", header_at, F.explode(cells))
+        .selectExpr("order_id AS header_id", "src_seq", "customer_id", "order_date", "header_at")
+        .withColumn("header_cell", F.explode(cells))
     )
     belongs = (
         (F.col("order_id") == F.col("header_id"))
-        & (F.col("line_cell") == F.col("col"))
+        & (F.col("line_cell") == F.col("header_cell"))
         & (header_at >= line_at - within)
         & (header_at <= line_at + within)
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import line_value, money_sum
 from starmart.operators.cleaning import split_rejects
 from starmart.operators.frames import union_all
-from starmart.plans.merging import append_rows, without_keys
+from starmart.plans.merging import append_rows, mentioned_in, partitions_of, without_keys
 from starmart.plans.rules import LINE_RULES, PAYMENT_RULES, rejects_table
 from starmart.schemas import PAYMENT_EXPORT
 from starmart.session import side_by_side
@@ -44,26 +44,25 @@ def deduplicate_payments(payments: DataFrame, sink: Sink) -> StreamingQuery:
 
     Deliveries are of one payment if id, customer, date and amount agree. They may be months apart,
     so no watermark could ever empty a state store. The stored table is the memory instead, and a
-    batch is checked only against the stored payments of its own payment dates.
+    batch looks only for its own payment ids, in the years of its own payment dates.
     """
 
-    def write_first_deliveries(layer: Layer, accepted: DataFrame) -> TableFiles:
-        fresh = accepted.select(*PAYMENT_EXPORT.names).distinct()
-        if UNIQUE_PAYMENTS in layer:
-            first, last = accepted.agg(F.min("payment_date"), F.max("payment_date")).first()
-            years = range(first.year, last.year + 1) if first else ()
-            seen = layer.read(UNIQUE_PAYMENTS, years).where(F.col("payment_date").between(first, last))
-            fresh = without_keys(fresh, seen, PAYMENT_EXPORT.names)
-        dated = fresh.withColumn("year", F.year("payment_date"))
-        return append_rows(layer, UNIQUE_PAYMENTS, dated, partition_by="year")
-
     def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
         accepted, rejected = split_rejects(batch, PAYMENT_RULES)
         quarantine = rejects_table("payment")
         writes = {
-            UNIQUE_PAYMENTS: partial(write_first_deliveries, layer, accepted),
+            UNIQUE_PAYMENTS: partial(_append_first_deliveries, layer, accepted),
             quarantine: partial(append_rows, layer, quarantine, rejected),
         }
         return side_by_side(layer.spark, writes)
 
     return sink.start(payments, write)
+
+
+def _append_first_deliveries(layer: Layer, payments: DataFrame) -> TableFiles:
+    year = F.year("payment_date").alias("year")
+    fresh = payments.select(*PAYMENT_EXPORT.names, year).distinct()
+    if UNIQUE_PAYMENTS in layer:
+        stored = layer.read(UNIQUE_PAYMENTS, partitions_of(payments, year))
+        fresh = without_keys(fresh, mentioned_in(payments, stored, "payment_id"), fresh.columns)
+    return append_rows(layer, UNIQUE_PAYMENTS, fresh, partition_by="year")

@@ -12,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import money_sum
 from starmart.operators.cleaning import accepted_rows
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup
-from starmart.plans.merging import bucket_of
+from starmart.plans.merging import bucket_of, mentioned_in
 from starmart.plans.rules import PAYMENT_RULES, CleanSource
 from starmart.reports.receivables import account_totals
 from starmart.reports.star import ExtractStar, Star, line_measures, summed_measures
@@ -26,7 +25,7 @@ PAYMENT_WINDOWS = "payment_window"
 
 
 def track_daily_category_sales(lines: DataFrame, source: Source, sink: Sink) -> StreamingQuery:
-    """Keep lines, units and revenue per order date and category. ``source`` has the other tables."""
+    """Keep lines, units and revenue per order date and category, given a static ``source``."""
     keys = ["order_date", "category_id", "year"]
 
     def batch_totals(batch: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def track_daily_category_sales(lines: DataFrame, source: Source, sink: Sink) ->
 def track_customer_balances(
     lines: DataFrame, payments: DataFrame, source: Source, sink: Sink
 ) -> StreamingQuery:
-    """Keep each known customer's revenue, payments and balance, and whether it is over its limit."""
+    """Keep each known customer's revenue, payments and balance, and flag those over their limit."""
 
     def batch_totals(batch: DataFrame) -> DataFrame:
         star = _batch_star(batch, source, "src_customer")
@@ -63,7 +62,6 @@ def track_customer_balances(
             .withColumn("over_limit", F.expr("(balance > credit_limit) IS TRUE"))
         )
 
-    # In the union, a line has no payment_id and a payment no order_id, so each passes only its rules.
     events = union_all([lines, payments])
     return sink.accumulate(events, BALANCES, batch_totals, add_up, partition_by="bucket")
 
@@ -77,7 +75,7 @@ def track_payment_windows(
     state has one row per calendar day.
     """
     is_late = F.datediff(F.to_date("received_at"), "payment_date") > grace_days
-    return sink.upsert(
+    windows = (
         accepted_rows(payments, PAYMENT_RULES)
         .withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_sub("payment_date", "days_in").alias("window_start"))
@@ -86,17 +84,15 @@ def track_payment_windows(
             money_sum(F.when(~is_late, F.col("amount"))).alias("paid"),
             F.count_if(is_late).alias("late_count"),
         )
-        .withColumn("year", F.year("window_start")),
-        PAYMENT_WINDOWS,
-        keys=["window_start"],
-        partition_by="year",
+        .withColumn("year", F.year("window_start"))
     )
+    return sink.upsert(windows, PAYMENT_WINDOWS, ["window_start"], partition_by="year")
 
 
 def _batch_star(batch: DataFrame, source: Source, *master_tables: str) -> Star:
     """A star of one batch's lines and payments. The other tables are read afresh for each batch."""
     spark = batch.sparkSession
     tables = {name: extract_table(spark, source, name) for name in ("order_header", *master_tables)}
-    orders = batch.select("order_id").distinct()
-    tables["order_header"] = lookup(tables["order_header"], orders, "order_id", "semi")
+    tables["order_header"] = mentioned_in(batch, tables["order_header"], "order_id")
+    # In a mixed batch a line has no payment_id and a payment no order_id, so the rules sort them.
     return ExtractStar(CleanSource(spark, {**tables, "order_line": batch, "payment": batch}))

@@ -122,7 +122,7 @@ class _OddValues(random.Random):
         "9223372036854775807|9223372036854775808|9999999999999999.995|9999999999999999.99"
     ).split("|")
     DATES = (
-        "2024-02-29| 2024-02-29 |2023-02-29|2024-2-9|2024-02|0000-01-01|2024-02-29 00:00|29/02/2024|"
+        "2024-02-29| 2024-02-29 |2023-02-29|2024-2-9|2024-02|0000-01-01|2024-02-29 00:00|29/2/2024|"
     ).split("|")
 
     def maybe(self, value):
@@ -143,7 +143,8 @@ class _OddValues(random.Random):
         return self.maybe(Decimal(cents) / 100)
 
     def text(self, *words):
-        return self.maybe(self.choice(["{}", "{}", " {}\r\n", "\xa0{} ", " "]).format(self.choice(words)))
+        form = self.choice(["{}", "{}", " {}\r\n", "\xa0{} ", " "])
+        return self.maybe(form.format(self.choice(words)))
 
     def customer(self, count):
         name = self.text("Sol", "Sal", "SOL", "Sola", "Luna  Azul", "Luna Azu", "🌱a", "🌱")
@@ -152,7 +153,8 @@ class _OddValues(random.Random):
 
     def product(self, count):
         name, supplier = self.text("clay pot", "soil mix", "hoe"), self.text("Acme", "Best")
-        return self.id(count), name, supplier, self.maybe(self.choice(self.CATEGORIES)), self.money()
+        key, category = self.id(count), self.maybe(self.choice(self.CATEGORIES))
+        return key, name, supplier, category, self.money()
 
     def category(self, count):
         return self.maybe(self.choice(self.CATEGORIES[:count])), self.text("Old range", "New range")
@@ -168,7 +170,8 @@ class _OddValues(random.Random):
         return *self.customer(12), self.random() < 0.5, start, end
 
     def export_line(self):
-        values = [*self.choices(self.NUMBERS, k=2), self.choice(self.DATES), self.choice(self.NUMBERS)]
+        ids = self.choices(self.NUMBERS, k=2)
+        values = [*ids, self.choice(self.DATES), self.choice(self.NUMBERS)]
         forms = ["{}"] * 12 + ['"{}"'] * 6 + ['"{}', ' "{}"', "{},"]
         line = ",".join(self.choice(forms).format(value) for value in values)
         return self.choice([line] * 9 + [None, "", "payment_id,customer_id,payment_date,amount"])

@@ -26,7 +26,8 @@ def test_frequent_sets_equal_brute_force(spark, max_rows):
         for size in range(1, len(items) + 1)
         for subset in combinations(items, size)
     )
-    baskets = Baskets(table(spark, "basket long, item long", rows + rows[::7]), 3, max_rows=max_rows)
+    with_repeats = table(spark, "basket long, item long", rows + rows[::7])
+    baskets = Baskets(with_repeats, min_baskets=3, max_rows=max_rows)
     assert baskets.count == len(contents)
     assert rows_of(baskets.item_counts()) == [(item, counts[item,]) for item in range(18)]
     expected = sorted((list(s), n) for s, n in counts.items() if len(s) > 1 and n >= 3)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.errors import MissingColumnError
 from starmart.operators.cleaning import (
     clean_text,
     conform,
@@ -12,7 +13,6 @@ from starmart.operators.cleaning import (
     newest,
     split_rejects,
 )
-from starmart.sources.extracts import MissingColumnError
 from tests.tables import rows_of, table
 
 

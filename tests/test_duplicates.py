@@ -44,10 +44,12 @@ def test_components_of_a_long_shuffled_chain_and_of_random_edges(spark):
 
 def test_two_names_are_linked_exactly_if_they_are_one_edit_apart(spark):
     words = ["".join(letters) for size in (1, 2, 3) for letters in product("ab🌱", repeat=size)]
-    pairs = [*combinations(words, 2), ("x" * 3000 + "a", "x" * 3000), ("x" * 3000 + "ab", "x" * 3000)]
+    long = "x" * 3000
+    pairs = [*combinations(words, 2), (long + "a", long), (long + "ab", long)]
     rows = [(2 * n + side, n, pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)]
     links = one_edit_links(table(spark, "id long, block long, name string", rows)).distinct()
-    assert rows_of(links) == [(2 * n + 1, 2 * n) for n, p in enumerate(pairs) if within_one_edit(*p)]
+    expected = [(2 * n + 1, 2 * n) for n, pair in enumerate(pairs) if within_one_edit(*pair)]
+    assert rows_of(links) == expected
 
 
 @pytest.mark.parametrize("data", ["medium", "odd", "empty"])
@@ -74,7 +76,8 @@ def test_groups_equal_brute_force(request, spark, data):
 def test_consolidation_merges_history_and_facts_and_lasts(spark, tmp_path):
     tables, at = garden_shop(), "2024-06-01 12:00:00"
     tables["src_customer"].append((9, "VIVERO SOLL", "Medellín", "Colombia", "10.00", 7))
-    tables["customer_update"] = [(9, "Vivero Sol", "Cali", "Colombia", "1000.00", 8, "2024-03-01", at)]
+    move = (9, "Vivero Sol", "Cali", "Colombia", "1000.00", 8, "2024-03-01", at)
+    tables["customer_update"] = [move]
     source, target = write_extracts(tmp_path / "source", **tables), f"{tmp_path}/mart"
 
     columns = ("customer_sk", "city", "valid_to", "merged_ids", "revenue", "paid")
@@ -85,7 +88,8 @@ def test_consolidation_merges_history_and_facts_and_lasts(spark, tmp_path):
             (6, "Cali", None, 1, "77.00", "0.00"),
         ]
 
-    merge_customers(Layer(spark, target), table(spark, "customer_id long, survivor_id long", [(1, 2)]))
+    by_hand = table(spark, "customer_id long, survivor_id long", [(1, 2)])
+    merge_customers(Layer(spark, target), by_hand)
     run_etl(spark, source, str(tmp_path), date(2025, 1, 1))
     mart = Layer(spark, target)
     assert rows_of(mart.read("customer_merges")) == [(1, 2), (9, 2)]

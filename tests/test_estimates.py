@@ -1,4 +1,4 @@
-"""Estimates stay within their stated error of exact answers, and samples are fair and repeatable."""
+"""Estimates stay within their stated error, and samples are fair and repeatable."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -26,7 +26,8 @@ def test_distinct_buyers(spark, folder):
     exact = query_rows(
         """SELECT category_id, level, start::DATE, count(*), count(DISTINCT customer_id)
            FROM (SELECT *, unnest(['month', 'year', 'all']) AS level,
-                        unnest([date_trunc('month', order_date), date_trunc('year', order_date)]) start
+                        unnest([date_trunc('month', order_date), date_trunc('year', order_date)])
+                            AS start
                  FROM sales WHERE customer_sk IS NOT NULL)
            GROUP BY ALL""",
         folder,
@@ -41,9 +42,9 @@ def test_line_quantiles(spark, folder):
     result = approx_line_quantiles(spark, folder).collect()
     assert Counter(row[:2] for row in result) == Counter((c, p) for c in totals for p in PERCENTS)
     for category, percent, count, value in result:
-        first, last = bisect_left(totals[category], value) + 1, bisect_right(totals[category], value)
-        slack = 0.001 * count + 1
-        assert count == len(totals[category]) and first <= last
+        ordered, slack = totals[category], 0.001 * count + 1
+        first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+        assert count == len(ordered) and first <= last
         assert first - slack <= count * percent / 100 <= last + slack
 
 

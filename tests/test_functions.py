@@ -18,7 +18,8 @@ from tests.tables import rows_of, table
 
 def evaluate(spark, data_type, values, expression):
     """Map each value of a column ``x`` to the expression's result."""
-    return dict(rows_of(table(spark, f"x {data_type}", [(v,) for v in values]).select("x", expression)))
+    rows = table(spark, f"x {data_type}", [(value,) for value in values])
+    return dict(rows_of(rows.select("x", expression)))
 
 
 def test_tidy_touches_only_the_listed_white_space(spark):
@@ -27,7 +28,7 @@ def test_tidy_touches_only_the_listed_white_space(spark):
         "\xa0\t": None,
         "": None,
         None: None,
-        "É é\x0b": "É é\x0b",
+        "É\u2003e\u0301\x0b": "É\u2003e\u0301\x0b",
     }
     assert evaluate(spark, "string", expected, tidy("x")) == expected
 
@@ -67,7 +68,7 @@ def test_line_total_is_exact_and_fails_on_overflow(spark, ansi):
             table(spark, columns, [(2, "9000000000000000.00")]).select(line_total()).collect()
 
 
-def test_prorate_rounds_once_and_away_from_zero(spark):
+def test_prorated_halves_go_away_from_zero_and_near_halves_do_not(spark):
     cases = [
         ("0.01", -1, 2, "-0.01"),
         ("0.01", 1, 2, "0.01"),

@@ -3,7 +3,7 @@
 import random
 from datetime import date, timedelta
 
-from starmart.operators.dimensions import build_dim_customer, known_members
+from starmart.operators.dimensions import build_dim_customer
 from starmart.operators.facts import lookup_key
 from starmart.operators.history import apply_scd2, dimension_as_of, repair_history, resolve_overlaps
 from starmart.operators.validation import check_dimension_keys
@@ -61,7 +61,7 @@ def test_a_repaired_history_is_sound_and_accounts_for_every_version(spark, odd,
     repair_customer_history(spark, odd, str(tmp_path))
     layer = Layer(spark, str(tmp_path))
     dim, set_aside = layer.read("dim_customer"), layer.read("rejected_customer_version")
-    assert check_dimension_keys(known_members(dim, CUSTOMER), CUSTOMER).where("NOT passed").isEmpty()
+    assert check_dimension_keys(dim, CUSTOMER).where("NOT passed").isEmpty()
     assert repair_history(dim, CUSTOMER)[0].where("repaired").isEmpty()
     kept = ["customer_sk", "customer_id", "valid_from", *CUSTOMER.attributes]
     inherited = extract_table(spark, odd, "stored_customer_dim").select(*kept).distinct()
@@ -78,7 +78,8 @@ def test_overlaps_resolve_to_the_highest_key_on_every_day(spark):
     resolved = resolve_overlaps(table(spark, columns, versions), CUSTOMER).collect()
 
     def covering(rows, member, day):
-        return sorted(k for k, m, start, end in rows if m == member and start <= day < (end or date.max))
+        valid = [row for row in rows if row[2] <= day < (row[3] or date.max)]
+        return sorted(sk for sk, owner, *_ in valid if owner == member)
 
     for member in (1, 2, 3):
         for day in days:

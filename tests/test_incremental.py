@@ -29,7 +29,7 @@ def test_late_and_corrected_headers_rekey_stored_lines(spark, tmp_path):
     straggler = (100, 4, "2021-01-01", 0, LATER)
     headers = [straggler, (999, 2, "2024-05-05", 6, LATER), (101, 4, "2025-01-01", 7, LATER)]
     headers = table(spark, ORDER_HEADER, headers)
-    lines = [(104, 1, 12, 1, "8.00", LATER), (101, 3, 12, 1, "8.00", LATER), (1, 1, 1, 0, "1", LATER)]
+    lines = [(104, 1, 12, 1, "8", LATER), (101, 3, 12, 1, "8", LATER), (1, 1, 1, 0, "1", LATER)]
     for _ in range(2):
         load_sales_batch(Layer(spark, target), 2, headers, table(spark, ORDER_LINE, lines))
 

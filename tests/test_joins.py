@@ -57,7 +57,8 @@ def test_no_task_gets_most_of_a_hot_key(as_if_large, spark, skewed, names, versi
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert largest_share(skewed.join(names, "key", "left")) > 1 / 3
         assert largest_share(lookup(skewed, names, "key")) < 1 / 6
-        assert largest_share(lookup_as_of(skewed, versions, "key", "day", ["label"]).dropna()) < 1 / 6
+        labelled = lookup_as_of(skewed, versions, "key", "day", ["label"]).dropna()
+        assert largest_share(labelled) < 1 / 6
 
 
 def test_broadcast_follows_the_sessions_threshold(spark):

@@ -93,9 +93,11 @@ def test_an_order_is_late_if_receipts_within_the_term_leave_part_unpaid(request,
     expected = query_rows(
         """SELECT order_id, owed > (
                SELECT coalesce(sum(amount), 0) FROM payments p
-               WHERE p.customer_id = o.customer_id AND amount > 0 AND payment_date <= order_date + 60)
+               WHERE p.customer_id = o.customer_id AND amount > 0
+                 AND payment_date <= order_date + 60)
            FROM (SELECT customer_id, order_id, order_date, sum(line_total) AS value,
-                        sum(value) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) owed
+                        sum(value) OVER (PARTITION BY customer_id ORDER BY order_date, order_id)
+                            AS owed
                  FROM sales WHERE customer_sk IS NOT NULL GROUP BY 1, 2, 3) o
            WHERE value > 0 AND order_date BETWEEN '2025-01-01' AND '2025-10-31'""",
         folder,
@@ -110,7 +112,7 @@ def test_late_payment_risk_discriminates_and_does_not_look_ahead(spark, medium):
 
     scores = dict(zip(ids, probability))
     blind = rows_of(late_payment_risk(spark, until(spark, medium, "2025-01-20")))
-    assert blind and [p for *_, p in blind] == pytest.approx([scores[r[0]] for r in blind], abs=1e-6)
+    assert blind and all(p == pytest.approx(scores[order], abs=1e-6) for order, _, p in blind)
 
 
 @pytest.mark.parametrize("data", ["small", "odd"])
@@ -123,12 +125,13 @@ def test_recommendations_equal_scoring_every_product(request, spark, data):
         popularity[product] += RECENT_BUYER_WEIGHT if year == 2024 else 1
         category_of[product] = category
     overall = Counter(category for _, _, category, _ in purchases)
+    usual = {category: PRIOR_PURCHASES * n / len(purchases) for category, n in overall.items()}
 
     expected = []
     for customer, products in sorted(owned.items()):
         taste = Counter(category_of[p] for p in products if category_of[p])
-        boost = {c: 1 + taste[c] / (PRIOR_PURCHASES * n / len(purchases)) for c, n in overall.items()}
-        scored = [(-popularity[p] * boost[c], p) for p, c in category_of.items() if p not in products]
+        boost = {p: 1 + taste[c] / usual[c] for p, c in category_of.items()}
+        scored = [(-popularity[p] * boost[p], p) for p in category_of if p not in products]
         expected += [(customer, n, p) for n, (_, p) in enumerate(sorted(scored)[:10], start=1)]
     assert rows_of(product_recommendations(spark, folder).drop("score")) == expected
 
@@ -149,7 +152,8 @@ def test_recommendations_beat_the_most_popular_products(spark, medium):
 
 def test_the_forecast_beats_repeating_last_year(spark, medium):
     monthly = query_rows(
-        "SELECT category_id, strftime(order_date, '%Y-%m-01'), sum(quantity) FROM sales GROUP BY ALL",
+        """SELECT category_id, strftime(order_date, '%Y-%m-01'), sum(quantity)
+           FROM sales GROUP BY ALL""",
         medium,
     )
     sold = Counter({(category, month): units for category, month, units in monthly})

@@ -54,7 +54,8 @@ def test_running_totals(either_size, grouped, partition_by):
 def test_previous_values_reach_across_slices_without_any(either_size, grouped):
     earlier = Window.partitionBy("g").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     columns = ["amount", "note"]
-    expected = grouped.withColumns({f"previous_{c}": F.last(c, True).over(earlier) for c in columns})
+    previous = {f"previous_{c}": F.last(c, ignorenulls=True).over(earlier) for c in columns}
+    expected = grouped.withColumns(previous)
     assert_same_rows(previous_values(grouped, columns, ["at"], ["g"]), expected)
 
 
@@ -81,9 +82,9 @@ def test_allocation_equals_paying_orders_off_one_by_one(either_size, spark):
     rng = random.Random(3)
 
     def entries(count):
+        customers, days = [1, 1, 1, 2, 3, count], [f"2024-01-0{day}" for day in range(1, 6)]
         return sorted(
-            (rng.choice([1, 1, 1, 2, 3, count]), f"2024-01-0{rng.randint(1, 5)}", n, rng.randint(1, 6))
-            for n in range(count)
+            (rng.choice(customers), rng.choice(days), n, rng.randint(1, 6)) for n in range(count)
         )
 
     orders, receipts = entries(150), entries(140)

@@ -174,7 +174,8 @@ def test_product_updates_may_come_in_any_order(spark, stream):
     columns = PRODUCT.schema.names
     assert_same_rows(dim.select(*columns[1:]), batch.select(*columns[1:]))
     assert_same_rows(dim.select("product_sk"), batch.select("product_sk"))
-    assert batch.where("action != 'inserted'").select(*columns).subtract(dim.select(*columns)).isEmpty()
+    first_loaded = batch.where("action != 'inserted'").select(*columns)
+    assert first_loaded.subtract(dim.select(*columns)).isEmpty()
 
 
 def test_back_dated_customer_changes_are_slotted_in_and_versions_keep_their_keys(spark, stream):
@@ -184,7 +185,8 @@ def test_back_dated_customer_changes_are_slotted_in_and_versions_keep_their_keys
         stream.run("customer-history")
         if third == 0:
             stream.forget_last_commit()
-        for key, *version in rows_of(stream.read("dim_customer"), "customer_sk", "customer_id", "valid_from"):
+        dim = stream.read("dim_customer")
+        for key, *version in rows_of(dim, "customer_sk", "customer_id", "valid_from"):
             assert owners.setdefault(key, version) == version
     columns = CUSTOMER.schema.names[1:]
     rebuilt = replay_customer_history(spark, stream.source)
