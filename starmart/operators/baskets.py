@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup, shuffle_partitions
+from starmart.operators.joins import lookup
+from starmart.operators.sizing import heavy_partitions, shuffle_partitions
 from starmart.sources.scratch import materialize
 
 # A basket with more rows than this is a bulk basket. It affects how work is done, not the result.
@@ -38,6 +39,7 @@ class Baskets:
         max_rows: int = MAX_ORDINARY_ROWS,
     ):
         rows = materialize(rows)
+        partitions = heavy_partitions(rows)
         sizes = _count_by(rows, ["basket"], "size")
         self.count, largest = sizes.agg(F.count("*"), F.max("size")).first()
         self.support = max(min_baskets, math.ceil(Fraction(str(min_share)) * self.count))
@@ -52,8 +54,7 @@ class Baskets:
             self._bulk = materialize(lookup(rows, bulk_baskets, "basket", "semi").distinct())
             rows = lookup(rows, bulk_baskets, "basket", "anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
-        # Pairs outnumber rows, so this work is spread wider than its input's size would suggest.
-        spread = rows.repartition(shuffle_partitions(rows), "basket")
+        spread = rows.repartition(partitions, "basket")
         self._ordinary = materialize(spread.groupBy("basket").agg(items))
 
     def item_counts(self) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import Salting, lookup, shuffle_partitions
+from starmart.operators.joins import Salting, lookup
+from starmart.operators.sizing import heavy_partitions
 from starmart.sources.scratch import cached, materialize
 
 # PageRank stores its scores this often, which bounds both the plan and the work after a failure.
@@ -50,7 +51,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = lookup(arcs, nodes, "a").selectExpr("a", "b", "weight / strength AS share")
     # The arcs are shuffled once, with hubs salted. From then on only the scores move to them.
     salting = Salting.measure(arcs, ["a"])
-    shares = salting.scatter(shares).repartition(shuffle_partitions(edges), *salting.keys)
+    shares = salting.scatter(shares).repartition(heavy_partitions(arcs), *salting.keys)
     with cached(shares):
         scores = nodes.select("a", F.lit(even_share).alias("score"))
         score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))

@@ -6,16 +6,15 @@ Adaptive execution cannot split such a join when the lookup table comes straight
 aggregate, as deduplicated tables do, so hot keys are found from a sample and salted here.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
 from starmart.operators.frames import fields, union_all
+from starmart.operators.sizing import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
@@ -26,19 +25,6 @@ MIN_SAMPLED_ROWS = 20
 PIECES_PER_PARTITION = 8
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    conf = df.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 @dataclass(frozen=True)
 class Salting:
     """How to spread the hot values of ``columns``; ``hot`` is None if there are none.
@@ -57,20 +43,15 @@ class Salting:
         """
         if fits_broadcast(rows):
             return cls(columns, None)
-        partitions = shuffle_partitions(rows)
         sample = rows.select(F.struct(*columns).alias("_key")).sample(SAMPLE_FRACTION, seed=0)
-        heaviest = sample.rollup("_key").count().orderBy(F.desc("count")).take(partitions + 1)
-        # The rollup's grand total has the highest count, and is the only row without a key.
-        average = heaviest[0]["count"] / partitions if heaviest else 0
-        hot = [
-            {"_key": key.asDict(True), "_salts": math.ceil(PIECES_PER_PARTITION * count / average)}
-            for key, count in heaviest
-            if key is not None and count > max(average, MIN_SAMPLED_ROWS)
-        ]
-        if not hot:
-            return cls(columns, None)
-        schema = StructType(list(sample.schema)).add("_salts", "integer")
-        return cls(columns, rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot), schema))
+        counts = sample.groupBy("_key").count()
+        average = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
+        salts = F.ceil(PIECES_PER_PARTITION * F.col("count") / average).cast("int")
+        heavy = counts.where(F.col("count") > F.greatest(average, F.lit(MIN_SAMPLED_ROWS)))
+        hot = heavy.select("_key", salts.alias("_salts"))
+        # Both sides of a join must agree on the salts, so they are fixed here.
+        found = hot.toArrow()
+        return cls(columns, rows.sparkSession.createDataFrame(found, hot.schema) if found else None)
 
     @property
     def keys(self) -> list[str]:

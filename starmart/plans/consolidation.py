@@ -9,6 +9,7 @@ from starmart.functions.money import or_zero
 from starmart.operators.facts import rekey_customers
 from starmart.operators.frames import union_all
 from starmart.operators.history import merge_members, replay_history
+from starmart.operators.joins import lookup
 from starmart.plans.mart import MartLoad
 from starmart.plans.rules import MERGES, CleanSource
 from starmart.quality.duplicates import group_customers
@@ -79,7 +80,7 @@ def _all_merges(mart: Layer, merges: DataFrame) -> DataFrame:
     """Add the earlier merges, which follow their survivor if that is now merged away itself."""
     if MERGES not in mart:
         return merges
-    earlier = mart.read(MERGES).join(merges.toDF("survivor_id", "next_id"), "survivor_id", "left")
+    earlier = lookup(mart.read(MERGES), merges.toDF("survivor_id", "next_id"), "survivor_id")
     return merges.unionByName(
         earlier.selectExpr("customer_id", "coalesce(next_id, survivor_id) AS survivor_id")
     )

@@ -44,8 +44,9 @@ def sales_by_period(
         totals = rows.groupBy(*period, "product_key").agg(*line_measures())
         totals = totals.join(star.catalogue, "product_key", "left")
     else:
-        rows = star.with_product(rows, *of_product)
-        totals = _by_customer(star, rows, [*period, *of_product], of_customer, line_measures())
+        keys = [*period, *of_product, "customer_key"]
+        totals = star.with_product(rows, *of_product).groupBy(*keys).agg(*line_measures())
+        totals = star.with_customer(totals, *of_customer)
     return _label_unknown(totals, by).groupBy(*period, *by).agg(*summed_measures())
 
 

@@ -122,11 +122,14 @@ class Star(ABC):
         table = products.select("product_key", *columns)
         return lookup(sales, table, "product_key", how, census=self.lines)
 
+    def with_customer(self, sales: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+        """Add columns of the ``customers`` to rows in which a customer may be hot."""
+        table = self.customers.select("customer_key", *columns)
+        return lookup(sales, table, "customer_key", how, census=self._customer_census)
+
     def customer_orders(self, *product_columns: str) -> DataFrame:
         """The ``order_totals`` of known customers, with their customer_id."""
-        ids = self.customers.select("customer_key", "customer_id")
-        orders = self.order_totals(*product_columns)
-        return lookup(orders, ids, "customer_key", "inner", self._customer_census)
+        return self.with_customer(self.order_totals(*product_columns), "customer_id", how="inner")
 
     def customer_payments(self) -> DataFrame:
         """The ``payments`` of known customers, with their customer_id."""
@@ -260,8 +263,7 @@ class MartStar(Star):
         return self._versions.selectExpr("customer_sk", "customer_sk AS customer_key")
 
     def with_customer_on_date(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        versions = self.customers.select("customer_key", *columns)
-        return lookup(rows, versions, "customer_key", census=self._customer_census)
+        return self.with_customer(rows, *columns)
 
     def order_totals(self, *product_columns: str) -> DataFrame:
         sales = self.with_product(self.sales, *product_columns)

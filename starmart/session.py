@@ -17,6 +17,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next aggregate one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Facts go to a handful of year folders, which a task can write at once instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A load has more than the default 100 generated classes, and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps the state of streams off the heap, and uploads only its changes after each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import Salting, fits_broadcast, lookup, lookup_as_of
+from starmart.operators.joins import Salting, lookup, lookup_as_of
+from starmart.operators.sizing import fits_broadcast
 from starmart.session import session_settings
 from tests.compare import assert_same_rows
 from tests.tables import rows_of, table
