@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 import typing
@@ -141,10 +142,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     if str(arguments.get("source")).startswith("jdbc:"):
         options = {k: os.environ[v] for k, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
         arguments["source"] = Database(arguments["source"], options=options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     spark = build_session()
     try:
         result = job(spark, **arguments)
-    except JobError as error:
+    except (JobError, ValueError) as error:
         print(f"starmart: {error}", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):

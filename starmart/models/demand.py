@@ -2,19 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start, months_apart
 from starmart.models import CUTOFF
 from starmart.reports.products import product_totals
-from starmart.reports.star import open_star
+from starmart.reports.star import Star, open_star
 from starmart.sources.extracts import Source
 from starmart.sources.scratch import checkpoint
 
-# In a category's yearly level, each year weighs this much of the year after it.
-LEVEL_DECAY = 0.5
-# The weight of each neighbouring month in a month's seasonal share.
+# The weight of each neighbouring month in a month's seasonal figure.
 SEASON_SMOOTHING = 0.15
 # With less variance than this, prices are as good as constant and have no slope.
 MIN_PRICE_VARIANCE = 1e-9
@@ -33,7 +31,7 @@ def product_demand_smoothing(spark: SparkSession, source: Source, alpha: float =
         monthly.groupBy("product_id").agg(
             F.min("month").alias("first"),
             F.max("month").alias("last"),
-            F.map_from_entries(F.collect_list(F.struct("month", "quantity"))).alias("sold"),
+            _units_by("month").alias("sold"),
         )
     )
 
@@ -64,29 +62,29 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Forecast each category's units for the twelve months from ``cutoff``, beside those sold.
 
-    The forecast is a yearly level, in which recent years weigh more, times the month's share of
-    all earlier units, smoothed with its neighbours. Pooling years this way averages out the noise
-    that repeating last year's month would copy. ``cutoff`` is the first day of a month.
+    A month's seasonal figure is its median over the earlier years, blended with its neighbours. The
+    forecast scales that by how last year's months typically compared with theirs. Medians keep one
+    huge order from shaping the forecast. ``cutoff`` is the first day of a month.
     """
-    star = open_star(spark, source)
-    monthly = (
-        product_totals(star, months_apart(F.lit(cutoff), "date").alias("offset"))
-        .join(star.catalogue.where(F.isnotnull("category_id")), "product_key")
-        .groupBy("category_id", "offset")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    # Both count months from the cutoff: offset to a month with sales, step to one being forecast.
-    offset, step, quantity = F.col("offset"), F.col("step"), F.col("quantity")
-    past = F.when(offset < 0, quantity)
-    return (
-        monthly.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(11))))
-        .groupBy("category_id", F.add_months(F.lit(cutoff), step).alias("month"))
+    offset, quantity = F.col("offset"), F.col("quantity")
+    months = (
+        _category_series(open_star(spark, source), cutoff)
+        .groupBy("category_id", F.add_months(F.lit(cutoff), F.pmod(offset, 12)).alias("month"))
         .agg(
-            F.sum(F.when(offset == step, quantity).otherwise(0)).alias("actual_quantity"),
-            (_level(past, offset) * _season(past, offset - step)).alias("forecast_quantity"),
+            F.median(F.when(offset < 0, quantity)).alias("typical"),
+            F.sum(F.when(offset.between(-12, -1), quantity)).alias("last_year"),
+            F.sum(F.when(offset >= 0, quantity)).alias("actual_quantity"),
         )
-        .where(F.isnotnull("forecast_quantity"))
     )
+    category = Window.partitionBy("category_id")
+    ordered = category.orderBy("month")
+    before = F.coalesce(F.lag("typical").over(ordered), F.max_by("typical", "month").over(category))
+    after = F.coalesce(F.lead("typical").over(ordered), F.min_by("typical", "month").over(category))
+    season = (1 - 2 * SEASON_SMOOTHING) * F.col("typical") + SEASON_SMOOTHING * (before + after)
+    growth = F.median((F.col("last_year") + 1) / (F.col("season") + 1)).over(category)
+    forecast = (F.col("season") * growth).alias("forecast_quantity")
+    seasonal = months.withColumn("season", season)
+    return seasonal.select("category_id", "month", "actual_quantity", forecast)
 
 
 def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,15 +122,26 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _level(units: Column, offset: Column) -> Column:
-    """The weighted mean of the yearly units since the first sale, quiet years included."""
-    years_back = F.floor((-1 - offset) / 12)
-    all_weights = (1 - LEVEL_DECAY ** (F.max(years_back) + 1)) / (1 - LEVEL_DECAY)
-    return F.try_divide(F.sum(units * LEVEL_DECAY**years_back), all_weights)
+def _category_series(star: Star, cutoff: date) -> DataFrame:
+    """Units per category and month, as ``offset`` from the cutoff, with 0 in quiet months.
+
+    Only categories that sold before the cutoff have a series. It starts at least a year before.
+    """
+    monthly = (
+        product_totals(star, months_apart(F.lit(cutoff), "date").alias("offset"))
+        .join(star.catalogue.where(F.isnotnull("category_id")), "product_key")
+        .groupBy("category_id", "offset")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    return (
+        monthly.groupBy("category_id")
+        .agg(F.min("offset").alias("first"), _units_by("offset").alias("sold"))
+        .where("first < 0")
+        .withColumn("offset", F.explode(F.sequence(F.least("first", F.lit(-12)), F.lit(11))))
+        .withColumn("quantity", F.coalesce(F.try_element_at("sold", "offset"), F.lit(0)))
+    )
 
 
-def _season(units: Column, months_away: Column) -> Column:
-    """The share of the units that fell in this month of the year, blended with its neighbours."""
-    apart = F.pmod(months_away, 12)
-    weight = F.when(apart == 0, 1 - 2 * SEASON_SMOOTHING).when(apart.isin(1, 11), SEASON_SMOOTHING)
-    return F.sum(units * weight.otherwise(0)) / F.sum(units)
+def _units_by(month: str) -> Column:
+    """A series as a map with one entry per month, a size that the calendar bounds."""
+    return F.map_from_entries(F.collect_list(F.struct(month, "quantity")))

@@ -39,7 +39,7 @@ def obsolete_folders(spark: SparkSession, layer: str) -> list[str]:
     They can be deleted once no query that began before the last load is still running, and while
     no job is writing to the layer. That decision is left to whoever runs the storage.
     """
-    published, draft = existing_layer(spark, layer), Layer(spark, layer, log="draft")
+    published, draft = existing_layer(spark, layer), Layer(spark, layer, series="draft")
     tables = [*published.tables.items(), *draft.tables.items()]
     in_use = {(name, folder.split("/")[0]) for name, files in tables for folder in files.folders}
     return [

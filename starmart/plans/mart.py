@@ -61,7 +61,7 @@ class MartLoad:
         self.clean = CleanSource.for_mart(source, mart)
         self.mart = mart
         self.effective_date = effective_date or date.today()
-        self._draft = Layer(mart.spark, mart.root, log="draft")
+        self._draft = Layer(mart.spark, mart.root, series="draft")
         self._load_id = load_id
         self._finished: dict[str, TableFiles] = {}
         if load_id and self._draft.notes.get("load_id") == load_id:

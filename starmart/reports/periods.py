@@ -33,7 +33,7 @@ def sales_by_period(
     ``years``, only those partitions of a mart are read.
     """
     star = open_star(spark, source)
-    _check_levels(by, CUSTOMER_LEVELS + PRODUCT_LEVELS)
+    _check_levels(grain, by, CUSTOMER_LEVELS + PRODUCT_LEVELS)
     of_customer = [level for level in by if level in CUSTOMER_LEVELS]
     of_product = [level for level in by if level in PRODUCT_LEVELS]
     period = calendar_parts("date", grain)
@@ -59,7 +59,7 @@ def payments_by_period(
 ) -> DataFrame:
     """Payments per year, quarter, month or day of payment, split ``by`` any customer levels."""
     star = open_star(spark, source)
-    _check_levels(by, CUSTOMER_LEVELS)
+    _check_levels(grain, by, CUSTOMER_LEVELS)
     period = calendar_parts("date", grain)
     rows = _in_years(star.payments, years).withColumns(period)
     totals = _by_customer(star, rows, period, by, _payment_measures())
@@ -150,7 +150,9 @@ def category_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumn("growth", ratio(F.col("revenue") - F.col("year_before"), F.col("year_before")))
 
 
-def _check_levels(levels: Sequence[str], allowed: Sequence[str]) -> None:
+def _check_levels(grain: str, levels: Sequence[str], allowed: Sequence[str]) -> None:
+    if grain == "all" and not levels:
+        raise ValueError("the grain 'all' needs a level to split by")
     if not set(levels) <= set(allowed):
         raise ValueError(f"cannot split by {list(levels)}; choose from {', '.join(allowed)}")
 

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import MissingTableError
 from starmart.functions.dates import key_date
 from starmart.functions.money import line_value, money_sum
 from starmart.operators.dimensions import known_members
@@ -225,6 +226,8 @@ class MartStar(Star):
     """A published mart. Its facts already carry customer and date, so no header is joined."""
 
     def __init__(self, mart: Layer):
+        if not mart.is_loaded("dim_customer"):
+            raise MissingTableError(f"no load has been published to {mart.root} yet")
         self._mart = mart
 
     @cached_property

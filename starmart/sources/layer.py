@@ -11,6 +11,7 @@ Readers follow the newest manifest, so they see all of a load or none of it. Not
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
@@ -26,6 +27,8 @@ from starmart.session import side_by_side
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -54,20 +57,20 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 class Layer:
     """The tables under ``root`` as they were when this object was made or last published.
 
-    ``log`` names the series of manifests to follow; a job can keep unfinished work in a series of
+    ``series`` names the manifests to follow; a job can keep unfinished work in a series of
     its own. ``notes`` are small facts published with the tables, such as the last batch loaded.
     """
 
-    def __init__(self, spark: SparkSession, root: str, log: str = "published"):
+    def __init__(self, spark: SparkSession, root: str, series: str = "published"):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.version = 0
         self.tables: dict[str, TableFiles] = {}
         self.notes: dict[str, Any] = {}
-        self._log = Folder(spark, f"{self.root}/_{log}")
-        manifests = [name for name in self._log.names() if name.endswith(".json")]
+        self._manifests = Folder(spark, f"{self.root}/_{series}")
+        manifests = [name for name in self._manifests.names() if name.endswith(".json")]
         if manifests:
-            manifest = json.loads(self._log.read_text(manifests[-1]))
+            manifest = json.loads(self._manifests.read_text(manifests[-1]))
             self.version = int(manifests[-1].removesuffix(".json"))
             self.tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
             self.notes = manifest["notes"]
@@ -136,13 +139,15 @@ class Layer:
 
         Raises ConflictError if another job has published since this object was made.
         """
+        changed = ", ".join(tables) or "notes"
         tables, notes = {**self.tables, **tables}, {**self.notes, **notes}
         manifest = {"tables": {name: asdict(f) for name, f in tables.items()}, "notes": notes}
         try:
-            self._log.create_text(f"{self.version + 1:010d}.json", json.dumps(manifest))
+            self._manifests.create_text(f"{self.version + 1:010d}.json", json.dumps(manifest))
         except FileExistsError as error:
             raise ConflictError(f"another job has published to {self.root} meanwhile") from error
         self.version, self.tables, self.notes = self.version + 1, tables, notes
+        log.info("Published version %d of %s: %s", self.version, self.root, changed)
 
     def save(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write and publish one table, and return it as stored."""

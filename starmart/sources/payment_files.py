@@ -40,7 +40,7 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_payment_files(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
-    """Load the text files at ``files`` into staging, and return every stored line's outcome.
+    """Load the tills' payment exports into staging, and return every stored line's outcome.
 
     Usable payments go to a typed table. The other lines go to a quarantine with their raw text and
     the name of their file, so that someone can correct and resend them.

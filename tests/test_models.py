@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -167,6 +168,16 @@ def test_the_forecast_beats_repeating_last_year(spark, medium):
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in result])
 
 
+def test_one_huge_order_does_not_shape_the_forecast(spark, tmp_path):
+    at, months = "2025-01-01 00:00:00", [date(2021 + n // 12, 1 + n % 12, 1) for n in range(48)]
+    tables = garden_shop() | {
+        "order_header": [(n, 1, month, n, at) for n, month in enumerate(months)],
+        "order_line": [(n, 1, 10, 10**6 if n == 40 else 5, "1.00", at) for n in range(48)],
+    }
+    result = category_demand_forecast(spark, write_extracts(tmp_path, **tables))
+    assert [row[3] for row in rows_of(result)] == pytest.approx([5] * 12)
+
+
 def test_category_proposals_beat_the_most_frequent_category(spark, medium):
     result = product_category_imputation(spark, medium).where(F.isnotnull("known_category"))
     known, predicted = zip(*rows_of(result.drop("product_id")))
