@@ -68,8 +68,8 @@ JOBS: tuple[Callable, ...] = (
     facts.load_fact_payments,
     facts.number_order_lines,
     facts.absorb_late_members,
-    incremental.backfill_sales,
-    register.backfill_payment_register,
+    incremental.update_fact_sales,
+    register.update_payment_register,
     summary.refresh_sales_summary,
     cleaning.conform_branch_lines,
     cleaning.tidy_customers,
@@ -139,9 +139,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result. The exit code is 1 if it reports a failed check."""
     arguments = vars(build_parser().parse_args(argv))
     job, output, rows = (arguments.pop(name) for name in ("job", "output", "show"))
+    slices = arguments.pop("slices", None)
     if str(arguments.get("source")).startswith("jdbc:"):
         options = {k: os.environ[v] for k, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
-        arguments["source"] = Database(arguments["source"], options=options)
+        arguments["source"] = Database(arguments["source"], slices, options=options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     spark = build_session()
@@ -173,8 +174,12 @@ def build_parser() -> argparse.ArgumentParser:
             description=about,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        parameters = inspect.signature(job).parameters
+        for parameter in list(parameters.values())[1:]:
             _add_argument(command, parameter)
+        if "source" in parameters:
+            about_slices = "connections per table, if the source is a JDBC URL"
+            command.add_argument("--slices", type=int, default=Database.slices, help=about_slices)
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.set_defaults(job=job)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.reports.star import open_star
 from starmart.schemas import UNKNOWN_TEXT
+from starmart.scratch import materialize
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import materialize
 
 # Each category's feature frequencies are blended with this many products' worth of overall ones.
 SMOOTHING = 2.0

@@ -11,8 +11,8 @@ from starmart.models import CUTOFF
 from starmart.models.logistic import fit_probability
 from starmart.reports.customers import buying_profiles
 from starmart.reports.star import LAST_CLOSE, Star, open_star
+from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import checkpoint
 
 _PROFILE = ("recency_days", "order_count", "revenue")
 # Keeps a few orders on neighbouring days from looking like a very fast pace.

@@ -9,8 +9,8 @@ from starmart.functions.dates import month_start, months_apart
 from starmart.models import CUTOFF
 from starmart.reports.products import product_totals
 from starmart.reports.star import Star, open_star
+from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import checkpoint
 
 # The weight of each neighbouring month in a month's seasonal figure.
 SEASON_SMOOTHING = 0.15

@@ -12,8 +12,8 @@ from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import running_totals
 from starmart.reports.star import Star, open_star
+from starmart.scratch import checkpoint, materialize
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import checkpoint, materialize
 
 LAST_SCORED_DAY = date(2025, 10, 31)
 TRAINING_SPAN = timedelta(days=540)

@@ -9,8 +9,8 @@ from starmart.models import CUTOFF
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import running_totals
 from starmart.reports.star import Star, open_star
+from starmart.scratch import materialize
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import materialize
 
 # A buyer of the last twelve months adds this much to a product's popularity; an earlier one adds 1.
 RECENT_BUYER_WEIGHT = 10

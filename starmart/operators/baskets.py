@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import heavy_partitions, shuffle_partitions
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 # A basket with more rows than this is a bulk basket. It affects how work is done, not the result.
 MAX_ORDINARY_ROWS = 512

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_range
 from starmart.operators.frames import union_all
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 
 def fill_months(rows: DataFrame, series: str, measures: Sequence[str]) -> DataFrame:

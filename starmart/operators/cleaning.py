@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from starmart.functions.parsing import parse
 from starmart.functions.text import tidy
-from starmart.sources.extracts import require_columns
+from starmart.operators.frames import require_columns
 
 
 def conform(

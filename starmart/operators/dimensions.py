@@ -16,7 +16,7 @@ from starmart.schemas import (
     UNKNOWN_TEXT,
     Dimension,
 )
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 _FIRST_VERSION = {"is_current": True, "valid_from": BEGINNING_OF_TIME, "valid_to": None}
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import Salting, lookup
 from starmart.operators.sizing import heavy_partitions
-from starmart.sources.scratch import cached, materialize
+from starmart.scratch import cached, materialize
 
 # PageRank stores its scores this often, which bounds both the plan and the work after a failure.
 ITERATIONS_PER_CHECKPOINT = 5

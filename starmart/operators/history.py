@@ -15,7 +15,7 @@ from starmart.operators.dimensions import next_key, with_unknown_member
 from starmart.operators.frames import spread_rows, union_all
 from starmart.operators.ordering import assign_surrogate_keys
 from starmart.schemas import BEGINNING_OF_TIME, Dimension
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 # Stands for a null valid_to where dates are handled as day numbers.
 _OPEN_END = 2**31 - 1

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

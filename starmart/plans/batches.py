@@ -1,4 +1,8 @@
-"""Batches: the rows that reached the warehouse between two cut-off days."""
+"""Batches: the rows that reached the warehouse between two moments.
+
+A job publishes the end of each finished batch together with its rows. Its next run starts there, so
+neither a restart nor other cut-offs can lose or double a row.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,30 +11,41 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import union_all
+
 BACKFILL_CUTOFFS = (date(2024, 6, 1), date(2025, 6, 1))
 
 
 def received_before(moment: date | str) -> Column:
     """Whether a row arrived before the start of a day, or before a time given as ISO text."""
-    return F.col("received_at") < F.lit(moment).cast("timestamp_ntz")
+    return F.col("received_at") < F.lit(str(moment)).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows received from ``start`` up to but not including ``end``. None is open."""
+    """The rows received from ``start``, if there is one, up to but not including ``end``."""
 
     number: int
-    start: date | None
-    end: date | None
+    start: str | None
+    end: str
 
     def of(self, table: DataFrame) -> DataFrame:
         """The batch's rows of a table."""
-        if self.start:
-            table = table.where(~received_before(self.start))
-        return table.where(received_before(self.end)) if self.end else table
-
-
-def batches(cutoffs: Sequence[date]) -> list[Batch]:
-    """The batches, numbered from 1, into which ascending cut-offs divide all of time."""
-    bounds = zip([None, *cutoffs], [*cutoffs, None])
-    return [Batch(number, start, end) for number, (start, end) in enumerate(bounds, start=1)]
+        rows = table.where(received_before(self.end))
+        return rows.where(~received_before(self.start)) if self.start else rows
+
+
+def pending_batches(
+    finished: Sequence[str], cutoffs: Sequence[date], *tables: DataFrame
+) -> list[Batch]:
+    """Cut the rows that follow the ``finished`` batches, given by their ends, at ``cutoffs``.
+
+    The last batch ends just after the newest row. A job that has never run gets at least one.
+    """
+    arrivals = union_all(table.select("received_at") for table in tables)
+    newest = arrivals.selectExpr("CAST(max(received_at) + INTERVAL 1 MICROSECOND AS string)")
+    last = newest.first()[0] or date.min.isoformat()
+    start = max(finished, default=None)
+    ends = [end for end in sorted({*map(str, cutoffs), last}) if (start or "") < end <= last]
+    bounds = enumerate(zip([start, *ends], ends), start=len(finished) + 1)
+    return [Batch(number, *between) for number, between in bounds]

@@ -14,7 +14,7 @@ from starmart.operators.cleaning import (
     split_rejects,
 )
 from starmart.operators.frames import union_all
-from starmart.plans.rules import HEADER_RULES, LINE_RULES, rejects_table
+from starmart.rules import HEADER_RULES, LINE_RULES, rejects_table
 from starmart.schemas import CUSTOMER, DATED_ORDER_LINE, UNKNOWN_TEXT
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import open_layer

@@ -11,13 +11,13 @@ from starmart.operators.frames import union_all
 from starmart.operators.history import merge_members, replay_history
 from starmart.operators.joins import lookup
 from starmart.plans.mart import MartLoad
-from starmart.plans.rules import MERGES, CleanSource
 from starmart.quality.duplicates import group_customers
+from starmart.rules import MERGES, CleanSource
 from starmart.schemas import CUSTOMER, FACT_TABLES
+from starmart.scratch import materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer, TableFiles, open_layer
-from starmart.sources.scratch import materialize
 
 
 def consolidate_customers(
@@ -70,7 +70,7 @@ def merge_customers(mart: Layer, merges: DataFrame) -> None:
     def rewrite(fact: str) -> TableFiles:
         return mart.write(fact, rekey_customers(mart.read(fact), owners, dim), "year")
 
-    writes = {fact: partial(rewrite, fact) for fact in FACT_TABLES if fact in mart}
+    writes = {name: partial(rewrite, name) for name in (*FACT_TABLES, "order_keys") if name in mart}
     writes["dim_customer"] = partial(mart.write, "dim_customer", dim)
     writes[MERGES] = partial(mart.write, MERGES, _all_merges(mart, merges))
     mart.publish(side_by_side(mart.spark, writes))

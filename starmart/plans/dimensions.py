@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.dimensions import build_dim_time, upsert_dimension
 from starmart.plans.mart import MartLoad
-from starmart.plans.rules import CleanSource, clean_members
+from starmart.rules import CleanSource, clean_members
 from starmart.schemas import CATEGORY, PRODUCT, Dimension
+from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, open_layer
-from starmart.sources.scratch import checkpoint
 
 
 def load_dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

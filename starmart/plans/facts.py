@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.facts import product_keys, resolve_unknown_products
+from starmart.operators.frames import require_columns
 from starmart.operators.ordering import assign_surrogate_keys
 from starmart.plans.mart import MartLoad, read_dimensions
-from starmart.plans.merging import partitions_of
 from starmart.schemas import UNKNOWN_KEY
+from starmart.scratch import checkpoint, scratch_path
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, open_layer
-from starmart.sources.scratch import checkpoint, scratch_path
+from starmart.sources.merging import partitions_of
 
 SALES_DIMENSIONS = ("dim_customer", "dim_product", "dim_category")
 
@@ -67,12 +68,14 @@ def absorb_late_members(
 ) -> DataFrame:
     """Merge the later product and category extracts, and re-key the sales that waited for them.
 
-    A target without a sales fact first gets one. Returns the fact rows whose keys changed.
+    The fact must have been loaded with ``keep=["product_id"]``; a target without one first gets it.
+    Returns the fact rows whose keys changed.
     """
     target = target or scratch_path(spark, "layer")
     if not Layer(spark, target).is_loaded("fact_sales"):
         load_fact_sales(spark, source, target, keep=["product_id"])
     mart = Layer(spark, target)
+    require_columns(mart.read("fact_sales"), ["product_id"], "fact_sales")
     later = {
         "src_product": extract_table(spark, source, "product_update"),
         "src_category": extract_table(spark, source, "category_update"),

@@ -16,11 +16,11 @@ from starmart.operators.history import (
     replay_history,
     resolve_overlaps,
 )
-from starmart.plans.rules import CleanSource
+from starmart.rules import CleanSource
 from starmart.schemas import CUSTOMER
+from starmart.scratch import checkpoint, materialize
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import open_layer
-from starmart.sources.scratch import checkpoint, materialize
 
 # The first day after the older warehouse, which left stored_customer_dim behind.
 HANDOVER_DATE = date(2024, 1, 1)

@@ -14,74 +14,76 @@ from starmart.errors import ConflictError
 from starmart.operators.cleaning import split_rejects
 from starmart.operators.facts import key_sales, product_keys, with_customer_and_date_keys
 from starmart.operators.joins import lookup
-from starmart.plans.batches import BACKFILL_CUTOFFS, batches
+from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches
 from starmart.plans.facts import SALES_DIMENSIONS
 from starmart.plans.mart import MartLoad, read_dimensions
-from starmart.plans.merging import (
+from starmart.rules import LINE_RULES, newest_headers, rejects_table
+from starmart.schemas import BATCHED_FACT_SALES, ORDER_KEYS
+from starmart.scratch import materialize
+from starmart.session import side_by_side
+from starmart.sources.extracts import Source
+from starmart.sources.layer import Layer, TableFiles, create_layer, open_layer
+from starmart.sources.merging import (
     Partitions,
     append_rows,
     mentioned_in,
     partitions_of,
     replace_rows,
 )
-from starmart.plans.rules import LINE_RULES, newest_headers, rejects_table
-from starmart.schemas import BATCHED_FACT_SALES, ORDER_KEYS
-from starmart.session import side_by_side
-from starmart.sources.extracts import Source
-from starmart.sources.layer import Layer, TableFiles, create_layer, open_layer
-from starmart.sources.scratch import materialize
 
 _FROM_HEADER = ("customer_sk", "date_sk", "year")
 
 
-def load_sales_batch(mart: Layer, number: int, headers: DataFrame, lines: DataFrame) -> None:
-    """Merge one batch of raw headers and lines into the mart's sales fact.
+def load_sales_batch(mart: Layer, batch: Batch, headers: DataFrame, lines: DataFrame) -> None:
+    """Merge one batch of the raw headers and lines into the mart's sales fact.
 
     New lines are added as new files. A year is rewritten only if it holds lines whose header the
-    batch delivers or corrects. The batch's number is published together with its rows, so loading
-    it again does nothing.
+    batch delivers or corrects. Loading a batch again does nothing.
     """
-    loaded = mart.notes.get("sales_batches", [])
-    if number in loaded:
+    finished = mart.notes.get("sales_batches", [])
+    if batch.end in finished:
         return
     schemas = {"fact_sales": BATCHED_FACT_SALES, "order_keys": ORDER_KEYS}
     create_layer(mart, schemas, partition_by=dict.fromkeys(schemas, "year"))
     if "last_batch" not in mart.schema("fact_sales").names:
         raise ConflictError(f"the sales fact in {mart.root} is loaded whole and takes no batches")
 
-    changed = materialize(_changed_orders(mart, headers))
+    changed = materialize(_changed_orders(mart, batch.of(headers)))
     origins = changed.select("old_year", "is_correction").distinct().collect()
     old_years = {year for year, _ in origins}
     corrected_years = {year for year, is_correction in origins if is_correction}
-    accepted, rejected = split_rejects(lines, LINE_RULES)
+    accepted, rejected = split_rejects(batch.of(lines), LINE_RULES)
     quarantine = rejects_table("order_line")
     writes = {
-        "fact_sales": lambda: _merge_fact(mart, number, accepted, changed, old_years),
+        "fact_sales": lambda: _merge_fact(mart, batch.number, accepted, changed, old_years),
         "order_keys": lambda: replace_rows(
             mart, "order_keys", changed, ["order_id"], corrected_years
         ),
         quarantine: lambda: append_rows(mart, quarantine, rejected),
     }
-    mart.publish(side_by_side(mart.spark, writes), sales_batches=[*loaded, number])
+    mart.publish(side_by_side(mart.spark, writes), sales_batches=[*finished, batch.end])
 
 
-def backfill_sales(
+def update_fact_sales(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
     cutoffs: Sequence[date] = BACKFILL_CUTOFFS,
 ) -> DataFrame:
-    """Load the sales fact in batches by arrival time, skipping those already loaded.
+    """Merge the headers and lines received since the last run into the sales fact.
 
-    Returns the stored fact. Its ``last_batch`` is the batch that last wrote each row's values.
+    They are loaded in batches that end at the ``cutoffs``, after any dimension that the target
+    lacks. Returns the stored fact, whose ``last_batch`` is the batch that last changed each row.
     """
     mart = open_layer(spark, target)
     load = MartLoad(source, mart)
-    load.load_dimensions([name for name in SALES_DIMENSIONS if not mart.is_loaded(name)])
-    load.publish()
+    missing = [name for name in SALES_DIMENSIONS if not mart.is_loaded(name)]
+    if missing:
+        load.load_dimensions(missing)
+        load.publish()
     headers, lines = load.clean.raw("order_header"), load.clean.raw("order_line")
-    for batch in batches(cutoffs):
-        load_sales_batch(mart, batch.number, batch.of(headers), batch.of(lines))
+    for batch in pending_batches(mart.notes.get("sales_batches", []), cutoffs, headers, lines):
+        load_sales_batch(mart, batch, headers, lines)
     return mart.read("fact_sales")
 
 

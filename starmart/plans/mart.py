@@ -17,7 +17,7 @@ from starmart.operators.dimensions import (
 from starmart.operators.facts import build_fact_payments, build_fact_sales
 from starmart.operators.frames import union_all
 from starmart.operators.history import apply_scd2
-from starmart.plans.rules import CleanSource, rejects_table
+from starmart.rules import CleanSource, rejects_table
 from starmart.schemas import (
     CUSTOMER,
     DIMENSION_TABLES,

@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import split_rejects
 from starmart.operators.frames import fields, union_all
-from starmart.plans.batches import BACKFILL_CUTOFFS, batches
-from starmart.plans.merging import append_rows, mentioned_in, partitions_of, replace_rows
-from starmart.plans.rules import PAYMENT_RULES, rejects_table
+from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches
+from starmart.rules import PAYMENT_RULES, rejects_table
 from starmart.schemas import PAYMENT_REGISTER
+from starmart.scratch import checkpoint
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, create_layer, open_layer
-from starmart.sources.scratch import checkpoint
+from starmart.sources.merging import append_rows, mentioned_in, partitions_of, replace_rows
 
 REGISTER = "payment_register"
 # The greatest delivery in this order wins. As a total order, it makes merging commutative.
 _PRECEDENCE = ("received_at", "amount", "payment_date", "customer_id")
 
 
-def merge_payments(layer: Layer, number: int, payments: DataFrame) -> None:
-    """Merge one batch of raw payments into the register. Batches may come in any order, or twice.
+def merge_payments(layer: Layer, batch: Batch, payments: DataFrame) -> None:
+    """Merge one batch of the payments into the register. Batches may come in any order, or twice.
 
     New payments are added as new files; only years that hold a redelivered one are rewritten.
     """
-    merged_batches = layer.notes.get("payment_batches", [])
-    if number in merged_batches:
+    finished = layer.notes.get("payment_batches", [])
+    if batch.end in finished:
         return
     create_layer(layer, {REGISTER: PAYMENT_REGISTER}, partition_by={REGISTER: "year"})
-    accepted, rejected = split_rejects(payments, PAYMENT_RULES)
+    accepted, rejected = split_rejects(batch.of(payments), PAYMENT_RULES)
     known = mentioned_in(accepted, layer.read(REGISTER), "payment_id")
     winners = checkpoint(
         union_all([known, accepted.withColumn("first_received_at", F.col("received_at"))])
@@ -50,17 +50,17 @@ def merge_payments(layer: Layer, number: int, payments: DataFrame) -> None:
         REGISTER: lambda: replace_rows(layer, REGISTER, winners, ["payment_id"], stale),
         quarantine: lambda: append_rows(layer, quarantine, rejected),
     }
-    layer.publish(side_by_side(layer.spark, writes), payment_batches=[*merged_batches, number])
+    layer.publish(side_by_side(layer.spark, writes), payment_batches=[*finished, batch.end])
 
 
-def backfill_payment_register(
+def update_payment_register(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
     cutoffs: Sequence[date] = BACKFILL_CUTOFFS,
 ) -> DataFrame:
-    """Merge all payments into the register in batches by arrival time, and return it."""
+    """Merge the payments received since the last run into the register, in batches. Returns it."""
     payments, layer = extract_table(spark, source, "payment"), open_layer(spark, target)
-    for batch in batches(cutoffs):
-        merge_payments(layer, batch.number, batch.of(payments))
+    for batch in pending_batches(layer.notes.get("payment_batches", []), cutoffs, payments):
+        merge_payments(layer, batch, payments)
     return layer.read(REGISTER).drop("year")

@@ -10,13 +10,13 @@ from starmart.functions.money import line_value, money_sum
 from starmart.operators.facts import join_order_lines
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
-from starmart.plans.batches import received_before
-from starmart.plans.merging import partitions_of, replace_rows, without_keys
-from starmart.plans.rules import CleanSource, newest_headers
+from starmart.plans.batches import Batch, pending_batches, received_before
+from starmart.rules import CleanSource, newest_headers
+from starmart.scratch import checkpoint, materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer, open_layer
-from starmart.sources.scratch import checkpoint, materialize
+from starmart.sources.merging import mentioned_in, partitions_of, replace_rows, without_keys
 
 SUMMARY = "monthly_product_sales"
 CHANGES = "monthly_product_sales_changes"
@@ -25,32 +25,25 @@ FIRST_CUTOFF = date(2025, 6, 15)
 _GROUP = ["month", "product_id"]
 
 
-def build_summary(clean: CleanSource, layer: Layer, cutoff: date) -> None:
-    """Store the summary of the lines and headers received before ``cutoff``, by year."""
-    headers = newest_headers(clean.raw("order_header").where(received_before(cutoff)))
+def build_summary(clean: CleanSource, layer: Layer, batch: Batch) -> None:
+    """Store the summary of the first batch of lines and headers, by year."""
+    headers = newest_headers(batch.of(clean.raw("order_header")))
     months = headers.select("order_id", month_start("order_date").alias("month"))
     summary = (
-        join_order_lines(clean.lines.where(received_before(cutoff)), months)
+        join_order_lines(batch.of(clean.lines), months)
         .groupBy(*_GROUP)
         .agg(F.count("*").alias("line_count"), money_sum(line_value()).alias("revenue"))
         .withColumn("year", F.year("month"))
     )
-    layer.publish({SUMMARY: layer.write(SUMMARY, summary, "year")}, summary_until=str(cutoff))
+    layer.publish({SUMMARY: layer.write(SUMMARY, summary, "year")}, summary_batches=[batch.end])
 
 
-def refresh_summary(clean: CleanSource, layer: Layer) -> None:
-    """Bring the stored summary up to date by adding the effect of the rows received since.
+def refresh_summary(clean: CleanSource, layer: Layer, batch: Batch) -> None:
+    """Add the effect of the next batch to the stored summary, rewriting only the years it touches.
 
-    The groups that changed are stored beside it with their ``action``. With no new rows, nothing
-    is written.
+    The groups that changed are stored beside the summary with their ``action``.
     """
-    since = layer.notes["summary_until"]
-    arrivals = union_all(clean.raw(n).select("received_at") for n in ("order_header", "order_line"))
-    just_after = F.expr("CAST(max(received_at) + INTERVAL 1 MICROSECOND AS string)")
-    until = arrivals.where(~received_before(since)).select(just_after).first()[0]
-    if until is None:
-        return
-    deltas = checkpoint(_deltas(clean, since, until))
+    deltas = checkpoint(_deltas(clean, batch))
     years = partitions_of(deltas, F.year("month"))
     changes = checkpoint(_apply(deltas, layer.read(SUMMARY, years)))
     surviving = changes.where(F.col("action") != "deleted").withColumn("year", F.year("month"))
@@ -58,7 +51,8 @@ def refresh_summary(clean: CleanSource, layer: Layer) -> None:
         SUMMARY: lambda: replace_rows(layer, SUMMARY, surviving, _GROUP, years, removed=changes),
         CHANGES: lambda: layer.write(CHANGES, changes),
     }
-    layer.publish(side_by_side(layer.spark, writes), summary_until=until)
+    finished = [*layer.notes["summary_batches"], batch.end]
+    layer.publish(side_by_side(layer.spark, writes), summary_batches=finished)
 
 
 def refresh_sales_summary(
@@ -70,12 +64,14 @@ def refresh_sales_summary(
     """Refresh the monthly product summary, and show what the latest refresh did to each group.
 
     A target without a summary first gets the one as of ``first_cutoff``. The ``action`` is
-    'inserted', 'updated', 'deleted' (with measures of 0) or 'unchanged'.
+    'inserted', 'updated', 'deleted' (with measures of 0) or 'unchanged'. Safe to repeat.
     """
     clean, layer = CleanSource(spark, source), open_layer(spark, target)
-    if SUMMARY not in layer:
-        build_summary(clean, layer, first_cutoff)
-    refresh_summary(clean, layer)
+    finished = layer.notes.get("summary_batches", [])
+    arrivals = clean.raw("order_header"), clean.raw("order_line")
+    for batch in pending_batches(finished, [first_cutoff], *arrivals):
+        step = refresh_summary if batch.start else build_summary
+        step(clean, layer, batch)
     summary = layer.read(SUMMARY).drop("year").withColumn("action", F.lit("unchanged"))
     if CHANGES not in layer:
         return summary
@@ -83,15 +79,15 @@ def refresh_sales_summary(
     return without_keys(summary, changes, _GROUP).unionByName(changes)
 
 
-def _deltas(clean: CleanSource, since: str, until: str) -> DataFrame:
+def _deltas(clean: CleanSource, batch: Batch) -> DataFrame:
     """New lines count in their month. Old lines of an order that changed month move with it."""
-    is_old = received_before(since)
-    headers = clean.raw("order_header").where(received_before(until))
-    lines = clean.lines.where(received_before(until))
+    is_old = received_before(batch.start)
+    headers = clean.raw("order_header").where(received_before(batch.end))
+    lines = clean.lines.where(received_before(batch.end))
     touched = union_all(rows.where(~is_old).select("order_id") for rows in (headers, lines))
     month = month_start("order_date")
     orders = materialize(
-        lookup(headers, touched.distinct(), "order_id", "semi")
+        mentioned_in(touched, headers, "order_id")
         .groupBy("order_id")
         .agg(
             F.max_by(month, "src_seq").alias("month"),

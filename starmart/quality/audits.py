@@ -9,10 +9,10 @@ from starmart.operators.distributions import exact_percentiles
 from starmart.operators.facts import join_order_lines
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import previous_values
-from starmart.plans.rules import CleanSource
+from starmart.rules import CleanSource
 from starmart.schemas import PAYMENT_EXPORT
+from starmart.scratch import materialize
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import materialize
 
 
 def month_close_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,10 +7,10 @@ from starmart.functions.text import tidy
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
 from starmart.operators.matching import one_edit_links
-from starmart.plans.rules import newest_members
+from starmart.rules import newest_members
 from starmart.schemas import CUSTOMER
+from starmart.scratch import materialize
 from starmart.sources.extracts import Source, extract_table
-from starmart.sources.scratch import materialize
 
 
 def customer_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:

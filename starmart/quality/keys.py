@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
 from starmart.operators.validation import check_dimension_keys
-from starmart.plans.rules import CleanSource
+from starmart.rules import CleanSource
 from starmart.schemas import CUSTOMER
 from starmart.sources.extracts import Source, extract_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import line_value, money_sum
 from starmart.functions.text import tidy
 from starmart.operators.frames import union_all
-from starmart.plans.rules import CleanSource
+from starmart.rules import CleanSource
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources.extracts import Source, extract_table
 

@@ -7,8 +7,8 @@ from starmart.operators.baskets import Baskets
 from starmart.operators.graphs import page_rank
 from starmart.operators.joins import lookup
 from starmart.reports.star import open_star
+from starmart.scratch import materialize
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import materialize
 
 MIN_SHARED_BASKETS = 3
 

@@ -10,8 +10,8 @@ from starmart.functions.money import money_sum, ratio
 from starmart.functions.text import or_unknown
 from starmart.operators.distributions import exact_percentiles
 from starmart.reports.star import LAST_CLOSE, Star, open_star, summed_measures
+from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import checkpoint
 
 
 def sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:

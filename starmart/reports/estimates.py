@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.plans.rules import CleanSource
 from starmart.reports.star import Star, open_star
+from starmart.rules import CleanSource
 from starmart.schemas import MONEY
 from starmart.sources.extracts import Source
 from starmart.sources.layer import open_layer

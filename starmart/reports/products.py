@@ -9,8 +9,8 @@ from starmart.functions.money import money_sum, or_zero, prorate, ratio
 from starmart.functions.text import or_unknown
 from starmart.operators.ordering import running_totals
 from starmart.reports.star import LAST_CLOSE, Star, line_measures, open_star, summed_measures
+from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source
-from starmart.sources.scratch import checkpoint
 
 # A product is in the first class whose percentage of revenue the products before it fall short of.
 ABC_LIMITS = {"A": 80, "B": 95}

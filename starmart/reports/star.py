@@ -1,8 +1,10 @@
 """What reports see of the business, whether they run on a published mart or on raw extracts.
 
 Facts refer to customers and products by a key: the surrogate key in a mart, the natural id in
-extracts. A key that the dimension does not list stands for the unknown member. Reports aggregate by
-key first and join the dimension afterwards, so a hot customer or product is one row by then.
+extracts. A key that the dimension does not list stands for the unknown member.
+
+A report either aggregates by key first, so that a hot customer or product is a few rows by the time
+of a plain join, or adds attributes through the ``with_`` methods, which spread hot keys.
 """
 
 from abc import ABC, abstractmethod
@@ -26,7 +28,7 @@ from starmart.operators.history import (
 )
 from starmart.operators.joins import lookup, lookup_as_of
 from starmart.operators.ordering import assign_surrogate_keys
-from starmart.plans.rules import CleanSource
+from starmart.rules import CleanSource
 from starmart.schemas import CATEGORY, CUSTOMER, PRODUCT
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer
@@ -111,9 +113,9 @@ class Star(ABC):
     @cached_property
     def catalogue(self) -> DataFrame:
         """The ``products`` with a category_id that is null unless the category is listed."""
-        listed = self.categories.selectExpr("category_id AS listed_id").distinct()
-        matched = self.products.join(listed, F.col("category_id") == F.col("listed_id"), "left")
-        return matched.drop("category_id").withColumnRenamed("listed_id", "category_id")
+        listed = self.categories.groupBy("category_id").agg(F.lit(True).alias("is_listed"))
+        marked = lookup(self.products, listed, "category_id")
+        return marked.withColumn("category_id", F.when(F.col("is_listed"), F.col("category_id")))
 
     def with_product(self, sales: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Add columns of the ``catalogue`` to rows in which a product may be hot."""

@@ -1,11 +1,12 @@
 """One way to read a table of the order system, wherever it is kept."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.errors import MissingColumnError, MissingTableError
+from starmart.errors import MissingTableError
+from starmart.operators.frames import require_columns
 from starmart.schemas import EXTRACTS
 from starmart.sources.database import Database
 from starmart.sources.layer import Layer
@@ -14,14 +15,6 @@ from starmart.sources.layer import Layer
 Source = str | Layer | Database | Mapping[str, DataFrame]
 
 
-def require_columns(df: DataFrame, columns: Iterable[str], table: str = "the input") -> None:
-    """Fail early, and by name, on columns that would otherwise be read as all null."""
-    present = {column.lower() for column in df.columns}
-    missing = [column for column in columns if column.lower() not in present]
-    if missing:
-        raise MissingColumnError(f"{table} lacks the columns {', '.join(missing)}")
-
-
 def extract_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read one table with its declared columns and types. Its rows are left exactly as they are."""
     schema = EXTRACTS[name]

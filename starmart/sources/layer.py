@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import ConflictError, MissingTableError
+from starmart.scratch import scratch_path
 from starmart.session import side_by_side
 from starmart.sources.files import Folder
-from starmart.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 

@@ -18,13 +18,13 @@ from starmart.operators.dimensions import (
     next_key,
 )
 from starmart.operators.history import states_to_versions
-from starmart.plans.merging import bucket_of, mentioned_in, partitions_of, replace_rows
-from starmart.plans.rules import CleanSource, clean_changes, clean_members
+from starmart.rules import CleanSource, clean_changes, clean_members
 from starmart.schemas import CUSTOMER, PRODUCT, Dimension
+from starmart.scratch import checkpoint
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.scratch import checkpoint
+from starmart.sources.merging import bucket_of, mentioned_in, partitions_of, replace_rows
 from starmart.streaming.sink import Sink
 
 CUSTOMER_STATES = "customer_state"

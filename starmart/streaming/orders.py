@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import line_total, line_value, money_sum
 from starmart.operators.cleaning import accepted_rows
-from starmart.plans.rules import HEADER_RULES, LINE_RULES
+from starmart.rules import HEADER_RULES, LINE_RULES
 from starmart.session import session_settings
 from starmart.streaming.feeds import on_arrival_clock
 from starmart.streaming.sink import Sink

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.errors import ConflictError
 from starmart.operators.frames import union_all
-from starmart.plans.merging import append_rows, partitions_of, replace_rows
+from starmart.scratch import cached
 from starmart.sources.files import Folder
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.scratch import cached
+from starmart.sources.merging import append_rows, partitions_of, replace_rows
 
 # Writes one batch's tables to the layer, and returns them for publishing.
 BatchWriter = Callable[[Layer, DataFrame], dict[str, TableFiles]]

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import line_value, money_sum
 from starmart.operators.cleaning import split_rejects
 from starmart.operators.frames import union_all
-from starmart.plans.merging import append_rows, mentioned_in, partitions_of, without_keys
-from starmart.plans.rules import LINE_RULES, PAYMENT_RULES, rejects_table
+from starmart.rules import LINE_RULES, PAYMENT_RULES, rejects_table
 from starmart.schemas import PAYMENT_EXPORT
 from starmart.session import side_by_side
 from starmart.sources.layer import Layer, TableFiles
+from starmart.sources.merging import append_rows, mentioned_in, partitions_of, without_keys
 from starmart.streaming.sink import Sink
 
 UNIQUE_PAYMENTS = "unique_payment"

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import money_sum
 from starmart.operators.cleaning import accepted_rows
 from starmart.operators.frames import union_all
-from starmart.plans.merging import bucket_of, mentioned_in
-from starmart.plans.rules import PAYMENT_RULES, CleanSource
 from starmart.reports.receivables import account_totals
 from starmart.reports.star import ExtractStar, Star, line_measures, summed_measures
+from starmart.rules import PAYMENT_RULES, CleanSource
 from starmart.sources.extracts import Source, extract_table
+from starmart.sources.merging import bucket_of, mentioned_in
 from starmart.streaming.sink import Sink
 
 DAILY_SALES = "daily_category_sales"

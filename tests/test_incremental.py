@@ -6,15 +6,16 @@ from datetime import date
 import pytest
 
 from starmart.errors import ConflictError
-from starmart.plans.batches import BACKFILL_CUTOFFS, batches, received_before
+from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches, received_before
 from starmart.plans.facts import absorb_late_members, load_fact_sales
-from starmart.plans.incremental import backfill_sales, load_sales_batch
-from starmart.plans.register import REGISTER, backfill_payment_register, merge_payments
+from starmart.plans.incremental import load_sales_batch, update_fact_sales
+from starmart.plans.register import REGISTER, merge_payments, update_payment_register
 from starmart.plans.summary import SUMMARY, refresh_sales_summary
-from starmart.schemas import ORDER_HEADER, ORDER_LINE
+from starmart.schemas import ORDER_HEADER, ORDER_LINE, SOURCE_TABLES
 from starmart.sources.extracts import extract_table
 from starmart.sources.layer import Layer
-from tests.compare import assert_same_rows, query_rows
+from tests.compare import assert_same_rows, assert_same_table, query_rows, run_sql
+from tests.jobs import definition_of
 from tests.tables import garden_shop, rows_of, table, write_extracts
 
 LATER = "2026-01-01 00:00:00"
@@ -22,7 +23,7 @@ LATER = "2026-01-01 00:00:00"
 
 def test_late_and_corrected_headers_rekey_stored_lines(spark, tmp_path):
     source, target = write_extracts(tmp_path / "source", **garden_shop()), f"{tmp_path}/mart"
-    backfill_sales(spark, source, target, cutoffs=[])
+    update_fact_sales(spark, source, target, cutoffs=[])
     mart = Layer(spark, target)
     files_of_2023 = mart.read("fact_sales", [2023]).inputFiles()
 
@@ -30,8 +31,9 @@ def test_late_and_corrected_headers_rekey_stored_lines(spark, tmp_path):
     headers = [straggler, (999, 2, "2024-05-05", 6, LATER), (101, 4, "2025-01-01", 7, LATER)]
     headers = table(spark, ORDER_HEADER, headers)
     lines = [(104, 1, 12, 1, "8", LATER), (101, 3, 12, 1, "8", LATER), (1, 1, 1, 0, "1", LATER)]
+    batch = Batch(2, "2025-01-01", "2027-01-01")
     for _ in range(2):
-        load_sales_batch(Layer(spark, target), 2, headers, table(spark, ORDER_LINE, lines))
+        load_sales_batch(Layer(spark, target), batch, headers, table(spark, ORDER_LINE, lines))
 
     mart = Layer(spark, target)
     columns = ("order_id", "line_number", "customer_sk", "year", "last_batch")
@@ -50,6 +52,20 @@ def test_late_and_corrected_headers_rekey_stored_lines(spark, tmp_path):
     assert mart.read("rejected_order_line").count() == 2
 
 
+def test_a_later_run_loads_exactly_what_has_arrived_since(spark, odd, tmp_path):
+    tables = {name: extract_table(spark, odd, name) for name in SOURCE_TABLES}
+    so_far = received_before(date(2025, 1, 1))
+    early = tables | {name: tables[name].where(so_far) for name in ("order_header", "order_line")}
+    update_fact_sales(spark, early, str(tmp_path), cutoffs=[date(2030, 1, 1)])
+    fact = update_fact_sales(spark, odd, str(tmp_path), cutoffs=[date(2022, 1, 1)])
+    full_load = run_sql(definition_of(load_fact_sales), odd)
+    assert_same_table(fact.drop("last_batch").toArrow(), full_load)
+
+    version = Layer(spark, str(tmp_path)).version
+    update_fact_sales(spark, odd, str(tmp_path))
+    assert Layer(spark, str(tmp_path)).version == version
+
+
 def test_rekeying_keeps_the_fact_whole_and_is_safe_to_repeat(spark, odd, tmp_path):
     before = load_fact_sales(spark, odd, str(tmp_path), keep=["product_id"])
     changed = absorb_late_members(spark, odd, str(tmp_path))
@@ -60,15 +76,16 @@ def test_rekeying_keeps_the_fact_whole_and_is_safe_to_repeat(spark, odd, tmp_pat
     assert absorb_late_members(spark, odd, str(tmp_path)).isEmpty()
 
     with pytest.raises(ConflictError, match="takes no batches"):
-        backfill_sales(spark, odd, str(tmp_path))
+        update_fact_sales(spark, odd, str(tmp_path))
 
 
 def test_the_register_ignores_the_order_and_repetition_of_batches(spark, odd, tmp_path):
     payments, layer = extract_table(spark, odd, "payment"), Layer(spark, str(tmp_path))
-    first, second, third = batches(BACKFILL_CUTOFFS)
-    for number, batch in enumerate([third, first, second, first]):
-        merge_payments(layer, number, batch.of(payments))
-    assert_same_rows(layer.read(REGISTER).drop("year"), backfill_payment_register(spark, odd))
+    first, second, third = pending_batches([], BACKFILL_CUTOFFS, payments)
+    overlapping = Batch(4, None, "2025-01-01")
+    for batch in (third, first, second, first, overlapping):
+        merge_payments(layer, batch, payments)
+    assert_same_rows(layer.read(REGISTER).drop("year"), update_payment_register(spark, odd))
 
 
 def test_a_summary_refreshed_several_times_equals_a_rebuild(spark, odd, tmp_path):

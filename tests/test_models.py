@@ -18,7 +18,7 @@ from starmart.models.recommendations import (
     RECENT_BUYER_WEIGHT,
     product_recommendations,
 )
-from starmart.plans.rules import newest_headers
+from starmart.rules import newest_headers
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources.extracts import extract_table
 from tests.compare import query_rows

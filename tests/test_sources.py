@@ -15,11 +15,11 @@ from starmart.errors import (
 from starmart.plans.maintenance import back_up, compact, obsolete_folders, register_views, restore
 from starmart.plans.staging import load_staging, stage_sources
 from starmart.schemas import FACT_PAYMENTS, PAYMENT
+from starmart.scratch import scratch_path, shared_folder
 from starmart.sources.database import Database
 from starmart.sources.extracts import extract_table
 from starmart.sources.layer import Layer, create_layer
 from starmart.sources.payment_files import HEADER, QUARANTINE_TABLE, ingest_payment_files
-from starmart.sources.scratch import scratch_path, shared_folder
 from tests.compare import assert_same_rows
 from tests.tables import rows_of, table
 
