@@ -42,6 +42,7 @@ JOBS: tuple[Callable, ...] = (
     staging.stage_sources,
     mart.build_mart,
     validation.validate_mart,
+    validation.check_mart_keys,
     payment_files.ingest_payment_files,
     runner.run_stream,
     maintenance.back_up,

@@ -36,8 +36,8 @@ def ratio(part: Column, whole: Column) -> Column:
 def prorate(amount: Column, part: Column, whole: Column) -> Column:
     """``amount * part / whole`` for integers ``part`` and ``whole > 0``, rounded once to cents.
 
-    Decimal division keeps only six digits, which can tip the rounding to cents, so this
-    works in whole cents with a remainder. Halves go away from zero.
+    Decimal division keeps only six digits, which can tip the rounding to cents, so this works in
+    whole cents with a remainder. Halves go away from zero.
     """
     cents = (amount * 100).cast("decimal(38,0)") * part
     remainder = cents % whole

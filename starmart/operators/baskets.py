@@ -67,7 +67,7 @@ class Baskets:
     def frequent_pairs(self) -> DataFrame:
         """Every frequent ``item_a < item_b`` with its ``basket_count``."""
         if self._bulk is None:
-            return self._frequent(_count_by(self._ordinary_pairs(), PAIR))
+            return self._frequent(_count_by(_pairs_within(self._ordinary), PAIR))
         return self._frequent(self._count_with_bulk())
 
     def frequent_sets(self) -> DataFrame:
@@ -80,13 +80,14 @@ class Baskets:
         steps = materialize(self._occurrences(pairs.select(*PAIR)))
         found = [pairs.select(F.array(*PAIR).alias("items"), "basket_count")]
         occurrences = steps.select("basket", F.array(*PAIR).alias("items"))
+        longer = F.array_append("items", F.col("item_b")).alias("items")
         while True:
+            ends = occurrences.select("basket", "items", F.element_at("items", -1).alias("item_a"))
             extended = materialize(
-                occurrences.withColumn("item_a", F.element_at("items", -1))
-                .join(steps, ["basket", "item_a"])
-                .select("basket", F.array_append("items", F.col("item_b")).alias("items"))
+                ends.join(steps, ["basket", "item_a"]).select("basket", "copies", longer)
             )
-            frequent = materialize(self._frequent(_count_by(extended, ["items"])))
+            counts = extended.groupBy("items").agg(F.sum("copies").alias("basket_count"))
+            frequent = materialize(self._frequent(counts))
             if frequent.isEmpty():
                 return union_all(found)
             found.append(frequent)
@@ -95,17 +96,16 @@ class Baskets:
     def _frequent(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("basket_count") >= self.support)
 
-    def _ordinary_pairs(self) -> DataFrame:
-        firsts = self._ordinary.selectExpr("basket", "items", "posexplode(items) AS (at, item_a)")
-        later = "explode(slice(items, at + 2, size(items))) AS item_b"
-        return firsts.selectExpr("basket", "item_a", later)
-
     def _occurrences(self, pairs: DataFrame) -> DataFrame:
-        """The baskets in which each of the given pairs occurs."""
-        ordinary = lookup(self._ordinary_pairs(), pairs, PAIR, "semi")
+        """The baskets that hold each of the given pairs. Equal baskets are one, with ``copies``."""
+        unique = self._ordinary.groupBy("items").agg(
+            F.min("basket").alias("basket"), F.count("*").alias("copies")
+        )
+        ordinary = lookup(_pairs_within(unique, "copies"), pairs, PAIR, "semi")
         if self._bulk is None:
             return ordinary
-        begun = lookup(self._bulk.withColumnRenamed("item", "item_a"), pairs, "item_a", "inner")
+        firsts = self._bulk.selectExpr("basket", "item AS item_a", "1 AS copies")
+        begun = lookup(firsts, pairs, "item_a", "inner")
         return ordinary.unionByName(self._where_held(begun, "item_b"))
 
     def _where_held(self, rows: DataFrame, item: str) -> DataFrame:
@@ -118,7 +118,7 @@ class Baskets:
         ranked = sized.withColumn("rank", F.row_number().over(largest_first))
         deferred = materialize(ranked.where(F.col("rank") < self.support).select("basket", "item"))
         proposing = materialize(self._bulk.join(deferred, ["basket", "item"], "anti"))
-        proposals = union_all([self._ordinary_pairs(), self._tiled_pairs(proposing)])
+        proposals = union_all([_pairs_within(self._ordinary), self._tiled_pairs(proposing)])
         candidates = materialize(_count_by(proposals, PAIR))
 
         probes = union_all(
@@ -143,5 +143,12 @@ class Baskets:
         return tiles.where("item_a < item_b").select("basket", *PAIR)
 
 
+def _pairs_within(baskets: DataFrame, *keep: str) -> DataFrame:
+    """The pairs of ordinary baskets. Their bounded length bounds the pairs per input row."""
+    firsts = baskets.selectExpr("*", "posexplode(items) AS (at, item_a)")
+    later = "explode(slice(items, at + 2, size(items))) AS item_b"
+    return firsts.selectExpr("basket", "item_a", later, *keep)
+
+
 def _count_by(rows: DataFrame, keys: list[str], name: str = "basket_count") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

@@ -23,6 +23,8 @@ MIN_SAMPLED_ROWS = 20
 # A hot key is cut into pieces this many times smaller than an average partition, since hashing puts
 # some of them together again.
 PIECES_PER_PARTITION = 8
+# A broadcast compares each row with every version of its key, which pays only up to this many.
+MAX_BROADCAST_VERSIONS = 32
 
 
 @dataclass(frozen=True)
@@ -115,9 +117,9 @@ def lookup_as_of(
 ) -> DataFrame:
     """Add ``columns`` from the version with ``valid_from <= date < valid_to``, or nulls.
 
-    A null ``valid_to`` is open, and a key's versions must not overlap. Where the versions are too
-    many to broadcast, they are sorted in among the rows and carried forward. That costs one
-    shuffle and never compares a row with more than one version.
+    A null ``valid_to`` is open, and a key's versions must not overlap. Where they are too many to
+    broadcast, in all or for one key, they are sorted in among the rows and carried forward. That
+    costs one shuffle and never compares a row with more than one version.
     """
     value = F.struct(F.col("valid_to").alias("_until"), *columns)
     timeline = versions.where(F.isnotnull(on)).select(
@@ -125,7 +127,7 @@ def lookup_as_of(
     )
     until = F.col("_version._until")
     still_valid = until.isNull() | (F.col(date) < until)
-    if fits_broadcast(timeline):
+    if fits_broadcast(timeline) and _has_short_histories(timeline):
         begun = (F.col(on) == F.col("_member")) & (F.col("_from") <= F.col(date))
         matched = rows.join(timeline, begun & still_valid, "left")
         return matched.select(*rows.columns, *fields("_version", columns))
@@ -145,3 +147,7 @@ def lookup_as_of(
         .withColumn("_version", F.when(still_valid, F.col("_version")))
         .select(*rows.columns, *fields("_version", columns))
     )
+
+
+def _has_short_histories(timeline: DataFrame) -> bool:
+    return timeline.groupBy("_member").count().where(f"count > {MAX_BROADCAST_VERSIONS}").isEmpty()

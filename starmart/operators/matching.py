@@ -1,8 +1,12 @@
-"""Finding names that differ by one typing slip, without comparing all pairs."""
+"""Finding names that differ by one typing slip, without comparing pairs."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
+from starmart.operators.sizing import heavy_partitions
+from starmart.scratch import materialize
+
 
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Link the ids, as ``a`` and ``b``, of names in one block that are at most one edit apart.
@@ -13,19 +17,31 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     pattern holds at most one name per character of the alphabet, however large the block, and its
     names are linked to the lowest id among them, which connects them all.
     """
-    patterns = names.selectExpr(
-        "id", "block", "name", "explode(sequence(0, 2 * length(name))) AS cut"
-    ).selectExpr(
-        "id",
-        "block",
-        "left(name, CAST(cut DIV 2 AS int)) AS head",
-        "substring(name, CAST((cut + 1) DIV 2 AS int) + 1) AS tail",
-    )
+    cuts = F.explode(F.sequence(F.lit(0), 2 * F.length("name")))
+    head = F.expr("left(name, int(cut DIV 2))")
+    tail = F.expr("substring(name, int((cut + 1) DIV 2) + 1)")
     # 128 bits stand in for the pattern, so that a long name does not shuffle its length squared.
-    digests = patterns.select(
-        "id",
-        F.xxhash64("block", "head", "tail").alias("high"),
-        F.xxhash64("tail", "head", "block").alias("low"),
+    pattern = F.struct(F.xxhash64("block", head, tail), F.xxhash64(tail, head, "block"))
+    patterns = _suspects(names).withColumn("cut", cuts).select("id", pattern.alias("pattern"))
+    lowest = F.min("id").over(Window.partitionBy("pattern"))
+    return patterns.select(F.col("id").alias("a"), lowest.alias("b")).where("a != b")
+
+
+def _suspects(names: DataFrame) -> DataFrame:
+    """The names that agree with another in all but one quarter, as every linked name must.
+
+    This takes eight keys per name whatever its length, and few names pass. The quarters are those
+    of the shorter name of a pair, so a name is keyed both as that and as the longer one.
+    """
+    keys = (
+        names.selectExpr("*", "explode(array(length(name), length(name) - 1)) AS shorter")
+        .selectExpr("*", "int(shorter DIV 4) + 1 AS width", "explode(sequence(0, 3)) AS quarter")
+        .selectExpr(
+            *names.columns,
+            """xxhash64(block, shorter, left(name, quarter * width),
+                        right(name, shorter - (quarter + 1) * width), quarter) AS key""",
+        )
     )
-    lowest = F.min("id").over(Window.partitionBy("high", "low"))
-    return digests.select(F.col("id").alias("a"), lowest.alias("b")).where("a != b")
+    shared = materialize(keys.groupBy("key").count().where("count > 1"))
+    hits = lookup(keys, shared, "key", "semi").select(*names.columns)
+    return hits.repartition(heavy_partitions(names), "id").distinct()

@@ -9,7 +9,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.matching import one_edit_links
 from starmart.rules import newest_members
 from starmart.schemas import CUSTOMER
-from starmart.scratch import materialize
+from starmart.scratch import checkpoint, materialize
 from starmart.sources.extracts import Source, extract_table
 
 
@@ -36,7 +36,7 @@ def group_customers(raw_customers: DataFrame) -> DataFrame:
         )
     )
     spelling = ["block", "name"]
-    names = customers.dropna().groupBy(*spelling).agg(F.min("customer_id").alias("id"))
+    names = checkpoint(customers.dropna().groupBy(*spelling).agg(F.min("customer_id").alias("id")))
     roots = connected_components(one_edit_links(names)).withColumnRenamed("node", "id")
     groups = materialize(
         names.join(roots, "id", "left").select(*spelling, F.coalesce("root", "id").alias("root"))

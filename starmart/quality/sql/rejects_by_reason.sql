@@ -1,5 +1,5 @@
 -- The rows that a load would reject, per table and reason.
-WITH judged(table_name, reject_reason, value) AS (
+WITH checked(table_name, reject_reason, value) AS (
     SELECT 'order_line',
            CASE WHEN order_id IS NULL THEN 'missing_order_id'
                 WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
@@ -22,4 +22,4 @@ WITH judged(table_name, reject_reason, value) AS (
     FROM tidy_category_rows WHERE category_id IS NULL AND NOT is_update
 )
 SELECT table_name, reject_reason, count(*) AS row_count, coalesce(sum(value), 0) AS total
-FROM judged WHERE reject_reason IS NOT NULL GROUP BY ALL
+FROM checked WHERE reject_reason IS NOT NULL GROUP BY ALL

@@ -1,8 +1,9 @@
 """Estimates from mergeable summaries of bounded size, for questions that are costly to count."""
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
@@ -14,11 +15,11 @@ from starmart.sources.layer import open_layer
 
 # 2^13 HyperLogLog registers: 8 KB per sketch at most, and a standard error of about 1.2%.
 SKETCH_LOG2_REGISTERS = 13
-# A quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size typically misses a rank by less than 0.01% of the rows.
+QUANTILE_SKETCH_SIZE = 16_384
 PERCENTS = (25, 50, 75, 95, 99)
-# A frequent-items sketch of this size miscounts an item by less than 0.04% of all rows.
-TRACKED_PRODUCTS = 10_000
+# With this many counters per product that could reach a share, counts err by under 7% of it.
+COUNTERS_PER_TOP_PRODUCT = 50
 # How many input partitions' sketches one task merges before the final merge.
 MERGE_FAN_IN = 256
 
@@ -61,16 +62,24 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_line_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the quartiles and the 95th and 99th percentile of each category's line totals."""
+    """Estimate the quartiles and the 95th and 99th percentile of each category's line totals.
+
+    Each estimate is a real line total whose rank is within 0.1% of the lines of the true one.
+    """
     star = open_star(spark, source)
-    shares = [percent / 100 for percent in PERCENTS]
-    quantiles = F.percentile_approx("line_total", shares, QUANTILE_ACCURACY)
+    cents = (F.col("line_total") * 100).cast("long")
+    sketches = _merge_groups(star.with_product(star.lines, "category_id"), "category_id").agg(
+        F.count("*").alias("lines"),
+        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    shares = F.lit([percent / 100 for percent in PERCENTS])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), shares)
     return (
-        star.with_product(star.lines, "category_id")
-        .groupBy("category_id")
-        .agg(F.count("*").alias("line_count"), quantiles.alias("quantiles"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "quantiles")))
-        .withColumns({"percent": F.col("key"), "line_total": F.col("value").cast(MONEY)})
+        sketches.groupBy("category_id")
+        .agg(F.sum("lines").alias("line_count"), quantiles.alias("cents"))
+        .withColumn("percent", F.lit(list(PERCENTS)))
+        .select("category_id", "line_count", F.inline(F.arrays_zip("percent", "cents")))
+        .withColumn("line_total", (F.col("cents") * Decimal("0.01")).cast(MONEY))
         .select("category_id", "percent", "line_count", "line_total")
     )
 
@@ -83,15 +92,11 @@ def approx_top_products(spark: SparkSession, source: Source, share: float = 0.00
     as well, so this reads raw or staged lines and not a mart.
     """
     cut = 0.9 * share
-    tracked = max(TRACKED_PRODUCTS, math.ceil(50 / share))
+    tracked = math.ceil(COUNTERS_PER_TOP_PRODUCT / share)
     lines = CleanSource(spark, source).lines.where(F.isnotnull("product_id"))
-    sketches = (
-        lines.select("product_id", F.spark_partition_id().alias("partition"))
-        .groupBy(F.floor(F.col("partition") / MERGE_FAN_IN))
-        .agg(
-            F.count("*").alias("lines"),
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
-        )
+    sketches = _merge_groups(lines).agg(
+        F.count("*").alias("lines"),
+        F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / cut)})"
     return (
@@ -101,3 +106,9 @@ def approx_top_products(spark: SparkSession, source: Source, share: float = 0.00
         .selectExpr("inline(top) AS (product_id, line_estimate)", "total_lines")
         .where(F.col("line_estimate") >= cut * F.col("total_lines"))
     )
+
+
+def _merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` and by runs of partitions, so that no task merges every task's sketch."""
+    run = F.floor(F.spark_partition_id() / MERGE_FAN_IN)
+    return rows.withColumn("_run", run).groupBy(*keys, "_run")

@@ -1,7 +1,8 @@
 """Event-time streams over orders: matching lines to headers, and closing runs of lines.
 
 Both expect their feeds in order of ``received_at``, give or take ``disorder``. Their state is
-emptied by the watermark, so it holds hours of traffic and never the history.
+emptied by the watermark, so it holds hours of traffic and never the history. A row that is further
+out of order is not processed; Spark counts it in the query's ``numRowsDroppedByWatermark``.
 """
 
 from datetime import timedelta

@@ -40,6 +40,12 @@ def test_two_baskets_with_the_whole_catalogue_are_counted_without_pairing_it(spa
     assert rows_of(Baskets(rows, min_baskets=3).frequent_pairs()) == [(5, 9, 3)]
 
 
+def test_copies_of_one_basket_are_mined_once(spark):
+    rows = spark.range(100_000).selectExpr("id DIV 5 AS basket", "id % 5 AS item")
+    sets = Baskets(rows, min_baskets=5).frequent_sets().collect()
+    assert [row.basket_count for row in sets] == [20_000] * (2**5 - 5 - 1)
+
+
 def test_the_share_is_applied_exactly(spark):
     rows = spark.range(100).selectExpr("id AS basket", "explode(IF(id < 7, array(1, 2), array(3)))")
     baskets = Baskets(rows.toDF("basket", "item"), min_baskets=2, min_share=0.07)

@@ -11,7 +11,7 @@ from starmart.operators.graphs import connected_components
 from starmart.operators.matching import one_edit_links
 from starmart.plans.consolidation import consolidate_customers, merge_customers
 from starmart.plans.etl import run_etl
-from starmart.plans.validation import key_report, validate_mart
+from starmart.plans.validation import check_mart_keys, validate_mart
 from starmart.quality.duplicates import customer_duplicate_groups
 from starmart.sources.layer import Layer
 from tests.compare import query_rows
@@ -46,6 +46,10 @@ def test_two_names_are_linked_exactly_if_they_are_one_edit_apart(spark):
     words = ["".join(letters) for size in (1, 2, 3) for letters in product("ab🌱", repeat=size)]
     long = "x" * 3000
     pairs = [*combinations(words, 2), (long + "a", long), (long + "ab", long)]
+    for size in range(1, 14):
+        name = "abcdefghijklm"[:size]
+        pairs += [(name, name[:at] + "_" + name[at:]) for at in range(size + 1)]
+        pairs += [(name, name[:at] + "_" + name[at + 1 :]) for at in range(size)]
     rows = [(2 * n + side, n, pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)]
     links = one_edit_links(table(spark, "id long, block long, name string", rows)).distinct()
     expected = [(2 * n + 1, 2 * n) for n, pair in enumerate(pairs) if within_one_edit(*pair)]
@@ -101,5 +105,5 @@ def test_consolidation_merges_history_and_facts_and_lasts(spark, tmp_path):
 def test_a_consolidated_mart_passes_every_check(request, spark, tmp_path, data):
     source = request.getfixturevalue(data)
     consolidate_customers(spark, source, str(tmp_path))
-    assert key_report(Layer(spark, str(tmp_path))).where("NOT passed").collect() == []
+    assert check_mart_keys(spark, str(tmp_path)).where("NOT passed").collect() == []
     assert validate_mart(spark, source, str(tmp_path)).where("NOT passed").collect() == []

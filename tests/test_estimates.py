@@ -48,6 +48,22 @@ def test_line_quantiles(spark, folder):
         assert first - slack <= count * percent / 100 <= last + slack
 
 
+def test_quantiles_of_far_more_lines_than_the_sketch_keeps(spark, empty):
+    lines = spark.range(1, 1_000_001, 1, 6).selectExpr(
+        "id AS order_id",
+        "1 AS line_number",
+        "1 AS product_id",
+        "1 AS quantity",
+        "CAST(id AS decimal(18,2)) AS unit_price",
+        "localtimestamp() AS received_at",
+    )
+    masters = {name: extract_table(spark, empty, name) for name in ("src_product", "src_category")}
+    result = approx_line_quantiles(spark, {"order_line": lines, **masters}).collect()
+    assert [float(row.line_total) for row in result] == pytest.approx(
+        [percent * 10_000 for percent in PERCENTS], abs=1000
+    )
+
+
 def test_top_products(either_size, spark, folder):
     sql = "SELECT product_id, count(*) FROM lines WHERE product_id IS NOT NULL GROUP BY ALL"
     assert_heavy_hitters(approx_top_products(spark, folder), dict(query_rows(sql, folder)))

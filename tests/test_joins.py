@@ -62,6 +62,13 @@ def test_no_task_gets_most_of_a_hot_key(as_if_large, spark, skewed, names, versi
         assert largest_share(labelled) < 1 / 6
 
 
+def test_a_repeated_task_gives_its_rows_the_same_salts_in_any_order(as_if_large, skewed):
+    salting = Salting.measure(skewed, ["key"])
+    reordered = skewed.sortWithinPartitions(F.rand())
+    assert salting.hot is not None
+    assert_same_rows(salting.scatter(reordered), salting.scatter(skewed))
+
+
 def test_broadcast_follows_the_sessions_threshold(spark):
     tiny = table(spark, "key int", [(1,)])
     assert fits_broadcast(tiny)
