@@ -21,15 +21,24 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add the ``bucket`` and gather each one's rows, so that not every task writes to every one."""
+    return rows.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
+
+
 def mentioned_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows whose key occurs in a batch. A small batch finds them by a mere scan."""
+    """The ``stored`` rows whose id occurs in a batch. A small batch finds them by a mere scan."""
     return lookup(stored, batch.select(key).distinct(), key, "semi")
 
 
+def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys``, which may be null, occur in ``other``."""
+    return _by_keys(rows, other, keys, "semi")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` do not occur in ``other``. Null equals null."""
-    key = F.struct(*keys).alias("_row_key")
-    return lookup(rows.select("*", key), other.select(key), "_row_key", "anti").drop("_row_key")
+    """The rows whose ``keys``, which may be null, do not occur in ``other``."""
+    return _by_keys(rows, other, keys, "anti")
 
 
 def append_rows(
@@ -56,3 +65,9 @@ def replace_rows(
         kept = without_keys(layer.read(name, stale), rows if removed is None else removed, keys)
         rows = kept.unionByName(rows.select(*kept.columns))
     return layer.append(name, rows, replacing=stale)
+
+
+def _by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Packed into a struct, a null key equals a null key, as it does in a grouping."""
+    key = F.struct(*keys).alias("_row_key")
+    return lookup(rows.select("*", key), other.select(key), "_row_key", how).drop("_row_key")

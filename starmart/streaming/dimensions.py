@@ -24,7 +24,14 @@ from starmart.scratch import checkpoint
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.merging import bucket_of, mentioned_in, partitions_of, replace_rows
+from starmart.sources.merging import (
+    Partitions,
+    bucket_of,
+    in_buckets,
+    mentioned_in,
+    partitions_of,
+    replace_rows,
+)
 from starmart.streaming.sink import Sink
 
 CUSTOMER_STATES = "customer_state"
@@ -36,25 +43,23 @@ def maintain_products(updates: DataFrame, source: Source, sink: Sink) -> Streami
     Each row remembers the ``src_seq`` of its last update, so an older one that arrives later does
     nothing. Products keep their keys, and new ones get keys above all others.
     """
-    bucket = bucket_of("product_id", sink.buckets)
     start = Layer(updates.sparkSession, sink.root)
     if PRODUCT.table not in start:
         dim = build_dim_product(CleanSource(start.spark, source).products)
-        tracking = {"src_seq": F.lit(None).cast("long"), "bucket": bucket}
-        start.save(PRODUCT.table, dim.withColumns(tracking), partition_by="bucket")
+        never_updated = dim.withColumn("src_seq", F.lit(None).cast("long"))
+        _first_load(start, {PRODUCT.table: never_updated}, "product_id", sink)
 
     def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
-        buckets = partitions_of(batch.dropna(subset="product_id"), bucket)
-        stored = layer.read(PRODUCT.table, buckets).selectExpr(
-            "product_id", "product_sk", "src_seq AS stored_seq"
-        )
+        buckets = partitions_of(batch, bucket_of("product_id", sink.buckets))
+        known = mentioned_in(batch, layer.read(PRODUCT.table, buckets), "product_id")
+        stored = known.selectExpr("product_id", "product_sk", "src_seq AS stored_seq")
         newer = (
             clean_members(batch, PRODUCT)
             .join(stored, "product_id", "left")
             .where("stored_seq IS NULL OR src_seq > stored_seq")
         )
-        rows = _keyed(layer, newer.withColumn("bucket", bucket), PRODUCT, ["product_id"])
-        return {PRODUCT.table: replace_rows(layer, PRODUCT.table, rows, ["product_id"], buckets)}
+        tables = {PRODUCT.table: _keyed(layer, newer, PRODUCT, ["product_id"])}
+        return _replace_members(layer, tables, "product_id", buckets, sink)
 
     return sink.start(updates, write)
 
@@ -66,36 +71,50 @@ def maintain_customer_history(changes: DataFrame, source: Source, sink: Sink) ->
     kept in ``customer_state``. A batch derives the versions of its customers anew from those. A
     version that still starts on the same day keeps its key.
     """
-    bucket = bucket_of("customer_id", sink.buckets)
     start = Layer(changes.sparkSession, sink.root)
     if CUSTOMER.table not in start:
         customers = CleanSource(start.spark, source).customers
-        tables = {
+        first = {
             CUSTOMER.table: build_dim_customer(customers),
             CUSTOMER_STATES: customers.withColumn("effective_date", F.lit(None).cast("date")),
         }
-        bucketed = {name: table.withColumn("bucket", bucket) for name, table in tables.items()}
-        start.publish(start.write_all(bucketed, partition_by="bucket"))
+        _first_load(start, first, "customer_id", sink)
 
     def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
-        arrived = clean_changes(batch, CUSTOMER).drop("received_at").withColumn("bucket", bucket)
-        buckets = partitions_of(arrived, "bucket")
-        known = mentioned_in(arrived, layer.read(CUSTOMER_STATES, buckets), "customer_id")
-        states = checkpoint(newest(known.unionByName(arrived), ["customer_id", "effective_date"]))
+        buckets = partitions_of(batch, bucket_of("customer_id", sink.buckets))
+        old_states, old_versions = (
+            mentioned_in(batch, layer.read(name, buckets), "customer_id").drop("bucket")
+            for name in (CUSTOMER_STATES, CUSTOMER.table)
+        )
+        all_states = old_states.unionByName(clean_changes(batch, CUSTOMER).drop("received_at"))
+        states = checkpoint(newest(all_states, ["customer_id", "effective_date"]))
         version = ["customer_id", "valid_from"]
-        keys = layer.read(CUSTOMER.table, buckets).select("customer_sk", *version)
+        keys = old_versions.select("customer_sk", *version)
         versions = states_to_versions(states, CUSTOMER).join(keys, version, "left")
-        keyed = _keyed(layer, versions, CUSTOMER, version)
-        touched = arrived.select("customer_id").distinct()
-        writes = {
-            name: partial(replace_rows, layer, name, rows, ["customer_id"], buckets, touched)
-            for name, rows in ((CUSTOMER_STATES, states), (CUSTOMER.table, keyed))
-        }
-        return side_by_side(layer.spark, writes)
+        dim = _keyed(layer, versions, CUSTOMER, version)
+        tables = {CUSTOMER_STATES: states, CUSTOMER.table: dim}
+        return _replace_members(layer, tables, "customer_id", buckets, sink)
 
     return sink.start(changes, write)
 
 
+def _first_load(layer: Layer, tables: dict[str, DataFrame], key: str, sink: Sink) -> None:
+    bucketed = {name: in_buckets(rows, key, sink.buckets) for name, rows in tables.items()}
+    layer.publish(layer.write_all(bucketed, partition_by="bucket"), buckets=sink.buckets)
+
+
+def _replace_members(
+    layer: Layer, tables: dict[str, DataFrame], key: str, stale: Partitions, sink: Sink
+) -> dict[str, TableFiles]:
+    """In each table, put the given rows in place of all stored rows of the same members."""
+
+    def write(name: str) -> TableFiles:
+        rows = in_buckets(tables[name], key, sink.buckets)
+        return replace_rows(layer, name, rows, [key], stale, removed=tables[name])
+
+    return side_by_side(layer.spark, {name: partial(write, name) for name in tables})
+
+
 def _keyed(layer: Layer, rows: DataFrame, dimension: Dimension, order_by: list[str]) -> DataFrame:
     """Key the new rows. The next free key is published with the batch, so none is used twice."""
     sk, rows = dimension.surrogate_key, checkpoint(rows)

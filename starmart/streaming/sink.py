@@ -12,7 +12,7 @@ from starmart.operators.frames import union_all
 from starmart.scratch import cached
 from starmart.sources.files import Folder
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.merging import append_rows, partitions_of, replace_rows
+from starmart.sources.merging import append_rows, partitions_of, replace_rows, with_keys
 
 # Writes one batch's tables to the layer, and returns them for publishing.
 BatchWriter = Callable[[Layer, DataFrame], dict[str, TableFiles]]
@@ -80,14 +80,15 @@ class Sink:
         self,
         stream: DataFrame,
         table: str,
+        keys: Sequence[str],
+        partition_by: str,
         batch_totals: Callable[[DataFrame], DataFrame],
         add_up: Callable[[DataFrame], DataFrame],
-        partition_by: str,
     ) -> StreamingQuery:
         """Start a stream that adds the totals of each batch to those stored in ``table``.
 
         ``add_up`` gets the batch's totals, marked ``is_new``, stacked on the stored ones of the
-        same partitions, and returns one row per group. Other partitions are left untouched.
+        same keys, and returns one row per key. Partitions without such keys are left untouched.
         """
 
         def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
@@ -96,7 +97,8 @@ class Sink:
                 return {table: layer.write(table, add_up(new), partition_by)}
             with cached(new):
                 stale = partitions_of(new, partition_by)
-                stored = layer.read(table, stale).withColumn("is_new", F.lit(False))
-                return {table: layer.append(table, add_up(union_all([new, stored])), stale)}
+                earlier = with_keys(layer.read(table, stale), new, keys)
+                totals = add_up(union_all([new, earlier.withColumn("is_new", F.lit(False))]))
+                return {table: replace_rows(layer, table, totals, keys, stale, removed=new)}
 
         return self.start(stream, write)

@@ -16,7 +16,7 @@ from starmart.reports.receivables import account_totals
 from starmart.reports.star import ExtractStar, Star, line_measures, summed_measures
 from starmart.rules import PAYMENT_RULES, CleanSource
 from starmart.sources.extracts import Source, extract_table
-from starmart.sources.merging import bucket_of, mentioned_in
+from starmart.sources.merging import bucket_of, in_buckets, mentioned_in
 from starmart.streaming.sink import Sink
 
 DAILY_SALES = "daily_category_sales"
@@ -36,7 +36,7 @@ def track_daily_category_sales(lines: DataFrame, source: Source, sink: Sink) ->
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*keys).agg(*summed_measures())
 
-    return sink.accumulate(lines, DAILY_SALES, batch_totals, add_up, partition_by="year")
+    return sink.accumulate(lines, DAILY_SALES, keys, "year", batch_totals, add_up)
 
 
 def track_customer_balances(
@@ -51,8 +51,8 @@ def track_customer_balances(
         return totals.select("customer_id", "revenue", "paid", "credit_limit", bucket)
 
     def add_up(totals: DataFrame) -> DataFrame:
-        return (
-            totals.groupBy("customer_id", "bucket")
+        balances = (
+            totals.groupBy("customer_id")
             .agg(
                 money_sum("revenue").alias("revenue"),
                 money_sum("paid").alias("paid"),
@@ -61,9 +61,10 @@ def track_customer_balances(
             .withColumn("balance", F.col("revenue") - F.col("paid"))
             .withColumn("over_limit", F.expr("(balance > credit_limit) IS TRUE"))
         )
+        return in_buckets(balances, "customer_id", sink.buckets)
 
     events = union_all([lines, payments])
-    return sink.accumulate(events, BALANCES, batch_totals, add_up, partition_by="bucket")
+    return sink.accumulate(events, BALANCES, ["customer_id"], "bucket", batch_totals, add_up)
 
 
 def track_payment_windows(

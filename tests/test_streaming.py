@@ -1,6 +1,7 @@
 """Streams end in the same tables as a batch would give, however their input is cut or replayed."""
 
 import os
+import shutil
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -98,6 +99,15 @@ def test_each_payment_is_passed_on_once(stream):
     stream.assert_table(staging.UNIQUE_PAYMENTS, sql)
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_start(stream):
+    stream.deliver("order_line", TABLES["order_line"])
+    stream.run("staging")
+    copy = stream.target.with_name("copy")
+    stream.target = shutil.copytree(stream.target, copy, ignore=shutil.ignore_patterns("_check*"))
+    with pytest.raises(ConflictError, match="is gone"):
+        stream.run("staging")
+
+
 def test_daily_sales_count_no_batch_twice(stream):
     stream.run_with_crash("daily-sales", "order_line")
     sql = """SELECT order_date, category_id, count(*), sum(quantity), sum(line_total)
