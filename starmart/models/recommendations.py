@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.models import CUTOFF
@@ -10,6 +10,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.ordering import running_totals
 from starmart.reports.star import Star, open_star
 from starmart.scratch import materialize
+from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 
 # A buyer of the last twelve months adds this much to a product's popularity; an earlier one adds 1.
@@ -35,16 +36,11 @@ def product_recommendations(
     owned = materialize(_purchases(open_star(spark, source), cutoff))
     shelves = F.explode(F.array_compact(F.array("category_id", F.lit(_EVERYTHING))))
     shelved = owned.withColumn("shelf", shelves)
-    popularity = shelved.groupBy("shelf", "product_id").agg(F.sum("weight").alias("popularity"))
-    by_popularity = [F.desc("popularity"), "product_id"]
-    ranked = materialize(running_totals(popularity, {"rank": F.lit(1)}, by_popularity, ["shelf"]))
-
-    tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    everyone = shelved.groupBy("shelf").agg(F.count("*").alias("bought_by_all"))
-    expected = PRIOR_PURCHASES * F.col("bought_by_all") / owned.count()
-    boost = F.when(F.col("shelf") == _EVERYTHING, 1.0).otherwise(1 + F.col("bought") / expected)
-    boosts = lookup(tastes, everyone, "shelf", census=shelved).withColumn("boost", boost)
-    slots = materialize(_first_ranks(boosts, F.col("bought") + count))
+    steps = {
+        "ranked": lambda: materialize(_rank_products(shelved)),
+        "slots": lambda: materialize(_first_ranks(_boosts(shelved, owned.count()), count)),
+    }
+    ranked, slots = side_by_side(spark, steps).values()
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup(slots, ranked, ["shelf", "rank"], "inner")
@@ -57,8 +53,26 @@ def product_recommendations(
     )
 
 
-def _first_ranks(boosts: DataFrame, depth: Column) -> DataFrame:
-    """One row per rank from 1 to ``depth``. A large customer's are made in runs, by many tasks."""
+def _rank_products(shelved: DataFrame) -> DataFrame:
+    """Each product's ``popularity``, and its ``rank`` by that on each of its shelves."""
+    popularity = shelved.groupBy("shelf", "product_id").agg(F.sum("weight").alias("popularity"))
+    by_popularity = [F.desc("popularity"), "product_id"]
+    ranked = running_totals(popularity, {"rank": F.lit(1)}, by_popularity, ["shelf"])
+    return ranked.select(*popularity.columns, "rank")
+
+
+def _boosts(shelved: DataFrame, all_purchases: int) -> DataFrame:
+    """Per customer and shelf, the products ``bought`` from it and the ``boost`` that this earns."""
+    tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
+    everyone = shelved.groupBy("shelf").agg(F.count("*").alias("bought_by_all"))
+    usual = PRIOR_PURCHASES * F.col("bought_by_all") / all_purchases
+    boost = F.when(F.col("shelf") == _EVERYTHING, 1.0).otherwise(1 + F.col("bought") / usual)
+    return lookup(tastes, everyone, "shelf", census=shelved).withColumn("boost", boost)
+
+
+def _first_ranks(boosts: DataFrame, count: int) -> DataFrame:
+    """One row per rank to look at. A large customer's are made in runs, by many tasks."""
+    depth = F.col("bought") + count
     starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_RUN)))
     runs = boosts.withColumn("start", starts).repartition("customer_id", "shelf", "start")
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_RUN - 1, depth))

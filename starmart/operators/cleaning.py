@@ -13,14 +13,17 @@ from starmart.operators.frames import require_columns
 
 
 def conform(
-    df: DataFrame, schema: StructType, mapping: Mapping[str, str] = {}, keep: Iterable[str] = ()
+    df: DataFrame,
+    schema: StructType,
+    mapping: Mapping[str, str] | None = None,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """Select, rename and convert columns to ``schema``, after the untouched columns in ``keep``.
 
     ``mapping`` gives the source column of each target column whose name differs. A bad value
     becomes null; a missing source column raises MissingColumnError.
     """
-    origins = [mapping.get(name, name) for name in schema.names]
+    origins = [(mapping or {}).get(name, name) for name in schema.names]
     require_columns(df, origins)
     converted = []
     for target, origin in zip(schema, df.select(*origins).schema):
@@ -39,14 +42,15 @@ def clean_text(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame
 
 def correct_values(
     df: DataFrame,
-    replace: Mapping[str, Mapping[Any, Any]] = {},
-    bounds: Mapping[str, tuple[Any, Any]] = {},
-    defaults: Mapping[str, Any] = {},
+    replace: Mapping[str, Mapping[Any, Any]] | None = None,
+    bounds: Mapping[str, tuple[Any, Any]] | None = None,
+    defaults: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Replace known bad values, then clamp to (low, high) bounds, then fill nulls.
 
     Each argument is keyed by column. A bound of None is open, and clamping leaves null alone.
     """
+    replace, bounds, defaults = replace or {}, bounds or {}, defaults or {}
     corrected = {}
     for name in {*replace, *bounds, *defaults}:
         value = F.col(name)

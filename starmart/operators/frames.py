@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import MissingColumnError
@@ -22,6 +22,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def one_row_each(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFrame:
+    """A one-column table of a few texts, such as the names of a table's columns."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(texts))).alias(column))
+
+
 def spread_rows(df: DataFrame, rows: Iterable[Mapping[str, Column | str]]) -> DataFrame:
     """Turn each row of ``df`` into one row per mapping of names to expressions or literal texts.
 

@@ -177,41 +177,51 @@ def repair_history(dim: DataFrame, dimension: Dimension) -> tuple[DataFrame, Dat
 def resolve_overlaps(dim: DataFrame, dimension: Dimension) -> DataFrame:
     """Cut a faulty history into disjoint intervals, each under the highest key that covers it.
 
-    The dates on which a member's versions start or end cut its calendar into numbered slots.
-    Listing every slot of every version would be quadratic in a member's versions, so a version is
-    filed under at most two blocks of 2^level slots that cover exactly its span, as in a sparse
-    table. The blocks are reduced to their highest key before they are spread over their slots.
+    The days on which a member's versions start or end cut its calendar into numbered slots. The
+    result has one row per slot that any version covers.
     """
     sk, key = dimension.surrogate_key, dimension.natural_key
     end = F.coalesce(F.unix_date("valid_to"), F.lit(_OPEN_END))
     spans = checkpoint(
-        dim.select(key, sk, F.unix_date("valid_from").alias("start"), end.alias("end"))
-        .where(F.isnotnull(key) & (F.col("start") < F.col("end")))
-        .groupBy(key, "start", "end")
-        .agg(F.max(sk).alias(sk))
+        dim.select(key, sk, F.unix_date("valid_from"), end)
+        .toDF("member", "sk", "start", "end")
+        .where("member IS NOT NULL AND start < end")
+        .groupBy("member", "start", "end")
+        .agg(F.max("sk").alias("sk"))
     )
-    by_day = Window.partitionBy(key).orderBy("day")
+    by_day = Window.partitionBy("member").orderBy("day")
     slots = (
-        spans.select(key, F.explode(F.array("start", "end")).alias("day"))
+        spans.select("member", F.explode(F.array("start", "end")).alias("day"))
         .distinct()
         .withColumns({"slot": F.row_number().over(by_day), "until": F.lead("day").over(by_day)})
     )
-    width = F.expr("shiftleft(1, length(bin(stop - first)) - 1)")
-    blocks = (
-        spans.join(slots.selectExpr(key, "day AS start", "slot AS first"), [key, "start"])
-        .join(slots.selectExpr(key, "day AS end", "slot AS stop"), [key, "end"])
-        .select(key, sk, width.alias("width"), F.explode(F.array("first", F.col("stop") - width)))
-        .groupBy(key, F.col("col").alias("first"), "width")
-        .agg(F.max(sk).alias(sk))
-    )
-    owners = (
-        blocks.selectExpr(key, sk, "explode(sequence(first, first + width - 1)) AS slot")
-        .groupBy(key, "slot")
-        .agg(F.max(sk).alias(sk))
-    )
-    return owners.join(slots, [key, "slot"]).select(
-        sk,
-        key,
+    firsts = slots.selectExpr("member", "day AS start", "slot AS first")
+    stops = slots.selectExpr("member", "day AS end", "slot AS stop")
+    numbered = spans.join(firsts, ["member", "start"]).join(stops, ["member", "end"])
+    covered = _highest_key_per_slot(numbered).join(slots, ["member", "slot"])
+    return covered.select(
+        F.col("sk").alias(sk),
+        F.col("member").alias(key),
         F.date_from_unix_date("day").alias("valid_from"),
         F.date_from_unix_date(F.nullif("until", F.lit(_OPEN_END))).alias("valid_to"),
     )
+
+
+def _highest_key_per_slot(spans: DataFrame) -> DataFrame:
+    """Per member and slot, the highest ``sk`` among the spans with ``first <= slot < stop``.
+
+    Listing every slot of every span would cost a member's versions times its slots. As in a sparse
+    table, a span is instead covered by two blocks whose width is a power of two. Equal blocks are
+    reduced to their highest key first, so the calendar alone bounds what is spread over slots.
+    """
+    highest = F.max("sk").alias("sk")
+    widest_power_of_two = "shiftleft(1, length(bin(stop - first)) - 1)"
+    return (
+        spans.withColumn("width", F.expr(widest_power_of_two))
+        .withColumn("block", F.expr("explode(array(first, stop - width))"))
+        .groupBy("member", "block", "width")
+        .agg(highest)
+        .withColumn("slot", F.expr("explode(sequence(block, block + width - 1))"))
+        .groupBy("member", "slot")
+        .agg(highest)
+    )

@@ -44,7 +44,7 @@ def load_sales_batch(mart: Layer, batch: Batch, headers: DataFrame, lines: DataF
     if batch.end in finished:
         return
     schemas = {"fact_sales": BATCHED_FACT_SALES, "order_keys": ORDER_KEYS}
-    create_layer(mart, schemas, partition_by=dict.fromkeys(schemas, "year"))
+    create_layer(mart, schemas, partition_by="year")
     if "last_batch" not in mart.schema("fact_sales").names:
         raise ConflictError(f"the sales fact in {mart.root} is loaded whole and takes no batches")
 

@@ -128,7 +128,8 @@ class MartLoad:
 
 def create_mart(mart: Layer) -> Layer:
     """Give a layer the six typed tables of the star, where it lacks them."""
-    return create_layer(mart, MART_TABLES, partition_by=dict.fromkeys(FACT_TABLES, "year"))
+    create_layer(mart, DIMENSION_TABLES)
+    return create_layer(mart, FACT_TABLES, partition_by="year")
 
 
 def read_dimensions(layer: Layer) -> dict[str, DataFrame]:

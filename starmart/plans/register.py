@@ -30,7 +30,7 @@ def merge_payments(layer: Layer, batch: Batch, payments: DataFrame) -> None:
     finished = layer.notes.get("payment_batches", [])
     if batch.end in finished:
         return
-    create_layer(layer, {REGISTER: PAYMENT_REGISTER}, partition_by={REGISTER: "year"})
+    create_layer(layer, {REGISTER: PAYMENT_REGISTER}, partition_by="year")
     accepted, rejected = split_rejects(batch.of(payments), PAYMENT_RULES)
     known = mentioned_in(accepted, layer.read(REGISTER), "payment_id")
     winners = checkpoint(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import line_value, money_sum
 from starmart.functions.text import tidy
-from starmart.operators.frames import union_all
+from starmart.operators.frames import one_row_each, union_all
 from starmart.rules import CleanSource
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources.extracts import Source, extract_table
@@ -51,10 +51,8 @@ def profile_table(table: DataFrame) -> DataFrame:
         )
     )
     # A null that occurs 0 times changes no measure, and lists the columns of an empty table too.
-    placeholders = table.sparkSession.sql(
-        "SELECT explode(:names) AS column_name, 0 AS rows, true AS is_null",
-        args={"names": F.lit(table.columns)},
-    )
+    names = one_row_each(table.sparkSession, "column_name", table.columns)
+    placeholders = names.selectExpr("*", "0 AS rows", "true AS is_null")
     rows, is_null, is_text = F.col("rows"), F.col("is_null"), F.col("column_name").isin(texts)
     is_untidy = ~tidy("text").eqNullSafe(F.col("text"))
     return (

@@ -30,9 +30,11 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with the library's settings. Sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("starmart").config(map={**SETTINGS, **settings})
+    builder = SparkSession.builder.appName("starmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -169,11 +169,11 @@ def existing_layer(spark: SparkSession, root: str) -> Layer:
 
 
 def create_layer(
-    layer: Layer, schemas: Mapping[str, StructType], partition_by: Mapping[str, str] = {}
+    layer: Layer, schemas: Mapping[str, StructType], partition_by: str | None = None
 ) -> Layer:
     """Give a layer an empty typed table for each of ``schemas`` that it lacks. Safe to repeat."""
     missing = {
-        name: TableFiles(schema.jsonValue(), partition_by.get(name), [])
+        name: TableFiles(schema.jsonValue(), partition_by, [])
         for name, schema in schemas.items()
         if name not in layer
     }

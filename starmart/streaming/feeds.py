@@ -1,4 +1,4 @@
-"""Feeds: folders into which Parquet files of a table keep arriving."""
+"""Feeds: folders into which a producer keeps moving finished Parquet files of a table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

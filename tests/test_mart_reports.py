@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
-from starmart.models import demand
+from starmart.models import categories, demand, late_payment, recommendations
+from starmart.models.customers import churn_scores
 from starmart.plans.consolidation import load_mart_with_history
 from starmart.plans.mart import load_mart
-from starmart.reports import baskets, customers, periods, products, receivables
+from starmart.reports import baskets, customers, estimates, periods, products, receivables
 from starmart.sources.layer import open_layer
 from tests.compare import assert_same_table, query_rows, run_sql
 from tests.jobs import DEFINED_JOBS, definition_of
@@ -30,6 +31,15 @@ ACROSS_VERSIONS = {
     receivables.payment_allocation,
     receivables.receivables_aging,
 }
+WITHOUT_DEFINITION = [
+    estimates.approx_distinct_buyers,
+    estimates.approx_line_quantiles,
+    churn_scores,
+    late_payment.late_payment_risk,
+    recommendations.product_recommendations,
+    demand.category_demand_forecast,
+    categories.product_category_imputation,
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +57,20 @@ def mart(spark, source):
 
 
 @pytest.fixture(scope="module")
-def on_mart(request, spark, source, mart):
-    with_history = load_mart_with_history(source, open_layer(spark, None)).root
+def with_history(spark, source):
+    return load_mart_with_history(source, open_layer(spark, None)).root
 
+
+@pytest.fixture(scope="module")
+def on_both(request, spark, source, with_history):
+    def run(job):
+        return [job(spark, location).toArrow() for location in (with_history, source)]
+
+    return run_selected(request, "job", run)
+
+
+@pytest.fixture(scope="module")
+def on_mart(request, spark, mart, with_history):
     def run(report):
         uses_versions = report in FOLLOW_HISTORY | ACROSS_VERSIONS
         return report(spark, with_history if uses_versions else mart).toArrow()
@@ -62,6 +83,11 @@ def test_report_on_a_mart(report, on_mart, source):
     assert_same_table(on_mart[report].result(), run_sql(definition_of(report), source))
 
 
+@pytest.mark.parametrize("job", WITHOUT_DEFINITION, ids=lambda job: job.__name__)
+def test_model_or_estimate_on_a_mart(job, on_both):
+    assert_same_table(*on_both[job].result())
+
+
 def test_sales_split_by_customer_and_product_levels_in_chosen_years(spark, source, mart):
     expected = query_rows(
         """SELECT year(order_date), quarter(order_date), coalesce(supplier, 'UNKNOWN'),

@@ -37,8 +37,10 @@ class Stream:
         self._files += 1
         path = self.landing / table / f"{self._files}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(EXTRACTS[table], rows), path)
-        os.utime(path, (self._files, self._files))
+        unfinished = self.landing / "unfinished"
+        pq.write_table(arrow_table(EXTRACTS[table], rows), unfinished)
+        os.utime(unfinished, (self._files, self._files))
+        unfinished.rename(path)
 
     def deliver_in_order(self, table):
         rows = sorted(TABLES[table], key=lambda row: row[-1])
@@ -99,6 +101,20 @@ def test_each_payment_is_passed_on_once(stream):
     stream.assert_table(staging.UNIQUE_PAYMENTS, sql)
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, stream):
+    rows = TABLES["order_line"]
+    stream.deliver("order_line", rows[:100])
+    feed = read_feed(spark, str(stream.landing), "order_line")
+    query = staging.stage_order_lines(feed, Sink(str(stream.target), interval="200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        stream.deliver("order_line", rows[100:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stream.assert_table("order_line", "SELECT * EXCLUDE (line_total) FROM lines")
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(stream):
     stream.deliver("order_line", TABLES["order_line"])
     stream.run("staging")
