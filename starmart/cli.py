@@ -16,6 +16,7 @@ from starmart.errors import JobError
 from starmart.models import categories, demand, late_payment, recommendations
 from starmart.models import customers as customer_models
 from starmart.plans import (
+    channels,
     cleaning,
     consolidation,
     dimensions,
@@ -26,11 +27,12 @@ from starmart.plans import (
     maintenance,
     mart,
     register,
+    snapshots,
     staging,
     summary,
     validation,
 )
-from starmart.quality import audits, duplicates, keys, profile
+from starmart.quality import audits, changes, corrections, duplicates, keys, profile
 from starmart.reports import baskets, customers, estimates, periods, products, receivables
 from starmart.session import build_session
 from starmart.sources import payment_files
@@ -58,6 +60,7 @@ JOBS: tuple[Callable, ...] = (
     dimensions.dense_calendar,
     dimensions.upsert_products,
     dimensions.upsert_categories,
+    dimensions.infer_products,
     history.merge_customer_history,
     history.replay_customer_history,
     history.customer_change_log,
@@ -72,6 +75,10 @@ JOBS: tuple[Callable, ...] = (
     incremental.update_fact_sales,
     register.update_payment_register,
     summary.refresh_sales_summary,
+    channels.load_branch_sales,
+    channels.load_till_payments,
+    snapshots.load_monthly_balances,
+    snapshots.load_order_settlements,
     cleaning.conform_branch_lines,
     cleaning.tidy_customers,
     cleaning.correct_customers,
@@ -84,6 +91,11 @@ JOBS: tuple[Callable, ...] = (
     audits.month_close_reconciliation,
     audits.duplicate_payments,
     audits.price_outliers,
+    corrections.price_suggestions,
+    corrections.spelling_suggestions,
+    changes.arrival_volumes,
+    changes.corrected_orders,
+    changes.customer_extract_diff,
     audits.order_audit_sample,
     duplicates.customer_duplicate_groups,
     periods.sales_by_period,

@@ -2,7 +2,7 @@
 
 
 class JobError(Exception):
-    """A job stopped without publishing. The message is meant for whoever runs it."""
+    """A job stopped short of its result. The message is meant for whoever runs it."""
 
 
 class MissingTableError(JobError):
@@ -23,3 +23,7 @@ class DamagedBackupError(JobError):
 
 class ConflictError(JobError):
     """What is stored at the target does not fit the job, or another job changed it meanwhile."""
+
+
+class DisorderedFeedError(JobError):
+    """Rows came too far out of order for a stream, so what it has stored is incomplete."""

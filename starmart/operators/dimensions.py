@@ -1,9 +1,11 @@
 """Building the four dimensions from cleaned master data, one row per natural key."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import calendar_parts, date_key
+from starmart.functions.dates import calendar_parts, date_key, key_date
 from starmart.operators.frames import fields, union_all
 from starmart.operators.ordering import Order, assign_surrogate_keys
 from starmart.schemas import (
@@ -102,6 +104,12 @@ def collect_dates(*columns: tuple[DataFrame, str]) -> DataFrame:
     return dates.where(F.isnotnull("date")).distinct()
 
 
+def keyed_dates(tables: Iterable[DataFrame]) -> DataFrame:
+    """The distinct days behind the ``date_sk`` of stored tables, as ``date``."""
+    keys = union_all(table.select("date_sk") for table in tables).distinct()
+    return keys.select(key_date(F.col("date_sk")).alias("date")).dropna()
+
+
 def build_dim_time(dates: DataFrame, dense: bool = False) -> DataFrame:
     """The time dimension over distinct dates.
 

@@ -38,6 +38,12 @@ def lookup_key_as_of(
     return lookup_as_of(rows, dim, on, date, [sk], census).fillna({sk: UNKNOWN_KEY})
 
 
+def with_date_keys(rows: DataFrame, date: str) -> DataFrame:
+    """Add ``date_sk``, which is the unknown key without a date, and the ``year`` to store by."""
+    date_sk = F.coalesce(date_key(date), F.lit(UNKNOWN_KEY))
+    return rows.withColumns({"date_sk": date_sk, "year": F.year(date)})
+
+
 def with_customer_and_date_keys(
     rows: DataFrame, dim_customer: DataFrame, date: str, census: DataFrame | None = None
 ) -> DataFrame:
@@ -45,13 +51,7 @@ def with_customer_and_date_keys(
 
     No version can be chosen for an undated row, so its customer is unknown too.
     """
-    dated = rows.withColumns(
-        {
-            "_day": within_history(date),
-            "date_sk": F.coalesce(date_key(date), F.lit(UNKNOWN_KEY)),
-            "year": F.year(date),
-        }
-    )
+    dated = with_date_keys(rows, date).withColumn("_day", within_history(date))
     keyed = lookup_key_as_of(dated, dim_customer, "customer_id", "_day", "customer_sk", census)
     return keyed.drop("_day")
 

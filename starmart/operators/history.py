@@ -49,14 +49,9 @@ def apply_scd2(
     applying it would rewrite the past. Of several current versions, the highest key counts.
     """
     sk, key, attributes = dimension.surrogate_key, dimension.natural_key, dimension.attributes
-    version = F.struct(sk, "valid_from", F.struct(*attributes).alias("state"))
-    stored = dim.groupBy(key).agg(
-        F.max_by(version, F.when(F.col("is_current"), F.col(sk))).alias("_current"),
-        F.lit(True).alias("_known"),
-    )
     changes = checkpoint(
         members.select(key, *attributes)
-        .join(stored, key, "left")
+        .join(_current_versions(dim, dimension), key, "left")
         .where(~F.struct(*attributes).eqNullSafe(F.col("_current.state")))
         .select(key, *attributes, "_known", f"_current.{sk}", "_current.valid_from")
     )
@@ -86,6 +81,30 @@ def apply_scd2(
     return union_all([kept, opened]).select(*dimension.schema.names), refused
 
 
+def compare_members(dim: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members in which an extract differs from the current versions, with the current key.
+
+    The ``difference`` is 'new', 'returned' (stored, but with no current version), 'lost' (current,
+    but not in the extract) or 'changed'. For the last, ``attributes`` names what differs.
+    """
+    sk, key, attributes = dimension.surrogate_key, dimension.natural_key, dimension.attributes
+    extract = members.select(key, F.struct(*attributes).alias("_state"))
+    difference = (
+        F.when(F.isnull("_state"), "lost")
+        .when(F.isnotnull("_current"), "changed")
+        .when(F.col("_known"), "returned")
+        .otherwise("new")
+    )
+    unequal = [F.when(~F.equal_null(f"_state.{a}", f"_current.state.{a}"), a) for a in attributes]
+    changed = F.when(F.col("difference") == "changed", F.concat_ws(",", *unequal))
+    return (
+        extract.join(_current_versions(dim, dimension), key, "full")
+        .where("NOT (_state <=> _current.state)")
+        .withColumn("difference", difference)
+        .select(key, f"_current.{sk}", "difference", changed.alias("attributes"))
+    )
+
+
 def member_states(members: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """Each member's states: its extract row, with no ``effective_date``, and one change per day."""
     key = dimension.natural_key
@@ -207,6 +226,14 @@ def resolve_overlaps(dim: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def _current_versions(dim: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per stored member, marked ``_known``, with its ``_current`` version if it has one."""
+    sk, key = dimension.surrogate_key, dimension.natural_key
+    version = F.struct(sk, "valid_from", F.struct(*dimension.attributes).alias("state"))
+    current = F.max_by(version, F.when(F.col("is_current"), F.col(sk))).alias("_current")
+    return dim.where(F.isnotnull(key)).groupBy(key).agg(current, F.lit(True).alias("_known"))
+
+
 def _highest_key_per_slot(spans: DataFrame) -> DataFrame:
     """Per member and slot, the highest ``sk`` among the spans with ``first <= slot < stop``.
 

@@ -13,7 +13,7 @@ from starmart.operators.joins import lookup
 from starmart.plans.mart import MartLoad
 from starmart.quality.duplicates import group_customers
 from starmart.rules import MERGES, CleanSource
-from starmart.schemas import CUSTOMER, FACT_TABLES
+from starmart.schemas import CUSTOMER, FACT_TABLES, SIDE_FACTS
 from starmart.scratch import materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
@@ -51,9 +51,9 @@ def load_mart_with_history(source: Source, mart: Layer) -> Layer:
 
 
 def merge_customers(mart: Layer, merges: DataFrame) -> None:
-    """Merge each ``customer_id`` into its ``survivor_id``, in the dimension and in both facts.
+    """Merge each ``customer_id`` into its ``survivor_id``, in the dimension and in every fact.
 
-    The merges are published with the three tables, and later loads of the mart follow them.
+    The merges are published with those tables, and later loads of the mart follow them.
     """
     merges = materialize(merges)
     if merges.isEmpty() and MERGES in mart:
@@ -70,7 +70,8 @@ def merge_customers(mart: Layer, merges: DataFrame) -> None:
     def rewrite(fact: str) -> TableFiles:
         return mart.write(fact, rekey_customers(mart.read(fact), owners, dim), "year")
 
-    writes = {name: partial(rewrite, name) for name in (*FACT_TABLES, "order_keys") if name in mart}
+    keyed_tables = (*FACT_TABLES, *SIDE_FACTS, "order_keys")
+    writes = {name: partial(rewrite, name) for name in keyed_tables if name in mart}
     writes["dim_customer"] = partial(mart.write, "dim_customer", dim)
     writes[MERGES] = partial(mart.write, MERGES, _all_merges(mart, merges))
     mart.publish(side_by_side(mart.spark, writes))

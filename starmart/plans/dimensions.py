@@ -7,12 +7,13 @@ their surrogate keys.
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.dimensions import build_dim_time, upsert_dimension
+from starmart.operators.frames import union_all
 from starmart.plans.mart import MartLoad
 from starmart.rules import CleanSource, clean_members
-from starmart.schemas import CATEGORY, PRODUCT, Dimension
+from starmart.schemas import CATEGORY, PRODUCT, SRC_PRODUCT, Dimension
 from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source, extract_table
-from starmart.sources.layer import Layer, open_layer
+from starmart.sources.layer import Layer, empty_table, open_layer
 
 
 def load_dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def upsert_products(spark: SparkSession, source: Source, target: str | None = No
 
     A target without the dimension first gets it from ``src_product``. Safe to repeat.
     """
-    return _upsert(source, open_layer(spark, target), "product_update", PRODUCT)
+    updates = extract_table(spark, source, "product_update")
+    return _upsert(_with_dimension(spark, source, target, PRODUCT), updates, PRODUCT)
 
 
 def upsert_categories(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -53,7 +55,21 @@ def upsert_categories(spark: SparkSession, source: Source, target: str | None =
 
     A target without the dimension first gets it from ``src_category``. Safe to repeat.
     """
-    return _upsert(source, open_layer(spark, target), "category_update", CATEGORY)
+    updates = extract_table(spark, source, "category_update")
+    return _upsert(_with_dimension(spark, source, target, CATEGORY), updates, CATEGORY)
+
+
+def infer_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Add a placeholder for each product that is sold but not listed, and report each ``action``.
+
+    Later loads key such sales to their own member instead of the unknown one. When the product
+    arrives it fills the placeholder and keeps its key. A target without the dimension first gets it
+    from ``src_product``. Safe to repeat.
+    """
+    mart = _with_dimension(spark, source, target, PRODUCT)
+    sold = CleanSource(spark, source).lines.select("product_id").distinct()
+    unlisted = sold.join(mart.read(PRODUCT.table), "product_id", "anti")
+    return _upsert(mart, union_all([empty_table(spark, SRC_PRODUCT), unlisted]), PRODUCT)
 
 
 def _load(source: Source, mart: Layer, name: str) -> DataFrame:
@@ -62,10 +78,17 @@ def _load(source: Source, mart: Layer, name: str) -> DataFrame:
     return load.publish().read(name)
 
 
-def _upsert(source: Source, mart: Layer, extract: str, dimension: Dimension) -> DataFrame:
-    name = dimension.table
-    stored = mart.read(name) if mart.is_loaded(name) else _load(source, mart, name)
-    members = clean_members(extract_table(mart.spark, source, extract), dimension)
-    merged = checkpoint(upsert_dimension(stored, members, dimension))
-    mart.save(name, merged.drop("action"))
+def _with_dimension(
+    spark: SparkSession, source: Source, target: str | None, dimension: Dimension
+) -> Layer:
+    mart = open_layer(spark, target)
+    if not mart.is_loaded(dimension.table):
+        _load(source, mart, dimension.table)
+    return mart
+
+
+def _upsert(mart: Layer, extract: DataFrame, dimension: Dimension) -> DataFrame:
+    members = clean_members(extract, dimension)
+    merged = checkpoint(upsert_dimension(mart.read(dimension.table), members, dimension))
+    mart.save(dimension.table, merged.drop("action"))
     return merged

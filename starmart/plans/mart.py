@@ -13,6 +13,7 @@ from starmart.operators.dimensions import (
     build_dim_customer,
     build_dim_product,
     build_dim_time,
+    keyed_dates,
 )
 from starmart.operators.facts import build_fact_payments, build_fact_sales
 from starmart.operators.frames import union_all
@@ -25,6 +26,7 @@ from starmart.schemas import (
     KEY_TABLES,
     MART_TABLES,
     MONEY_TOTAL,
+    SIDE_FACTS,
     UNKNOWN_KEY,
 )
 from starmart.session import side_by_side
@@ -71,6 +73,11 @@ class MartLoad:
         """Write dimensions, side by side."""
         self._load({name: partial(self._write_dimension, name) for name in names})
 
+    def ensure_dimensions(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Write those of the dimensions that the mart lacks, and return all that it then has."""
+        self.load_dimensions(name for name in names if not self.mart.is_loaded(name))
+        return read_dimensions(self.preview())
+
     def load_facts(self, names: Iterable[str] = FACT_TABLES, keep: Sequence[str] = ()) -> None:
         """Write facts by year, keyed to the draft's dimensions. Sales also get columns ``keep``."""
         self._load({name: partial(self._write_fact, name, keep) for name in names})
@@ -108,7 +115,7 @@ class MartLoad:
         elif name == "dim_category":
             tables = {name: build_dim_category(clean.categories, stored)}
         elif name == "dim_time":
-            tables = {name: build_dim_time(clean.dates)}
+            tables = {name: build_dim_time(self._dates())}
         elif stored is None:
             tables = {name: build_dim_customer(clean.customers)}
         else:
@@ -116,6 +123,12 @@ class MartLoad:
             tables = {name: merged, "refused_customer_change": refused}
         return self.mart.write_all(tables)
 
+    def _dates(self) -> DataFrame:
+        """The source's days, and those of the stored facts that this load does not rebuild."""
+        others = [self.mart.read(name) for name in SIDE_FACTS if name in self.mart]
+        dates = self.clean.dates
+        return dates.union(keyed_dates(others)).distinct() if others else dates
+
     def _write_fact(self, name: str, keep: Sequence[str]) -> dict[str, TableFiles]:
         dims = read_dimensions(self.preview())
         if name == "fact_sales":

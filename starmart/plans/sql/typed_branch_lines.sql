@@ -1,17 +1,2 @@
 -- The branch system's text as typed order lines.
-WITH plain AS (
-    SELECT row_id,
-           regexp_extract(COLUMNS(['order_ref', 'line_no', 'product_code', 'qty']),
-                          '^ *([+-]?[0-9]+) *$', 1),
-           regexp_extract(price, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS price,
-           regexp_extract(sold_on, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1) AS sold_on
-    FROM branch_line
-)
-SELECT row_id, try_cast(order_ref AS BIGINT) AS order_id, try_cast(line_no AS INT) AS line_number,
-       try_cast(product_code AS BIGINT) AS product_id, try_cast(qty AS INT) AS quantity,
-       try_cast(price AS DECIMAL(18, 2)) AS unit_price,
-       if(sold_on >= '0001', try_cast(sold_on AS DATE), NULL) AS order_date,
-       (list_count([order_ref, line_no, product_code, qty, price, sold_on])
-        - list_count([order_id, line_number, product_id, quantity, sign(unit_price), day(order_date)])
-       )::INT AS bad_values
-FROM plain
+SELECT * FROM typed_branch_lines

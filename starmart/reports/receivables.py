@@ -80,14 +80,7 @@ def payment_allocation(spark: SparkSession, source: Source) -> DataFrame:
     A receipt may pay orders dated after it. Refunds are not allocated.
     """
     star = open_star(spark, source)
-    orders = star.customer_orders().withColumnsRenamed({"order_id": "id", "revenue": "amount"})
-    receipts = (
-        star.customer_payments()
-        .where("amount > 0")
-        .groupBy("customer_id", F.col("payment_id").alias("id"), "date")
-        .agg(money_sum("amount").alias("amount"))
-    )
-    return allocate_oldest_first(orders.where("amount > 0"), receipts)
+    return allocate_oldest_first(owed_orders(star), receipts(star))
 
 
 def receivables_aging(spark: SparkSession, source: Source, as_of: date = LAST_CLOSE) -> DataFrame:
@@ -125,6 +118,22 @@ def days_sales_outstanding(spark: SparkSession, source: Source) -> DataFrame:
     return series.withColumn("receivables", owed).withColumn("days_outstanding", days)
 
 
+def owed_orders(star: Star) -> DataFrame:
+    """The orders that known customers had to pay for: customer_id, id, date and amount."""
+    orders = star.customer_orders().where("revenue > 0")
+    return orders.selectExpr("customer_id", "order_id AS id", "date", "revenue AS amount")
+
+
+def receipts(star: Star) -> DataFrame:
+    """The money that known customers paid in, in the same columns. Refunds are left out."""
+    return (
+        star.customer_payments()
+        .where("amount > 0")
+        .groupBy("customer_id", F.col("payment_id").alias("id"), "date")
+        .agg(money_sum("amount").alias("amount"))
+    )
+
+
 def account_totals(star: Star, *period: Column | str) -> DataFrame:
     """``revenue`` and ``paid`` per customer key, and per ``period`` if one is given."""
     sales = star.order_totals().select("customer_key", "date", "revenue")

@@ -1,17 +1,2 @@
 -- Where each order and each receipt overlap when both are laid end to end, oldest first.
-WITH owed AS (
-    SELECT customer_id, order_id, order_date, sum(line_total) AS size,
-           sum(sum(line_total)) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS upto
-    FROM sales WHERE customer_sk IS NOT NULL
-    GROUP BY customer_id, order_id, order_date
-),
-received AS (
-    SELECT customer_id, payment_id, payment_date, sum(amount) AS size,
-           sum(sum(amount)) OVER (PARTITION BY customer_id ORDER BY payment_date, payment_id) AS upto
-    FROM payments WHERE amount > 0
-    GROUP BY customer_id, payment_id, payment_date
-)
-SELECT customer_id, order_id, order_date, payment_id, payment_date,
-       least(o.upto, r.upto) - greatest(o.upto - o.size, r.upto - r.size) AS allocated
-FROM owed o JOIN received r USING (customer_id)
-WHERE allocated > 0
+SELECT * FROM allocations

@@ -159,7 +159,8 @@ class ExtractStar(Star):
 
     @cached_property
     def sales(self) -> DataFrame:
-        return join_order_lines(self.lines, self._headers)
+        # The wide line total is worked out after the shuffle, which then moves only its factors.
+        return join_order_lines(self.lines, self._headers).withColumn("line_total", line_value())
 
     @cached_property
     def payments(self) -> DataFrame:

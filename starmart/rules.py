@@ -158,11 +158,15 @@ class CleanSource:
         """The distinct days with an order or a payment."""
         return collect_dates((self.headers, "order_date"), (self.payments, "payment_date"))
 
+    def under_surviving_ids(self, rows: DataFrame) -> DataFrame:
+        """Replace each ``customer_id`` that was merged away by that of its survivor."""
+        if self._merges is None or "customer_id" not in rows.columns:
+            return rows
+        mapped = lookup(rows, self._merges, "customer_id")
+        owner = F.coalesce("survivor_id", "customer_id")
+        return mapped.withColumn("customer_id", owner).select(*rows.columns)
+
     def _merged(self, name: str, table: DataFrame) -> DataFrame:
-        if self._merges is None or "customer_id" not in table.columns:
-            return table
-        if name == "src_customer":
+        if self._merges is not None and name == "src_customer":
             return lookup(table, self._merges, "customer_id", "anti")
-        mapped = lookup(table, self._merges, "customer_id")
-        owner = F.coalesce("survivor_id", "customer_id")
-        return mapped.withColumn("customer_id", owner).select(*table.columns)
+        return self.under_surviving_ids(table)

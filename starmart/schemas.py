@@ -132,6 +132,8 @@ DIMENSION_TABLES = {
 }
 FACT_TABLES = {"fact_sales": FACT_SALES, "fact_payments": FACT_PAYMENTS}
 MART_TABLES = {**DIMENSION_TABLES, **FACT_TABLES}
+# Facts that a mart may also hold, loaded from other systems than the order system.
+SIDE_FACTS = ("fact_branch_sales", "fact_till_payments")
 # The dimension table that each surrogate key column points to.
 KEY_TABLES = {schema.names[0]: name for name, schema in DIMENSION_TABLES.items()}
 

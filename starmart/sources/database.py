@@ -1,9 +1,18 @@
-"""Parallel extraction from the relational source database over JDBC."""
+"""Parallel extraction from the relational source database over JDBC.
 
-from collections.abc import Mapping
+Spark's own slices are equal ranges between the lowest and the highest id, so one stray id or one
+hot id leaves most rows to a single connection. Here the database counts the rows of each range
+first. Heavy ranges are halved, and the ranges are then dealt out evenly to the connections.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+# A slice exceeds the average by at most one range, so ranges are cut this many times smaller.
+RANGES_PER_SLICE = 3
 
 
 @dataclass(frozen=True)
@@ -20,29 +29,88 @@ class Database:
     tables: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, name: str, slice_by: str | None = None) -> DataFrame:
-        """Read a table in ranges of the integer column ``slice_by``, or whole without one.
+    def read(self, spark: SparkSession, name: str, slice_by: Sequence[str] = ()) -> DataFrame:
+        """Read a table in slices of the integer columns ``slice_by``, or whole without any.
 
-        The bounds only place the cuts. The outer ranges are open-ended and the first one takes the
-        nulls, so each row is read exactly once whatever the bounds and the number of slices.
+        Rows that agree in the first column are told apart by the next. Counts only place the cuts:
+        the ranges are open-ended and take nulls, so each row is read exactly once.
         """
         table = self.tables.get(name, name)
-        whole = self._reader(spark).load(dbtable=table)
-        column = next((c for c in whole.columns if c.lower() == slice_by), None)
-        if column is None or self.slices < 2:
+        whole = self._load(spark, table)
+        spellings = {column.lower(): column for column in whole.columns}
+        columns = [f'"{spellings[column]}"' for column in slice_by if column in spellings]
+        if not columns or self.slices < 2:
             return whole
-        bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}'
-        lowest, highest = self._reader(spark).load(query=bounds).first()
-        if lowest is None:
-            return whole
-        return self._reader(spark).load(
-            dbtable=table,
-            partitionColumn=column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.slices,
+        sizes = self._light_ranges(spark, table, columns)
+        return self._load(spark, table, _deal(sizes, self.slices)) if len(sizes) > 1 else whole
+
+    def _light_ranges(self, spark: SparkSession, table: str, columns: list[str]) -> dict[str, int]:
+        """Cut the table until each range is light or all alike. Returns rows by condition."""
+        sizes, pending, light = {}, [_Range()], None
+        while pending:
+            measured, pending = zip(pending, self._measure(spark, table, columns, pending)), []
+            for part, (_, count, *extremes) in measured:
+                rows = int(count or 0)
+                if light is None:
+                    light = rows / (self.slices * RANGES_PER_SLICE)
+                halves = part.halves(columns, extremes) if rows > light else []
+                pending += halves
+                if not halves:
+                    sizes[part.condition] = rows
+        return sizes
+
+    def _measure(
+        self, spark: SparkSession, table: str, columns: list[str], ranges: list["_Range"]
+    ) -> list[Row]:
+        """Per range: its position, its rows, and each column's lowest and highest value."""
+        extremes = ", ".join(
+            f"MIN({column}) AS low_{n}, MAX({column}) AS high_{n}"
+            for n, column in enumerate(columns)
+        )
+        # COUNT(*) overflows at 2^31 rows in some databases.
+        figures = f"SUM(CAST(1 AS DECIMAL(19))) AS row_total, {extremes}"
+        query = " UNION ALL ".join(
+            f"SELECT {n} AS range_no, {figures} FROM {table} WHERE {part.condition}"
+            for n, part in enumerate(ranges)
         )
+        return sorted(self._load(spark, f"({query}) ranges").collect())
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
+    def _load(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(url=self.url, **options)
+        return spark.read.jdbc(self.url, table, predicates=slices, properties=options)
+
+
+@dataclass(frozen=True)
+class _Range:
+    """The rows that are ``above`` and ``up_to`` a value in some columns. Null is the lowest."""
+
+    above: Mapping[str, int] = field(default_factory=dict)
+    up_to: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def condition(self) -> str:
+        """The range as a SQL condition."""
+        lower = [f"{column} > {value}" for column, value in self.above.items()]
+        upper = [f"({name} <= {value} OR {name} IS NULL)" for name, value in self.up_to.items()]
+        return " AND ".join(lower + upper) or "1 = 1"
+
+    def halves(self, columns: Sequence[str], extremes: Sequence) -> list["_Range"]:
+        """Cut midway through the first column whose values differ. Equal rows have no halves."""
+        for column, lowest, highest in zip(columns, extremes[::2], extremes[1::2]):
+            if lowest is not None and math.ceil(lowest) < math.ceil(highest):
+                middle = (math.ceil(lowest) + math.ceil(highest)) // 2
+                return [
+                    _Range(self.above, {**self.up_to, column: middle}),
+                    _Range({**self.above, column: middle}, self.up_to),
+                ]
+        return []
+
+
+def _deal(sizes: Mapping[str, int], slices: int) -> list[str]:
+    """One condition per slice. The largest range that is left goes to the lightest slice."""
+    loads, conditions = [0] * slices, [[] for _ in range(slices)]
+    for condition in sorted(sizes, key=sizes.get, reverse=True):
+        lightest = loads.index(min(loads))
+        loads[lightest] += sizes[condition]
+        conditions[lightest].append(f"({condition})")
+    return [" OR ".join(dealt) or "1 = 0" for dealt in conditions]

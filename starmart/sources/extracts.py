@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from starmart.errors import MissingTableError
 from starmart.operators.frames import require_columns
@@ -27,8 +28,8 @@ def _open(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Layer):
         return source.read(name)
     if isinstance(source, Database):
-        key = EXTRACTS[name][0]
-        return source.read(spark, name, key.name if key.dataType.typeName() == "long" else None)
+        integers = [f.name for f in EXTRACTS[name] if isinstance(f.dataType, IntegralType)]
+        return source.read(spark, name, slice_by=integers)
     if isinstance(source, Mapping):
         if name not in source:
             raise MissingTableError(f"no table {name} was given")

@@ -99,6 +99,72 @@ ledger AS (
     WHERE date IS NOT NULL AND customer_id IN (SELECT customer_id FROM customers)
     GROUP BY customer_id, date
 ),
+-- Orders and receipts laid end to end per customer, oldest first, and where the two overlap.
+owed AS (
+    SELECT customer_id, order_id, order_date, sum(line_total) AS size,
+           sum(sum(line_total)) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS upto
+    FROM sales WHERE customer_sk IS NOT NULL
+    GROUP BY customer_id, order_id, order_date
+),
+received AS (
+    SELECT customer_id, payment_id, payment_date, sum(amount) AS size,
+           sum(sum(amount)) OVER (PARTITION BY customer_id ORDER BY payment_date, payment_id) AS upto
+    FROM payments WHERE amount > 0
+    GROUP BY customer_id, payment_id, payment_date
+),
+allocations AS (
+    SELECT customer_id, order_id, order_date, payment_id, payment_date,
+           least(o.upto, r.upto) - greatest(o.upto - o.size, r.upto - r.size) AS allocated
+    FROM owed o JOIN received r USING (customer_id)
+    WHERE allocated > 0
+),
+-- The text of the two side systems, typed.
+typed_branch_lines AS (
+    WITH plain AS (
+        SELECT row_id,
+               regexp_extract(COLUMNS(['order_ref', 'line_no', 'product_code', 'qty']),
+                              '^ *([+-]?[0-9]+) *$', 1),
+               regexp_extract(price, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS price,
+               regexp_extract(sold_on, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1) AS sold_on
+        FROM branch_line
+    )
+    SELECT row_id, try_cast(order_ref AS BIGINT) AS order_id, try_cast(line_no AS INT) AS line_number,
+           try_cast(product_code AS BIGINT) AS product_id, try_cast(qty AS INT) AS quantity,
+           try_cast(price AS DECIMAL(18, 2)) AS unit_price,
+           if(sold_on >= '0001', try_cast(sold_on AS DATE), NULL) AS order_date,
+           (list_count([order_ref, line_no, product_code, qty, price, sold_on])
+            - list_count([order_id, line_number, product_id, quantity, sign(unit_price), day(order_date)])
+           )::INT AS bad_values
+    FROM plain
+),
+till_lines AS (
+    WITH text_lines AS (
+        SELECT unnest(string_split_regex(raw_line, '[\r\n]')) AS line,
+               '^("[^"]*"|[^",]*),("[^"]*"|[^",]*),("[^"]*"|[^",]*),("[^"]*"|[^",]*)$' AS shape
+        FROM payment_csv
+    ),
+    split AS (
+        SELECT regexp_matches(line, shape) AS well_formed,
+               [trim(replace(field, '"', ''), ' ') FOR field IN [
+                   regexp_extract(line, shape, 1), regexp_extract(line, shape, 2),
+                   regexp_extract(line, shape, 3), regexp_extract(line, shape, 4)]] AS f
+        FROM text_lines WHERE line NOT IN ('', 'payment_id,customer_id,payment_date,amount')
+    ),
+    typed AS (
+        SELECT well_formed,
+               try_cast(regexp_extract(f[1], '^[+-]?[0-9]+$') AS BIGINT) AS payment_id,
+               try_cast(regexp_extract(f[2], '^[+-]?[0-9]+$') AS BIGINT) AS customer_id,
+               if(f[3] >= '0001', try_cast(regexp_extract(f[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE), NULL)
+                   AS payment_date,
+               try_cast(regexp_extract(f[4], '^[+-]?[0-9]+(\.[0-9]+)?$') AS DECIMAL(18, 2)) AS amount
+        FROM split
+    )
+    SELECT CASE WHEN NOT well_formed THEN 'malformed'
+                WHEN payment_id IS NULL OR payment_date IS NULL OR amount IS NULL THEN 'rejected'
+                ELSE 'loaded' END AS status,
+           * EXCLUDE (well_formed)
+    FROM typed
+),
 basket_items AS (
     SELECT DISTINCT order_id, product_id FROM lines JOIN products USING (product_id)
 ),

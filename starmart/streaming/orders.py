@@ -2,7 +2,7 @@
 
 Both expect their feeds in order of ``received_at``, give or take ``disorder``. Their state is
 emptied by the watermark, so it holds hours of traffic and never the history. A row that is further
-out of order is not processed; Spark counts it in the query's ``numRowsDroppedByWatermark``.
+out of order cannot be processed, which ``runner.supervise`` turns into a failure of the job.
 """
 
 from datetime import timedelta
@@ -20,6 +20,7 @@ from starmart.streaming.sink import Sink
 
 MATCHED_LINES = "matched_order_line"
 ORDER_RUNS = "order_run"
+DISORDER = "1 hour"
 # The width of a time slot in matching spans. Only headers near its edge belong to two slots.
 SPANS_PER_SLOT = 8
 
@@ -29,7 +30,7 @@ def match_lines_to_headers(
     headers: DataFrame,
     sink: Sink,
     within: timedelta = timedelta(hours=24),
-    disorder: str = "1 hour",
+    disorder: str = DISORDER,
     salts: int = 4,
 ) -> StreamingQuery:
     """Store each sale with every header of its order that arrives ``within`` a span of it.
@@ -72,7 +73,7 @@ def match_lines_to_headers(
 
 
 def close_order_runs(
-    lines: DataFrame, sink: Sink, silence: str = "30 minutes", disorder: str = "1 hour"
+    lines: DataFrame, sink: Sink, silence: str = "30 minutes", disorder: str = DISORDER
 ) -> StreamingQuery:
     """Store the totals of each run of an order's sales, once more than ``silence`` has followed it.
 

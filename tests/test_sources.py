@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.errors import (
     ConflictError,
@@ -35,6 +36,13 @@ def layer(spark, tmp_path):
     return layer
 
 
+@pytest.fixture
+def derby_url(spark):
+    """A database inside the session's own JVM, with no server and no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+
+
 def test_a_write_is_unseen_until_it_is_published(spark, layer):
     running_query = layer.read("amounts")
     files = layer.write("amounts", amounts(spark, (9, 2025)), "year")
@@ -123,19 +131,29 @@ def test_a_missing_column_or_table_fails_the_load_and_keeps_the_last_copy(spark,
 
 
 @pytest.mark.parametrize("ids", [[], [None], [5, 5], [None, -(2**63), -1, 0, 7, 7, 2**63 - 1]])
-def test_database_slices_lose_and_double_nothing(spark, ids):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+def test_database_slices_lose_and_double_nothing(spark, derby_url, ids):
     rows = [(key, 1, "2024-03-31", "-0.01", "2024-03-31 02:30:00.000001") for key in ids]
     payments = table(spark, PAYMENT, rows)
-    payments.write.jdbc(f"{url};create=true", "receipts")
+    payments.write.jdbc(f"{derby_url};create=true", "receipts")
     for slices in (1, 3, 20):
-        database = Database(url, slices, tables={"payment": "receipts"})
+        database = Database(derby_url, slices, tables={"payment": "receipts"})
         extracted = extract_table(spark, database, "payment")
         assert_same_rows(extracted, payments)
         assert extracted.rdd.getNumPartitions() == (slices if len(ids) > 2 else 1)
 
 
+@pytest.mark.parametrize("hot_id", [450, None])
+def test_database_slices_stay_even_despite_a_hot_id_and_a_stray_one(spark, derby_url, hot_id):
+    ids = [hot_id if number % 3 == 0 else number for number in range(899)] + [2**62]
+    rows = [(key, customer, None, "1.00", "2024-03-31") for customer, key in enumerate(ids)]
+    payments = table(spark, PAYMENT, rows)
+    payments.write.jdbc(f"{derby_url};create=true", "payment")
+    extracted = extract_table(spark, Database(derby_url, slices=9), "payment")
+    assert_same_rows(extracted, payments)
+    sizes = [size for _, size in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 9 and max(sizes) <= 4 / 3 * len(rows) / 9
+
+
 def test_a_database_does_not_print_its_credentials():
     # These credentials are made up for the test.
     database = Database("jdbc:example://host;password=swordfish", options={"password": "swordfish"})

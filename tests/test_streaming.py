@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.errors import ConflictError
+from starmart.errors import ConflictError, DisorderedFeedError
 from starmart.plans.dimensions import upsert_products
 from starmart.plans.history import replay_customer_history
 from starmart.schemas import CUSTOMER, EXTRACTS, PRODUCT
@@ -194,6 +194,17 @@ def test_a_run_is_stored_only_when_closed_and_exactly_thirty_minutes_continue_it
     assert rows_of(stream.read(orders.ORDER_RUNS), "line_count", "revenue") == [(2, "10.00")]
 
 
+def test_a_row_behind_the_watermark_fails_the_job_and_a_wider_one_recovers_it(stream):
+    for order, hours in enumerate([10, 11, 0]):
+        stream.deliver("order_line", [(order, 1, 1, 1, "5.00", NOON + timedelta(hours=hours))])
+    stream.heartbeat("order_line")
+    with pytest.raises(DisorderedFeedError, match="at least 1 rows"):
+        stream.run("order-runs", files_per_batch=1)
+    stream.target = stream.target.with_name("second")
+    stream.run("order-runs", files_per_batch=1, disorder="12 hours")
+    assert rows_of(stream.read(orders.ORDER_RUNS), "order_id") == [(0,), (1,), (2,)]
+
+
 def test_product_updates_may_come_in_any_order(spark, stream):
     stream.run_with_crash("products", "product_update")
     dim, batch = stream.read("dim_product"), upsert_products(spark, stream.source)
