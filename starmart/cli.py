@@ -34,6 +34,7 @@ from starmart.plans import (
 )
 from starmart.quality import audits, changes, corrections, duplicates, keys, profile
 from starmart.reports import baskets, customers, estimates, periods, products, receivables
+from starmart.scratch import checkpoint
 from starmart.session import build_session
 from starmart.sources import payment_files
 from starmart.sources.database import Database
@@ -168,11 +169,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         for line in result or ():
             print(line)
         return 0
+    is_check = "passed" in result.columns
+    if is_check:
+        # The report is read again for the exit code, which should not repeat the checks.
+        result = checkpoint(result)
     if output:
         result.write.parquet(output)
     else:
         result.show(rows)
-    return int("passed" in result.columns and not result.where("NOT passed").isEmpty())
+    return int(is_check and not result.where("NOT passed").isEmpty())
 
 
 def build_parser() -> argparse.ArgumentParser:

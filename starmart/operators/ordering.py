@@ -99,17 +99,16 @@ class _Slices:
     def carrying(self, subtotals: Mapping[str, Column], carries: Mapping[str, Column]) -> DataFrame:
         """The rows with the ``carries`` of their group, which are windows over its ``subtotals``.
 
-        Only the first and the last group of a slice can reach into another, so both broadcasts
-        have at most two rows per slice. The carries of all other groups are null.
+        A group that reaches into a further slice is the first one there, so both broadcasts have
+        at most two rows per slice. The carries of all other groups are null.
         """
         count = self._rows.rdd.getNumPartitions()
         if count <= 1:
             return self._rows.withColumns(dict.fromkeys(carries, F.lit(None)))
         keys, rows = [_SLICE, _GROUP], self._rows.withColumn(_GROUP, self._group)
-        ends = rows.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))
-        borders = ends.select(_SLICE, F.explode("_ends").alias(_GROUP))
+        firsts = rows.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
         carried = (
-            rows.join(F.broadcast(borders), keys, "semi")
+            rows.join(F.broadcast(firsts), _GROUP, "semi")
             .groupBy(*keys)
             .agg(*[subtotal.alias(name) for name, subtotal in subtotals.items()])
             .withColumns(dict(carries))

@@ -34,7 +34,8 @@ def load_monthly_balances(
     """
     star = open_star(spark, source)
     by_month = Window.partitionBy("customer_id").orderBy("active_month")
-    quiet_until = F.coalesce(F.add_months(F.lead("active_month").over(by_month), -1), F.lit(through))
+    next_active = F.lead("active_month").over(by_month)
+    quiet_until = F.coalesce(F.add_months(next_active, -1), F.lit(through))
     net = F.col("revenue") - F.col("paid")
     is_active = F.col("month") == F.col("active_month")
     balances = (
@@ -75,7 +76,7 @@ def load_order_settlements(
     is_settled = F.col("paid") == F.col("revenue")
     waited = F.greatest(F.datediff("last_paid_on", "order_date"), F.lit(0))
     settlements = (
-        orders.selectExpr("id AS order_id", "customer_id", "date AS order_date", "amount AS revenue")
+        orders.withColumnsRenamed({"id": "order_id", "date": "order_date", "amount": "revenue"})
         .join(progress, "order_id", "left")
         .withColumns(
             {

@@ -64,7 +64,9 @@ def corrected_orders(spark: SparkSession, source: Source) -> DataFrame:
     return moved.withColumn("revenue", or_zero("revenue"))
 
 
-def customer_extract_diff(spark: SparkSession, source: Source, mart: str | None = None) -> DataFrame:
+def customer_extract_diff(
+    spark: SparkSession, source: Source, mart: str | None = None
+) -> DataFrame:
     """Before merging it, list where the customer extract differs from the stored dimension.
 
     That is the ``mart``'s or, without one, the inherited one. A merge never removes anyone, so this

@@ -8,6 +8,7 @@ from starmart.operators.distributions import exact_percentiles
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.matching import one_edit_links
+from starmart.operators.ordering import assign_surrogate_keys
 from starmart.rules import MASTER_TABLES, CleanSource, newest_members
 from starmart.scratch import materialize
 from starmart.sources.extracts import Source, extract_table
@@ -23,22 +24,20 @@ def spelling_suggestions(spark: SparkSession, source: Source, factor: int = 5) -
     ignored, provided that at least ``factor`` times as many members use it. Once confirmed, the
     pairs can serve as the replacements of ``correct_values``.
     """
-    spellings = materialize(
+    counts = (
         union_all(_grouping_values(spark, source, table) for table in GROUPING_COLUMNS)
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("member_count"))
         .withColumns({"block": F.col("column_name"), "name": F.lower("value")})
     )
-    # Names are linked to the lowest id nearby, and in this order that is the most common spelling.
-    standing = F.struct((-F.col("member_count")).alias("rarity"), "value", "block")
-    names = materialize(spellings.groupBy("block", "name").agg(F.min(standing).alias("id")))
-    nearest = one_edit_links(names).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
-    best = materialize(
-        names.join(nearest, "id", "left").selectExpr("block", "name", "coalesce(near, id) AS best")
+    most_common_first = [F.desc("member_count"), "value", "block"]
+    spellings = materialize(assign_surrogate_keys(counts, most_common_first, "id"))
+    suggestions = spellings.selectExpr(
+        "id AS best_id", "value AS suggestion", "member_count AS suggestion_count"
     )
+    matched = lookup(spellings, _lowest_id_nearby(spellings), ["block", "name"])
     return (
-        lookup(spellings, best, ["block", "name"])
-        .withColumns({"suggestion": F.col("best.value"), "suggestion_count": -F.col("best.rarity")})
+        lookup(matched, suggestions, "best_id")
         .where("suggestion != value")
         .where(F.col("suggestion_count") >= factor * F.col("member_count"))
         .select("column_name", "value", "member_count", "suggestion", "suggestion_count")
@@ -68,6 +67,14 @@ def price_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(unpriced, prices, "product_id").select(*columns, "suggested_price", "basis")
 
 
+def _lowest_id_nearby(spellings: DataFrame) -> DataFrame:
+    """Per block and name, the lowest id within one edit of it, its own included, as ``best_id``."""
+    names = materialize(spellings.groupBy("block", "name").agg(F.min("id").alias("id")))
+    nearby = one_edit_links(names).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("other"))
+    best_id = F.coalesce("other", "id").alias("best_id")
+    return materialize(names.join(nearby, "id", "left").select("block", "name", best_id))
+
+
 def _grouping_values(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One row of ``column_name`` and tidy ``value`` for each such value that a member has."""
     members = newest_members(extract_table(spark, source, table), MASTER_TABLES[table])

@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next aggregate one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where every partition of a lookup table measures less, hash it and leave the facts unsorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has more than the default 100 generated classes, and batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps the state of streams off the heap, and uploads only its changes after each batch.

@@ -41,6 +41,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), (got, wanted)
 
 
+def within_one_edit(a: str, b: str) -> bool:
+    """Whether two texts are at most one code point apart. DuckDB's distance counts bytes."""
+    short, long = sorted((a, b), key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(short, long)) <= 1
+    return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     def name(kind: pa.DataType) -> str:
         return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)

@@ -6,9 +6,8 @@ import pytest
 
 from starmart.plans.cleaning import COUNTRY_SPELLINGS
 from starmart.quality.corrections import spelling_suggestions
-from tests.compare import query_rows
+from tests.compare import query_rows, within_one_edit
 from tests.tables import rows_of
-from tests.test_duplicates import within_one_edit
 
 MEMBER_VALUES = """
     SELECT 'country', arg_max_null(country, src_seq) FROM tidy_customer_rows

@@ -14,17 +14,10 @@ from starmart.plans.etl import run_etl
 from starmart.plans.validation import check_mart_keys, validate_mart
 from starmart.quality.duplicates import customer_duplicate_groups
 from starmart.sources.layer import Layer
-from tests.compare import query_rows
+from tests.compare import query_rows, within_one_edit
 from tests.tables import garden_shop, rows_of, table, write_extracts
 
 
-def within_one_edit(a, b):
-    short, long = sorted((a, b), key=len)
-    if len(short) == len(long):
-        return sum(x != y for x, y in zip(short, long)) <= 1
-    return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
-
-
 def lowest_connected(nodes, links):
     groups = {node: {node} for node in nodes}
     for a, b in links:
