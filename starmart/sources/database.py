@@ -2,14 +2,14 @@
 
 Spark's own slices are equal ranges between the lowest and the highest id, so one stray id or one
 hot id leaves most rows to a single connection. Here the database counts the rows of each range
-first. Heavy ranges are halved, and the ranges are then dealt out evenly to the connections.
+first. Heavy ranges are cut again, and all are then dealt out evenly to the connections.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A slice exceeds the average by at most one range, so ranges are cut this many times smaller.
 RANGES_PER_SLICE = 3
@@ -48,32 +48,31 @@ class Database:
         """Cut the table until each range is light or all alike. Returns rows by condition."""
         sizes, pending, light = {}, [_Range()], None
         while pending:
-            measured, pending = zip(pending, self._measure(spark, table, columns, pending)), []
-            for part, (_, count, *extremes) in measured:
-                rows = int(count or 0)
+            ranges, pending = pending, []
+            measured = self._measure(spark, table, columns, ranges)
+            for number, part in enumerate(ranges):
+                rows, extremes = measured.get(number, (0, ()))
                 if light is None:
                     light = rows / (self.slices * RANGES_PER_SLICE)
-                halves = part.halves(columns, extremes) if rows > light else []
-                pending += halves
-                if not halves:
+                # Aiming at half the limit lets evenly spread ids get there in one step.
+                pieces = part.cut(columns, extremes, int(2 * rows / light)) if rows > light else []
+                pending += pieces
+                if not pieces:
                     sizes[part.condition] = rows
         return sizes
 
     def _measure(
         self, spark: SparkSession, table: str, columns: list[str], ranges: list["_Range"]
-    ) -> list[Row]:
-        """Per range: its position, its rows, and each column's lowest and highest value."""
-        extremes = ", ".join(
-            f"MIN({column}) AS low_{n}, MAX({column}) AS high_{n}"
-            for n, column in enumerate(columns)
-        )
+    ) -> dict[int, tuple[int, Sequence]]:
+        """In one scan, each non-empty range's rows and each column's lowest and highest value."""
+        cases = " ".join(f"WHEN {part.condition} THEN {n}" for n, part in enumerate(ranges))
+        numbered = f"SELECT CASE {cases} ELSE -1 END AS range_no, {', '.join(columns)} FROM {table}"
+        extremes = [f"MIN({c}) AS low_{n}, MAX({c}) AS high_{n}" for n, c in enumerate(columns)]
         # COUNT(*) overflows at 2^31 rows in some databases.
-        figures = f"SUM(CAST(1 AS DECIMAL(19))) AS row_total, {extremes}"
-        query = " UNION ALL ".join(
-            f"SELECT {n} AS range_no, {figures} FROM {table} WHERE {part.condition}"
-            for n, part in enumerate(ranges)
-        )
-        return sorted(self._load(spark, f"({query}) ranges").collect())
+        figures = ", ".join(["SUM(CAST(1 AS DECIMAL(19))) AS row_total", *extremes])
+        query = f"SELECT range_no, {figures} FROM ({numbered}) numbered GROUP BY range_no"
+        results = self._load(spark, f"({query}) ranges").collect()
+        return {int(number): (int(rows), values) for number, rows, *values in results}
 
     def _load(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
@@ -94,15 +93,15 @@ class _Range:
         upper = [f"({name} <= {value} OR {name} IS NULL)" for name, value in self.up_to.items()]
         return " AND ".join(lower + upper) or "1 = 1"
 
-    def halves(self, columns: Sequence[str], extremes: Sequence) -> list["_Range"]:
-        """Cut midway through the first column whose values differ. Equal rows have no halves."""
+    def cut(self, columns: Sequence[str], extremes: Sequence, pieces: int) -> list["_Range"]:
+        """Cut the first column whose values differ into even ``pieces``. Equal rows give none."""
         for column, lowest, highest in zip(columns, extremes[::2], extremes[1::2]):
-            if lowest is not None and math.ceil(lowest) < math.ceil(highest):
-                middle = (math.ceil(lowest) + math.ceil(highest)) // 2
-                return [
-                    _Range(self.above, {**self.up_to, column: middle}),
-                    _Range({**self.above, column: middle}, self.up_to),
-                ]
+            low, high = math.ceil(lowest or 0), math.ceil(highest or 0)
+            if low < high:
+                cuts = sorted({low + (high - low) * n // pieces for n in range(1, pieces)})
+                starts = [self.above, *({**self.above, column: value} for value in cuts)]
+                ends = [*({**self.up_to, column: value} for value in cuts), self.up_to]
+                return [_Range(start, end) for start, end in zip(starts, ends)]
         return []
 
 
@@ -111,6 +110,6 @@ def _deal(sizes: Mapping[str, int], slices: int) -> list[str]:
     loads, conditions = [0] * slices, [[] for _ in range(slices)]
     for condition in sorted(sizes, key=sizes.get, reverse=True):
         lightest = loads.index(min(loads))
-        loads[lightest] += sizes[condition]
+        loads[lightest] += max(sizes[condition], 1)
         conditions[lightest].append(f"({condition})")
     return [" OR ".join(dealt) or "1 = 0" for dealt in conditions]
