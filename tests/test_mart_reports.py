@@ -1,5 +1,6 @@
 """A report gives the same answer on a published mart as on the extracts that it was loaded from."""
 
+import inspect
 import re
 from collections import Counter
 
@@ -7,17 +8,19 @@ import pytest
 
 from starmart.models import categories, demand, late_payment, recommendations
 from starmart.models.customers import churn_scores
+from starmart.plans import snapshots
 from starmart.plans.consolidation import load_mart_with_history
 from starmart.plans.mart import load_mart
+from starmart.quality.changes import customer_extract_diff
 from starmart.reports import baskets, customers, estimates, periods, products, receivables
 from starmart.sources.layer import open_layer
 from tests.compare import assert_same_table, query_rows, run_sql
 from tests.jobs import DEFINED_JOBS, definition_of
 from tests.parallel import run_selected
-from tests.tables import odd_extracts, write_extracts
+from tests.tables import odd_extracts, rows_of, write_extracts
 
-MODULES = {m.__name__ for m in (baskets, customers, demand, periods, products, receivables)}
-REPORTS = [job for job in DEFINED_JOBS if job.__module__ in MODULES]
+MODULES = (baskets, customers, demand, periods, products, receivables, snapshots)
+REPORTS = [job for job in DEFINED_JOBS if inspect.getmodule(job) in MODULES]
 FOLLOW_HISTORY = {
     customers.sales_by_place_at_sale,
     receivables.sales_vs_payments,
@@ -30,6 +33,8 @@ ACROSS_VERSIONS = {
     receivables.customer_ledger,
     receivables.payment_allocation,
     receivables.receivables_aging,
+    snapshots.load_monthly_balances,
+    snapshots.load_order_settlements,
 }
 WITHOUT_DEFINITION = [
     estimates.approx_distinct_buyers,
@@ -101,6 +106,12 @@ def test_sales_split_by_customer_and_product_levels_in_chosen_years(spark, sourc
         assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+def test_a_mart_agrees_with_its_own_extract_and_not_with_an_empty_one(spark, source, mart, empty):
+    assert customer_extract_diff(spark, source, mart).isEmpty()
+    lost = query_rows("SELECT customer_id, customer_sk, 'lost', NULL FROM customers", source)
+    assert rows_of(customer_extract_diff(spark, empty, mart)) == sorted(lost)
+
+
 def test_choosing_years_prunes_the_facts_partitions(spark, mart, capsys):
     for report in (periods.sales_by_period, periods.payments_by_period):
         report(spark, mart, years=[2024]).explain("formatted")
