@@ -10,13 +10,14 @@ from importlib import resources
 
 def definition(package: str, name: str) -> str:
     """The complete statement for ``<package>/sql/<name>.sql``."""
-    return with_shared_views(_read(package, name))
+    return with_shared_views(read_sql(package, name))
 
 
 def with_shared_views(query: str) -> str:
     """Put the views of cleaned sources, first-load dimensions and facts in front of a query."""
-    return f"{_read('starmart', 'cleaned_sources')}\nSELECT * FROM (\n{query}\n)"
+    return f"{read_sql('starmart', 'cleaned_sources')}\nSELECT * FROM (\n{query}\n)"
 
 
-def _read(package: str, name: str) -> str:
+def read_sql(package: str, name: str) -> str:
+    """The text of ``<package>/sql/<name>.sql`` by itself."""
     return resources.files(package).joinpath(f"sql/{name}.sql").read_text("utf-8")

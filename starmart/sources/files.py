@@ -31,11 +31,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file, as ``create`` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear all at once. Raises FileExistsError if the name is taken."""
         pending = self._path.suffix(f"/.pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         final = self._path.suffix(f"/{name}")
