@@ -84,7 +84,7 @@ def fit_classifier(
 
 
 def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
-    """For each input row its ``doc_id``, which only labels it, ``score`` and ``predicted`` label."""
+    """For each input row its ``doc_id``, which only labels it, ``score`` and ``predicted``."""
     scored = docs.select(doc_id(), classifier.score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starmart.llm.arrays import offsets_of
 from starmart.llm.corpus import doc_id, whole_text

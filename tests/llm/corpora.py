@@ -31,7 +31,8 @@ SYLLABLES = {
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """So many random words of one language."""
     draw = random.Random(f"{lang}{seed}")
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    drawn = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_rows() -> list[tuple]:

@@ -17,7 +17,8 @@ def estimates(spark, pairs):
     texts = spark.createDataFrame(pairs, "a string, b string")
     a, b = F.col("a"), F.col("b")
     sketched = texts.select(prints.sketch(a).alias("a"), prints.sketch(b).alias("b"))
-    return list(map(tuple, sketched.select(prints.resemblance(a, b), prints.containment(a, b)).collect()))
+    rows = sketched.select(prints.resemblance(a, b), prints.containment(a, b)).collect()
+    return list(map(tuple, rows))
 
 
 def test_sketches_count_the_distinct_shingles(spark, corpus):
