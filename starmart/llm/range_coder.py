@@ -23,9 +23,10 @@ BLOCK_IDS = 4096
 # The weights of a block add up to less than 2**14, so every id gets a share of a 32-bit range.
 MAX_ALPHABET = 1 << 18
 
-_ID_BITS, _SHARE_BITS, _SLOT_BITS = 18, 12, 11
+_ID_BITS, _SHARE_BITS, _SLOT_BITS = 18, 12, 9
 _FIRST_COUNT = 32
 _ORDER_2, _ORDER_1, _ORDER_0, _UNIFORM = range(4)
+_ONE_MORE = np.array([1 << 16 * part for part in range(4)], np.uint64)
 _FULL_RANGE = np.iinfo(np.uint64).max
 
 
@@ -56,12 +57,13 @@ def encode(ids: np.ndarray, alphabet: int) -> list[Block]:
         found = _find_runs(grid[:, :begin], grid[:, begin:end], alphabet)
         for symbols, runs in zip(_by_step(grid[:, begin:end]), _by_step(found)):
             second, first, total = model.predict()
-            part = (second != symbols) * (1 + (first != symbols) * (1 + (runs == 0)))
+            beyond = (first != symbols) * ((runs == 0) + np.uint8(1))
+            part = ((second != symbols) * (beyond + 1)).astype(np.intp)
             start, count = _interval(part, symbols, runs)
-            coder.narrow(coder.range // total, *model.bounds(part))
-            coder.narrow(coder.range // sizes.take(part), start, count)
+            coder.narrow(coder.range // total, *model.enter(part))
+            coder.narrow(coder.range // sizes[part], start, count)
             coder.shift()
-            model.update(symbols, part, count, begin)
+            model.update(symbols, count, begin)
     return [
         Block(int(length), zlib.crc32(row[:length]), payload)
         for row, length, payload in zip(grid, lengths, coder.payloads())
@@ -84,15 +86,15 @@ def decode(blocks: Sequence[Block], alphabet: int) -> np.ndarray:
             second, first, total = model.predict()
             unit = coder.range // total
             part = model.part_at((coder.offset // unit).astype(np.uint32))
-            coder.narrow(unit, *model.bounds(part))
-            unit = coder.range // sizes.take(part)
+            coder.narrow(unit, *model.enter(part))
+            unit = coder.range // sizes[part]
             value = (coder.offset // unit).astype(np.uint32)
             slots = rows + value * (part == _ORDER_0)
-            symbols[:] = model.pick(part, second, first, seen.take(slots, mode="clip"), value)
+            symbols[:] = model.pick(second, first, seen.take(slots, mode="clip"), value)
             start, count = _interval(part, symbols, seen_runs.take(slots, mode="clip"))
             coder.narrow(unit, start, count)
             coder.shift()
-            model.update(symbols, part, count, begin)
+            model.update(symbols, count, begin)
         grid[:, begin:end] = _by_step(decoded)
     for number, (row, block) in enumerate(zip(grid, blocks)):
         if zlib.crc32(row[: block.length]) != block.checksum:
@@ -113,55 +115,57 @@ class _Mixture:
         self._lanes = np.arange(lanes)
         # An entry is an id, and above it the share that order 0 gave the id when it was stored.
         self._successors = np.zeros(2 * lanes << _SLOT_BITS, np.uint32)
-        self._tables = np.arange(2 * lanes).reshape(2, lanes) << _SLOT_BITS
+        self._tables = np.arange(2 * lanes, dtype=np.uint32).reshape(2, lanes)
         self._contexts = np.zeros((2, lanes), np.uint32)
-        self._weights = np.ones((8 * lanes, 4), np.uint32)
-        self._recent = 8 * self._lanes
+        # A set is four 16-bit weights in one integer.
+        self._weights = np.full(8 * lanes, _ONE_MORE.sum(), "<u8")
+        self._recent = self._lanes
         self._edges = np.zeros((5, lanes), np.uint32)
         self._choices = np.zeros((4, lanes), np.uint32)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Lay out the parts for the next id. Returns the two predicted ids and the total weight."""
-        self._slots = self._tables + (self._contexts >> 32 - _SLOT_BITS)
-        entries = self._successors.take(self._slots)
+        rows = self._contexts >> 32 - _SLOT_BITS
+        self._slots = (rows * self._tables.size + self._tables).astype(np.intp)
+        entries = self._successors[self._slots]
         second, first = entries & MAX_ALPHABET - 1
         self._shares = entries >> _ID_BITS
-        agree = second == first
-        self._set = self._recent + 4 * agree
-        weights, edges = self._weights.take(self._set, axis=0).T, self._edges
+        agree, edges = second == first, self._edges
+        self._set = self._recent + 4 * len(agree) * agree
+        self._used = self._weights[self._set]
+        weights = self._used.view("<u2").reshape(-1, 4).T.astype(np.uint32, order="C")
         from_order_0 = self._shares * weights[_ORDER_0] >> _SHARE_BITS
-        edges[1] = weights[_ORDER_2] + weights[_ORDER_1] * agree + from_order_0[0]
-        edges[2] = edges[1] + (weights[_ORDER_1] + from_order_0[1]) * ~agree
-        edges[3] = edges[2] + weights[_ORDER_0]
-        edges[4] = edges[3] + weights[_UNIFORM]
+        np.add(weights[_ORDER_2] + from_order_0[0], weights[_ORDER_1] * agree, out=edges[1])
+        np.add(edges[1], (weights[_ORDER_1] + from_order_0[1]) * ~agree, out=edges[2])
+        np.add(edges[2], weights[_ORDER_0], out=edges[3])
+        np.add(edges[3], weights[_UNIFORM], out=edges[4])
         return second, first, edges[4]
 
     def part_at(self, weight: np.ndarray) -> np.ndarray:
         """The part that a point below the total weight lies in."""
-        return (self._edges[1:4] <= weight).sum(axis=0, dtype=np.uint8).astype(np.intp)
-
-    def bounds(self, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a part starts, and its weight."""
-        cells = part * len(part) + self._lanes
-        start = self._edges.take(cells)
-        return start, self._edges[1:].take(cells) - start
-
-    def pick(self, part: np.ndarray, *choices: np.ndarray | int) -> np.ndarray:
-        """For each lane, the one of four values that belongs to its part."""
+        passed = (self._edges[1:4] <= weight).view(np.uint8)
+        return (passed[0] + passed[1] + passed[2]).astype(np.intp)
+
+    def enter(self, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Settle on a part for each lane. Returns where it starts, and its weight."""
+        self._recent = part * len(part) + self._lanes
+        self._weights[self._set] = self._used + _ONE_MORE[part]
+        start = self._edges.ravel()[self._recent]
+        return start, self._edges[1:].ravel()[self._recent] - start
+
+    def pick(self, *choices: np.ndarray | int) -> np.ndarray:
+        """For each lane, the one of four values that belongs to the part that it entered."""
         for row, choice in enumerate(choices):
             self._choices[row] = choice
-        return self._choices.take(part * len(part) + self._lanes)
+        return self._choices.ravel()[self._recent]
 
-    def update(self, symbols: np.ndarray, part: np.ndarray, count: np.ndarray, seen: int) -> None:
+    def update(self, symbols: np.ndarray, count: np.ndarray, seen: int) -> None:
         """Learn the coded ids. Those that order 0 coded occur ``count`` times among ``seen``."""
-        share = self.pick(part, *self._shares, count * ((1 << _SHARE_BITS) // max(seen, 1)), 0)
+        share = self.pick(*self._shares, count * ((1 << _SHARE_BITS) // max(seen, 1)), 0)
         entries = symbols | share << _ID_BITS
-        for slots in self._slots:
-            self._successors[slots] = entries
-        self._weights.ravel()[4 * self._set + part] += 1
-        self._recent = 8 * self._lanes + part
-        self._contexts[0] = (self._contexts[1] + symbols) * 0x85EBCA6B
-        self._contexts[1] = symbols * 0x9E3779B1
+        self._successors[self._slots[0]] = self._successors[self._slots[1]] = entries
+        np.multiply(self._contexts[1] + symbols, 0x85EBCA6B, out=self._contexts[0])
+        np.multiply(symbols, 0x9E3779B1, out=self._contexts[1])
 
 
 class _Encoder:

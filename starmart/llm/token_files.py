@@ -13,6 +13,8 @@ place in the whole stream of each file. A file holds whole documents, all number
 import os
 import struct
 import zlib
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
@@ -31,15 +33,21 @@ from starmart.llm.corpus import doc_id, totals_before, whole_text
 from starmart.llm.range_coder import Block, DamagedBlockError
 from starmart.llm.storage import map_file, store, write_file
 from starmart.llm.tasks import BATCH_BYTES, Batches, Columns, map_partitions, resized
-from starmart.llm.words import spaced_words, text_bytes
+from starmart.llm.words import is_plain, spaced_words, text_bytes
 from starmart.operators.sizing import shuffle_partitions
 
 # A file is closed once it has this many ids, which bounds the memory of writers and readers.
 FILE_IDS = 6_000_000
-# A worker remembers the ids of this many words, which takes about 100 MB.
-REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of this many words, which takes about 140 MB.
+REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
 
+# Byte-level vocabularies write a printable byte as itself, and the others from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_NAMES = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
 _MAGIC = b"IDS1"
 _HEADER = struct.Struct("<4sIII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("length", "<u4")])
@@ -131,8 +139,7 @@ class _WordTokenizer:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._merge = tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,26 +147,21 @@ class _WordTokenizer:
         words, offsets = spaced_words(texts)
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         coded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = ~coded.astype(bool)
-        coded[new] = np.array(self._learn(distinct[new].tolist()), object)
+        new = np.flatnonzero(~coded.astype(bool))
+        learned = map(self._learn, distinct[new], is_plain(words.dictionary.take(new)).tolist())
+        coded[new] = np.fromiter(learned, object, len(new))
         data, bounds = text_bytes(pa.array(coded, pa.large_binary()).take(words.indices))
-        return data.view("<u4"), bounds[offsets] // 4
-
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        groups = [texts[at : at + 128] for at in range(0, len(texts), 128)]
-        encode = partial(
-            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.fromiter(chain.from_iterable(encode([group])[0].ids for group in groups), "<u4")
-        word_ends = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        cuts = (4 * np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends)).tolist()
-        data = ids.tobytes()
-        coded = [data[start:end] for start, end in zip(cuts, cuts[1:])]
-        room = REMEMBERED_WORDS - len(self._known)
-        self._known.update(
-            pair for pair in zip(words[:room], coded) if len(pair[0]) <= _LONGEST_REMEMBERED
-        )
+        return data.view(np.uint32), bounds[offsets] // 4
+
+    def _learn(self, word: bytes, plain: bool) -> bytes:
+        """A plain word needs no splitting, and takes half the time if the model gets it as is."""
+        if plain:
+            ids = [token.id for token in self._merge(charmap_decode(word, None, _BYTE_NAMES)[0])]
+        else:
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        coded = array("I", ids).tobytes()
+        if len(self._known) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = coded
         return coded
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starmart.llm.arrays import offsets_of, ranges, scramble, unaligned_words
 
@@ -60,22 +61,30 @@ class Words:
 
 
 def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts into words that keep the space before them, and give each text's offsets.
+    """Cut texts before spaces and after letters, and give the offsets of each text.
 
     No byte is lost, and the split pattern of byte-level BPE never matches across a cut. Each
     distinct word can therefore be tokenised by itself, once.
     """
     data, bounds = text_bytes(texts)
-    spaces = np.flatnonzero(_is_space(data[:-1]))
-    following = data[spaces + 1]
+    visible, letter = data > 0x20, (data | 0x20) - np.uint8(ord("a")) < 26
+    for lead in _WIDE_SPACE_LEADS:
+        visible &= data != lead
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces[(following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    cuts[:-2] = _is_space(data[:-1]) & visible[1:]
+    cuts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cuts[bounds[bounds > 0] - 1] = False
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     return _cut(data, edges).dictionary_encode(), np.searchsorted(edges, bounds)
 
 
+def is_plain(words: pa.Array) -> np.ndarray:
+    """Which words are letters after at most one space. The split pattern leaves these whole."""
+    plain = pc.match_substring_regex(words.view(pa.large_string()), r"^ ?\pL+$")
+    return plain.to_numpy(zero_copy_only=False)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets of each text in them."""
     texts = texts.cast(pa.large_binary())
