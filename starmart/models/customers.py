@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.models import CUTOFF
 from starmart.models.logistic import fit_probability
+from starmart.operators.frames import union_all
 from starmart.reports.customers import buying_profiles
 from starmart.reports.star import LAST_CLOSE, Star, open_star
 from starmart.scratch import checkpoint
@@ -41,42 +42,55 @@ def customer_segments(
 def churn_scores(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """The chance that a buyer of the year before ``cutoff`` buys nothing in the year after it.
 
-    The model is trained on the same question asked one year earlier, whose answers were all known
-    by ``cutoff``. ``churned`` is what really happened, as far as the data goes, for judging it.
+    The model is trained on the same question asked in every earlier year, whose answers were all
+    known by ``cutoff``. It sees each customer's whole past, counted in days with an order or a
+    payment, so that a burst of orders on one day does not pass for a habit. ``churned`` is what
+    really happened, as far as the data goes, for judging the model.
     """
     buyers = checkpoint(_buyers_by_year(open_star(spark, source), cutoff))
-    probability = fit_probability(buyers.where("years_back = 1"), _churn_features(), "churned")
-    return buyers.where("years_back = 0").select(
+    probability = fit_probability(buyers.where("year < -1"), _churn_features(), "churned")
+    return buyers.where("year = -1").select(
         "customer_id", "churned", probability.alias("churn_probability")
     )
 
 
 def _buyers_by_year(star: Star, cutoff: date) -> DataFrame:
-    """The buyers of the twelve months before ``cutoff``, and those of the twelve before that."""
-    days = (
-        star.order_totals()
-        .groupBy("customer_key", "date")
-        .count()
-        .join(star.customers.select("customer_key", "customer_id"), "customer_key")
-        .withColumn("years_back", F.explode(F.lit([0, 1])))
-        .withColumn("seen_on", F.add_months(F.lit(cutoff), -12 * F.col("years_back")))
-        .where("date >= add_months(seen_on, -12) AND date < add_months(seen_on, 12)")
+    """The buyers of each twelve months, as seen at their end. Year 0 starts on ``cutoff``."""
+    events = union_all(
+        rows.select("customer_key", "date", F.lit(is_order).alias("is_order"))
+        for rows, is_order in ((star.order_totals(), True), (star.payments, False))
     )
-    is_past = F.col("date") < F.col("seen_on")
-    age = F.when(is_past, F.datediff("seen_on", "date"))
-    return (
-        days.groupBy("customer_id", "years_back")
+    ordered_on = F.when(F.col("is_order"), F.col("date"))
+    years = (
+        events.distinct()
+        .join(star.customers.select("customer_key", "customer_id"), "customer_key")
+        .groupBy("customer_id", F.floor(F.months_between("date", F.lit(cutoff)) / 12).alias("year"))
         .agg(
-            F.min(age).alias("recency"),
-            (F.max(age) - F.min(age)).alias("active_days"),
-            F.sum(F.when(is_past, F.col("count"))).alias("orders"),
-            F.every(is_past).alias("churned"),
+            F.count_if("is_order").alias("order_days"),
+            F.count("*").alias("events"),
+            F.min(ordered_on).alias("first"),
+            F.max(ordered_on).alias("last"),
         )
-        .where("orders > 0")
     )
+    so_far = Window.partitionBy("customer_id").orderBy("year")
+    seen_on = F.add_months(F.lit(cutoff), (12 * F.col("year") + 12).cast("int"))
+    return years.withColumns(
+        {
+            "recency": F.datediff(seen_on, "last"),
+            "span": F.datediff("last", "first"),
+            "order_days_ever": F.sum("order_days").over(so_far),
+            "events_ever": F.sum("events").over(so_far),
+            "span_ever": F.datediff("last", F.min("first").over(so_far)),
+            "churned": F.zeroifnull(F.sum("order_days").over(so_far.rangeBetween(1, 1))) == 0,
+        }
+    ).where("order_days > 0 AND year < 0")
 
 
 def _churn_features() -> list[Column]:
-    """Recency, frequency, and the orders that the usual pace would have brought in the silence."""
-    orders_missed = F.col("recency") * F.col("orders") / (F.col("active_days") + _PACE_PADDING_DAYS)
-    return [F.col("recency"), *map(F.log1p, ["recency", "orders", orders_missed])]
+    """Recency and frequency, the orders that the usual pace would have brought in the silence, and
+    how the days with orders compare with those with payments."""
+    recency = F.col("recency")
+    pace = F.col("order_days") / (F.col("span") + _PACE_PADDING_DAYS)
+    pace_ever = F.col("order_days_ever") / (F.col("span_ever") + _PACE_PADDING_DAYS)
+    skewed = [recency, F.col("order_days"), recency * pace, recency * pace_ever, 365 * pace_ever]
+    return [recency, *map(F.log1p, skewed), F.col("order_days_ever") / F.col("events_ever")]

@@ -16,7 +16,6 @@ from starmart.scratch import checkpoint, materialize
 from starmart.sources.extracts import Source
 
 LAST_SCORED_DAY = date(2025, 10, 31)
-TRAINING_SPAN = timedelta(days=540)
 
 
 def late_payment_risk(
@@ -28,12 +27,12 @@ def late_payment_risk(
 ) -> DataFrame:
     """Score the orders from ``cutoff`` to ``through`` for being partly unpaid after ``term_days``.
 
-    Receipts pay a customer's oldest orders first. The model learns from orders whose term had run
+    Receipts pay a customer's oldest orders first. The model learns from all orders whose term ran
     out before ``cutoff``, and sees only an order's own value and the account up to the day before.
     ``late`` is what really happened, as far as the data goes, for judging the model.
     """
     settled_before = cutoff - timedelta(days=term_days)
-    period = F.col("date").between(settled_before - TRAINING_SPAN, through)
+    period = F.col("date") <= through
     orders = checkpoint(_labelled_orders(open_star(spark, source), period, term_days))
     probability = fit_probability(orders.where(F.col("date") < settled_before), _features(), "late")
     return orders.where(F.col("date") >= cutoff).select(

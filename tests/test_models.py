@@ -88,6 +88,15 @@ def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, medium):
     assert [row[2] for row in blind] == pytest.approx(probability, abs=1e-6)
 
 
+def test_churn_stays_calibrated_when_a_third_of_the_orders_move_to_one_day(spark, medium):
+    tables = {name: extract_table(spark, medium, name) for name in SOURCE_TABLES}
+    burst = {"customer_id": "1", "order_date": "DATE '2024-06-03'"}
+    moved = {name: F.expr(f"IF(order_id % 3 = 0, {burst[name]}, {name})") for name in burst}
+    tables["order_header"] = tables["order_header"].withColumns(moved)
+    _, churned, probability = zip(*churn_scores(spark, tables).collect())
+    assert np.mean(probability) == pytest.approx(np.mean(churned), abs=0.07)
+
+
 @pytest.mark.parametrize("data", ["medium", "odd"])
 def test_an_order_is_late_if_receipts_within_the_term_leave_part_unpaid(request, spark, data):
     folder = request.getfixturevalue(data)
