@@ -10,6 +10,7 @@ counts of pairs that were found elsewhere.
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import heavy_partitions, shuffle_partitions
 from starmart.scratch import materialize
+from starmart.session import side_by_side
 
 # A basket with more rows than this is a bulk basket. It affects how work is done, not the result.
 MAX_ORDINARY_ROWS = 512
@@ -41,13 +43,15 @@ class Baskets:
         rows = materialize(rows)
         partitions = heavy_partitions(rows)
         sizes = _count_by(rows, ["basket"], "size")
-        self.count, largest = sizes.agg(F.count("*"), F.max("size")).first()
+        measures = {
+            "baskets": sizes.agg(F.count("*"), F.max("size")).first,
+            "items": partial(materialize, _count_by(rows, ["item"])),
+        }
+        measured = side_by_side(rows.sparkSession, measures)
+        self.count, largest = measured["baskets"]
         self.support = max(min_baskets, math.ceil(Fraction(str(min_share)) * self.count))
         self._max_rows = max_rows
-        if min_share:
-            # Only few items can reach a fixed share, so most rows go before any pair is formed.
-            common = self._frequent(_count_by(rows, ["item"]))
-            rows = lookup(rows, materialize(common), "item", "semi")
+        rows = lookup(rows, self._frequent(measured["items"]), "item", "semi")
         self._bulk = None
         if self.count and largest > max_rows:
             bulk_baskets = materialize(sizes.where(F.col("size") > max_rows))
@@ -73,33 +77,47 @@ class Baskets:
     def frequent_sets(self) -> DataFrame:
         """Every frequent set of two or more ``items``, in sorted order, with its ``basket_count``.
 
-        Sets grow one item at a time. An occurrence of a frequent set is extended only along the
-        frequent pairs that start at its last item and occur in the same basket.
+        Sets grow one item at a time, by pattern growth (Han, Pei and Yin, 2000). A set is kept with
+        the ``rest`` of each basket that holds it: the later items that make a frequent set with it.
+        Baskets with the same rest are one row, so the work follows the number of different rests
+        and not that of baskets. The number of frequent pairs of one item bounds a rest's length.
         """
         pairs = materialize(self.frequent_pairs())
-        steps = materialize(self._occurrences(pairs.select(*PAIR)))
         found = [pairs.select(F.array(*PAIR).alias("items"), "basket_count")]
-        occurrences = steps.select("basket", F.array(*PAIR).alias("items"))
-        longer = F.array_append("items", F.col("item_b")).alias("items")
+        rests = (
+            self._occurrences(pairs.select(*PAIR))
+            .groupBy("basket", "copies", F.array("item_a").alias("items"))
+            .agg(F.sort_array(F.collect_list("item_b")).alias("rest"))
+        )
         while True:
-            ends = occurrences.select("basket", "items", F.element_at("items", -1).alias("item_a"))
-            extended = materialize(
-                ends.join(steps, ["basket", "item_a"]).select("basket", "copies", longer)
-            )
-            counts = extended.groupBy("items").agg(F.sum("copies").alias("basket_count"))
+            longer = materialize(_grown(rests))
+            extensions = longer.withColumn("item", F.explode("rest")).groupBy("items", "item")
+            counts = extensions.agg(F.sum("copies").alias("basket_count"))
             frequent = materialize(self._frequent(counts))
             if frequent.isEmpty():
                 return union_all(found)
-            found.append(frequent)
-            occurrences = lookup(extended, frequent, "items", "semi")
+            found.append(frequent.selectExpr("array_append(items, item) AS items", "basket_count"))
+            allowed = frequent.groupBy("items").agg(F.collect_list("item").alias("allowed"))
+            rests = lookup(longer, allowed, "items", "inner").withColumn(
+                "rest", F.array_intersect("rest", "allowed")
+            )
 
     def _frequent(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("basket_count") >= self.support)
 
     def _occurrences(self, pairs: DataFrame) -> DataFrame:
-        """The baskets that hold each of the given pairs. Equal baskets are one, with ``copies``."""
-        unique = self._ordinary.groupBy("items").agg(
-            F.min("basket").alias("basket"), F.count("*").alias("copies")
+        """The baskets that hold each of the given pairs.
+
+        Baskets that are equal but for items in none of the pairs are one, with ``copies``.
+        """
+        paired = pairs.select(F.explode(F.array(*PAIR)).alias("item")).distinct()
+        members = self._ordinary.select("basket", F.explode("items").alias("item"))
+        unique = materialize(
+            lookup(members, paired, "item", "semi")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .groupBy("items")
+            .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
         )
         ordinary = lookup(_pairs_within(unique, "copies"), pairs, PAIR, "semi")
         if self._bulk is None:
@@ -119,7 +137,7 @@ class Baskets:
         deferred = materialize(ranked.where(F.col("rank") < self.support).select("basket", "item"))
         proposing = materialize(self._bulk.join(deferred, ["basket", "item"], "anti"))
         proposals = union_all([_pairs_within(self._ordinary), self._tiled_pairs(proposing)])
-        candidates = materialize(_count_by(proposals, PAIR))
+        candidates = materialize(self._within_reach(_count_by(proposals, PAIR), deferred))
 
         probes = union_all(
             lookup(candidates, deferred.withColumnRenamed("item", item), item, "inner")
@@ -130,6 +148,20 @@ class Baskets:
         counts = union_all([candidates, _count_by(probes.distinct(), PAIR)])
         return counts.groupBy(*PAIR).agg(F.sum("basket_count").alias("basket_count"))
 
+    def _within_reach(self, counts: DataFrame, deferred: DataFrame) -> DataFrame:
+        """The pairs that the deferred baskets could still bring up to the support.
+
+        A pair gains no more baskets than its items deferred, nor than either has bulk baskets.
+        """
+        spare = _count_by(deferred, ["item"], "deferred")
+        spare = materialize(spare.join(_count_by(self._bulk, ["item"], "bulk"), "item"))
+        items = self._ordinary.select(F.explode("items"))
+        for side in "ab":
+            named = spare.toDF(*(f"{name}_{side}" for name in spare.columns))
+            counts = lookup(counts, named, f"item_{side}", census=items.toDF(f"item_{side}"))
+        reach = F.expr("basket_count + least(deferred_a + deferred_b, bulk_a, bulk_b)")
+        return counts.fillna(0).where(reach >= self.support).select(*PAIR, "basket_count")
+
     def _tiled_pairs(self, members: DataFrame) -> DataFrame:
         """Pair up the proposing items block against block, so that no task gets a whole basket."""
         blocks = F.ceil(F.count("*") / self._max_rows).alias("blocks")
@@ -150,5 +182,18 @@ def _pairs_within(baskets: DataFrame, *keep: str) -> DataFrame:
     return firsts.selectExpr("basket", "item_a", later, *keep)
 
 
+def _grown(rests: DataFrame) -> DataFrame:
+    """Extend each set by every item of its rest but the last, and merge the rows that are equal."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("items", "rest").agg(F.sum("copies").alias("copies"))
+
+    steps = merged(rests.where("size(rest) > 1")).selectExpr(
+        "*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (at, item)"
+    )
+    later = "slice(rest, at + 2, size(rest)) AS rest"
+    return merged(steps.selectExpr("array_append(items, item) AS items", later, "copies"))
+
+
 def _count_by(rows: DataFrame, keys: list[str], name: str = "basket_count") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from starmart.operators.baskets import Baskets
+from starmart.scratch import materialize
 from tests.tables import rows_of, table
 
 
@@ -46,6 +47,27 @@ def test_copies_of_one_basket_are_mined_once(spark):
     assert [row.basket_count for row in sets] == [20_000] * (2**5 - 5 - 1)
 
 
+def test_a_large_bundle_in_many_different_baskets_is_mined_once(spark):
+    rows = spark.range(160_000).selectExpr("id DIV 16 AS basket", "IF(id % 16 = 15, id, id % 16)")
+    sets = Baskets(rows.toDF("basket", "item"), min_baskets=5).frequent_sets()
+    assert rows_of(sets.groupBy("basket_count").count()) == [(10_000, 2**15 - 15 - 1)]
+
+
+def test_one_bulk_basket_does_not_get_every_pair_stored(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        stored = materialize(df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("starmart.operators.baskets.materialize", counted)
+    ordinary = spark.range(6000).selectExpr("id DIV 30 AS basket", "pmod(hash(id), 1500) AS item")
+    rows = ordinary.union(spark.range(513).selectExpr("-1L", "id"))
+    assert not Baskets(rows, min_baskets=3).frequent_pairs().isEmpty()
+    assert max(sizes) == 6513
+
+
 def test_the_share_is_applied_exactly(spark):
     rows = spark.range(100).selectExpr("id AS basket", "explode(IF(id < 7, array(1, 2), array(3)))")
     baskets = Baskets(rows.toDF("basket", "item"), min_baskets=2, min_share=0.07)
