@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
+from starmart.operators.joins import Salting
 from starmart.operators.ordering import previous_values, running_totals
+from starmart.scratch import materialize
 
 
 def allocate_oldest_first(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -14,13 +16,24 @@ def allocate_oldest_first(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     the orders cover one stretch of a money axis and the receipts another, and an allocation is
     where an order overlaps a receipt. Each overlap begins where an order or a receipt begins, so
     one ordered pass over those points finds them all, without pairing orders with receipts.
+
+    That takes one shuffle by customer. Only customers too large for a task are cut into slices.
     """
-    entries = union_all(
-        rows.select("customer_id", "id", "date", "amount", F.lit(side).alias("side"))
-        for side, rows in (("order", orders), ("receipt", receipts))
+    entries = materialize(
+        union_all(
+            rows.select("customer_id", "id", "date", "amount", F.lit(side).alias("side"))
+            for side, rows in (("order", orders), ("receipt", receipts))
+        )
     )
+    hot, ordinary = Salting.measure(entries, ["customer_id"]).split(entries)
+    allocations = _allocate(ordinary, sliced=False)
+    return allocations if hot is None else allocations.unionByName(_allocate(hot, sliced=True))
+
+
+def _allocate(entries: DataFrame, sliced: bool) -> DataFrame:
+    entries = entries if sliced else entries.repartition("customer_id")
     queued = running_totals(
-        entries, {"end": F.col("amount")}, ["date", "id"], partition_by=["customer_id", "side"]
+        entries, {"end": F.col("amount")}, ["date", "id"], ["customer_id", "side"], sliced
     )
     sides, entry = ["order", "receipt"], F.struct("id", "date", "end")
     points = queued.select(
@@ -30,7 +43,7 @@ def allocate_oldest_first(orders: DataFrame, receipts: DataFrame) -> DataFrame:
         *[F.when(F.col("side") == side, entry).alias(side) for side in sides],
     )
     return (
-        previous_values(points, sides, ["start", "side"], partition_by=["customer_id"])
+        previous_values(points, sides, ["start", "side"], ["customer_id"], sliced)
         .withColumns({side: F.coalesce(side, f"previous_{side}") for side in sides})
         .selectExpr(
             "customer_id",

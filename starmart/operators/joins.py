@@ -80,6 +80,13 @@ class Salting:
         salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         return self._with_salt_count(table).withColumn(SALT, salt).drop("_salts")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+        """The rows of the hot keys, or None if there are no such keys, and the other rows."""
+        if self.hot is None:
+            return None, rows
+        marked = self._with_salt_count(rows)
+        return marked.where("_salts > 1").drop("_salts"), marked.where("_salts = 1").drop("_salts")
+
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join scattered rows to the replicated table."""
         return self.scatter(rows).join(self.replicate(table), self.keys, how).drop(SALT)

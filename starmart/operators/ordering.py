@@ -5,6 +5,7 @@ instead, so a large group spans many tasks. Each slice is worked on by itself an
 what the other slices carry over, which is at most two rows per slice.
 
 Range bounds are sampled anew on every evaluation, so the slices are checkpointed before use.
+Where every group is known to fit in a task, ``sliced=False`` saves all this.
 """
 
 from collections.abc import Mapping, Sequence
@@ -42,14 +43,18 @@ def assign_surrogate_keys(df: DataFrame, order_by: Order, name: str, start: int
 
 
 def running_totals(
-    df: DataFrame, values: Mapping[str, Column], order_by: Order, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    values: Mapping[str, Column],
+    order_by: Order,
+    partition_by: Sequence[str] = (),
+    sliced: bool = True,
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null value from the group's start through the row.
 
     ``final_<name>`` is the sum over the whole group; it costs nothing unless it is used.
     ``order_by`` must be unique within a group, so aggregate rows that tie beforehand.
     """
-    slices = _Slices(df, order_by, partition_by)
+    slices = (_Slices if sliced else _WholeGroups)(df, order_by, partition_by)
     subtotals, carries, totals = {}, {}, {}
     for name, value in values.items():
         own, earlier, others = f"_own_{name}", f"_earlier_{name}", f"_others_{name}"
@@ -63,13 +68,17 @@ def running_totals(
 
 
 def previous_values(
-    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    sliced: bool = True,
 ) -> DataFrame:
     """Add ``previous_<column>``: the column's last non-null value in the group's earlier rows.
 
     ``order_by`` is ascending and must be unique within a group.
     """
-    slices = _Slices(df, order_by, partition_by)
+    slices = (_Slices if sliced else _WholeGroups)(df, order_by, partition_by)
     subtotals, carries, previous = {}, {}, {}
     for name in columns:
         own, earlier = f"_own_{name}", f"_earlier_{name}"
@@ -80,6 +89,18 @@ def previous_values(
     return slices.carrying(subtotals, carries).withColumns(previous).select(*df.columns, *previous)
 
 
+class _WholeGroups:
+    """Stands in for ``_Slices`` where each group is one slice, so that nothing is carried over."""
+
+    def __init__(self, df: DataFrame, order_by: Order, partition_by: Sequence[str]):
+        self._rows = df
+        self.within = self.across = Window.partitionBy(*partition_by).orderBy(*order_by)
+
+    def carrying(self, _: Mapping[str, Column], carries: Mapping[str, Column]) -> DataFrame:
+        """The rows with null carries."""
+        return self._rows.withColumns(dict.fromkeys(carries, F.lit(None)))
+
+
 class _Slices:
     """Rows cut into ordered slices.
 

@@ -78,7 +78,9 @@ def test_exact_percentiles_are_values_and_count_repeats(either_size, grouped):
     assert {group: figures for group, *figures in actual} == expected
 
 
-def test_allocation_equals_paying_orders_off_one_by_one(either_size, spark):
+def test_allocation_equals_paying_orders_off_one_by_one(either_size, spark, monkeypatch):
+    # With a full sample, customer 1 counts as hot among these few rows and is cut into slices.
+    monkeypatch.setattr("starmart.operators.joins.SAMPLE_FRACTION", 1.0)
     rng = random.Random(3)
 
     def entries(count):
