@@ -27,6 +27,8 @@ from starmart.plans import (
     maintenance,
     mart,
     register,
+    replay,
+    restatement,
     snapshots,
     staging,
     summary,
@@ -42,6 +44,11 @@ from starmart.streaming import runner
 
 JOBS: tuple[Callable, ...] = (
     etl.run_etl,
+    etl.run_etl_with_history,
+    incremental.update_mart,
+    replay.replay_rejects,
+    restatement.restate_customer_history,
+    etl.stage_and_build,
     staging.stage_sources,
     mart.build_mart,
     validation.validate_mart,

@@ -25,5 +25,5 @@ class ConflictError(JobError):
     """What is stored at the target does not fit the job, or another job changed it meanwhile."""
 
 
-class DisorderedFeedError(JobError):
-    """Rows came too far out of order for a stream, so what it has stored is incomplete."""
+class LossyTypeError(JobError):
+    """A source column has a type whose values its declared type cannot all hold exactly."""

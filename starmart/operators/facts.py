@@ -9,7 +9,7 @@ from starmart.functions.dates import date_key, key_date
 from starmart.functions.money import line_total
 from starmart.operators.history import within_history
 from starmart.operators.joins import lookup, lookup_as_of
-from starmart.schemas import FACT_PAYMENTS, FACT_SALES, KEY_TABLES, UNKNOWN_KEY
+from starmart.schemas import KEY_TABLES, ORDER_KEYS, STORED_PAYMENTS, STORED_SALES, UNKNOWN_KEY
 
 # The dimensions that a fact is keyed to, by table name.
 Dimensions = Mapping[str, DataFrame]
@@ -63,47 +63,49 @@ def product_keys(dims: Dimensions) -> DataFrame:
     return keyed.select("product_id", "product_sk", "category_sk")
 
 
-def key_sales(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, keep: Sequence[str] = ()
+def key_orders(
+    headers: DataFrame,
+    dim_customer: DataFrame,
+    census: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn accepted lines into fact rows, given keyed ``orders`` and the ``product_keys``."""
-    orders = orders.select("order_id", "customer_sk", "date_sk", "year")
-    keyed = join_order_lines(lookup(lines, products, "product_id"), orders, census=lines)
-    return (
-        keyed.fillna(UNKNOWN_KEY, subset=list(KEY_TABLES))
-        .withColumn("line_total", line_total())
-        .select(*FACT_SALES.names, *keep)
-    )
+    """Resolve customer and date on the one header of each order, as these are fewer than lines.
+
+    A ``census``, such as the raw headers, saves computing ``headers`` twice to find hot customers.
+    """
+    keyed = with_customer_and_date_keys(headers, dim_customer, "order_date", census)
+    return keyed.select(*ORDER_KEYS.names, *keep)
 
 
 def build_fact_sales(
-    lines: DataFrame,
-    headers: DataFrame,
-    dims: Dimensions,
-    keep: Sequence[str] = (),
-    header_census: DataFrame | None = None,
+    lines: DataFrame, orders: DataFrame, dims: Dimensions, batch: int = 1, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per accepted line with four dimension keys, quantity, price and line total.
 
-    Customer and date are resolved on the headers, which are far fewer than the lines. ``keep``
-    names further columns of the lines to carry into the fact. A ``header_census``, such as the raw
-    headers, saves computing ``headers`` a second time to find the hot customers.
+    ``orders`` are keyed already. ``keep`` names further columns of the lines to carry along.
     """
-    orders = with_customer_and_date_keys(headers, dims["dim_customer"], "order_date", header_census)
-    return key_sales(lines, orders, product_keys(dims), keep)
+    with_product = lookup(lines, product_keys(dims), "product_id")
+    return (
+        join_order_lines(with_product, orders.drop("src_seq"), census=lines)
+        .fillna(UNKNOWN_KEY, subset=list(KEY_TABLES))
+        .withColumns({"line_total": line_total(), "last_batch": F.lit(batch)})
+        .select(*STORED_SALES.names, *keep)
+    )
 
 
-def build_fact_payments(payments: DataFrame, dims: Dimensions) -> DataFrame:
+def build_fact_payments(
+    payments: DataFrame, dims: Dimensions, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per accepted payment with its customer key, date key and amount."""
     keyed = with_customer_and_date_keys(payments, dims["dim_customer"], "payment_date")
-    return keyed.select(*FACT_PAYMENTS.names)
+    return keyed.select(*STORED_PAYMENTS.names, *keep)
 
 
 def resolve_unknown_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Replace unknown product and category keys that the ``product_keys`` can now resolve.
 
-    The fact must have kept ``product_id``. Its former keys are added as ``old_product_sk`` and
-    ``old_category_sk``. Known keys stay, so past sales do not follow a product to a new category.
+    The former keys are added as ``old_product_sk`` and ``old_category_sk``. Known keys stay, so
+    past sales do not follow a product to a new category.
     """
     names = ("product_sk", "category_sk")
     before = fact.withColumnsRenamed({name: f"old_{name}" for name in names})
@@ -114,12 +116,15 @@ def resolve_unknown_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(before, products, "product_id").withColumns(repaired)
 
 
-def rekey_customers(fact: DataFrame, owners: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Look up the customer version of some rows of a stored fact again. The others pass through.
+def rekey_customers(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Look up the customer version of stored rows again, under their ``survivor_id`` if any.
 
-    ``owners`` lists each affected ``customer_sk`` with the ``customer_id`` that now owns its rows.
+    Their former key is added as ``old_customer_sk``.
     """
-    affected = lookup(fact, owners, "customer_sk", "inner").drop("customer_sk")
-    dated = affected.withColumn("_date", key_date(F.col("date_sk")))
-    rekeyed = with_customer_and_date_keys(dated, dim_customer, "_date").select(*fact.columns)
-    return rekeyed.unionByName(lookup(fact, owners, "customer_sk", "anti"))
+    owned = (
+        rows.withColumnRenamed("customer_sk", "old_customer_sk")
+        .withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+        .withColumn("_date", key_date(F.col("date_sk")))
+    )
+    rekeyed = with_customer_and_date_keys(owned, dim_customer, "_date")
+    return rekeyed.select(*rows.drop("survivor_id").columns, "old_customer_sk")

@@ -5,13 +5,19 @@ Every window here runs after the rows were reduced to one per member and day, so
 bounds it however many rows one member has.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import deduplicate, newest
-from starmart.operators.dimensions import next_key, with_unknown_member
+from starmart.operators.dimensions import (
+    fill_missing_keys,
+    known_members,
+    next_key,
+    with_unknown_member,
+)
 from starmart.operators.frames import spread_rows, union_all
 from starmart.operators.ordering import assign_surrogate_keys
 from starmart.schemas import BEGINNING_OF_TIME, Dimension
@@ -19,6 +25,7 @@ from starmart.scratch import checkpoint
 
 # Stands for a null valid_to where dates are handled as day numbers.
 _OPEN_END = 2**31 - 1
+_OLDEST_CHANGE = -(2**63)
 
 
 def is_valid_on(day: date | None) -> Column:
@@ -107,10 +114,24 @@ def compare_members(dim: DataFrame, members: DataFrame, dimension: Dimension) ->
 
 def member_states(members: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """Each member's states: its extract row, with no ``effective_date``, and one change per day."""
-    key = dimension.natural_key
-    columns = [key, *dimension.attributes, "src_seq"]
-    daily = newest(changes.select(*columns, "effective_date"), [key, "effective_date"])
-    return union_all([members.select(*columns), daily])
+    columns = [dimension.natural_key, *dimension.attributes, "src_seq"]
+    return union_all([members.select(*columns), merge_states([changes], dimension)])
+
+
+def merge_states(tables: Iterable[DataFrame], dimension: Dimension) -> DataFrame:
+    """The newest state of each member and ``effective_date`` in any of the tables."""
+    keys = [dimension.natural_key, "effective_date"]
+    return newest(union_all(tables).select(*keys, *dimension.attributes, "src_seq"), keys)
+
+
+def versions_to_states(dim: DataFrame, dimension: Dimension) -> DataFrame:
+    """The states that a history shows. Any state of the same day from a source is newer."""
+    return known_members(dim, dimension).select(
+        dimension.natural_key,
+        F.nullif("valid_from", F.lit(BEGINNING_OF_TIME)).alias("effective_date"),
+        *dimension.attributes,
+        (F.abs(dimension.surrogate_key) + _OLDEST_CHANGE).alias("src_seq"),
+    )
 
 
 def states_to_versions(states: DataFrame, dimension: Dimension) -> DataFrame:
@@ -145,34 +166,25 @@ def attribute_changes(states: DataFrame, dimension: Dimension) -> DataFrame:
     return spread_rows(later_states, rows).where(~F.equal_null("old_value", "new_value"))
 
 
-def replay_history(members: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """Build a whole history from a first extract and a change feed, in one pass.
+def replay_history(states: DataFrame, dimension: Dimension) -> DataFrame:
+    """Build a whole history from the states of its members, in one pass.
 
     Keys are those that loading the extract and then merging the feed day by day would have given.
     """
-    versions = states_to_versions(member_states(members, changes, dimension), dimension)
     keyed = assign_surrogate_keys(
-        versions, ["effective_date", dimension.natural_key], dimension.surrogate_key
+        states_to_versions(states, dimension),
+        ["effective_date", dimension.natural_key],
+        dimension.surrogate_key,
     )
     return with_unknown_member(keyed.select(*dimension.schema.names), dimension)
 
 
-def merge_members(dim: DataFrame, merges: DataFrame, dimension: Dimension) -> DataFrame:
-    """Fold the histories of the members in ``merges`` into that of their ``survivor_id``.
-
-    The merged history starts with the survivor's first version and takes every later change of any
-    of its members; on the same day the survivor's own wins. Versions that remain keep their keys.
-    """
-    key = dimension.natural_key
-    change_date = F.nullif("valid_from", F.lit(BEGINNING_OF_TIME))
-    states = (
-        dim.join(merges, key, "left")
-        .withColumns({key: F.coalesce("survivor_id", key), "effective_date": change_date})
-        .where("survivor_id IS NULL OR effective_date IS NOT NULL")
-    )
-    precedence = [F.isnotnull("survivor_id"), F.desc(dimension.surrogate_key)]
-    daily = deduplicate(states, [key, "effective_date"], precedence)
-    return states_to_versions(daily, dimension).select(*dimension.schema.names)
+def restate_history(dim: DataFrame, states: DataFrame, dimension: Dimension) -> DataFrame:
+    """Build a history anew from states. A version that starts as one of ``dim`` keeps its key."""
+    sk, version = dimension.surrogate_key, [dimension.natural_key, "valid_from"]
+    versions = states_to_versions(states, dimension).join(dim.select(sk, *version), version, "left")
+    keyed = fill_missing_keys(checkpoint(versions), sk, version, next_key(dim, dimension))
+    return with_unknown_member(keyed.select(*dimension.schema.names), dimension)
 
 
 def repair_history(dim: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ HEAVY_TASK_BYTES = 4 * 2**20
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the planner's size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _planned_bytes(df) <= threshold
+    return planned_bytes(df) <= threshold
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -22,8 +22,9 @@ def shuffle_partitions(df: DataFrame) -> int:
 def heavy_partitions(stored: DataFrame) -> int:
     """Partitions for heavy work on a stored table, which adaptive execution would merge too far."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return min(shuffle_partitions(stored), max(cores, _planned_bytes(stored) // HEAVY_TASK_BYTES))
+    return min(shuffle_partitions(stored), max(cores, planned_bytes(stored) // HEAVY_TASK_BYTES))
 
 
-def _planned_bytes(df: DataFrame) -> int:
+def planned_bytes(df: DataFrame) -> int:
+    """The planner's size of ``df``, which for a stored table is that of its files."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,17 +1,27 @@
-"""Batches: the rows that reached the warehouse between two moments.
+"""Batches: the rows of some feeds that a job has not loaded yet.
 
-A job publishes the end of each finished batch together with its rows. Its next run starts there, so
-neither a restart nor other cut-offs can lose or double a row.
+A job keeps a progress table for each of its feeds: per day of arrival, how many rows it has loaded
+and when the last of them was received. A row is new if it was received after that on its day. One
+feed may therefore lag behind another, and days may be delivered in any order, even from the future.
+Progress is published together with the rows, so a restart neither loses nor doubles any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from starmart.operators.frames import union_all
+from starmart.errors import ConflictError
+from starmart.schemas import FEED_PROGRESS
+from starmart.session import side_by_side
+from starmart.sources.layer import Layer, TableFiles, empty_table
+from starmart.sources.merging import append_rows
 
 BACKFILL_CUTOFFS = (date(2024, 6, 1), date(2025, 6, 1))
 
@@ -21,31 +31,122 @@ def received_before(moment: date | str) -> Column:
     return F.col("received_at") < F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def progress_table(job: str, feed: str) -> str:
+    """The table in which a job records what it has loaded of a feed."""
+    return f"{job}_{feed}_progress"
+
+
+def progress_of(rows: DataFrame) -> DataFrame:
+    """The progress of a job that has loaded all these rows."""
+    return rows.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("*").alias("row_count"), F.max("received_at").alias("last_received_at")
+    )
+
+
 @dataclass(frozen=True)
 class Batch:
-    """The rows received from ``start``, if there is one, up to but not including ``end``."""
+    """For each feed the batch's ``rows``, those ``loaded_before`` it, and the progress it makes."""
 
+    job: str
     number: int
-    start: str | None
-    end: str
+    rows: Mapping[str, DataFrame]
+    loaded_before: Mapping[str, DataFrame]
+    progress: Mapping[str, DataFrame]
+
+    def is_loaded(self, layer: Layer) -> bool:
+        """Whether the layer already has this batch."""
+        highest, skipped = finished_batches(layer, self.job)
+        return self.number <= highest and self.number not in skipped
 
-    def of(self, table: DataFrame) -> DataFrame:
-        """The batch's rows of a table."""
-        rows = table.where(received_before(self.end))
-        return rows.where(~received_before(self.start)) if self.start else rows
+    def progress_writes(self, layer: Layer) -> dict[str, Callable[[], TableFiles]]:
+        """The writes to publish together with the batch's rows."""
+        tables = {progress_table(self.job, feed): rows for feed, rows in self.progress.items()}
+        return {name: partial(append_rows, layer, name, rows) for name, rows in tables.items()}
+
+    def notes(self, layer: Layer) -> dict:
+        """The notes to publish with them."""
+        highest, skipped = finished_batches(layer, self.job)
+        waiting = {*skipped, *range(highest + 1, self.number)} - {self.number}
+        return finished_note(self.job, max(highest, self.number), sorted(waiting))
+
+
+def finished_note(job: str, highest: int, skipped: Sequence[int] = ()) -> dict:
+    """The note that a job has loaded its batches up to ``highest``, but for those ``skipped``."""
+    return {f"{job}_batches": [highest, list(skipped)]}
 
 
 def pending_batches(
-    finished: Sequence[str], cutoffs: Sequence[date], *tables: DataFrame
+    layer: Layer, job: str, feeds: Mapping[str, DataFrame], cutoffs: Sequence[date] = ()
 ) -> list[Batch]:
-    """Cut the rows that follow the ``finished`` batches, given by their ends, at ``cutoffs``.
+    """Cut the rows that a job has yet to load at those ``cutoffs`` that it has not passed.
 
-    The last batch ends just after the newest row. A job that has never run gets at least one.
+    A job that has never run gets at least one batch. Raises ConflictError if rows have turned up
+    in, or gone from, a stretch of time that is loaded, since nothing tells which rows these are.
     """
-    arrivals = union_all(table.select("received_at") for table in tables)
-    newest = arrivals.selectExpr("CAST(max(received_at) + INTERVAL 1 MICROSECOND AS string)")
-    last = newest.first()[0] or date.min.isoformat()
-    start = max(finished, default=None)
-    ends = [end for end in sorted({*map(str, cutoffs), last}) if (start or "") < end <= last]
-    bounds = enumerate(zip([start, *ends], ends), start=len(finished) + 1)
-    return [Batch(number, *between) for number, between in bounds]
+    surveys = {name: partial(_survey, layer, job, name, rows) for name, rows in feeds.items()}
+    spans = side_by_side(layer.spark, surveys)
+    highest, _ = finished_batches(layer, job)
+    new_days, old_days = (
+        [span.day for own in spans.values() for span in own if span.is_new == is_new]
+        for is_new in (True, False)
+    )
+    if highest and not new_days:
+        return []
+    passed, newest = max(old_days, default=date.min), max(new_days, default=date.min)
+    cuts = sorted({cutoff for cutoff in cutoffs if passed < cutoff <= newest})
+
+    def place(span: Row) -> int:
+        return sum(span.day >= cut for cut in cuts) if span.is_new else -1
+
+    def batch(at: int) -> Batch:
+        rows, before, progress = {}, {}, {}
+        for name, feed in feeds.items():
+            rows[name] = feed.where(_during(spans[name], lambda span: place(span) == at))
+            before[name] = feed.where(_during(spans[name], lambda span: place(span) < at))
+            own = [span.asDict() for span in spans[name] if place(span) == at]
+            days = pa.Table.from_pylist(own, to_arrow_schema(FEED_PROGRESS))
+            progress[name] = layer.spark.createDataFrame(days, FEED_PROGRESS).coalesce(1)
+        return Batch(job, highest + 1 + at, rows, before, progress)
+
+    return [batch(at) for at in range(len(cuts) + 1)]
+
+
+def finished_batches(layer: Layer, job: str) -> tuple[int, list[int]]:
+    """The highest batch that a job has loaded, and the lower ones that it has not."""
+    return layer.notes.get(f"{job}_batches", (0, []))
+
+
+def _survey(layer: Layer, job: str, name: str, feed: DataFrame) -> list[Row]:
+    """A feed's spans in order of time. Each day has at most a loaded one and a new one."""
+    table = progress_table(job, name)
+    recorded = layer.read(table) if table in layer else empty_table(layer.spark, FEED_PROGRESS)
+    marks = recorded.groupBy("day").agg(
+        F.max("row_count").alias("loaded"), F.max("last_received_at").alias("mark")
+    )
+    spans = (
+        feed.select("received_at", F.to_date("received_at").alias("day"))
+        .join(F.broadcast(marks), "day", "left")
+        .groupBy("day", "loaded", F.expr("(received_at <= mark) IS NOT TRUE AS is_new"))
+        .agg(
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.count("*").alias("size"),
+        )
+        .withColumn("row_count", F.col("size") + F.zeroifnull("loaded"))
+        .collect()
+    )
+    for span in spans:
+        if not span.is_new and span.size != span.loaded:
+            raise ConflictError(
+                f"{name} has {span.size} rows in the part of {span.day} of which {span.loaded} "
+                f"were loaded; {layer.root} needs a full load"
+            )
+    return sorted(spans, key=lambda span: span.first_received_at)
+
+
+def _during(spans: Sequence[Row], wanted: Callable[[Row], bool]) -> str:
+    """A condition for the rows of some spans, as few ranges of time that reach the scan."""
+    runs = (list(run) for is_wanted, run in groupby(spans, wanted) if is_wanted)
+    between = "received_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+    ranges = (between.format(run[0].first_received_at, run[-1].last_received_at) for run in runs)
+    return " OR ".join(ranges) or "false"

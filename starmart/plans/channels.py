@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import line_total
 from starmart.operators.cleaning import conform, split_rejects
-from starmart.operators.dimensions import build_dim_time, keyed_dates
 from starmart.operators.facts import build_fact_payments, product_keys, with_date_keys
 from starmart.operators.joins import lookup
 from starmart.plans.cleaning import BRANCH_COLUMNS
-from starmart.plans.mart import MartLoad
+from starmart.plans.mart import MartLoad, open_mart
 from starmart.rules import LINE_RULES, rejects_table
 from starmart.schemas import DATED_ORDER_LINE, FACT_SALES, PAYMENT_EXPORT, UNKNOWN_KEY
 from starmart.scratch import materialize
 from starmart.sources.extracts import Source
-from starmart.sources.layer import open_layer
 from starmart.sources.payment_files import QUARANTINE_TABLE, parse_payment_lines
 
 # Typed by hand, a quantity and a price can each fit their type while their product does not.
@@ -31,7 +29,7 @@ def load_branch_sales(spark: SparkSession, source: Source, target: str | None =
     The branch resends lines under a new row id, so lines with equal values count once. It names no
     customers. Lines that are no sales are stored with their raw text and a reason.
     """
-    load = MartLoad(source, open_layer(spark, target))
+    load = MartLoad(source, open_mart(spark, target))
     dims = load.ensure_dimensions(["dim_product", "dim_category"])
     raw = load.clean.raw("branch_line")
     typed = materialize(conform(raw, DATED_ORDER_LINE, BRANCH_COLUMNS, keep=raw.columns))
@@ -54,7 +52,7 @@ def load_till_payments(spark: SparkSession, source: Source, target: str | None =
     Exports overlap, so lines with equal values count once. Unusable lines are quarantined with
     their raw text and the name of their file.
     """
-    load = MartLoad(source, open_layer(spark, target))
+    load = MartLoad(source, open_mart(spark, target))
     dims = load.ensure_dimensions(["dim_customer"])
     parsed = materialize(parse_payment_lines(load.clean.raw("payment_csv")))
     is_loaded = F.col("status") == "loaded"
@@ -67,7 +65,5 @@ def load_till_payments(spark: SparkSession, source: Source, target: str | None =
 def _publish_fact(load: MartLoad, name: str, fact: DataFrame) -> DataFrame:
     """Publish the fact together with a time dimension that has gained its days."""
     load.add({name: load.mart.write(name, fact, partition_by="year")})
-    draft = load.preview()
-    dates = keyed_dates(draft.read(table) for table in (name, "dim_time") if table in draft)
-    load.add(draft.write_all({"dim_time": build_dim_time(dates)}))
-    return load.publish().read(name)
+    load.add_days()
+    return load.publish().read(name).drop("customer_id")

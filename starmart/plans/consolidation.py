@@ -1,23 +1,21 @@
 """Merging duplicate customers in a stored mart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import or_zero
-from starmart.operators.facts import rekey_customers
 from starmart.operators.frames import union_all
-from starmart.operators.history import merge_members, replay_history
+from starmart.operators.history import merge_states
 from starmart.operators.joins import lookup
-from starmart.plans.mart import MartLoad
+from starmart.plans.etl import ensure_mart
+from starmart.plans.mart import customer_states
+from starmart.plans.restatement import restate
 from starmart.quality.duplicates import group_customers
 from starmart.rules import MERGES, CleanSource
-from starmart.schemas import CUSTOMER, FACT_TABLES, SIDE_FACTS
+from starmart.schemas import CUSTOMER, FACT_TABLES
 from starmart.scratch import materialize
-from starmart.session import side_by_side
 from starmart.sources.extracts import Source
-from starmart.sources.layer import Layer, TableFiles, open_layer
+from starmart.sources.layer import Layer
 
 
 def consolidate_customers(
@@ -26,55 +24,30 @@ def consolidate_customers(
     """Merge each group of duplicate customers into its lowest id, and re-key both facts to it.
 
     A target without a mart first gets one with the full customer history. Returns the resulting
-    customer versions, each with the number of ``merged_ids`` that its customer has absorbed and
-    the sales and payments now under its key.
+    customer versions, each with the sales and payments now under its key. Safe to repeat.
     """
-    mart = open_layer(spark, target)
-    raw_customers = CleanSource.for_mart(source, mart).raw("src_customer")
-    steps = {"groups": partial(group_customers, raw_customers)}
-    if not mart.is_loaded("dim_customer"):
-        steps["mart"] = partial(load_mart_with_history, source, mart)
-    groups = side_by_side(spark, steps)["groups"]
-    merges = groups.where("customer_id != group_id").withColumnRenamed("group_id", "survivor_id")
-    merge_customers(mart, merges)
+    mart = ensure_mart(spark, source, target, change_feed=True)
+    groups = group_customers(CleanSource.for_mart(source, mart).raw("src_customer"))
+    merges = groups.where("customer_id != group_id")
+    merge_customers(mart, merges.selectExpr("customer_id", "group_id AS survivor_id"))
     return _describe_versions(mart)
 
 
-def load_mart_with_history(source: Source, mart: Layer) -> Layer:
-    """First load of a mart whose facts follow the history in the customer change feed."""
-    load = MartLoad(source, mart)
-    history = replay_history(load.clean.customers, load.clean.customer_changes, CUSTOMER)
-    load.add(mart.write_all({"dim_customer": history}))
-    load.load_dimensions()
-    load.load_facts()
-    return load.publish()
-
-
 def merge_customers(mart: Layer, merges: DataFrame) -> None:
     """Merge each ``customer_id`` into its ``survivor_id``, in the dimension and in every fact.
 
-    The merges are published with those tables, and later loads of the mart follow them.
+    The survivor keeps its own first state and takes over the dated changes of all members; of those
+    on one day the newest counts. The merges are published too, and later loads follow them.
     """
     merges = materialize(merges)
-    if merges.isEmpty() and MERGES in mart:
+    if merges.isEmpty():
         return
-    stored = mart.read("dim_customer")
-    dim = materialize(merge_members(stored, merges, CUSTOMER))
-    survivors = merges.selectExpr("survivor_id AS customer_id", "survivor_id").distinct()
-    owners = materialize(
-        stored.join(merges.unionByName(survivors), "customer_id").selectExpr(
-            "customer_sk", "survivor_id AS customer_id"
-        )
+    states = (
+        lookup(customer_states(mart), merges, "customer_id")
+        .where("survivor_id IS NULL OR effective_date IS NOT NULL")
+        .withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
     )
-
-    def rewrite(fact: str) -> TableFiles:
-        return mart.write(fact, rekey_customers(mart.read(fact), owners, dim), "year")
-
-    keyed_tables = (*FACT_TABLES, *SIDE_FACTS, "order_keys")
-    writes = {name: partial(rewrite, name) for name in keyed_tables if name in mart}
-    writes["dim_customer"] = partial(mart.write, "dim_customer", dim)
-    writes[MERGES] = partial(mart.write, MERGES, _all_merges(mart, merges))
-    mart.publish(side_by_side(mart.spark, writes))
+    restate(mart, merge_states([states], CUSTOMER), merges, **{MERGES: _all_merges(mart, merges)})
 
 
 def _all_merges(mart: Layer, merges: DataFrame) -> DataFrame:
@@ -95,11 +68,9 @@ def _describe_versions(mart: Layer) -> DataFrame:
         F.count("amount").alias("payment_count"),
         F.sum("amount").alias("paid"),
     )
-    absorbed = mart.read(MERGES).groupBy("survivor_id").count().toDF("customer_id", "merged_ids")
     return (
         mart.read("dim_customer")
-        .join(absorbed, "customer_id", "left")
         .join(totals, "customer_sk", "left")
-        .fillna(0, subset=["merged_ids", "line_count", "payment_count"])
+        .fillna(0, subset=["line_count", "payment_count"])
         .withColumns({name: or_zero(name) for name in ("revenue", "paid")})
     )

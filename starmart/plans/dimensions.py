@@ -8,32 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.dimensions import build_dim_time, upsert_dimension
 from starmart.operators.frames import union_all
-from starmart.plans.mart import MartLoad
+from starmart.plans.mart import MartLoad, open_mart
 from starmart.rules import CleanSource, clean_members
 from starmart.schemas import CATEGORY, PRODUCT, SRC_PRODUCT, Dimension
 from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source, extract_table
-from starmart.sources.layer import Layer, empty_table, open_layer
+from starmart.sources.layer import Layer, empty_table
 
 
 def load_dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the customers: cleaned, one row each, keyed in id order and ready to take history."""
-    return _load(source, open_layer(spark, target), "dim_customer")
+    return _load(source, open_mart(spark, target), "dim_customer")
 
 
 def load_dim_product(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the products: code, name, supplier, category and list price, keyed in code order."""
-    return _load(source, open_layer(spark, target), "dim_product")
+    return _load(source, open_mart(spark, target), "dim_product")
 
 
 def load_dim_category(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the categories under their tidied text ids, including those that have no products."""
-    return _load(source, open_layer(spark, target), "dim_category")
+    return _load(source, open_mart(spark, target), "dim_category")
 
 
 def load_dim_time(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the days on which an order was placed or a payment made."""
-    return _load(source, open_layer(spark, target), "dim_time")
+    return _load(source, open_mart(spark, target), "dim_time")
 
 
 def dense_calendar(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +81,7 @@ def _load(source: Source, mart: Layer, name: str) -> DataFrame:
 def _with_dimension(
     spark: SparkSession, source: Source, target: str | None, dimension: Dimension
 ) -> Layer:
-    mart = open_layer(spark, target)
+    mart = open_mart(spark, target)
     if not mart.is_loaded(dimension.table):
         _load(source, mart, dimension.table)
     return mart

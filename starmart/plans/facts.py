@@ -1,39 +1,39 @@
 """Jobs that load one fact with the dimensions that it needs, or repair its keys afterwards."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.dimensions import upsert_dimension
 from starmart.operators.facts import product_keys, resolve_unknown_products
-from starmart.operators.frames import require_columns
 from starmart.operators.ordering import assign_surrogate_keys
-from starmart.plans.mart import MartLoad, read_dimensions
-from starmart.schemas import UNKNOWN_KEY
-from starmart.scratch import checkpoint, scratch_path
+from starmart.plans.mart import SALES_DIMENSIONS, MartLoad, open_mart, read_dimensions
+from starmart.plans.validation import publish_checked
+from starmart.rules import clean_members
+from starmart.schemas import CATEGORY, FACT_TABLES, PRODUCT, UNKNOWN_KEY, Dimension
+from starmart.scratch import checkpoint
+from starmart.session import side_by_side
 from starmart.sources.extracts import Source, extract_table
-from starmart.sources.layer import Layer, open_layer
-from starmart.sources.merging import partitions_of
+from starmart.sources.layer import Layer, TableFiles
+from starmart.sources.merging import files_of, replace_files, with_file
 
-SALES_DIMENSIONS = ("dim_customer", "dim_product", "dim_category")
 
+def load_fact_sales(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Store one row per accepted order line by year, and the rejected lines with their reason.
 
-def load_fact_sales(
-    spark: SparkSession, source: Source, target: str | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Store one row per accepted order line by year, and the rejected lines with their reason."""
-    load = MartLoad(source, open_layer(spark, target))
-    load.load_dimensions(SALES_DIMENSIONS)
-    load.load_facts(["fact_sales"], keep)
-    return load.publish().read("fact_sales")
+    Dimensions that the target has are left as they are. Those that it lacks are loaded first.
+    """
+    return _load_fact(source, open_mart(spark, target), "fact_sales", SALES_DIMENSIONS)
 
 
 def load_fact_payments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store one row per accepted payment by year, and the rejected payments with their reason."""
-    load = MartLoad(source, open_layer(spark, target))
-    load.load_dimensions(["dim_customer"])
-    load.load_facts(["fact_payments"])
-    return load.publish().read("fact_payments")
+    """Store one row per accepted payment by year, and the rejected payments with their reason.
+
+    The target's customers are left as they are. If it has none, they are loaded first.
+    """
+    return _load_fact(source, open_mart(spark, target), "fact_payments", ["dim_customer"])
 
 
 def number_order_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,43 +43,43 @@ def number_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     return assign_surrogate_keys(pairs, natural_key, "line_sk")
 
 
-def rekey_unknown_sales(mart: Layer) -> DataFrame:
-    """Move stored sales off the unknown product and category where the dimensions now allow it.
+def absorb_late_members(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Merge the later product and category extracts, and re-key the sales that waited for them.
 
-    The fact must have been loaded with ``product_id``. Only years with such sales are rewritten.
-    Returns the rows that changed, with their old and new keys.
+    Only files with such sales are rewritten, and all is published together if its checks pass. A
+    target without the fact first gets it. Returns the rows that changed, with old and new keys.
     """
-    products = product_keys(read_dimensions(mart))
-    fact = mart.read("fact_sales")
-    waiting = fact.where(f"product_sk = {UNKNOWN_KEY} OR category_sk = {UNKNOWN_KEY}")
+    mart = open_mart(spark, target)
+    if "fact_sales" not in mart:
+        _load_fact(source, mart, "fact_sales", SALES_DIMENSIONS)
+
+    def merge(dimension: Dimension, extract: str) -> TableFiles:
+        members = clean_members(extract_table(spark, source, extract), dimension)
+        merged = upsert_dimension(mart.read(dimension.table), members, dimension)
+        return mart.rewrite(dimension.table, merged)
+
+    later = ((PRODUCT, "product_update"), (CATEGORY, "category_update"))
+    tables = side_by_side(spark, {d.table: partial(merge, d, extract) for d, extract in later})
+    products = product_keys(read_dimensions(mart.preview(tables)))
+
     old_keys, keys = ["old_product_sk", "old_category_sk"], ["product_sk", "category_sk"]
+    fact = with_file(mart.scan("fact_sales"))
+    waiting = fact.where(f"product_sk = {UNKNOWN_KEY} OR category_sk = {UNKNOWN_KEY}")
     changed = checkpoint(
         resolve_unknown_products(waiting, products).where(F.array(*old_keys) != F.array(*keys))
     )
-    years = partitions_of(changed, "year")
-    if years:
-        repaired = resolve_unknown_products(mart.read("fact_sales", years), products)
-        mart.publish({"fact_sales": mart.append("fact_sales", repaired, replacing=years)})
+    stale = files_of(changed)
+    repaired = resolve_unknown_products(mart.scan("fact_sales", stale), products)
+    tables["fact_sales"] = replace_files(mart, "fact_sales", repaired, stale)
+    publish_checked(mart, tables)
     return changed.select("order_id", "line_number", "product_id", "line_total", *old_keys, *keys)
 
 
-def absorb_late_members(
-    spark: SparkSession, source: Source, target: str | None = None
-) -> DataFrame:
-    """Merge the later product and category extracts, and re-key the sales that waited for them.
-
-    The fact must have been loaded with ``keep=["product_id"]``; a target without one first gets it.
-    Returns the fact rows whose keys changed.
-    """
-    target = target or scratch_path(spark, "layer")
-    if not Layer(spark, target).is_loaded("fact_sales"):
-        load_fact_sales(spark, source, target, keep=["product_id"])
-    mart = Layer(spark, target)
-    require_columns(mart.read("fact_sales"), ["product_id"], "fact_sales")
-    later = {
-        "src_product": extract_table(spark, source, "product_update"),
-        "src_category": extract_table(spark, source, "category_update"),
-    }
-    load = MartLoad(later, mart)
-    load.load_dimensions(["dim_product", "dim_category"])
-    return rekey_unknown_sales(load.publish())
+def _load_fact(source: Source, mart: Layer, name: str, dimensions: Sequence[str]) -> DataFrame:
+    load = MartLoad(source, mart)
+    load.ensure_dimensions(dimensions)
+    load.load_facts([name])
+    load.add_days()
+    return load.publish().read(name).select(*FACT_TABLES[name].names)

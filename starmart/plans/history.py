@@ -13,9 +13,9 @@ from starmart.operators.history import (
     is_valid_on,
     member_states,
     repair_history,
-    replay_history,
     resolve_overlaps,
 )
+from starmart.plans.mart import MartLoad, open_mart
 from starmart.rules import CleanSource
 from starmart.schemas import CUSTOMER
 from starmart.scratch import checkpoint, materialize
@@ -50,10 +50,14 @@ def merge_customer_history(
 def replay_customer_history(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the whole customer history from the first extract and the change feed."""
-    clean = CleanSource(spark, source)
-    history = replay_history(clean.customers, clean.customer_changes, CUSTOMER)
-    return open_layer(spark, target).save("dim_customer", history)
+    """Rebuild the whole customer history from the first extract and the change feed.
+
+    Versions that the target already has keep their keys. Stored facts are not moved to the new
+    versions; ``restate_customer_history`` does both.
+    """
+    load = MartLoad(source, open_mart(spark, target), change_feed=True)
+    load.load_dimensions(["dim_customer"])
+    return load.publish().read("dim_customer")
 
 
 def customer_change_log(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,7 +102,7 @@ def order_versions(spark: SparkSession, source: Source) -> DataFrame:
     clean = CleanSource(spark, source)
     timeline = materialize(resolve_overlaps(clean.raw("stored_customer_dim"), CUSTOMER))
     return lookup_key_as_of(
-        clean.headers,
+        clean.headers.drop("src_seq"),
         timeline,
         on="customer_id",
         date="order_date",

@@ -1,67 +1,61 @@
-"""Keeping the sales fact up to date batch by batch, without rebuilding it.
+"""Keeping the facts of a mart up to date batch by batch, without rebuilding them.
 
-Beside the fact lies ``order_keys``: each order's newest change number with its customer and date
-keys. It keys lines whose header came in an earlier batch, and tells a correction from a straggler.
+Beside the sales fact lies ``order_keys``: each order's newest change number with its customer and
+date keys. It keys lines whose header came earlier, and tells a correction from a straggler.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import ConflictError
 from starmart.operators.cleaning import split_rejects
-from starmart.operators.facts import key_sales, product_keys, with_customer_and_date_keys
+from starmart.operators.facts import build_fact_payments, build_fact_sales, key_orders
 from starmart.operators.joins import lookup
-from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches
-from starmart.plans.facts import SALES_DIMENSIONS
-from starmart.plans.mart import MartLoad, read_dimensions
-from starmart.rules import LINE_RULES, newest_headers, rejects_table
-from starmart.schemas import BATCHED_FACT_SALES, ORDER_KEYS
+from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches, progress_table
+from starmart.plans.mart import (
+    FACT_FEEDS,
+    MART_JOB,
+    SALES_DIMENSIONS,
+    MartLoad,
+    create_facts,
+    open_mart,
+    read_dimensions,
+    with_new_days,
+)
+from starmart.plans.validation import publish_checked
+from starmart.rules import TRANSACTION_RULES, newest_headers, rejects_table
+from starmart.schemas import FACT_SALES, FACT_TABLES, ORDER_KEYS
 from starmart.scratch import materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
-from starmart.sources.layer import Layer, TableFiles, create_layer, open_layer
+from starmart.sources.layer import Layer, TableFiles
 from starmart.sources.merging import (
     Partitions,
     append_rows,
+    files_of,
     mentioned_in,
-    partitions_of,
+    replace_files,
     replace_rows,
+    with_file,
 )
 
-_FROM_HEADER = ("customer_sk", "date_sk", "year")
+_FROM_HEADER = ("customer_id", "customer_sk", "date_sk", "year")
 
 
-def load_sales_batch(mart: Layer, batch: Batch, headers: DataFrame, lines: DataFrame) -> None:
-    """Merge one batch of the raw headers and lines into the mart's sales fact.
+def update_mart(
+    spark: SparkSession, source: Source, target: str | None = None, cutoffs: Sequence[date] = ()
+) -> DataFrame:
+    """Merge the headers, lines and payments that the mart has not seen into both of its facts.
 
-    New lines are added as new files. A year is rewritten only if it holds lines whose header the
-    batch delivers or corrects. Loading a batch again does nothing.
+    Run it as often as rows arrive, between two runs of the whole job or instead of them. The rows
+    are loaded in batches that end at the ``cutoffs``. Returns the checks of the last batch.
     """
-    finished = mart.notes.get("sales_batches", [])
-    if batch.end in finished:
-        return
-    schemas = {"fact_sales": BATCHED_FACT_SALES, "order_keys": ORDER_KEYS}
-    create_layer(mart, schemas, partition_by="year")
-    if "last_batch" not in mart.schema("fact_sales").names:
-        raise ConflictError(f"the sales fact in {mart.root} is loaded whole and takes no batches")
-
-    changed = materialize(_changed_orders(mart, batch.of(headers)))
-    origins = changed.select("old_year", "is_correction").distinct().collect()
-    old_years = {year for year, _ in origins}
-    corrected_years = {year for year, is_correction in origins if is_correction}
-    accepted, rejected = split_rejects(batch.of(lines), LINE_RULES)
-    quarantine = rejects_table("order_line")
-    writes = {
-        "fact_sales": lambda: _merge_fact(mart, batch.number, accepted, changed, old_years),
-        "order_keys": lambda: replace_rows(
-            mart, "order_keys", changed, ["order_id"], corrected_years
-        ),
-        quarantine: lambda: append_rows(mart, quarantine, rejected),
-    }
-    mart.publish(side_by_side(mart.spark, writes), sales_batches=[*finished, batch.end])
+    mart = _catch_up(source, open_mart(spark, target), FACT_TABLES, cutoffs)
+    return mart.read("validation_report")
 
 
 def update_fact_sales(
@@ -70,55 +64,96 @@ def update_fact_sales(
     target: str | None = None,
     cutoffs: Sequence[date] = BACKFILL_CUTOFFS,
 ) -> DataFrame:
-    """Merge the headers and lines received since the last run into the sales fact.
+    """Merge the headers and lines that the mart has not seen into the sales fact.
 
     They are loaded in batches that end at the ``cutoffs``, after any dimension that the target
     lacks. Returns the stored fact, whose ``last_batch`` is the batch that last changed each row.
     """
-    mart = open_layer(spark, target)
+    mart = _catch_up(source, open_mart(spark, target), ["fact_sales"], cutoffs)
+    return mart.read("fact_sales").select(*FACT_SALES.names, "last_batch")
+
+
+def load_batch(mart: Layer, batch: Batch) -> None:
+    """Merge one batch into the facts and the time dimension, and publish it if its checks pass.
+
+    New rows are added as new files. A stored file is rewritten only if it holds lines whose header
+    the batch delivers or corrects. Loading a batch again does nothing.
+    """
+    if batch.is_loaded(mart):
+        return
+    writes, accepted = batch.progress_writes(mart), {}
+    for feed, rows in batch.rows.items():
+        accepted[feed], rejected = split_rejects(rows, TRANSACTION_RULES[feed])
+        writes[rejects_table(feed)] = partial(append_rows, mart, rejects_table(feed), rejected)
+    if "order_line" in accepted:
+        headers, lines = accepted["order_header"], accepted["order_line"]
+        writes |= _sales_writes(mart, batch.number, headers, lines)
+    if "payment" in accepted:
+        payments = build_fact_payments(accepted["payment"], read_dimensions(mart))
+        writes["fact_payments"] = partial(append_rows, mart, "fact_payments", payments)
+    tables = with_new_days(mart, side_by_side(mart.spark, writes))
+    publish_checked(mart, tables, batch.rows, **batch.notes(mart))
+
+
+def _catch_up(
+    source: Source, mart: Layer, facts: Collection[str], cutoffs: Sequence[date]
+) -> Layer:
     load = MartLoad(source, mart)
-    missing = [name for name in SALES_DIMENSIONS if not mart.is_loaded(name)]
-    if missing:
-        load.load_dimensions(missing)
+    if not all(map(mart.is_loaded, SALES_DIMENSIONS)):
+        load.ensure_dimensions(SALES_DIMENSIONS)
         load.publish()
-    headers, lines = load.clean.raw("order_header"), load.clean.raw("order_line")
-    for batch in pending_batches(mart.notes.get("sales_batches", []), cutoffs, headers, lines):
-        load_sales_batch(mart, batch, headers, lines)
-    return mart.read("fact_sales")
+    for fact in facts:
+        if mart.is_loaded(fact) and progress_table(MART_JOB, FACT_FEEDS[fact][0]) not in mart:
+            raise ConflictError(f"{mart.root} has no record of what {fact} holds; load it anew")
+    feeds = {feed: load.clean.raw(feed) for fact in facts for feed in FACT_FEEDS[fact]}
+    for batch in pending_batches(create_facts(mart, facts), MART_JOB, feeds, cutoffs):
+        load_batch(mart, batch)
+    return mart
+
+
+def _sales_writes(
+    mart: Layer, number: int, headers: DataFrame, lines: DataFrame
+) -> dict[str, Callable[[], TableFiles]]:
+    changed = materialize(_changed_orders(mart, headers))
+    origins = changed.select("old_year", "file").distinct().collect()
+    old_years, stale = {year for year, _ in origins}, {file for _, file in origins if file}
+    changed = changed.select(*ORDER_KEYS.names)
+    return {
+        "fact_sales": partial(_merge_sales, mart, number, lines, changed, old_years),
+        "order_keys": partial(replace_rows, mart, "order_keys", changed, ["order_id"], stale),
+    }
 
 
 def _changed_orders(mart: Layer, headers: DataFrame) -> DataFrame:
     """Key the orders that are new or corrected. ``old_year`` is where their lines lie so far."""
-    stored = mentioned_in(headers, mart.read("order_keys"), "order_id").select(
-        "order_id", F.col("src_seq").alias("old_seq"), F.col("year").alias("old_year")
+    stored = mentioned_in(headers, with_file(mart.scan("order_keys")), "order_id").select(
+        "order_id", "file", F.col("src_seq").alias("old_seq"), F.col("year").alias("old_year")
     )
     changed = (
         newest_headers(headers)
         .join(stored, "order_id", "left")
         .where("old_seq IS NULL OR src_seq > old_seq")
     )
-    keyed = with_customer_and_date_keys(changed, mart.read("dim_customer"), "order_date", headers)
-    return keyed.selectExpr(*ORDER_KEYS.names, "old_year", "old_seq IS NOT NULL AS is_correction")
+    return key_orders(changed, mart.read("dim_customer"), headers, keep=["file", "old_year"])
 
 
-def _merge_fact(
+def _merge_sales(
     mart: Layer, number: int, lines: DataFrame, changed: DataFrame, old_years: Partitions
 ) -> TableFiles:
-    """Write the new lines, and the years in which stored lines belong to ``changed`` orders."""
+    """Write the new lines, and the files in which stored lines belong to ``changed`` orders."""
     known = mentioned_in(lines, mart.read("order_keys"), "order_id")
-    orders = known.join(changed, "order_id", "anti").unionByName(changed.select(*ORDER_KEYS.names))
-    rows = key_sales(lines, orders, product_keys(read_dimensions(mart)))
-    rows = rows.withColumn("last_batch", F.lit(number))
-
-    new_keys = F.struct(*_FROM_HEADER, F.lit(number).alias("last_batch"))
-    corrections = changed.select("order_id", new_keys.alias("_new"))
-    outdated = lookup(mart.read("fact_sales", old_years), corrections, "order_id", "semi")
-    stale = partitions_of(outdated, "year")
+    orders = known.join(changed, "order_id", "anti").unionByName(changed)
+    rows = build_fact_sales(lines, orders, read_dimensions(mart), number)
+
+    candidates = with_file(mart.read("fact_sales", old_years))
+    stale = files_of(mentioned_in(changed, candidates, "order_id"))
     if stale:
+        new_keys = F.struct(*_FROM_HEADER, F.lit(number).alias("last_batch"))
+        corrections = changed.select("order_id", new_keys.alias("_new"))
         rekeyed = {
             name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col(f"_new.{name}"))
             for name in (*_FROM_HEADER, "last_batch")
         }
-        stored = lookup(mart.read("fact_sales", stale), corrections, "order_id")
+        stored = lookup(mart.scan("fact_sales", stale), corrections, "order_id")
         rows = rows.unionByName(stored.withColumns(rekeyed).drop("_new"))
-    return mart.append("fact_sales", rows, replacing=stale)
+    return replace_files(mart, "fact_sales", rows, stale)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.backup import restore_layer, snapshot_layer
-from starmart.sources.catalog import register_layer
+from starmart.sources.catalog import views_in
 from starmart.sources.files import Folder
 from starmart.sources.layer import Layer, existing_layer
+from starmart.sources.layout import load_of
+from starmart.sources.merging import clustered
 
 
 def back_up(spark: SparkSession, layer: str, backup: str) -> DataFrame:
@@ -19,18 +21,20 @@ def restore(spark: SparkSession, backup: str, layer: str) -> None:
 
 
 def register_views(spark: SparkSession, layer: str, namespace: str) -> None:
-    """Give a layer's published tables a view each in a namespace of the catalog."""
-    register_layer(existing_layer(spark, layer), namespace)
+    """Give a layer's published tables a view each in a namespace, which later loads repoint."""
+    stored = existing_layer(spark, layer)
+    stored.publish({}, **views_in(stored, namespace))
 
 
 def compact(spark: SparkSession, layer: str, table: str) -> None:
-    """Rewrite a table that many batches have appended to as few, evenly sized files.
+    """Rewrite a table as few, evenly sized files that each cover one range of its ids.
 
-    Run it while the table's stream is stopped. Rows and recorded progress stay as they are.
+    Batches merge their own small files as they go, so this is optional. After a full load it makes
+    corrections touch fewer files. Run it while no other job writes to the layer.
     """
     stored = Layer(spark, layer)
-    rows, partition_by = stored.read(table), stored.tables[table].partition_by
-    stored.save(table, rows.hint("rebalance", *filter(None, [partition_by])), partition_by)
+    rows = clustered(stored.read(table), stored.tables[table])
+    stored.publish({table: stored.rewrite(table, rows)})
 
 
 def obsolete_folders(spark: SparkSession, layer: str) -> list[str]:
@@ -41,7 +45,7 @@ def obsolete_folders(spark: SparkSession, layer: str) -> list[str]:
     """
     published, draft = existing_layer(spark, layer), Layer(spark, layer, series="draft")
     tables = [*published.tables.items(), *draft.tables.items()]
-    in_use = {(name, folder.split("/")[0]) for name, files in tables for folder in files.folders}
+    in_use = {(name, load_of(folder)) for name, files in tables for folder in files.folders}
     return [
         f"{published.root}/{name}/{load}"
         for name in sorted(dict(tables))

@@ -1,8 +1,9 @@
 """Loading the star from staging."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +16,37 @@ from starmart.operators.dimensions import (
     build_dim_time,
     keyed_dates,
 )
-from starmart.operators.facts import build_fact_payments, build_fact_sales
+from starmart.operators.facts import build_fact_payments, build_fact_sales, key_orders
 from starmart.operators.frames import union_all
-from starmart.operators.history import apply_scd2
-from starmart.rules import CleanSource, rejects_table
+from starmart.operators.history import (
+    apply_scd2,
+    member_states,
+    merge_states,
+    replay_history,
+    restate_history,
+    versions_to_states,
+)
+from starmart.plans.batches import finished_note, progress_of, progress_table
+from starmart.rules import CleanSource, rejects_table, split_master_rows
 from starmart.schemas import (
     CUSTOMER,
+    CUSTOMER_STATES,
     DIMENSION_TABLES,
     FACT_TABLES,
     KEY_TABLES,
     MART_TABLES,
     MONEY_TOTAL,
+    ORDER_KEYS,
     SIDE_FACTS,
+    STORED_PAYMENTS,
+    STORED_SALES,
     UNKNOWN_KEY,
 )
+from starmart.scratch import materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer, TableFiles, create_layer, open_layer
+from starmart.sources.merging import rows_only_in
 
 FACT_AMOUNTS = {"fact_sales": "line_total", "fact_payments": "amount"}
 # The source table whose rejected rows are stored together with each table of the star.
@@ -43,14 +58,20 @@ FED_BY = {
     "fact_sales": "order_line",
     "fact_payments": "payment",
 }
+# The feeds that each fact is made of, and the name under which the mart records its progress.
+FACT_FEEDS = {"fact_sales": ("order_header", "order_line"), "fact_payments": ("payment",)}
+MART_JOB = "mart"
+SALES_DIMENSIONS = ("dim_customer", "dim_product", "dim_category")
 
 
 class MartLoad:
     """A load of the star that stays a draft, unseen by the mart's readers, until it is published.
 
     Dimensions that the mart already has keep their keys, and customers that changed get a new
-    version from ``effective_date``. Facts are rebuilt. A load with a ``load_id`` records each
-    finished step, so that one made with the id of an interrupted load carries on from there.
+    version from ``effective_date``. With ``change_feed``, and in every later load of that mart,
+    versions follow the dates in ``customer_update`` instead. Facts are rebuilt, with all that their
+    upkeep needs. A load with a ``load_id`` records each finished step, so that one made with the id
+    of an interrupted load carries on from there.
     """
 
     def __init__(
@@ -59,10 +80,12 @@ class MartLoad:
         mart: Layer,
         effective_date: date | None = None,
         load_id: str | None = None,
+        change_feed: bool = False,
     ):
         self.clean = CleanSource.for_mart(source, mart)
         self.mart = mart
         self.effective_date = effective_date or date.today()
+        self.change_feed = change_feed or CUSTOMER_STATES in mart
         self._draft = Layer(mart.spark, mart.root, series="draft")
         self._load_id = load_id
         self._finished: dict[str, TableFiles] = {}
@@ -78,9 +101,10 @@ class MartLoad:
         self.load_dimensions(name for name in names if not self.mart.is_loaded(name))
         return read_dimensions(self.preview())
 
-    def load_facts(self, names: Iterable[str] = FACT_TABLES, keep: Sequence[str] = ()) -> None:
-        """Write facts by year, keyed to the draft's dimensions. Sales also get columns ``keep``."""
-        self._load({name: partial(self._write_fact, name, keep) for name in names})
+    def load_facts(self, names: Iterable[str] = FACT_TABLES) -> None:
+        """Write facts by year, keyed to the draft's dimensions."""
+        writers = {"fact_sales": self._write_sales, "fact_payments": self._write_payments}
+        self._load({name: writers[name] for name in names})
 
     def add(self, tables: dict[str, TableFiles]) -> None:
         """Record written tables as part of this load."""
@@ -88,25 +112,37 @@ class MartLoad:
         if self._load_id:
             self._draft.publish(tables, load_id=self._load_id, done=list(self._finished))
 
+    def add_days(self) -> None:
+        """Give the time dimension the days of the facts that this load has written."""
+        self.add(with_new_days(self.mart, self._finished))
+
     def preview(self) -> Layer:
         """The mart as it would be if this load were published now."""
         return self.mart.preview(self._finished)
 
-    def publish(self) -> Layer:
+    def publish(self, **notes: Any) -> Layer:
         """Switch the mart's readers to everything that this load wrote, in one step."""
-        self.mart.publish(self._finished)
+        if "fact_sales" in self._finished:
+            notes |= finished_note(MART_JOB, 1)
+        self.mart.publish(self._finished, **notes)
         return self.mart
 
     def _load(self, writers: Mapping[str, Callable[[], dict[str, TableFiles]]]) -> None:
         pending = {name: write for name, write in writers.items() if name not in self._finished}
         rejects = {FED_BY[name]: partial(self._write_rejects, FED_BY[name]) for name in pending}
-        results = side_by_side(self.mart.spark, pending | rejects)
+        feeds = [feed for name in pending for feed in FACT_FEEDS.get(name, ())]
+        progress = {f"{feed} progress": partial(self._write_progress, feed) for feed in feeds}
+        results = side_by_side(self.mart.spark, pending | rejects | progress)
         if results:
             self.add({name: files for tables in results.values() for name, files in tables.items()})
 
     def _write_rejects(self, name: str) -> dict[str, TableFiles]:
         return self.mart.write_all({rejects_table(name): self.clean.rejected(name)})
 
+    def _write_progress(self, feed: str) -> dict[str, TableFiles]:
+        progress = progress_of(self.clean.raw(feed))
+        return self.mart.write_all({progress_table(MART_JOB, feed): progress})
+
     def _write_dimension(self, name: str) -> dict[str, TableFiles]:
         clean = self.clean
         stored = self.mart.read(name) if self.mart.is_loaded(name) else None
@@ -115,7 +151,11 @@ class MartLoad:
         elif name == "dim_category":
             tables = {name: build_dim_category(clean.categories, stored)}
         elif name == "dim_time":
+            # The sales fact and the checks need the same headers, so they are deduplicated once.
+            clean.headers = materialize(clean.headers)
             tables = {name: build_dim_time(self._dates())}
+        elif self.change_feed:
+            return self._write_history(stored)
         elif stored is None:
             tables = {name: build_dim_customer(clean.customers)}
         else:
@@ -123,26 +163,70 @@ class MartLoad:
             tables = {name: merged, "refused_customer_change": refused}
         return self.mart.write_all(tables)
 
+    def _write_history(self, stored: DataFrame | None) -> dict[str, TableFiles]:
+        states = member_states(self.clean.customers, self.clean.customer_changes, CUSTOMER)
+        if stored is not None:
+            states = merge_states([customer_states(self.mart), states], CUSTOMER)
+        _, rejected = split_master_rows(self.clean.raw("customer_update"), CUSTOMER)
+        tables = {CUSTOMER_STATES: states, rejects_table("customer_update"): rejected}
+        written = self.mart.write_all(tables)
+        states = self.mart.preview(written).read(CUSTOMER_STATES)
+        build = replay_history if stored is None else partial(restate_history, stored)
+        return written | self.mart.write_all({"dim_customer": build(states, CUSTOMER)})
+
     def _dates(self) -> DataFrame:
         """The source's days, and those of the stored facts that this load does not rebuild."""
         others = [self.mart.read(name) for name in SIDE_FACTS if name in self.mart]
         dates = self.clean.dates
         return dates.union(keyed_dates(others)).distinct() if others else dates
 
-    def _write_fact(self, name: str, keep: Sequence[str]) -> dict[str, TableFiles]:
-        dims = read_dimensions(self.preview())
-        if name == "fact_sales":
-            census = self.clean.raw("order_header")
-            fact = build_fact_sales(self.clean.lines, self.clean.headers, dims, keep, census)
-        else:
-            fact = build_fact_payments(self.clean.payments, dims)
-        return {name: self.mart.write(name, fact, partition_by="year")}
+    def _write_sales(self) -> dict[str, TableFiles]:
+        clean, dims = self.clean, read_dimensions(self.preview())
+        keyed = key_orders(clean.headers, dims["dim_customer"], clean.raw("order_header"))
+        orders = {"order_keys": self.mart.write("order_keys", keyed, "year", "order_id")}
+        fact = build_fact_sales(clean.lines, self.mart.preview(orders).read("order_keys"), dims)
+        return orders | {"fact_sales": self.mart.write("fact_sales", fact, "year", "order_id")}
+
+    def _write_payments(self) -> dict[str, TableFiles]:
+        fact = build_fact_payments(self.clean.payments, read_dimensions(self.preview()))
+        return {"fact_payments": self.mart.write("fact_payments", fact, "year", "payment_id")}
+
+
+def open_mart(spark: SparkSession, target: str | None) -> Layer:
+    """The mart at ``target``, which may also be the warehouse that the whole job keeps it in."""
+    inner = target and Layer(spark, f"{target}/mart")
+    return inner if inner and inner.tables else open_layer(spark, target)
 
 
 def create_mart(mart: Layer) -> Layer:
     """Give a layer the six typed tables of the star, where it lacks them."""
-    create_layer(mart, DIMENSION_TABLES)
-    return create_layer(mart, FACT_TABLES, partition_by="year")
+    return create_facts(create_layer(mart, DIMENSION_TABLES), FACT_TABLES)
+
+
+def create_facts(mart: Layer, names: Collection[str]) -> Layer:
+    """Give a mart empty facts where it lacks them, by year and sorted by their ids."""
+    if "fact_sales" in names:
+        schemas = {"fact_sales": STORED_SALES, "order_keys": ORDER_KEYS}
+        create_layer(mart, schemas, "year", "order_id")
+    if "fact_payments" in names:
+        create_layer(mart, {"fact_payments": STORED_PAYMENTS}, "year", "payment_id")
+    return mart
+
+
+def customer_states(mart: Layer) -> DataFrame:
+    """All that a mart knows of the past of its customers."""
+    if CUSTOMER_STATES in mart:
+        return mart.read(CUSTOMER_STATES)
+    return versions_to_states(mart.read("dim_customer"), CUSTOMER)
+
+
+def with_new_days(mart: Layer, tables: dict[str, TableFiles]) -> dict[str, TableFiles]:
+    """Add to written tables a time dimension that has gained the days of their new rows."""
+    draft = mart.preview(tables)
+    keyed = [name for name in tables if "date_sk" in draft.schema(name).names]
+    dated = [rows_only_in(draft, mart, name) for name in keyed]
+    known = [mart.read("dim_time")] if "dim_time" in mart else []
+    return tables | mart.write_all({"dim_time": build_dim_time(keyed_dates(dated + known))})
 
 
 def read_dimensions(layer: Layer) -> dict[str, DataFrame]:
@@ -150,9 +234,11 @@ def read_dimensions(layer: Layer) -> dict[str, DataFrame]:
     return {name: layer.read(name) for name in DIMENSION_TABLES if name in layer}
 
 
-def load_mart(staging: Source, mart: Layer, effective_date: date | None = None) -> Layer:
+def load_mart(
+    staging: Source, mart: Layer, effective_date: date | None = None, change_feed: bool = False
+) -> Layer:
     """Load the dimensions, then the facts, and publish them together with the rejected rows."""
-    load = MartLoad(staging, create_mart(mart), effective_date)
+    load = MartLoad(staging, create_mart(mart), effective_date, change_feed=change_feed)
     load.load_dimensions()
     load.load_facts()
     return load.publish()
@@ -165,15 +251,20 @@ def build_mart(
     effective_date: date | None = None,
 ) -> DataFrame:
     """Load the star, and return each stored table's rows, rows with an unknown key, and total."""
-    mart = load_mart(staging, open_layer(spark, target), effective_date)
+    mart = load_mart(staging, open_mart(spark, target), effective_date)
+    return describe_mart(mart).drop("key_sum")
+
+
+def describe_mart(mart: Layer) -> DataFrame:
+    """For each table of the star: rows, rows with an unknown key, total and sum of keys."""
     return union_all(_describe(name, mart.read(name)) for name in MART_TABLES)
 
 
-def yearly_totals(mart: Layer) -> DataFrame:
-    """The rows and the total of both facts per year, as the mart's readers see them."""
+def yearly_totals(mart: Layer, *by: str) -> DataFrame:
+    """The rows and the total of both facts per year and any further columns."""
     return union_all(
         mart.read(name)
-        .groupBy(F.lit(name).alias("table_name"), "year")
+        .groupBy(F.lit(name).alias("table_name"), "year", *by)
         .agg(F.count("*").alias("row_count"), money_sum(amount).alias("total"))
         for name, amount in FACT_AMOUNTS.items()
     )
@@ -187,4 +278,5 @@ def _describe(name: str, table: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_if(F.lit(UNKNOWN_KEY).isin(*map(F.col, keys))).alias("unknown_rows"),
         total.cast(MONEY_TOTAL).alias("total"),
+        F.zeroifnull(F.sum(sum(F.col(key).cast("long") for key in keys))).alias("key_sum"),
     )

@@ -15,42 +15,40 @@ from starmart.scratch import checkpoint
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, create_layer, open_layer
-from starmart.sources.merging import append_rows, mentioned_in, partitions_of, replace_rows
+from starmart.sources.merging import append_rows, files_of, mentioned_in, replace_rows, with_file
 
 REGISTER = "payment_register"
 # The greatest delivery in this order wins. As a total order, it makes merging commutative.
 _PRECEDENCE = ("received_at", "amount", "payment_date", "customer_id")
 
 
-def merge_payments(layer: Layer, batch: Batch, payments: DataFrame) -> None:
+def merge_payments(layer: Layer, batch: Batch) -> None:
     """Merge one batch of the payments into the register. Batches may come in any order, or twice.
 
-    New payments are added as new files; only years that hold a redelivered one are rewritten.
+    New payments are added as new files; only files that hold a redelivered one are rewritten.
     """
-    finished = layer.notes.get("payment_batches", [])
-    if batch.end in finished:
+    if batch.is_loaded(layer):
         return
-    create_layer(layer, {REGISTER: PAYMENT_REGISTER}, partition_by="year")
-    accepted, rejected = split_rejects(batch.of(payments), PAYMENT_RULES)
-    known = mentioned_in(accepted, layer.read(REGISTER), "payment_id")
+    create_layer(layer, {REGISTER: PAYMENT_REGISTER}, "year", "payment_id")
+    accepted, rejected = split_rejects(batch.rows["payment"], PAYMENT_RULES)
+    known = mentioned_in(accepted, with_file(layer.scan(REGISTER)), "payment_id")
     winners = checkpoint(
         union_all([known, accepted.withColumn("first_received_at", F.col("received_at"))])
         .groupBy("payment_id")
         .agg(
             F.max(F.struct(*_PRECEDENCE)).alias("winner"),
             F.min("first_received_at").alias("first_received_at"),
-            F.max("year").alias("old_year"),
+            F.max("file").alias("file"),
         )
-        .select("payment_id", *fields("winner", _PRECEDENCE), "first_received_at", "old_year")
+        .select("payment_id", *fields("winner", _PRECEDENCE), "first_received_at", "file")
         .withColumn("year", F.year("payment_date"))
     )
-    stale = partitions_of(winners, "old_year") - {None}
-    quarantine = rejects_table("payment")
-    writes = {
+    stale, quarantine = files_of(winners), rejects_table("payment_delivery")
+    writes = batch.progress_writes(layer) | {
         REGISTER: lambda: replace_rows(layer, REGISTER, winners, ["payment_id"], stale),
         quarantine: lambda: append_rows(layer, quarantine, rejected),
     }
-    layer.publish(side_by_side(layer.spark, writes), payment_batches=[*finished, batch.end])
+    layer.publish(side_by_side(layer.spark, writes), **batch.notes(layer))
 
 
 def update_payment_register(
@@ -59,8 +57,8 @@ def update_payment_register(
     target: str | None = None,
     cutoffs: Sequence[date] = BACKFILL_CUTOFFS,
 ) -> DataFrame:
-    """Merge the payments received since the last run into the register, in batches. Returns it."""
+    """Merge the payments that the register has not seen into it, in batches. Returns it."""
     payments, layer = extract_table(spark, source, "payment"), open_layer(spark, target)
-    for batch in pending_batches(layer.notes.get("payment_batches", []), cutoffs, payments):
-        merge_payments(layer, batch, payments)
+    for batch in pending_batches(layer, "register", {"payment": payments}, cutoffs):
+        merge_payments(layer, batch)
     return layer.read(REGISTER).drop("year")

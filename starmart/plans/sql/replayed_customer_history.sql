@@ -1,15 +1,3 @@
--- One version for each customer state that differs from the one before it.
-WITH versions AS (
-    SELECT * FROM customer_states
-    QUALIFY (name, city, country, credit_limit) IS DISTINCT FROM
-            lag((name, city, country, credit_limit))
-                OVER (PARTITION BY customer_id ORDER BY effective_date NULLS FIRST)
-)
-SELECT row_number() OVER (ORDER BY effective_date NULLS FIRST, customer_id) AS customer_sk,
-       * EXCLUDE (effective_date),
-       lead(effective_date) OVER history IS NULL AS is_current,
-       if(row_number() OVER history = 1, DATE '1900-01-01', effective_date) AS valid_from,
-       lead(effective_date) OVER history AS valid_to
-FROM versions
-WINDOW history AS (PARTITION BY customer_id ORDER BY effective_date NULLS FIRST)
+-- The versions of every customer, and the unknown member.
+SELECT * FROM customer_versions
 UNION ALL SELECT -1, NULL, 'UNKNOWN', 'UNKNOWN', 'UNKNOWN', NULL, true, DATE '1900-01-01', NULL

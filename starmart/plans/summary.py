@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.money import line_value, money_sum
+from starmart.operators.cleaning import accepted_rows
 from starmart.operators.facts import join_order_lines
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
-from starmart.plans.batches import Batch, pending_batches, received_before
-from starmart.rules import CleanSource, newest_headers
+from starmart.plans.batches import Batch, pending_batches
+from starmart.rules import LINE_RULES, newest_headers
 from starmart.scratch import checkpoint, materialize
 from starmart.session import side_by_side
-from starmart.sources.extracts import Source
+from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, open_layer
-from starmart.sources.merging import mentioned_in, partitions_of, replace_rows, without_keys
+from starmart.sources.merging import (
+    files_of,
+    mentioned_in,
+    partitions_of,
+    replace_rows,
+    with_file,
+    without_keys,
+)
 
 SUMMARY = "monthly_product_sales"
 CHANGES = "monthly_product_sales_changes"
@@ -25,34 +33,35 @@ FIRST_CUTOFF = date(2025, 6, 15)
 _GROUP = ["month", "product_id"]
 
 
-def build_summary(clean: CleanSource, layer: Layer, batch: Batch) -> None:
+def build_summary(layer: Layer, batch: Batch) -> None:
     """Store the summary of the first batch of lines and headers, by year."""
-    headers = newest_headers(batch.of(clean.raw("order_header")))
+    headers = newest_headers(batch.rows["order_header"])
     months = headers.select("order_id", month_start("order_date").alias("month"))
     summary = (
-        join_order_lines(batch.of(clean.lines), months)
+        join_order_lines(accepted_rows(batch.rows["order_line"], LINE_RULES), months)
         .groupBy(*_GROUP)
         .agg(F.count("*").alias("line_count"), money_sum(line_value()).alias("revenue"))
         .withColumn("year", F.year("month"))
     )
-    layer.publish({SUMMARY: layer.write(SUMMARY, summary, "year")}, summary_batches=[batch.end])
+    writes = batch.progress_writes(layer) | {SUMMARY: lambda: layer.write(SUMMARY, summary, "year")}
+    layer.publish(side_by_side(layer.spark, writes), **batch.notes(layer))
 
 
-def refresh_summary(clean: CleanSource, layer: Layer, batch: Batch) -> None:
-    """Add the effect of the next batch to the stored summary, rewriting only the years it touches.
+def refresh_summary(layer: Layer, batch: Batch) -> None:
+    """Add the effect of the next batch to the stored summary, rewriting only the files it touches.
 
     The groups that changed are stored beside the summary with their ``action``.
     """
-    deltas = checkpoint(_deltas(clean, batch))
-    years = partitions_of(deltas, F.year("month"))
-    changes = checkpoint(_apply(deltas, layer.read(SUMMARY, years)))
+    deltas = checkpoint(_deltas(batch))
+    stored = with_file(layer.read(SUMMARY, partitions_of(deltas, F.year("month"))))
+    located = checkpoint(_apply(deltas, stored))
+    stale, changes = files_of(located), located.drop("file")
     surviving = changes.where(F.col("action") != "deleted").withColumn("year", F.year("month"))
-    writes = {
-        SUMMARY: lambda: replace_rows(layer, SUMMARY, surviving, _GROUP, years, removed=changes),
+    writes = batch.progress_writes(layer) | {
+        SUMMARY: lambda: replace_rows(layer, SUMMARY, surviving, _GROUP, stale, removed=changes),
         CHANGES: lambda: layer.write(CHANGES, changes),
     }
-    finished = [*layer.notes["summary_batches"], batch.end]
-    layer.publish(side_by_side(layer.spark, writes), summary_batches=finished)
+    layer.publish(side_by_side(layer.spark, writes), **batch.notes(layer))
 
 
 def refresh_sales_summary(
@@ -66,12 +75,11 @@ def refresh_sales_summary(
     A target without a summary first gets the one as of ``first_cutoff``. The ``action`` is
     'inserted', 'updated', 'deleted' (with measures of 0) or 'unchanged'. Safe to repeat.
     """
-    clean, layer = CleanSource(spark, source), open_layer(spark, target)
-    finished = layer.notes.get("summary_batches", [])
-    arrivals = clean.raw("order_header"), clean.raw("order_line")
-    for batch in pending_batches(finished, [first_cutoff], *arrivals):
-        step = refresh_summary if batch.start else build_summary
-        step(clean, layer, batch)
+    layer = open_layer(spark, target)
+    feeds = {name: extract_table(spark, source, name) for name in ("order_header", "order_line")}
+    for batch in pending_batches(layer, "summary", feeds, [first_cutoff]):
+        step = refresh_summary if SUMMARY in layer else build_summary
+        step(layer, batch)
     summary = layer.read(SUMMARY).drop("year").withColumn("action", F.lit("unchanged"))
     if CHANGES not in layer:
         return summary
@@ -79,11 +87,15 @@ def refresh_sales_summary(
     return without_keys(summary, changes, _GROUP).unionByName(changes)
 
 
-def _deltas(clean: CleanSource, batch: Batch) -> DataFrame:
+def _deltas(batch: Batch) -> DataFrame:
     """New lines count in their month. Old lines of an order that changed month move with it."""
-    is_old = received_before(batch.start)
-    headers = clean.raw("order_header").where(received_before(batch.end))
-    lines = clean.lines.where(received_before(batch.end))
+    headers, lines = (
+        batch.loaded_before[feed]
+        .withColumn("is_old", F.lit(True))
+        .unionByName(batch.rows[feed].withColumn("is_old", F.lit(False)))
+        for feed in ("order_header", "order_line")
+    )
+    is_old, lines = F.col("is_old"), accepted_rows(lines, LINE_RULES)
     touched = union_all(rows.where(~is_old).select("order_id") for rows in (headers, lines))
     month = month_start("order_date")
     orders = materialize(
@@ -122,6 +134,7 @@ def _apply(deltas: DataFrame, stored: DataFrame) -> DataFrame:
             F.sum("line_count").alias("line_count"),
             money_sum("revenue").alias("revenue"),
             F.when(F.max("is_delta"), action.otherwise("updated")).alias("action"),
+            F.max("file").alias("file"),
         )
         .where(F.isnotnull("action"))
     )

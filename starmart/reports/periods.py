@@ -24,6 +24,7 @@ def sales_by_period(
     grain: str = "month",
     by: Sequence[str] = (),
     years: Sequence[int] = (),
+    as_booked: bool = False,
 ) -> DataFrame:
     """Sales per year, quarter, month or day, split ``by`` any customer and product levels.
 
@@ -31,8 +32,11 @@ def sales_by_period(
     with its parents, and the grain 'all' sums over time. Undated sales form a period of nulls, and
     sales of unknown members a group of their own, so the rows add up to the whole fact. Given
     ``years``, only those partitions of a mart are read.
+
+    Customers and products count as they are now. With ``as_booked``, a mart's sales count under the
+    customer version and the category that are stored with them instead.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, as_booked)
     _check_levels(grain, by, CUSTOMER_LEVELS + PRODUCT_LEVELS)
     of_customer = [level for level in by if level in CUSTOMER_LEVELS]
     of_product = [level for level in by if level in PRODUCT_LEVELS]
@@ -56,9 +60,13 @@ def payments_by_period(
     grain: str = "month",
     by: Sequence[str] = (),
     years: Sequence[int] = (),
+    as_booked: bool = False,
 ) -> DataFrame:
-    """Payments per year, quarter, month or day of payment, split ``by`` any customer levels."""
-    star = open_star(spark, source)
+    """Payments per year, quarter, month or day of payment, split ``by`` any customer levels.
+
+    Customers count as they are now or, with ``as_booked``, as a mart has them on each payment date.
+    """
+    star = open_star(spark, source, as_booked)
     _check_levels(grain, by, CUSTOMER_LEVELS)
     period = calendar_parts("date", grain)
     rows = _in_years(star.payments, years).withColumns(period)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.errors import MissingTableError
@@ -90,7 +90,7 @@ class Star(ABC):
     @property
     @abstractmethod
     def customers(self) -> DataFrame:
-        """Per customer_key: the customer's id and the attributes recorded under that key."""
+        """Per customer_key: the customer's id and its attributes as last loaded."""
 
     @property
     @abstractmethod
@@ -257,19 +257,22 @@ class MartStar(Star):
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._versions.selectExpr("customer_sk AS customer_key", *_CUSTOMER_COLUMNS)
+        """Every version shows the current attributes, as a report on the extracts would."""
+        newest_first = Window.partitionBy("customer_id").orderBy(F.desc("valid_from"))
+        current = {name: F.first(name).over(newest_first) for name in CUSTOMER.attributes}
+        return self._by_key(self._versions.withColumns(current))
 
     @cached_property
     def current_customers(self) -> DataFrame:
-        current = dimension_as_of(self._versions).select(*_CUSTOMER_COLUMNS)
-        return self.customers.select("customer_key", "customer_id").join(current, "customer_id")
+        return self.customers
 
     @cached_property
     def customer_surrogates(self) -> DataFrame:
         return self._versions.selectExpr("customer_sk", "customer_sk AS customer_key")
 
     def with_customer_on_date(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return self.with_customer(rows, *columns)
+        versions = self._by_key(self._versions).select("customer_key", *columns)
+        return lookup(rows, versions, "customer_key", census=self._customer_census)
 
     def order_totals(self, *product_columns: str) -> DataFrame:
         sales = self.with_product(self.sales, *product_columns)
@@ -283,14 +286,44 @@ class MartStar(Star):
     def _versions(self) -> DataFrame:
         return known_members(self._mart.read("dim_customer"), CUSTOMER)
 
+    @staticmethod
+    def _by_key(versions: DataFrame) -> DataFrame:
+        return versions.selectExpr("customer_sk AS customer_key", *_CUSTOMER_COLUMNS)
+
     def _fact(self, name: str) -> DataFrame:
         keys = {"customer_key": F.col("customer_sk"), "date": key_date(F.col("date_sk"))}
         return self._mart.read(name).withColumns(keys)
 
 
-def open_star(spark: SparkSession, source: Source) -> Star:
+class BookedStar(MartStar):
+    """A mart as a plain star join shows it: by the keys that are stored with each fact.
+
+    A sale keeps the customer version of its date, and the category that it was loaded under.
+    """
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._by_key(self._versions)
+
+    @cached_property
+    def current_customers(self) -> DataFrame:
+        return MartStar(self._mart).customers
+
+    @cached_property
+    def products(self) -> DataFrame:
+        booked = self.sales.select("product_key", "product_key.*").distinct()
+        products = known_members(self._mart.read("dim_product"), PRODUCT).drop("category_id")
+        placed = lookup(booked.join(products, "product_sk"), self.categories, "category_sk")
+        return placed.select("product_key", *_PRODUCT_COLUMNS)
+
+    def _fact(self, name: str) -> DataFrame:
+        fact, both_keys = super()._fact(name), F.struct("product_sk", "category_sk")
+        return fact.withColumn("product_sk", both_keys) if name == "fact_sales" else fact
+
+
+def open_star(spark: SparkSession, source: Source, as_booked: bool = False) -> Star:
     """Open ``source`` for reporting: as a mart if it has the facts, otherwise as raw tables."""
     layer = Layer(spark, source) if isinstance(source, str) else source
     if isinstance(layer, Layer) and ("fact_sales" in layer or "fact_payments" in layer):
-        return MartStar(layer)
+        return BookedStar(layer) if as_booked else MartStar(layer)
     return ExtractStar(CleanSource(spark, source))

@@ -3,9 +3,10 @@
 Batch loads, streams and reports all clean through this module, so they agree on what counts.
 """
 
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import (
@@ -13,6 +14,7 @@ from starmart.operators.cleaning import (
     clean_text,
     correct_values,
     newest,
+    reject_reason,
     split_rejects,
 )
 from starmart.operators.dimensions import collect_dates
@@ -20,6 +22,7 @@ from starmart.operators.joins import lookup
 from starmart.schemas import CATEGORY, CUSTOMER, PRODUCT, UNKNOWN_TEXT, Dimension
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer
+from starmart.sources.merging import lookup_null_safe
 
 # What a row must meet to be loaded, by the reason that it is given otherwise, in order.
 LINE_RULES = {
@@ -36,7 +39,7 @@ HEADER_RULES = {"missing_order_id": "order_id IS NOT NULL"}
 
 MERGES = "customer_merges"
 MASTER_TABLES = {"src_customer": CUSTOMER, "src_product": PRODUCT, "src_category": CATEGORY}
-_TRANSACTION_RULES = {
+TRANSACTION_RULES = {
     "order_header": HEADER_RULES,
     "order_line": LINE_RULES,
     "payment": PAYMENT_RULES,
@@ -49,6 +52,11 @@ def rejects_table(name: str) -> str:
     return f"rejected_{name}"
 
 
+def replayed_table(name: str) -> str:
+    """The table that logs the rejected rows of a source table that were corrected and loaded."""
+    return f"replayed_{name}"
+
+
 def split_master_rows(rows: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
     """Split master data by whether it has a natural key. A text key is tidied first."""
     key = dimension.natural_key
@@ -92,30 +100,41 @@ class CleanSource:
 
     ``merges`` lists each ``customer_id`` that was merged away with its ``survivor_id``. The source
     is then read as if those customers had always ordered and paid under the surviving id.
+    ``replayed`` has, by table, the ``original`` and ``corrected`` values of rejected rows, which
+    are read as if they had been right from the start.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, merges: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        merges: DataFrame | None = None,
+        replayed: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self._source = source
         self._merges = merges
+        self._replayed = replayed or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def for_mart(cls, source: Source, mart: Layer) -> "CleanSource":
-        """The source with the customer merges that were made in ``mart``, so that they last."""
-        return cls(mart.spark, source, mart.read(MERGES) if MERGES in mart else None)
+        """The source with the merges and corrections made in ``mart``, so that they last."""
+        logs = {name: replayed_table(name) for name in TRANSACTION_RULES}
+        replayed = {name: mart.read(log) for name, log in logs.items() if log in mart}
+        return cls(mart.spark, source, mart.read(MERGES) if MERGES in mart else None, replayed)
 
     def raw(self, name: str) -> DataFrame:
         """A table before any cleaning."""
         if name not in self._opened:
-            self._opened[name] = self._merged(name, extract_table(self.spark, self._source, name))
+            self._opened[name] = self._merged(name, self._corrected(name))
         return self._opened[name]
 
     def rejected(self, name: str) -> DataFrame:
         """The rows of a source table that are not loaded, each with its ``reject_reason``."""
         if name in MASTER_TABLES:
             return split_master_rows(self.raw(name), MASTER_TABLES[name])[1]
-        return split_rejects(self.raw(name), _TRANSACTION_RULES[name])[1]
+        return split_rejects(self.raw(name), TRANSACTION_RULES[name])[1]
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -139,9 +158,8 @@ class CleanSource:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """The customer and date of each order."""
-        columns = ["order_id", "customer_id", "order_date"]
-        return newest_headers(self.raw("order_header")).select(*columns)
+        """The customer and date of each order, and the change number of that header."""
+        return newest_headers(self.raw("order_header")).drop("received_at")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -158,15 +176,27 @@ class CleanSource:
         """The distinct days with an order or a payment."""
         return collect_dates((self.headers, "order_date"), (self.payments, "payment_date"))
 
-    def under_surviving_ids(self, rows: DataFrame) -> DataFrame:
+    def under_surviving_ids(self, rows: DataFrame, unless: Column | bool = False) -> DataFrame:
         """Replace each ``customer_id`` that was merged away by that of its survivor."""
         if self._merges is None or "customer_id" not in rows.columns:
             return rows
         mapped = lookup(rows, self._merges, "customer_id")
-        owner = F.coalesce("survivor_id", "customer_id")
+        owner = F.coalesce(F.when(~F.lit(unless), F.col("survivor_id")), "customer_id")
         return mapped.withColumn("customer_id", owner).select(*rows.columns)
 
+    def _corrected(self, name: str) -> DataFrame:
+        table = extract_table(self.spark, self._source, name)
+        if name not in self._replayed:
+            return table
+        accepted, rejected = split_rejects(table, TRANSACTION_RULES[name])
+        fixes = self._replayed[name].select("original.*", "corrected").distinct()
+        values = F.coalesce("corrected", F.struct(*table.columns)).alias("values")
+        fixed = lookup_null_safe(rejected, fixes, table.columns).select(values)
+        return accepted.unionByName(fixed.select("values.*"))
+
     def _merged(self, name: str, table: DataFrame) -> DataFrame:
         if self._merges is not None and name == "src_customer":
             return lookup(table, self._merges, "customer_id", "anti")
-        return self.under_surviving_ids(table)
+        # A rejected payment stays as it came, so that a correction can still quote it.
+        is_rejected = name == "payment" and reject_reason(PAYMENT_RULES).isNotNull()
+        return self.under_surviving_ids(table, unless=is_rejected)

@@ -102,9 +102,22 @@ FACT_SALES = _columns(
 )
 FACT_PAYMENTS = _columns(payment_id=_LONG, customer_sk=_LONG, date_sk=_INT, amount=MONEY, year=_INT)
 
-BATCHED_FACT_SALES = extended(FACT_SALES, last_batch=_INT)
-ORDER_KEYS = _columns(order_id=_LONG, src_seq=_LONG, customer_sk=_LONG, date_sk=_INT, year=_INT)
+# The facts are stored with their natural ids too, so that they can be keyed again later.
+STORED_SALES = extended(FACT_SALES, customer_id=_LONG, product_id=_LONG, last_batch=_INT)
+STORED_PAYMENTS = extended(FACT_PAYMENTS, customer_id=_LONG)
+ORDER_KEYS = _columns(
+    order_id=_LONG, src_seq=_LONG, customer_id=_LONG, customer_sk=_LONG, date_sk=_INT, year=_INT
+)
 PAYMENT_REGISTER = extended(PAYMENT, first_received_at=_TIME, year=_INT)
+FEED_PROGRESS = _columns(day=_DATE, row_count=_LONG, last_received_at=_TIME)
+
+
+def _correction_of(table: StructType) -> StructType:
+    """A correction quotes a whole row, and then gives the values that the row should have."""
+    quoted = [StructField(f"old_{field.name}", field.dataType) for field in table]
+    values = [field for field in table if field.name != "received_at"]
+    return extended(StructType(quoted + values), src_seq=_LONG, received_at=_TIME)
+
 
 SOURCE_TABLES = {
     "src_customer": SRC_CUSTOMER,
@@ -123,6 +136,8 @@ EXTRACTS = {
     "stored_customer_dim": DIM_CUSTOMER,
     "payment_csv": PAYMENT_CSV,
     "branch_line": BRANCH_LINE,
+    "line_correction": _correction_of(ORDER_LINE),
+    "payment_correction": _correction_of(PAYMENT),
 }
 DIMENSION_TABLES = {
     "dim_customer": DIM_CUSTOMER,
@@ -134,6 +149,8 @@ FACT_TABLES = {"fact_sales": FACT_SALES, "fact_payments": FACT_PAYMENTS}
 MART_TABLES = {**DIMENSION_TABLES, **FACT_TABLES}
 # Facts that a mart may also hold, loaded from other systems than the order system.
 SIDE_FACTS = ("fact_branch_sales", "fact_till_payments")
+# Every known state of each customer, also those that opened no version.
+CUSTOMER_STATES = "customer_state"
 # The dimension table that each surrogate key column points to.
 KEY_TABLES = {schema.names[0]: name for name, schema in DIMENSION_TABLES.items()}
 

@@ -47,8 +47,8 @@ def restore_layer(path: str, layer: Layer) -> None:
 
 
 def _copy_tables(origin: Layer, target: Layer, names: Iterable[str]) -> dict[str, TableFiles]:
-    copies = {
-        name: partial(target.write, name, origin.read(name), origin.tables[name].partition_by)
-        for name in names
-    }
-    return side_by_side(origin.spark, copies)
+    def copy(name: str) -> TableFiles:
+        layout = origin.tables[name]
+        return target.write(name, origin.read(name), layout.partition_by, layout.cluster_by)
+
+    return side_by_side(origin.spark, {name: partial(copy, name) for name in names})

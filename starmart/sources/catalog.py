@@ -1,20 +1,39 @@
 """Making a layer's tables available to SQL users."""
 
-from starmart.sources.layer import Layer, partition_of
+from functools import partial
+from typing import TYPE_CHECKING
 
+from starmart.schemas import MART_TABLES
+from starmart.session import side_by_side
+from starmart.sources.layout import FILE_OF_ROW, VERSION, partition_of
 
-def register_layer(layer: Layer, namespace: str) -> None:
+if TYPE_CHECKING:
+    from starmart.sources.layer import Layer
+
+
+def views_in(layer: "Layer", namespace: str | None) -> dict:
+    """The notes to publish so that from then on every load of the layer repoints its views.
+
+    They name the layer's root, so a copy or a restored backup never takes the views over.
+    """
+    return {"views": {layer.root: namespace}} if namespace else {}
+
+
+def register_layer(layer: "Layer", namespace: str) -> None:
     """Create ``namespace`` in the catalog with one view per table, such as ``dm.fact_sales``.
 
-    The views show the tables as published now, so call this again after each load. Safe to repeat.
+    The views of the star leave out the columns that only its upkeep needs. Safe to repeat.
     """
     layer.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": namespace})
-    for name in layer.tables:
+
+    def repoint(name: str) -> None:
         view = f"{_quoted(namespace)}.{_quoted(name)}"
         layer.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(layer, name)}")
 
+    side_by_side(layer.spark, {name: partial(repoint, name) for name in layer.tables})
+
 
-def _select(layer: Layer, name: str) -> str:
+def _select(layer: "Layer", name: str) -> str:
     """A partition's value is a literal, so that a filter on it prunes the other folders."""
     files, schema = layer.tables[name], layer.schema(name)
 
@@ -30,8 +49,14 @@ def _select(layer: Layer, name: str) -> str:
     for folder in files.folders:
         literals = {files.partition_by: partition_of(folder)} if files.partition_by else {}
         path = _quoted(f"{layer.root}/{name}/{folder}")
-        selects.append(f"SELECT {columns(literals)} FROM parquet.{path}")
-    return " UNION ALL ".join(selects)
+        dropped = ", ".join(f"'{file}'" for file in files.dropped_from(folder))
+        condition = f" WHERE {FILE_OF_ROW} NOT IN ({dropped})" if dropped else ""
+        selects.append(f"SELECT {columns(literals)} FROM parquet.{path}{condition}")
+    rows = f"({' UNION ALL '.join(selects)})"
+    if VERSION in schema.names:
+        age = f"rank() OVER (PARTITION BY {files.cluster_by} ORDER BY {VERSION} DESC)"
+        rows = f"(SELECT *, {age} AS _age FROM {rows}) WHERE _age = 1"
+    return f"SELECT {', '.join(map(_quoted, MART_TABLES.get(name, schema).names))} FROM {rows}"
 
 
 def _literal(value: int | None) -> str:

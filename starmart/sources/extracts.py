@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NullType
 
-from starmart.errors import MissingTableError
+from starmart.errors import LossyTypeError, MissingTableError
 from starmart.operators.frames import require_columns
 from starmart.schemas import EXTRACTS
 from starmart.sources.database import Database
@@ -15,13 +15,44 @@ from starmart.sources.layer import Layer
 # A folder of <table>.parquet extracts, a staging layer or its path, a database, or ready tables.
 Source = str | Layer | Database | Mapping[str, DataFrame]
 
+_INTEGER_DIGITS = {"byte": 3, "short": 5, "integer": 10, "long": 19}
+_OTHER_WIDENINGS = {("char", "string"), ("varchar", "string"), ("date", "timestamp_ntz")}
+
 
 def extract_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read one table with its declared columns and types. Its rows are left exactly as they are."""
+    """Read one table with its declared columns and types. Its rows are left exactly as they are.
+
+    A narrower type is widened. Any other raises LossyTypeError, since a cast could change values.
+    """
     schema = EXTRACTS[name]
     df = _open(spark, source, name)
     require_columns(df, schema.names, name)
-    return df if df.schema == schema else df.to(schema)
+    if df.schema == schema:
+        return df
+    for found, declared in zip(df.select(*schema.names).schema, schema):
+        if not _fits(found.dataType, declared.dataType):
+            raise LossyTypeError(
+                f"{name}.{declared.name} is {found.dataType.simpleString()}, "
+                f"which does not fit {declared.dataType.simpleString()} without loss"
+            )
+    return df.to(schema)
+
+
+def _fits(found: DataType, declared: DataType) -> bool:
+    if found == declared or isinstance(found, NullType):
+        return True
+    if not all(isinstance(kind, (IntegralType, DecimalType)) for kind in (found, declared)):
+        return (found.typeName(), declared.typeName()) in _OTHER_WIDENINGS
+    (whole, fraction), (room, places) = _digits(found), _digits(declared)
+    # An integer type holds only some of the numbers that have its full count of digits.
+    return whole <= room - isinstance(declared, IntegralType) and fraction <= places
+
+
+def _digits(number: DataType) -> tuple[int, int]:
+    """The most digits before and after the decimal point."""
+    if isinstance(number, DecimalType):
+        return number.precision - number.scale, number.scale
+    return _INTEGER_DIGITS[number.typeName()], 0
 
 
 def _open(spark: SparkSession, source: Source, name: str) -> DataFrame:

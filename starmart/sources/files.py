@@ -20,7 +20,11 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, since a call into it for every entry is slow.
+        entries = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+        return sorted(line.rpartition("/")[2] for line in lines)
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

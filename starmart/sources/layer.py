@@ -12,40 +12,53 @@ Readers follow the newest manifest, so they see all of a load or none of it. Not
 import copy
 import json
 import logging
-import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import ConflictError, MissingTableError
 from starmart.scratch import scratch_path
 from starmart.session import side_by_side
+from starmart.sources.catalog import register_layer
 from starmart.sources.files import Folder
+from starmart.sources.layout import VERSION, new_load, partition_of
 
 log = logging.getLogger(__name__)
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's schema (as JSON), its integer partition column if any, and its folders."""
+    """A table's schema (as JSON), its integer partition column if any, and its folders.
+
+    Each file is sorted by the id ``cluster_by``, if there is one. The ``dropped`` files have been
+    replaced by others, and are no longer part of their folders.
+    """
 
     schema: dict[str, Any]
     partition_by: str | None
     folders: list[str]
+    cluster_by: str | None = None
+    dropped: list[str] = field(default_factory=list)
+
+    def dropped_from(self, *folders: str) -> list[str]:
+        """The dropped files of some folders."""
+        return [file for file in self.dropped if file.rpartition("/")[0] in folders]
 
+    def without(self, folders: Collection[str]) -> "TableFiles":
+        """The table without some of its folders."""
+        kept = [folder for folder in self.folders if folder not in folders]
+        return replace(self, folders=kept, dropped=self.dropped_from(*kept))
 
-def partition_of(folder: str) -> int | None:
-    """The partition value in the name of one of a partitioned table's folders."""
-    value = folder.rsplit("=", 1)[1]
-    return None if value == _NULL_PARTITION else int(value)
+
+def newest_versions(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a versioned table that no later rows with the same key hide."""
+    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc(VERSION)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -90,27 +103,49 @@ class Layer:
 
     def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
         """Read a published table, or only the given partitions of it."""
-        schema = self.schema(name)
-        paths = [
-            f"{self.root}/{name}/{folder}"
-            for folder in self.tables[name].folders
-            if partitions is None or partition_of(folder) in partitions
-        ]
+        is_versioned, files = VERSION in self.schema(name).names, self.tables[name]
+        folders = [f for f in files.folders if partitions is None or partition_of(f) in partitions]
+        rows = self.scan(name, folders)
+        return newest_versions(rows, files.cluster_by) if is_versioned else rows
+
+    def scan(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows that a table stores, or those in some of its folders and files."""
+        schema, files, base = self.schema(name), self.tables[name], f"{self.root}/{name}"
+        paths = []
+        for part in files.folders if parts is None else parts:
+            dropped = set(files.dropped_from(part))
+            entries = Folder(self.spark, f"{base}/{part}").names() if dropped else []
+            held = [f"{part}/{entry}" for entry in entries if entry.endswith(".parquet")]
+            paths += [f"{base}/{path}" for path in held or [part] if path not in dropped]
         if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*paths).select(*schema.names)
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> TableFiles:
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        cluster_by: str | None = None,
+        tier: int | None = None,
+    ) -> TableFiles:
         """Write a whole table. Readers do not see it until the result is passed to ``publish``."""
-        load = f"load=x{uuid.uuid4().hex}"
+        load = new_load(tier)
         path = f"{self.root}/{name}/{load}"
+        if cluster_by:
+            df = df.sortWithinPartitions(*filter(None, [partition_by, cluster_by]))
         df.write.parquet(path, partitionBy=partition_by)
         folders = [load]
         if partition_by:
             entries = Folder(self.spark, path).names()
             folders = [f"{load}/{entry}" for entry in entries if entry.startswith(partition_by)]
-        return TableFiles(df.schema.jsonValue(), partition_by, folders)
+        return TableFiles(df.schema.jsonValue(), partition_by, folders, cluster_by)
+
+    def rewrite(self, name: str, df: DataFrame, tier: int | None = None) -> TableFiles:
+        """Write a published table anew, with the columns and the layout that it has."""
+        files, rows = self.tables[name], df.to(self.schema(name))
+        return self.write(name, rows, files.partition_by, files.cluster_by, tier)
 
     def write_all(
         self, tables: Mapping[str, DataFrame], partition_by: str | None = None
@@ -120,13 +155,13 @@ class Layer:
         return side_by_side(self.spark, writes)
 
     def append(
-        self, name: str, df: DataFrame, replacing: Collection[int | None] = ()
+        self, name: str, df: DataFrame, replacing: Collection[int | None] = (), tier: int = 0
     ) -> TableFiles:
         """Write further rows of a published table, in place of the partitions in ``replacing``."""
-        files = self.tables[name]
-        added = self.write(name, df.to(self.schema(name)), files.partition_by)
-        kept = [f for f in files.folders if not replacing or partition_of(f) not in replacing]
-        return replace(files, folders=kept + added.folders)
+        kept = self.tables[name]
+        if replacing:
+            kept = kept.without([f for f in kept.folders if partition_of(f) in replacing])
+        return replace(kept, folders=kept.folders + self.rewrite(name, df, tier).folders)
 
     def preview(self, tables: Mapping[str, TableFiles]) -> "Layer":
         """The layer as readers would see it with ``tables`` published, for checking them first."""
@@ -137,7 +172,8 @@ class Layer:
     def publish(self, tables: Mapping[str, TableFiles], **notes: Any) -> None:
         """Switch readers to the given tables and notes in one step. Other tables stay as they are.
 
-        Raises ConflictError if another job has published since this object was made.
+        The layer's SQL views, if it has any, follow at once. Raises ConflictError if another job
+        has published since this object was made.
         """
         changed = ", ".join(tables) or "notes"
         tables, notes = {**self.tables, **tables}, {**self.notes, **notes}
@@ -148,6 +184,8 @@ class Layer:
             raise ConflictError(f"another job has published to {self.root} meanwhile") from error
         self.version, self.tables, self.notes = self.version + 1, tables, notes
         log.info("Published version %d of %s: %s", self.version, self.root, changed)
+        if self.root in notes.get("views", {}):
+            register_layer(self, notes["views"][self.root])
 
     def save(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write and publish one table, and return it as stored."""
@@ -169,11 +207,14 @@ def existing_layer(spark: SparkSession, root: str) -> Layer:
 
 
 def create_layer(
-    layer: Layer, schemas: Mapping[str, StructType], partition_by: str | None = None
+    layer: Layer,
+    schemas: Mapping[str, StructType],
+    partition_by: str | None = None,
+    cluster_by: str | None = None,
 ) -> Layer:
     """Give a layer an empty typed table for each of ``schemas`` that it lacks. Safe to repeat."""
     missing = {
-        name: TableFiles(schema.jsonValue(), partition_by, [])
+        name: TableFiles(schema.jsonValue(), partition_by, [], cluster_by)
         for name, schema in schemas.items()
         if name not in layer
     }

@@ -1,51 +1,106 @@
-"""Changing some rows of a stored table while rewriting as few of its partitions as possible."""
+"""Changing some rows of a stored table at a cost that follows the change and not the table."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.sources.layer import Layer, TableFiles
+from starmart.operators.sizing import fits_broadcast
+from starmart.sources.layer import Layer, TableFiles, newest_versions
+from starmart.sources.layout import FILE_OF_ROW, VERSION, load_of, tier_of
 
 Partitions = Collection[int | None]
 
+# So many appended loads of one tier are merged into one of the next. A table thus has few folders
+# however many batches fed it, and a row is rewritten once each time their number grows this much.
+LOADS_PER_TIER = 8
+
 
 def partitions_of(rows: DataFrame, column: Column | str) -> set[int | None]:
-    """The distinct values of a partition column: a few years or buckets, never data."""
+    """The distinct values of a partition column: a few years, never data."""
     return {value for (value,) in rows.select(column).distinct().collect()}
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The partition of a row in a table that has no date to be partitioned by."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def with_file(stored: DataFrame) -> DataFrame:
+    """Add to each row of a scan the ``file`` that it lies in."""
+    file = F.expr(FILE_OF_ROW) if stored.inputFiles() else F.lit(None).cast("string")
+    return stored.withColumn("file", file)
 
 
-def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add the ``bucket`` and gather each one's rows, so that not every task writes to every one."""
-    return rows.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
+def files_of(rows: DataFrame) -> list[str]:
+    """The distinct files that rows name."""
+    return sorted(file for (file,) in rows.select("file").dropna().distinct().collect())
 
 
 def mentioned_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows whose id occurs in a batch. A small batch finds them by a mere scan."""
-    return lookup(stored, batch.select(key).distinct(), key, "semi")
+    """The ``stored`` rows whose integer id occurs in a batch.
+
+    A large table is first cut to the ranges that the batch's ids lie in. That filter reaches the
+    scan, which skips the files and row groups of a clustered table that hold other ids.
+    """
+    ids = batch.select(key).dropna().distinct()
+    if not fits_broadcast(stored):
+        stored = stored.where(_id_ranges(ids, key))
+    return lookup(stored, ids, key, "semi")
+
+
+def current_rows(layer: Layer, name: str, batch: DataFrame) -> DataFrame:
+    """The newest rows that a versioned table has for the keys in a batch."""
+    key = layer.tables[name].cluster_by
+    return newest_versions(mentioned_in(batch, layer.scan(name), key), key).drop(VERSION)
 
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys``, which may be null, occur in ``other``."""
-    return _by_keys(rows, other, keys, "semi")
+    return lookup_null_safe(rows, other.select(*keys), keys, "semi")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys``, which may be null, do not occur in ``other``."""
-    return _by_keys(rows, other, keys, "anti")
+    return lookup_null_safe(rows, other.select(*keys), keys, "anti")
+
+
+def lookup_null_safe(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``. Packed into a struct, a null key equals a null key, as in a grouping."""
+    key = F.struct(*keys).alias("_row_key")
+    packed = table.select("*", key).drop(*keys)
+    return lookup(rows.select("*", key), packed, "_row_key", how).drop("_row_key")
 
 
 def append_rows(
-    layer: Layer, name: str, rows: DataFrame, partition_by: str | None = None
+    layer: Layer,
+    name: str,
+    rows: DataFrame,
+    partition_by: str | None = None,
+    cluster_by: str | None = None,
 ) -> TableFiles:
     """Add rows to a table, which is made if the layer lacks it. The caller publishes."""
-    return layer.append(name, rows) if name in layer else layer.write(name, rows, partition_by)
+    if name not in layer:
+        return layer.write(name, rows, partition_by, cluster_by)
+    return _merge_small_loads(layer, name, layer.append(name, rows))
+
+
+def supersede_rows(layer: Layer, name: str, rows: DataFrame, key: str) -> TableFiles:
+    """Add rows that hide all earlier rows with their ``key``, which are not rewritten.
+
+    The caller publishes, and with that also the number of the version in the layer's notes.
+    """
+    version = layer.notes[f"{name}_version"] = layer.notes.get(f"{name}_version", 0) + 1
+    return append_rows(layer, name, rows.withColumn(VERSION, F.lit(version)), cluster_by=key)
+
+
+def replace_files(layer: Layer, name: str, rows: DataFrame, stale: Collection[str]) -> TableFiles:
+    """Put ``rows`` in place of some files of a table. The caller publishes.
+
+    What is rewritten comes back in ranges of ids, so the next change touches fewer files still.
+    """
+    files = layer.tables[name]
+    kept = layer.preview({name: replace(files, dropped=[*files.dropped, *stale])})
+    return append_rows(kept, name, clustered(rows, files) if stale else rows)
 
 
 def replace_rows(
@@ -53,21 +108,56 @@ def replace_rows(
     name: str,
     rows: DataFrame,
     keys: Sequence[str],
-    stale: Partitions,
+    stale: Collection[str],
     removed: DataFrame | None = None,
 ) -> TableFiles:
     """Put ``rows`` in place of the stored rows with the same keys, or with those of ``removed``.
 
-    ``stale`` lists the partitions that hold such stored rows, and only these are rewritten. Rows
-    that belong in other partitions are added to them as new files. The caller publishes.
+    ``stale`` lists the files that hold such stored rows, and only these are rewritten.
     """
     if stale:
-        kept = without_keys(layer.read(name, stale), rows if removed is None else removed, keys)
+        kept = without_keys(layer.scan(name, stale), rows if removed is None else removed, keys)
         rows = kept.unionByName(rows.select(*kept.columns))
-    return layer.append(name, rows, replacing=stale)
-
-
-def _by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Packed into a struct, a null key equals a null key, as it does in a grouping."""
-    key = F.struct(*keys).alias("_row_key")
-    return lookup(rows.select("*", key), other.select(key), "_row_key", how).drop("_row_key")
+    return replace_files(layer, name, rows, stale)
+
+
+def rows_only_in(layer: Layer, other: Layer, name: str) -> DataFrame:
+    """The rows of the files that a table has in one state of a layer but not in another."""
+    if name not in other:
+        return layer.scan(name)
+    own, others = layer.tables[name], other.tables[name]
+    folders = [folder for folder in own.folders if folder not in others.folders]
+    restored = set(others.dropped) - set(own.dropped)
+    files = [file for file in restored if file.rpartition("/")[0] in own.folders]
+    return layer.scan(name, [*folders, *files])
+
+
+def clustered(rows: DataFrame, layout: TableFiles) -> DataFrame:
+    """Deal rows into evenly sized files, which cover ranges of the table's id if it has one."""
+    keys = [key for key in (layout.partition_by, layout.cluster_by) if key]
+    if not layout.cluster_by:
+        return rows.hint("rebalance", *keys)
+    # The input partition breaks ties, so that even a mass of copies is spread over files.
+    numbered = rows.withColumn("_origin", F.spark_partition_id())
+    return numbered.repartitionByRange(*keys, "_origin").drop("_origin")
+
+
+def _merge_small_loads(layer: Layer, name: str, files: TableFiles, tier: int = 0) -> TableFiles:
+    small = [folder for folder in files.folders if tier_of(folder) == tier]
+    if len(set(map(load_of, small))) < LOADS_PER_TIER:
+        return files
+    rows = layer.preview({name: files}).scan(name, small)
+    if VERSION in rows.columns:
+        rows = newest_versions(rows, files.cluster_by)
+    rest = layer.preview({name: files.without(small)})
+    merged = rest.append(name, clustered(rows, files), tier=tier + 1)
+    return _merge_small_loads(layer, name, merged, tier + 1)
+
+
+def _id_ranges(ids: DataFrame, key: str) -> str:
+    """A condition that all the ids meet: one range per doubling of distance from their middle."""
+    middle = ids.agg(F.percentile_approx(key, 0.5, 100)).scalar()
+    away = F.col(key).cast("double") - middle
+    band = F.signum(away) * F.ceil(F.log2(F.abs(away) + 1))
+    ranges = ids.withColumn("_band", band).groupBy("_band").agg(F.min(key), F.max(key)).collect()
+    return " OR ".join(f"{key} BETWEEN {low} AND {high}" for _, low, high in ranges) or "false"

@@ -43,6 +43,19 @@ customers AS (
     SELECT row_number() OVER (ORDER BY customer_id) AS customer_sk, * EXCLUDE (effective_date)
     FROM customer_states WHERE effective_date IS NULL
 ),
+-- One version for each customer state that differs from the one before it.
+customer_versions AS (
+    SELECT row_number() OVER (ORDER BY effective_date NULLS FIRST, customer_id) AS customer_sk,
+           * EXCLUDE (effective_date),
+           lead(effective_date) OVER history IS NULL AS is_current,
+           if(row_number() OVER history = 1, DATE '1900-01-01', effective_date) AS valid_from,
+           lead(effective_date) OVER history AS valid_to
+    FROM (SELECT * FROM customer_states
+          QUALIFY (name, city, country, credit_limit) IS DISTINCT FROM
+                  lag((name, city, country, credit_limit))
+                      OVER (PARTITION BY customer_id ORDER BY effective_date NULLS FIRST))
+    WINDOW history AS (PARTITION BY customer_id ORDER BY effective_date NULLS FIRST)
+),
 products AS (
     SELECT row_number() OVER (ORDER BY product_id) AS product_sk, * EXCLUDE (is_update)
     FROM product_states WHERE NOT is_update
@@ -87,6 +100,10 @@ sales AS (
     LEFT JOIN products p ON p.product_id = l.product_id
     LEFT JOIN categories g ON g.category_id = p.category_id
 ),
+fact_entries(table_name, customer_id, date, amount) AS (
+    SELECT 'fact_sales', customer_id, order_date, line_total FROM sales
+    UNION ALL SELECT 'fact_payments', customer_id, payment_date, amount FROM payments
+),
 active_dates AS (
     SELECT order_date AS date FROM headers WHERE order_date IS NOT NULL
     UNION SELECT payment_date FROM payments

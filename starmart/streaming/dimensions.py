@@ -1,7 +1,7 @@
 """Streams that keep the product and customer dimensions current from their change feeds.
 
-Changes may be late, repeated or out of order. The tables are split into buckets by natural key, and
-a batch reads and rewrites only the buckets of the members that it mentions.
+Changes may be late, repeated or out of order. A batch adds newer rows for the members that it
+mentions, which hide their earlier rows, and rewrites no others.
 """
 
 from functools import partial
@@ -19,23 +19,14 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.history import states_to_versions
 from starmart.rules import CleanSource, clean_changes, clean_members
-from starmart.schemas import CUSTOMER, PRODUCT, Dimension
+from starmart.schemas import CUSTOMER, CUSTOMER_STATES, PRODUCT, Dimension
 from starmart.scratch import checkpoint
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.merging import (
-    Partitions,
-    bucket_of,
-    in_buckets,
-    mentioned_in,
-    partitions_of,
-    replace_rows,
-)
+from starmart.sources.merging import current_rows, supersede_rows
 from starmart.streaming.sink import Sink
 
-CUSTOMER_STATES = "customer_state"
-
 
 def maintain_products(updates: DataFrame, source: Source, sink: Sink) -> StreamingQuery:
     """Upsert product changes into ``dim_product``, which starts as a first load from ``source``.
@@ -47,11 +38,10 @@ def maintain_products(updates: DataFrame, source: Source, sink: Sink) -> Streami
     if PRODUCT.table not in start:
         dim = build_dim_product(CleanSource(start.spark, source).products)
         never_updated = dim.withColumn("src_seq", F.lit(None).cast("long"))
-        _first_load(start, {PRODUCT.table: never_updated}, "product_id", sink)
+        start.publish(_supersede(start, {PRODUCT.table: never_updated}, "product_id"))
 
     def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
-        buckets = partitions_of(batch, bucket_of("product_id", sink.buckets))
-        known = mentioned_in(batch, layer.read(PRODUCT.table, buckets), "product_id")
+        known = current_rows(layer, PRODUCT.table, batch)
         stored = known.selectExpr("product_id", "product_sk", "src_seq AS stored_seq")
         newer = (
             clean_members(batch, PRODUCT)
@@ -59,7 +49,7 @@ def maintain_products(updates: DataFrame, source: Source, sink: Sink) -> Streami
             .where("stored_seq IS NULL OR src_seq > stored_seq")
         )
         tables = {PRODUCT.table: _keyed(layer, newer, PRODUCT, ["product_id"])}
-        return _replace_members(layer, tables, "product_id", buckets, sink)
+        return _supersede(layer, tables, "product_id")
 
     return sink.start(updates, write)
 
@@ -78,13 +68,11 @@ def maintain_customer_history(changes: DataFrame, source: Source, sink: Sink) ->
             CUSTOMER.table: build_dim_customer(customers),
             CUSTOMER_STATES: customers.withColumn("effective_date", F.lit(None).cast("date")),
         }
-        _first_load(start, first, "customer_id", sink)
+        start.publish(_supersede(start, first, "customer_id"))
 
     def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
-        buckets = partitions_of(batch, bucket_of("customer_id", sink.buckets))
         old_states, old_versions = (
-            mentioned_in(batch, layer.read(name, buckets), "customer_id").drop("bucket")
-            for name in (CUSTOMER_STATES, CUSTOMER.table)
+            current_rows(layer, name, batch) for name in (CUSTOMER_STATES, CUSTOMER.table)
         )
         all_states = old_states.unionByName(clean_changes(batch, CUSTOMER).drop("received_at"))
         states = checkpoint(newest(all_states, ["customer_id", "effective_date"]))
@@ -93,26 +81,15 @@ def maintain_customer_history(changes: DataFrame, source: Source, sink: Sink) ->
         versions = states_to_versions(states, CUSTOMER).join(keys, version, "left")
         dim = _keyed(layer, versions, CUSTOMER, version)
         tables = {CUSTOMER_STATES: states, CUSTOMER.table: dim}
-        return _replace_members(layer, tables, "customer_id", buckets, sink)
+        return _supersede(layer, tables, "customer_id")
 
     return sink.start(changes, write)
 
 
-def _first_load(layer: Layer, tables: dict[str, DataFrame], key: str, sink: Sink) -> None:
-    bucketed = {name: in_buckets(rows, key, sink.buckets) for name, rows in tables.items()}
-    layer.publish(layer.write_all(bucketed, partition_by="bucket"), buckets=sink.buckets)
-
-
-def _replace_members(
-    layer: Layer, tables: dict[str, DataFrame], key: str, stale: Partitions, sink: Sink
-) -> dict[str, TableFiles]:
-    """In each table, put the given rows in place of all stored rows of the same members."""
-
-    def write(name: str) -> TableFiles:
-        rows = in_buckets(tables[name], key, sink.buckets)
-        return replace_rows(layer, name, rows, [key], stale, removed=tables[name])
-
-    return side_by_side(layer.spark, {name: partial(write, name) for name in tables})
+def _supersede(layer: Layer, tables: dict[str, DataFrame], key: str) -> dict[str, TableFiles]:
+    """In each table, let the given rows stand for all stored rows of the same members."""
+    writes = {name: partial(supersede_rows, layer, name, tables[name], key) for name in tables}
+    return side_by_side(layer.spark, writes)
 
 
 def _keyed(layer: Layer, rows: DataFrame, dimension: Dimension, order_by: list[str]) -> DataFrame:

@@ -2,25 +2,33 @@
 
 Both expect their feeds in order of ``received_at``, give or take ``disorder``. Their state is
 emptied by the watermark, so it holds hours of traffic and never the history. A row that is further
-out of order cannot be processed, which ``runner.supervise`` turns into a failure of the job.
+out of order cannot be processed. It is stored in ``late_<table>`` with the results of its batch.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.dates import utc_instant
 from starmart.functions.money import line_total, line_value, money_sum
 from starmart.operators.cleaning import accepted_rows
-from starmart.rules import HEADER_RULES, LINE_RULES
-from starmart.session import session_settings
+from starmart.operators.frames import union_all
+from starmart.rules import HEADER_RULES, LINE_RULES, TRANSACTION_RULES
+from starmart.scratch import materialize
+from starmart.session import session_settings, side_by_side
+from starmart.sources.layer import Layer, TableFiles
+from starmart.sources.merging import append_rows
 from starmart.streaming.feeds import on_arrival_clock
 from starmart.streaming.sink import Sink
 
 MATCHED_LINES = "matched_order_line"
 ORDER_RUNS = "order_run"
 DISORDER = "1 hour"
+SALTS = 4
 # The width of a time slot in matching spans. Only headers near its edge belong to two slots.
 SPANS_PER_SLOT = 8
 
@@ -31,7 +39,7 @@ def match_lines_to_headers(
     sink: Sink,
     within: timedelta = timedelta(hours=24),
     disorder: str = DISORDER,
-    salts: int = 4,
+    salts: int = SALTS,
 ) -> StreamingQuery:
     """Store each sale with every header of its order that arrives ``within`` a span of it.
 
@@ -45,12 +53,13 @@ def match_lines_to_headers(
         return F.floor(F.unix_seconds(moment) / (SPANS_PER_SLOT * within.total_seconds()))
 
     line_at, header_at = F.col("line_at"), F.col("header_at")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), salts)
     sales = accepted_rows(on_arrival_clock(lines, "line_at", disorder), LINE_RULES).select(
         "order_id",
         "line_number",
         line_total().alias("line_total"),
         line_at,
-        (slot(line_at) * salts + F.spark_partition_id() % salts).alias("line_cell"),
+        (slot(line_at) * salts + salt).alias("line_cell"),
     )
     cells = F.sequence(slot(header_at - within) * salts, (slot(header_at + within) + 1) * salts - 1)
     entries = (
@@ -69,7 +78,8 @@ def match_lines_to_headers(
     matched = sales.join(entries, belongs, "left").select(
         "order_id", "line_number", "line_total", "src_seq", "customer_id", "order_date"
     )
-    return sink.append(matched, MATCHED_LINES)
+    feeds = {"order_line": lines, "order_header": headers}
+    return _store(matched, MATCHED_LINES, feeds, sink, lambda behind, _: behind)
 
 
 def close_order_runs(
@@ -93,4 +103,53 @@ def close_order_runs(
     # Merging runs before the shuffle lets a hot order send its runs rather than its lines.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with session_settings(lines.sparkSession, merge_early):
-        return sink.append(runs, ORDER_RUNS)
+        return _store(runs, ORDER_RUNS, {"order_line": lines}, sink, partial(_lost_runs, silence))
+
+
+def late_table(feed: str) -> str:
+    """The table that keeps the rows of a feed that came too late for a stream."""
+    return f"late_{feed}"
+
+
+def _store(
+    results: DataFrame,
+    table: str,
+    feeds: Mapping[str, DataFrame],
+    sink: Sink,
+    lost: Callable[[DataFrame, Column], DataFrame],
+) -> StreamingQuery:
+    """Store final results, and with them the rows that the stateful operators dropped as late.
+
+    Spark only counts such rows, so the feeds also pass by those operators. Of their rows behind the
+    watermark, ``lost`` picks the ones that were not used.
+    """
+    bypass = [
+        accepted_rows(rows, TRANSACTION_RULES[name]).select(
+            F.struct("*", F.spark_partition_id().alias("split")).alias(name)
+        )
+        for name, rows in feeds.items()
+    ]
+
+    def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
+        watermark = F.timestamp_millis(F.lit(sink.watermark(layer)))
+        arrival = utc_instant(F.coalesce(*[f"{name}.received_at" for name in feeds]))
+        computed = materialize(batch.where(F.isnotnull("result") | (arrival <= watermark)))
+        parts = {name: computed.select(name).dropna().select(f"{name}.*") for name in batch.columns}
+        outputs = {late_table(name): lost(parts[name], watermark).drop("split") for name in feeds}
+        outputs[table] = parts["result"]
+        writes = {name: partial(append_rows, layer, name, rows) for name, rows in outputs.items()}
+        return side_by_side(layer.spark, writes)
+
+    return sink.start(union_all([results.select(F.struct("*").alias("result")), *bypass]), write)
+
+
+def _lost_runs(silence: str, behind: DataFrame, watermark: Column) -> DataFrame:
+    """A sale is dropped if the run that it forms within its split had closed by the watermark."""
+    run = ["split", "order_id"]
+    closed = (
+        behind.groupBy(*run, F.session_window(utc_instant(F.col("received_at")), silence))
+        .agg(F.max("received_at").alias("until"))
+        .groupBy(*run)
+        .agg(F.max(F.when(F.col("session_window.end") <= watermark, F.col("until"))).alias("until"))
+    )
+    return behind.join(closed, run).where("received_at <= until").select(*behind.columns)

@@ -1,9 +1,9 @@
 """Running a streaming job on the feeds in a landing folder."""
 
+from inspect import signature
+
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from starmart.errors import DisorderedFeedError
 from starmart.sources.extracts import Source
 from starmart.streaming import dimensions, orders, staging, totals
 from starmart.streaming.feeds import read_feed
@@ -21,9 +21,6 @@ STREAMS = {
     "products": (dimensions.maintain_products, ["product_update"], True),
     "customer-history": (dimensions.maintain_customer_history, ["customer_update"], True),
 }
-# The streams that keep a watermark, and so depend on the order of their feeds.
-ORDERED_STREAMS = ("order-matching", "order-runs")
-PROGRESS_CHECK_SECONDS = 5
 
 
 def run_stream(
@@ -34,16 +31,17 @@ def run_stream(
     source: Source | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = Sink.buckets,
     disorder: str = orders.DISORDER,
+    salts: int = orders.SALTS,
 ) -> None:
     """Run a stream over the Parquet files that arrive in ``<landing>/<table>``.
 
     The streams are staging, unique-payments, payment-windows, order-matching and order-runs, and,
     given a ``source`` of static tables, daily-sales, balances, products and customer-history. With
     an ``interval`` such as "1 minute" the stream keeps running; without one it works off what has
-    arrived and returns. The two order streams take rows up to ``disorder`` out of order, and fail
-    once a row has come too late to be processed.
+    arrived and returns. The two order streams take rows up to ``disorder`` out of order, and store
+    later ones in ``late_order_line`` and ``late_order_header``. Matching splits every order
+    ``salts`` ways; raise that from the start if single orders can be very large.
     """
     if name not in STREAMS:
         raise ValueError(f"there is no stream {name}; choose from {', '.join(STREAMS)}")
@@ -52,20 +50,6 @@ def run_stream(
         raise ValueError(f"the stream {name} needs a source")
     feeds = [read_feed(spark, landing, table, files_per_batch) for table in tables]
     static = [source] if needs_source else []
-    options = {"disorder": disorder} if name in ORDERED_STREAMS else {}
-    supervise(job(*feeds, *static, Sink(target, interval, buckets), **options))
-
-
-def supervise(query: StreamingQuery) -> None:
-    """Wait for a stream to end. Where Spark would silently drop late rows, stop it and fail."""
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
-        dropped = sum(state.numRowsDroppedByWatermark for state in states)
-        if dropped:
-            query.stop()
-            raise DisorderedFeedError(
-                f"at least {dropped} rows came too far out of order and are missing from the "
-                "output; run the feed again into a new target with a larger disorder"
-            )
+    given = {"disorder": disorder, "salts": salts}
+    options = {key: value for key, value in given.items() if key in signature(job).parameters}
+    job(*feeds, *static, Sink(target, interval), **options).awaitTermination()

@@ -1,18 +1,17 @@
 """Where a stream keeps its tables and its progress, and how each batch is stored exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.errors import ConflictError
-from starmart.operators.frames import union_all
 from starmart.scratch import cached
 from starmart.sources.files import Folder
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.merging import append_rows, partitions_of, replace_rows, with_keys
+from starmart.sources.merging import files_of, partitions_of, replace_rows, with_file, with_keys
 
 # Writes one batch's tables to the layer, and returns them for publishing.
 BatchWriter = Callable[[Layer, DataFrame], dict[str, TableFiles]]
@@ -23,13 +22,11 @@ class Sink:
     """The layer at ``root``, which one stream has to itself. Its checkpoint is kept there too.
 
     With an ``interval`` such as "1 minute" the stream keeps running; without one it works off what
-    has arrived and stops. Tables that have no date to be partitioned by are split into ``buckets``
-    by key, a number that cannot change once the stream has run.
+    has arrived and stops.
     """
 
     root: str
     interval: str | None = None
-    buckets: int = 8
 
     def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Start a stream that publishes what ``write`` makes of each batch, with the batch's id.
@@ -38,8 +35,6 @@ class Sink:
         changes no table.
         """
         layer = Layer(stream.sparkSession, self.root)
-        if layer.notes.get("buckets", self.buckets) != self.buckets:
-            raise ConflictError(f"{self.root} was started with {layer.notes['buckets']} buckets")
         progress = f"{self.root}/_checkpoint"
         if "stream_batch" in layer.notes and not Folder(layer.spark, progress).names():
             raise ConflictError(f"{progress} is gone, so new batches would pass for replayed ones")
@@ -49,56 +44,51 @@ class Sink:
                 # Stateful operators commit their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            layer.publish(write(layer, batch), stream_batch=batch_id, buckets=self.buckets)
+            layer.publish(write(layer, batch), stream_batch=batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
         return writer.option("checkpointLocation", progress).start()
 
-    def append(self, stream: DataFrame, table: str) -> StreamingQuery:
-        """Start a stream whose rows are final, and add them to ``table``."""
-        return self.start(stream, lambda layer, batch: {table: append_rows(layer, table, batch)})
+    def watermark(self, layer: Layer) -> int:
+        """While a batch is written: the time, in milliseconds, up to which its rows are too late.
+
+        Spark judges a batch by the watermark that it logged with the offsets of the batch before.
+        """
+        if "stream_batch" not in layer.notes:
+            return 0
+        offsets = Folder(layer.spark, f"{self.root}/_checkpoint/offsets")
+        _, settings, *_ = offsets.read_text(str(layer.notes["stream_batch"])).splitlines()
+        return json.loads(settings)["batchWatermarkMs"]
 
     def upsert(
         self, totals: DataFrame, table: str, keys: Sequence[str], partition_by: str
     ) -> StreamingQuery:
-        """Start a streaming aggregate, and put each batch's changed groups into ``table``.
-
-        The ``partition_by`` column must follow from the keys. Other partitions are left untouched.
-        """
+        """Start a streaming aggregate, and put each batch's changed groups into ``table``."""
 
         def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
-            if table not in layer:
-                return {table: layer.write(table, batch, partition_by)}
-            with cached(batch) as changed:
-                stale = partitions_of(changed, partition_by)
-                return {table: replace_rows(layer, table, changed, keys, stale)}
+            files = merge_groups(layer, table, batch, keys, partition_by, lambda new, _: new)
+            return {table: files}
 
         return self.start(totals, write, mode="update")
 
-    def accumulate(
-        self,
-        stream: DataFrame,
-        table: str,
-        keys: Sequence[str],
-        partition_by: str,
-        batch_totals: Callable[[DataFrame], DataFrame],
-        add_up: Callable[[DataFrame], DataFrame],
-    ) -> StreamingQuery:
-        """Start a stream that adds the totals of each batch to those stored in ``table``.
 
-        ``add_up`` gets the batch's totals, marked ``is_new``, stacked on the stored ones of the
-        same keys, and returns one row per key. Partitions without such keys are left untouched.
-        """
+def merge_groups(
+    layer: Layer,
+    table: str,
+    new: DataFrame,
+    keys: Sequence[str],
+    partition_by: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> TableFiles:
+    """Store ``combine(new, stored rows with the same keys)`` in place of those stored rows.
 
-        def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
-            new = batch_totals(batch).withColumn("is_new", F.lit(True))
-            if table not in layer:
-                return {table: layer.write(table, add_up(new), partition_by)}
-            with cached(new):
-                stale = partitions_of(new, partition_by)
-                earlier = with_keys(layer.read(table, stale), new, keys)
-                totals = add_up(union_all([new, earlier.withColumn("is_new", F.lit(False))]))
-                return {table: replace_rows(layer, table, totals, keys, stale, removed=new)}
-
-        return self.start(stream, write)
+    The ``partition_by`` column must follow from the keys. Files without such keys stay untouched.
+    """
+    if table not in layer:
+        return layer.write(table, new, partition_by)
+    with cached(new):
+        stored = with_file(layer.read(table, partitions_of(new, partition_by)))
+        earlier = with_keys(stored, new, keys)
+        merged = combine(new, earlier.drop("file"))
+        return replace_rows(layer, table, merged, keys, files_of(earlier), removed=new)

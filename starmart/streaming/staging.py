@@ -44,7 +44,7 @@ def deduplicate_payments(payments: DataFrame, sink: Sink) -> StreamingQuery:
 
     Deliveries are of one payment if id, customer, date and amount agree. They may be months apart,
     so no watermark could ever empty a state store. The stored table is the memory instead, and a
-    batch looks only for its own payment ids, in the years of its own payment dates.
+    batch reads only the ranges of its own payment ids, in the years of its own payment dates.
     """
 
     def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
@@ -65,4 +65,4 @@ def _append_first_deliveries(layer: Layer, payments: DataFrame) -> TableFiles:
     if UNIQUE_PAYMENTS in layer:
         stored = layer.read(UNIQUE_PAYMENTS, partitions_of(payments, year))
         fresh = without_keys(fresh, mentioned_in(payments, stored, "payment_id"), fresh.columns)
-    return append_rows(layer, UNIQUE_PAYMENTS, fresh, partition_by="year")
+    return append_rows(layer, UNIQUE_PAYMENTS, fresh, "year", "payment_id")

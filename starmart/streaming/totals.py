@@ -1,10 +1,14 @@
 """Running totals. They have no watermark, because a sale or a payment counts however late it is.
 
 Totals that need order headers are added up batch by batch in the stored table. A stream-static join
-would shuffle every header for each batch, and could not split a hot order. Here a batch picks out
-its own headers first and then runs the same code as the reports.
+would shuffle every header for each batch, and could not split a hot order. Here the stream stores
+the cleaned master data and the headers once, in ranges of order ids. A batch reads only the ranges
+that its orders lie in, and then runs the same code as the reports.
 """
 
+from functools import partial
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,59 +16,71 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import money_sum
 from starmart.operators.cleaning import accepted_rows
 from starmart.operators.frames import union_all
+from starmart.operators.sizing import planned_bytes
 from starmart.reports.receivables import account_totals
 from starmart.reports.star import ExtractStar, Star, line_measures, summed_measures
 from starmart.rules import PAYMENT_RULES, CleanSource
-from starmart.sources.extracts import Source, extract_table
-from starmart.sources.merging import bucket_of, in_buckets, mentioned_in
-from starmart.streaming.sink import Sink
+from starmart.scratch import cached
+from starmart.session import side_by_side
+from starmart.sources.extracts import Source
+from starmart.sources.layer import Layer, TableFiles
+from starmart.sources.merging import current_rows, mentioned_in, supersede_rows
+from starmart.streaming.sink import Sink, merge_groups
 
 DAILY_SALES = "daily_category_sales"
 BALANCES = "customer_balance"
 PAYMENT_WINDOWS = "payment_window"
 
+_HEADERS = "lookup_headers"
+# The master table behind each cleaned view that a stream may store.
+_MASTERS = {"customers": "src_customer", "products": "src_product", "categories": "src_category"}
+
 
 def track_daily_category_sales(lines: DataFrame, source: Source, sink: Sink) -> StreamingQuery:
     """Keep lines, units and revenue per order date and category, given a static ``source``."""
     keys = ["order_date", "category_id", "year"]
+    _store_lookups(Layer(lines.sparkSession, sink.root), source, "products", "categories")
 
-    def batch_totals(batch: DataFrame) -> DataFrame:
-        star = _batch_star(batch, source, "src_product", "src_category")
-        sales = star.with_product(star.sales, "category_id").withColumnRenamed("date", "order_date")
-        return sales.withColumn("year", F.year("order_date")).groupBy(*keys).agg(*line_measures())
+    def add_up(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        return new.unionByName(earlier).groupBy(*keys).agg(*summed_measures())
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*keys).agg(*summed_measures())
+    def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
+        star = _batch_star(layer, batch)
+        sales = star.with_product(star.sales, "category_id").withColumnRenamed("date", "order_date")
+        new = sales.groupBy(*keys).agg(*line_measures())
+        return {DAILY_SALES: merge_groups(layer, DAILY_SALES, new, keys, "year", add_up)}
 
-    return sink.accumulate(lines, DAILY_SALES, keys, "year", batch_totals, add_up)
+    return sink.start(lines, write)
 
 
 def track_customer_balances(
     lines: DataFrame, payments: DataFrame, source: Source, sink: Sink
 ) -> StreamingQuery:
-    """Keep each known customer's revenue, payments and balance, and flag those over their limit."""
+    """Keep each known customer's revenue, payments and balance, and flag those over their limit.
 
-    def batch_totals(batch: DataFrame) -> DataFrame:
-        star = _batch_star(batch, source, "src_customer")
+    A batch adds a newer row for each of its customers, and rewrites no others.
+    """
+    _store_lookups(Layer(lines.sparkSession, sink.root), source, "customers")
+
+    def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
+        star = _batch_star(layer, batch)
         totals = account_totals(star).join(star.customers, "customer_key")
-        bucket = bucket_of("customer_id", sink.buckets).alias("bucket")
-        return totals.select("customer_id", "revenue", "paid", "credit_limit", bucket)
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        balances = (
-            totals.groupBy("customer_id")
-            .agg(
-                money_sum("revenue").alias("revenue"),
-                money_sum("paid").alias("paid"),
-                F.max_by("credit_limit", "is_new").alias("credit_limit"),
+        with cached(totals.select("customer_id", "revenue", "paid", "credit_limit")) as new:
+            earlier = [current_rows(layer, BALANCES, new)] if BALANCES in layer else []
+            balances = (
+                union_all([new, *(rows.drop("credit_limit") for rows in earlier)])
+                .groupBy("customer_id")
+                .agg(
+                    money_sum("revenue").alias("revenue"),
+                    money_sum("paid").alias("paid"),
+                    F.max("credit_limit").alias("credit_limit"),
+                )
+                .withColumn("balance", F.col("revenue") - F.col("paid"))
+                .withColumn("over_limit", F.expr("(balance > credit_limit) IS TRUE"))
             )
-            .withColumn("balance", F.col("revenue") - F.col("paid"))
-            .withColumn("over_limit", F.expr("(balance > credit_limit) IS TRUE"))
-        )
-        return in_buckets(balances, "customer_id", sink.buckets)
+            return {BALANCES: supersede_rows(layer, BALANCES, balances, "customer_id")}
 
-    events = union_all([lines, payments])
-    return sink.accumulate(events, BALANCES, ["customer_id"], "bucket", batch_totals, add_up)
+    return sink.start(union_all([lines, payments]), write)
 
 
 def track_payment_windows(
@@ -90,10 +106,27 @@ def track_payment_windows(
     return sink.upsert(windows, PAYMENT_WINDOWS, ["window_start"], partition_by="year")
 
 
-def _batch_star(batch: DataFrame, source: Source, *master_tables: str) -> Star:
-    """A star of one batch's lines and payments. The other tables are read afresh for each batch."""
-    spark = batch.sparkSession
-    tables = {name: extract_table(spark, source, name) for name in ("order_header", *master_tables)}
-    tables["order_header"] = mentioned_in(batch, tables["order_header"], "order_id")
+def _store_lookups(layer: Layer, source: Source, *views: str) -> None:
+    """Store the headers and some cleaned views, unless the source's files are as last time."""
+    clean = CleanSource(layer.spark, source)
+    origins = map(clean.raw, ["order_header", *map(_MASTERS.get, views)])
+    files = [(sorted(table.inputFiles()), planned_bytes(table)) for table in origins]
+    signature = sha256(repr(files).encode()).hexdigest()
+    if isinstance(source, (str, Layer)) and layer.notes.get("lookups") == signature:
+        return
+    by_id = clean.raw("order_header").repartitionByRange("order_id", "src_seq")
+    writes = {f"lookup_{v}": partial(layer.write, f"lookup_{v}", getattr(clean, v)) for v in views}
+    writes[_HEADERS] = partial(layer.write, _HEADERS, by_id, cluster_by="order_id")
+    layer.publish(side_by_side(layer.spark, writes), lookups=signature)
+
+
+def _batch_star(layer: Layer, batch: DataFrame) -> Star:
+    """A star of one batch's lines and payments, and of the stored lookups."""
+    headers = mentioned_in(batch, layer.read(_HEADERS), "order_id")
     # In a mixed batch a line has no payment_id and a payment no order_id, so the rules sort them.
-    return ExtractStar(CleanSource(spark, {**tables, "order_line": batch, "payment": batch}))
+    tables = {"order_header": headers, "order_line": batch, "payment": batch}
+    clean = CleanSource(batch.sparkSession, tables)
+    for view in _MASTERS:
+        if f"lookup_{view}" in layer:
+            setattr(clean, view, layer.read(f"lookup_{view}"))
+    return ExtractStar(clean)

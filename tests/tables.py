@@ -4,6 +4,7 @@ import random
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -180,6 +181,9 @@ class _OddValues(random.Random):
         values = [*self.choices([*self.NUMBERS, "7\n"], k=5), self.choice(self.DATES), "remark"]
         return [self.maybe(value) for value in values]
 
+    def correction(self, rows, seq):
+        return *self.choice(rows), *self.choice(rows)[:-1], seq, self.moment()
+
     def rows(self, count, make):
         rows = [make(number) for number in self.sample(range(1, 3 * count), count)]
         return self.sample(rows + self.choices(rows, k=count // 5), count + count // 5)
@@ -188,7 +192,7 @@ class _OddValues(random.Random):
 def odd_extracts(seed: int) -> dict[str, Rows]:
     """All extracts, dense with nulls, repeats, hot keys and values on the rules' boundaries."""
     v = _OddValues(seed)
-    return {
+    tables = {
         "src_customer": v.rows(40, lambda seq: (*v.customer(20), seq)),
         "src_product": v.rows(40, lambda seq: (*v.product(18), seq)),
         "src_category": v.rows(15, lambda seq: (*v.category(9), seq)),
@@ -206,3 +210,6 @@ def odd_extracts(seed: int) -> dict[str, Rows]:
         "payment_csv": [(number, "till.csv", v.export_line()) for number in range(600)],
         "branch_line": [(number, *v.branch_values()) for number in range(200)],
     }
+    for name, feed in (("line_correction", "order_line"), ("payment_correction", "payment")):
+        tables[name] = v.rows(400, partial(v.correction, tables[feed][:300]))
+    return tables

@@ -11,9 +11,9 @@ from starmart.operators.graphs import connected_components
 from starmart.operators.matching import one_edit_links
 from starmart.plans.consolidation import consolidate_customers, merge_customers
 from starmart.plans.etl import run_etl
+from starmart.plans.mart import open_mart
 from starmart.plans.validation import check_mart_keys, validate_mart
 from starmart.quality.duplicates import customer_duplicate_groups
-from starmart.sources.layer import Layer
 from tests.compare import query_rows, within_one_edit
 from tests.tables import garden_shop, rows_of, table, write_extracts
 
@@ -74,21 +74,22 @@ def test_consolidation_merges_history_and_facts_and_lasts(spark, tmp_path):
     tables, at = garden_shop(), "2024-06-01 12:00:00"
     tables["src_customer"].append((9, "VIVERO SOLL", "Medellín", "Colombia", "10.00", 7))
     move = (9, "Vivero Sol", "Cali", "Colombia", "1000.00", 8, "2024-03-01", at)
-    tables["customer_update"] = [move]
-    source, target = write_extracts(tmp_path / "source", **tables), f"{tmp_path}/mart"
+    overruled = (1, "Vivero Sol", "Pasto", "Colombia", "1000.00", 7, "2024-03-01", at)
+    tables["customer_update"] = [move, overruled]
+    source, target = write_extracts(tmp_path / "source", **tables), str(tmp_path)
 
-    columns = ("customer_sk", "city", "valid_to", "merged_ids", "revenue", "paid")
+    columns = ("customer_sk", "city", "valid_to", "revenue", "paid")
     for _ in range(2):
         versions = consolidate_customers(spark, source, target)
         assert rows_of(versions.where("customer_id IN (1, 9)"), *columns) == [
-            (1, "Medellín", "2024-03-01", 1, "50.00", "60.00"),
-            (6, "Cali", None, 1, "77.00", "0.00"),
+            (1, "Medellín", "2024-03-01", "50.00", "60.00"),
+            (6, "Cali", None, "77.00", "0.00"),
         ]
 
     by_hand = table(spark, "customer_id long, survivor_id long", [(1, 2)])
-    merge_customers(Layer(spark, target), by_hand)
+    merge_customers(open_mart(spark, target), by_hand)
     run_etl(spark, source, str(tmp_path), date(2025, 1, 1))
-    mart = Layer(spark, target)
+    mart = open_mart(spark, target)
     assert rows_of(mart.read("customer_merges")) == [(1, 2), (9, 2)]
     sales = mart.read("fact_sales").join(mart.read("dim_customer"), "customer_sk")
     assert rows_of(sales.groupBy("customer_id").count()) == [(2, 6), (None, 1)]
@@ -98,5 +99,5 @@ def test_consolidation_merges_history_and_facts_and_lasts(spark, tmp_path):
 def test_a_consolidated_mart_passes_every_check(request, spark, tmp_path, data):
     source = request.getfixturevalue(data)
     consolidate_customers(spark, source, str(tmp_path))
-    assert check_mart_keys(spark, str(tmp_path)).where("NOT passed").collect() == []
-    assert validate_mart(spark, source, str(tmp_path)).where("NOT passed").collect() == []
+    assert check_mart_keys(spark, f"{tmp_path}/mart").where("NOT passed").collect() == []
+    assert validate_mart(spark, source, f"{tmp_path}/mart").where("NOT passed").collect() == []

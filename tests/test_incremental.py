@@ -1,41 +1,64 @@
-"""Batch-by-batch upkeep equals a rebuild, is safe to repeat and leaves other years alone."""
+"""Batch-by-batch upkeep equals a rebuild, is safe to repeat and leaves other files alone."""
 
 from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.errors import ConflictError
-from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches, received_before
+from starmart.errors import ConflictError, ValidationError
+from starmart.plans import incremental
+from starmart.plans.batches import BACKFILL_CUTOFFS, pending_batches, received_before
 from starmart.plans.facts import absorb_late_members, load_fact_sales
-from starmart.plans.incremental import load_sales_batch, update_fact_sales
+from starmart.plans.incremental import load_batch, update_fact_sales
+from starmart.plans.mart import MART_JOB
 from starmart.plans.register import REGISTER, merge_payments, update_payment_register
 from starmart.plans.summary import SUMMARY, refresh_sales_summary
-from starmart.schemas import ORDER_HEADER, ORDER_LINE, SOURCE_TABLES
+from starmart.schemas import ORDER_HEADER, ORDER_LINE, PAYMENT, SOURCE_TABLES
+from starmart.session import session_settings
 from starmart.sources.extracts import extract_table
 from starmart.sources.layer import Layer
+from starmart.sources.merging import rows_only_in
 from tests.compare import assert_same_rows, assert_same_table, query_rows, run_sql
 from tests.jobs import definition_of
 from tests.tables import garden_shop, rows_of, table, write_extracts
 
-LATER = "2026-01-01 00:00:00"
+EARLIER, LATER = "2024-06-01 12:00:00", "2026-01-01 00:00:00"
 
 
-def test_late_and_corrected_headers_rekey_stored_lines(spark, tmp_path):
+def out_of_step(spark, folder):
+    """A first delivery in which lines lag behind headers, and the newest days have come already."""
+    tables = {name: extract_table(spark, folder, name) for name in SOURCE_TABLES}
+    ends = {"order_header": "2025-06-15 00:30", "order_line": "2024-06-01", "payment": "2024-06-01"}
+    far_ahead = ~received_before(date(2025, 12, 31))
+    return tables | {n: tables[n].where(received_before(ends[n]) | far_ahead) for n in ends}
+
+
+@pytest.fixture
+def shop_mart(spark, tmp_path):
     source, target = write_extracts(tmp_path / "source", **garden_shop()), f"{tmp_path}/mart"
-    update_fact_sales(spark, source, target, cutoffs=[])
-    mart = Layer(spark, target)
-    files_of_2023 = mart.read("fact_sales", [2023]).inputFiles()
+    load_fact_sales(spark, source, target)
+    return Layer(spark, target)
 
+
+@pytest.fixture
+def late_batch(spark, shop_mart):
     straggler = (100, 4, "2021-01-01", 0, LATER)
     headers = [straggler, (999, 2, "2024-05-05", 6, LATER), (101, 4, "2025-01-01", 7, LATER)]
-    headers = table(spark, ORDER_HEADER, headers)
     lines = [(104, 1, 12, 1, "8", LATER), (101, 3, 12, 1, "8", LATER), (1, 1, 1, 0, "1", LATER)]
-    batch = Batch(2, "2025-01-01", "2027-01-01")
+    feeds = {
+        "order_header": table(spark, ORDER_HEADER, headers),
+        "order_line": table(spark, ORDER_LINE, lines),
+    }
+    (batch,) = pending_batches(shop_mart, MART_JOB, feeds)
+    return batch
+
+
+def test_late_and_corrected_headers_rekey_stored_lines(spark, shop_mart, late_batch):
     for _ in range(2):
-        load_sales_batch(Layer(spark, target), batch, headers, table(spark, ORDER_LINE, lines))
+        load_batch(Layer(spark, shop_mart.root), late_batch)
 
-    mart = Layer(spark, target)
+    mart = Layer(spark, shop_mart.root)
     columns = ("order_id", "line_number", "customer_sk", "year", "last_batch")
     assert rows_of(mart.read("fact_sales"), *columns) == [
         (100, 1, 1, 2023, 1),
@@ -48,15 +71,22 @@ def test_late_and_corrected_headers_rekey_stored_lines(spark, tmp_path):
         (104, 1, 3, 2024, 2),
         (999, 1, 2, 2024, 2),
     ]
-    assert mart.read("fact_sales", [2023]).inputFiles() == files_of_2023
+    assert rows_only_in(mart, shop_mart, "fact_sales").where("year = 2023").isEmpty()
     assert mart.read("rejected_order_line").count() == 2
+    new_days = mart.read("dim_time").subtract(shop_mart.read("dim_time"))
+    assert rows_of(new_days, "date") == [("2024-05-05",), ("2025-01-01",)]
+
 
+def test_a_batch_that_loses_a_line_is_not_published(spark, shop_mart, late_batch, monkeypatch):
+    sound = incremental.build_fact_sales
+    monkeypatch.setattr(incremental, "build_fact_sales", lambda *given: sound(*given).limit(1))
+    with pytest.raises(ValidationError, match="fact_sales row_count"):
+        load_batch(Layer(spark, shop_mart.root), late_batch)
+    assert Layer(spark, shop_mart.root).tables == shop_mart.tables
 
-def test_a_later_run_loads_exactly_what_has_arrived_since(spark, odd, tmp_path):
-    tables = {name: extract_table(spark, odd, name) for name in SOURCE_TABLES}
-    so_far = received_before(date(2025, 1, 1))
-    early = tables | {name: tables[name].where(so_far) for name in ("order_header", "order_line")}
-    update_fact_sales(spark, early, str(tmp_path), cutoffs=[date(2030, 1, 1)])
+
+def test_a_later_run_loads_exactly_what_it_has_not_seen(spark, odd, tmp_path):
+    update_fact_sales(spark, out_of_step(spark, odd), str(tmp_path), cutoffs=[date(2030, 1, 1)])
     fact = update_fact_sales(spark, odd, str(tmp_path), cutoffs=[date(2022, 1, 1)])
     full_load = run_sql(definition_of(load_fact_sales), odd)
     assert_same_table(fact.drop("last_batch").toArrow(), full_load)
@@ -66,33 +96,64 @@ def test_a_later_run_loads_exactly_what_has_arrived_since(spark, odd, tmp_path):
     assert Layer(spark, str(tmp_path)).version == version
 
 
+def test_one_correction_rewrites_a_small_part_of_its_year(spark, tmp_path, as_if_large):
+    tables, target = garden_shop(), f"{tmp_path}/mart"
+    tables["order_header"] = [(n, 1, "2024-03-01", n, EARLIER) for n in range(1000)]
+    tables["order_line"] = [(n // 2, n % 2, 10, 1, "2.00", EARLIER) for n in range(2000)]
+    tables["payment"] = [(n, 1, "2024-03-01", "1.00", EARLIER) for n in range(1000)]
+    first = write_extracts(tmp_path / "first", **tables)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        load_fact_sales(spark, first, target)
+        update_payment_register(spark, first, target, cutoffs=[])
+    before = Layer(spark, target)
+
+    tables["order_header"].append((500, 2, "2024-03-02", 2000, LATER))
+    tables["payment"].append((500, 1, "2024-03-01", "9.00", LATER))
+    second = write_extracts(tmp_path / "second", **tables)
+    assert update_fact_sales(spark, second, target, []).where("customer_sk = 2").count() == 2
+    register = update_payment_register(spark, second, target, cutoffs=[])
+    assert rows_of(register.agg(F.sum("amount"))) == [("1008.00",)]
+    for name in ("fact_sales", "order_keys", REGISTER):
+        assert 0 < rows_only_in(Layer(spark, target), before, name).count() <= 100
+
+
 def test_rekeying_keeps_the_fact_whole_and_is_safe_to_repeat(spark, odd, tmp_path):
-    before = load_fact_sales(spark, odd, str(tmp_path), keep=["product_id"])
+    before = load_fact_sales(spark, odd, str(tmp_path))
     changed = absorb_late_members(spark, odd, str(tmp_path))
-    after = Layer(spark, str(tmp_path)).read("fact_sales")
+    after = Layer(spark, str(tmp_path)).read("fact_sales").select(*before.columns)
     keys = ("product_sk", "category_sk")
     assert_same_rows(after.drop(*keys), before.drop(*keys))
     assert after.exceptAll(before).count() == changed.count() > 0
     assert absorb_late_members(spark, odd, str(tmp_path)).isEmpty()
 
-    with pytest.raises(ConflictError, match="takes no batches"):
-        update_fact_sales(spark, odd, str(tmp_path))
-
 
 def test_the_register_ignores_the_order_and_repetition_of_batches(spark, odd, tmp_path):
-    payments, layer = extract_table(spark, odd, "payment"), Layer(spark, str(tmp_path))
-    first, second, third = pending_batches([], BACKFILL_CUTOFFS, payments)
-    overlapping = Batch(4, None, "2025-01-01")
+    feeds, layer = {"payment": extract_table(spark, odd, "payment")}, Layer(spark, str(tmp_path))
+    first, second, third = pending_batches(layer, "register", feeds, BACKFILL_CUTOFFS)
+    overlapping, _ = pending_batches(layer, "other", feeds, [date(2025, 1, 1)])
     for batch in (third, first, second, first, overlapping):
-        merge_payments(layer, batch, payments)
-    assert_same_rows(layer.read(REGISTER).drop("year"), update_payment_register(spark, odd))
+        merge_payments(layer, batch)
+    expected = run_sql(definition_of(update_payment_register), odd)
+    assert_same_table(layer.read(REGISTER).drop("year").toArrow(), expected)
+    assert pending_batches(layer, "register", feeds) == []
+
+
+def test_payments_stamped_far_ahead_do_not_hide_earlier_ones(spark, odd, tmp_path):
+    update_payment_register(spark, out_of_step(spark, odd), str(tmp_path), cutoffs=[])
+    register = update_payment_register(spark, odd, str(tmp_path))
+    assert_same_table(register.toArrow(), run_sql(definition_of(update_payment_register), odd))
+
+
+def test_a_row_that_turns_up_among_loaded_ones_fails_the_job(spark, tmp_path):
+    rows = [(n, 1, "2024-03-01", "1.00", f"2024-06-01 1{n}:00:00") for n in range(3)]
+    update_payment_register(spark, {"payment": table(spark, PAYMENT, rows[::2])}, str(tmp_path), [])
+    with pytest.raises(ConflictError, match="payment has 3 rows .* of which 2 were loaded"):
+        update_payment_register(spark, {"payment": table(spark, PAYMENT, rows)}, str(tmp_path))
 
 
 def test_a_summary_refreshed_several_times_equals_a_rebuild(spark, odd, tmp_path):
-    tables = {name: extract_table(spark, odd, name) for name in ("order_header", "order_line")}
-    for day in (date(2025, 1, 1), date(2027, 1, 1), date(2027, 1, 1)):
-        so_far = {name: rows.where(received_before(day)) for name, rows in tables.items()}
-        refresh_sales_summary(spark, so_far, str(tmp_path), first_cutoff=date(2024, 1, 1))
+    for source in (out_of_step(spark, odd), odd, odd):
+        refresh_sales_summary(spark, source, str(tmp_path), first_cutoff=date(2024, 1, 1))
     layer = Layer(spark, str(tmp_path))
     rebuilt = query_rows(
         """SELECT date_trunc('month', order_date)::DATE, product_id, count(*), sum(line_total)

@@ -3,13 +3,13 @@
 import inspect
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from starmart.models import categories, demand, late_payment, recommendations
 from starmart.models.customers import churn_scores
 from starmart.plans import snapshots
-from starmart.plans.consolidation import load_mart_with_history
 from starmart.plans.mart import load_mart
 from starmart.quality.changes import customer_extract_diff
 from starmart.reports import baskets, customers, estimates, periods, products, receivables
@@ -63,7 +63,7 @@ def mart(spark, source):
 
 @pytest.fixture(scope="module")
 def with_history(spark, source):
-    return load_mart_with_history(source, open_layer(spark, None)).root
+    return load_mart(source, open_layer(spark, None), change_feed=True).root
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +93,22 @@ def test_model_or_estimate_on_a_mart(job, on_both):
     assert_same_table(*on_both[job].result())
 
 
+def test_country_reports_on_a_rerun_mart_equal_those_on_its_extracts(spark, source, tmp_path):
+    tables = odd_extracts(seed=2)
+    tables["src_customer"] = [(*row[:3], "Elsewhere", *row[4:]) for row in tables["src_customer"]]
+    mart = load_mart(write_extracts(tmp_path, **tables), open_layer(spark, None))
+    load_mart(source, mart, date(2025, 1, 1))
+    for report in (
+        periods.sales_by_month_country,
+        periods.payments_by_quarter_country,
+        periods.sales_cube,
+        receivables.days_sales_outstanding,
+    ):
+        assert_same_table(report(spark, mart).toArrow(), run_sql(definition_of(report), source))
+    booked = periods.payments_by_period(spark, mart, "all", ["country"], [2024], as_booked=True)
+    assert rows_of(booked, "country") == [("Elsewhere",), ("UNKNOWN",)]
+
+
 def test_sales_split_by_customer_and_product_levels_in_chosen_years(spark, source, mart):
     expected = query_rows(
         """SELECT year(order_date), quarter(order_date), coalesce(supplier, 'UNKNOWN'),

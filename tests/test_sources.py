@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.errors import (
     ConflictError,
     DamagedBackupError,
+    LossyTypeError,
     MissingColumnError,
     MissingTableError,
 )
@@ -130,6 +131,20 @@ def test_a_missing_column_or_table_fails_the_load_and_keeps_the_last_copy(spark,
     assert_same_rows(Layer(spark, str(tmp_path)).read("payment"), payments)
 
 
+@pytest.mark.parametrize("kind", ["decimal(18,4)", "decimal(19,2)", "double", "long", "string"])
+def test_a_type_that_could_change_money_fails_the_load(spark, odd, tmp_path, kind):
+    payments = extract_table(spark, odd, "payment").withColumn("amount", F.col("amount").cast(kind))
+    with pytest.raises(LossyTypeError, match="payment.amount"):
+        load_staging({"payment": payments}, Layer(spark, str(tmp_path)), ["payment"])
+
+
+def test_narrower_types_are_widened(spark, odd):
+    payments = extract_table(spark, odd, "payment")
+    kinds = {"amount": "decimal(9,2)", "payment_id": "int", "customer_id": "decimal(18,0)"}
+    narrow = payments.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+    assert_same_rows(extract_table(spark, {"payment": narrow}, "payment"), payments)
+
+
 @pytest.mark.parametrize("ids", [[], [None], [5, 5], [None, -(2**63), -1, 0, 7, 7, 2**63 - 1]])
 def test_database_slices_lose_and_double_nothing(spark, derby_url, ids):
     rows = [(key, 1, "2024-03-31", "-0.01", "2024-03-31 02:30:00.000001") for key in ids]

@@ -8,12 +8,14 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.errors import ConflictError, DisorderedFeedError
+from starmart.errors import ConflictError
 from starmart.plans.dimensions import upsert_products
 from starmart.plans.history import replay_customer_history
 from starmart.schemas import CUSTOMER, EXTRACTS, PRODUCT
 from starmart.session import session_settings
 from starmart.sources.layer import Layer
+from starmart.sources.layout import VERSION
+from starmart.sources.merging import rows_only_in
 from starmart.streaming import orders, staging, totals
 from starmart.streaming.feeds import read_feed
 from starmart.streaming.runner import run_stream
@@ -70,7 +72,7 @@ class Stream:
                 self.forget_last_commit()
 
     def read(self, table):
-        return Layer(self.spark, str(self.target)).read(table).drop("year", "bucket")
+        return Layer(self.spark, str(self.target)).read(table).drop("year", VERSION)
 
     def assert_table(self, table, sql):
         stored = Counter(map(tuple, self.read(table).collect()))
@@ -137,8 +139,7 @@ def test_balances_survive_a_crash(stream):
                     (owed > credit_limit) IS TRUE
              FROM ledger JOIN customers USING (customer_id) GROUP BY customer_id, credit_limit"""
     stream.assert_table(totals.BALANCES, sql)
-    with pytest.raises(ConflictError, match="buckets"):
-        stream.run("balances", buckets=3)
+    assert len(list((stream.target / "lookup_headers").iterdir())) == 1
 
 
 def test_payment_windows_count_late_payments_apart(stream):
@@ -194,15 +195,53 @@ def test_a_run_is_stored_only_when_closed_and_exactly_thirty_minutes_continue_it
     assert rows_of(stream.read(orders.ORDER_RUNS), "line_count", "revenue") == [(2, "10.00")]
 
 
-def test_a_row_behind_the_watermark_fails_the_job_and_a_wider_one_recovers_it(stream):
-    for order, hours in enumerate([10, 11, 0]):
-        stream.deliver("order_line", [(order, 1, 1, 1, "5.00", NOON + timedelta(hours=hours))])
+def test_a_sale_too_late_for_its_run_is_quarantined_also_after_a_restart(stream):
+    def deliver(*sales):
+        rows = [(order, 1, 1, 1, "5.00", NOON + timedelta(minutes=at)) for order, at in sales]
+        stream.deliver("order_line", rows)
+
+    deliver((0, 600))
+    deliver((1, 660))
+    deliver((2, 0))
+    stream.run("order-runs", files_per_batch=1)
+    # The watermark stands at minute 600. The run of order 4 reaches past it, that of 3 does not.
+    deliver((3, 570), (4, 400), (4, 560), (4, 580))
+    stream.run("order-runs")
+    stream.forget_last_commit()
     stream.heartbeat("order_line")
-    with pytest.raises(DisorderedFeedError, match="at least 1 rows"):
-        stream.run("order-runs", files_per_batch=1)
+    stream.run("order-runs")
+    runs = rows_of(stream.read(orders.ORDER_RUNS), "order_id", "line_count")
+    assert runs == [(0, 1), (1, 1), (4, 2)]
+    assert rows_of(stream.read("late_order_line"), "order_id") == [(2,), (3,), (4,)]
+
     stream.target = stream.target.with_name("second")
     stream.run("order-runs", files_per_batch=1, disorder="12 hours")
-    assert rows_of(stream.read(orders.ORDER_RUNS), "order_id") == [(0,), (1,), (2,)]
+    assert stream.read(orders.ORDER_RUNS).count() == 6
+
+
+def test_every_line_is_matched_or_quarantined_also_after_a_restart(stream):
+    for minutes in ([600], [0, 540, 541]):
+        moments = {at: NOON + timedelta(minutes=at) for at in minutes}
+        stream.deliver("order_line", [(n, 1, 1, 1, "5.00", at) for n, at in moments.items()])
+        stream.deliver("order_header", [(n, 1, None, n, at) for n, at in moments.items()])
+        stream.run("order-matching", salts=2)
+    stream.forget_last_commit()
+    stream.heartbeat("order_line")
+    stream.heartbeat("order_header")
+    stream.run("order-matching", salts=2)
+    matched = rows_of(stream.read(orders.MATCHED_LINES), "order_id", "src_seq")
+    assert matched == [(541, 541), (600, 600)]
+    for feed in ("order_line", "order_header"):
+        assert rows_of(stream.read(orders.late_table(feed)), "order_id") == [(0,), (540,)]
+
+
+def test_a_small_batch_writes_only_its_own_members(spark, stream):
+    states = []
+    for seq in (1000, 1001):
+        stream.deliver("product_update", [(1, f"pot {seq}", None, None, None, seq)])
+        stream.run("products")
+        states.insert(0, Layer(spark, str(stream.target)))
+    assert rows_of(rows_only_in(*states, "dim_product"), "name") == [("pot 1001",)]
 
 
 def test_product_updates_may_come_in_any_order(spark, stream):
