@@ -23,6 +23,8 @@ from starmart.operators.joins import lookup
 
 # A name is the number of its sorted slice, followed by this many bits of rank within the slice.
 _RANK_BITS = 36
+_SLICED_BY = ("digest", "row", "position")
+_PASSED_ON = ("row", "width", "position", "repeats")
 _NAMED = (
     "row struct<doc_id: long, variant: long>, width int, position int, repeats long, "
     "name long, edge binary"
@@ -101,33 +103,42 @@ def _pairs(named: DataFrame) -> DataFrame:
 def _name_by_sorting(pieces: DataFrame) -> DataFrame:
     """Replace each ``content`` by an integer ``name``.
 
-    The sort also goes by row, so a very common content spreads over many slices. The contents at
-    the edges of the slices, two for each, are collected to give such a run a single name.
+    Contents are sorted by a short digest first, which keeps the bounds of the slices small, and are
+    then compared byte by byte. The bounds also go by row, so a very common content spreads over
+    many slices. The contents at the edges of the slices, about two for each, are collected to give
+    such a run a single name.
     """
-    order = ["content", "row", "position"]
-    ordered = pieces.repartitionByRange(*order).sortWithinPartitions("content")
-    named = store(map_partitions(ordered, _rank_slice, _NAMED))
-    edges = named.where("edge IS NOT NULL").select("name", "edge").collect()
+    sliced = pieces.withColumn("digest", F.xxhash64("content")).repartitionByRange(*_SLICED_BY)
+    ordered = sliced.sortWithinPartitions("digest", "content")
+    ranked = store(map_partitions(ordered, _rank_slice, _NAMED))
+    edges = ranked.where("edge IS NOT NULL").select("name", "edge").collect()
     first_names: dict[bytes, int] = {}
     renames = {name: first_names.setdefault(bytes(edge), name) for name, edge in sorted(edges)}
     continued = {name: first for name, first in renames.items() if name != first}
+    named = ranked.where("width IS NOT NULL").drop("edge")
     if not continued:
-        return named.drop("edge")
+        return named
     table = pa.table({"name": list(continued), "first": list(continued.values())})
     joined = named.join(F.broadcast(named.sparkSession.createDataFrame(table)), "name", "left")
-    return joined.withColumn("name", F.coalesce("first", "name")).drop("edge", "first")
+    return joined.withColumn("name", F.coalesce("first", "name")).drop("first")
 
 
 def _rank_slice(batches: Batches) -> Iterator[Columns]:
-    name, previous = TaskContext.get().partitionId() << _RANK_BITS, None
-    batch = next(batches, None)
-    while batch is not None:
-        content, following = batch["content"], next(batches, None)
+    """Name the rows, and add an ``edge`` row for each content with the first or the last digest."""
+    name, previous, edges = TaskContext.get().partitionId() << _RANK_BITS, None, []
+    for batch in batches:
+        content, digests = batch["content"], batch["digest"].to_numpy()
         differs = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
-        names = name + np.cumsum(np.append(content[0].as_py() != previous, differs))
-        is_edge = np.zeros(len(batch), bool)
-        is_edge[0] = previous is None
-        is_edge[-1] |= following is None
-        edge = pc.if_else(is_edge, content, pa.scalar(None, content.type))
-        yield {**dict(zip(batch.column_names, batch.columns)), "name": names, "edge": edge}
-        batch, name, previous = following, names[-1], content[-1].as_py()
+        is_new = np.append(content[0].as_py() != previous, differs)
+        names = name + np.cumsum(is_new)
+        passed_on = {column: batch[column] for column in _PASSED_ON}
+        yield {**passed_on, "name": names, "edge": pa.nulls(len(batch))}
+
+        ends = (edges[0][0] if edges else digests[0], digests[-1])
+        at_ends = np.flatnonzero(is_new & np.isin(digests, ends))
+        edges = [edge for edge in edges if edge[0] in ends]
+        edges += [(digests[row], names[row], content[row].as_py()) for row in at_ends]
+        name, previous = names[-1], content[-1].as_py()
+    if edges:
+        _, names, contents = zip(*edges)
+        yield {**dict.fromkeys(_PASSED_ON, [None] * len(edges)), "name": names, "edge": contents}

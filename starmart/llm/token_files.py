@@ -68,7 +68,7 @@ def write_token_files(
     """
     description = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     rows = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    ordered = rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(
         _write_slice, description=description, folder=folder, end_id=end_id, file_ids=file_ids
     )

@@ -2,6 +2,9 @@
 
 from itertools import product
 
+import pytest
+from pyspark.sql import functions as F
+
 from starmart.llm import queries
 from starmart.llm.exact_dedup import exact_duplicates
 from tests.compare import assert_same_table
@@ -13,7 +16,10 @@ def test_the_report_equals_its_definition(spark, corpus):
     assert_same_table(queries.exact_copies(spark, corpus).toArrow(), expected)
 
 
-def test_texts_of_the_same_few_blocks_are_told_apart(spark, as_if_large):
+@pytest.mark.parametrize("digests", [2**62, 2])
+def test_texts_of_the_same_few_blocks_are_told_apart(spark, as_if_large, monkeypatch, digests):
+    sound = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: sound(*columns) % digests)
     texts = ["".join(letters) for size in range(8) for letters in product("ab", repeat=size)]
     groups = exact_duplicates(as_frame(spark, list(enumerate(texts * 2))), block_bytes=2)
     found = sorted(tuple(row) for row in groups.drop("row").collect())
