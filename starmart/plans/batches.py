@@ -83,8 +83,8 @@ def pending_batches(
     A job that has never run gets at least one batch. Raises ConflictError if rows have turned up
     in, or gone from, a stretch of time that is loaded, since nothing tells which rows these are.
     """
-    surveys = {name: partial(_survey, layer, job, name, rows) for name, rows in feeds.items()}
-    spans = side_by_side(layer.spark, surveys)
+    scans = {name: partial(_spans_of, layer, job, name, rows) for name, rows in feeds.items()}
+    spans = side_by_side(layer.spark, scans)
     highest, _ = finished_batches(layer, job)
     new_days, old_days = (
         [span.day for own in spans.values() for span in own if span.is_new == is_new]
@@ -116,7 +116,7 @@ def finished_batches(layer: Layer, job: str) -> tuple[int, list[int]]:
     return layer.notes.get(f"{job}_batches", (0, []))
 
 
-def _survey(layer: Layer, job: str, name: str, feed: DataFrame) -> list[Row]:
+def _spans_of(layer: Layer, job: str, name: str, feed: DataFrame) -> list[Row]:
     """A feed's spans in order of time. Each day has at most a loaded one and a new one."""
     table = progress_table(job, name)
     recorded = layer.read(table) if table in layer else empty_table(layer.spark, FEED_PROGRESS)
