@@ -91,7 +91,8 @@ def test_consolidation_merges_history_and_facts_and_lasts(spark, tmp_path):
     run_etl(spark, source, str(tmp_path), date(2025, 1, 1))
     mart = open_mart(spark, target)
     assert rows_of(mart.read("customer_merges")) == [(1, 2), (9, 2)]
-    sales = mart.read("fact_sales").join(mart.read("dim_customer"), "customer_sk")
+    keys = mart.read("fact_sales").select("customer_sk")
+    sales = keys.join(mart.read("dim_customer"), "customer_sk")
     assert rows_of(sales.groupBy("customer_id").count()) == [(2, 6), (None, 1)]
 
 
