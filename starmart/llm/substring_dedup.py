@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.llm.arrays import (
     covered,
@@ -32,7 +31,7 @@ from starmart.llm.arrays import (
 from starmart.llm.corpus import row_key, whole_text
 from starmart.llm.parcels import PARCELS, Sharding
 from starmart.llm.storage import store
-from starmart.llm.tasks import Columns, map_batches, map_partitions
+from starmart.llm.tasks import Columns, map_batches
 from starmart.llm.words import Words
 
 # A block that occurs more often than this in one batch counts as hit without being looked up, and
@@ -66,23 +65,20 @@ def remove_repeated_passages(
 
 def _repeated_spans(rows: DataFrame, window: int, sharding: Sharding | None) -> DataFrame:
     sharding, block = sharding or Sharding.for_texts(rows), (window + 1) // 2
-    gathered = F.flatten(F.collect_list("positions")).alias("positions")
     # What a batch settles depends on its rows, so a task that runs again must get the same batches.
     same_order = ["doc_id", "variant"]
 
     probe = partial(_probe, block=block, sharding=sharding)
     probes = map_batches(rows.sortWithinPartitions(*same_order), probe, PARCELS)
-    look_up = partial(_look_up, block=block)
-    hits = sharding.receive(probes, look_up, "doc_id long, positions array<int>")
-    hit_rows = rows.join(store(hits.groupBy("doc_id").agg(gathered)), "doc_id")
+    met = sharding.receive(probes, partial(_look_up, block=block, sharding=sharding), PARCELS)
+    hits = sharding.receive(met, _list_hits, "doc_id long, positions array<int>")
+    hit_rows = rows.join(store(hits), "doc_id")
 
     extend = partial(_extend, block=block, window=window, sharding=sharding)
     extensions = map_batches(hit_rows.sortWithinPartitions(*same_order), extend, PARCELS)
-    key = "doc_id long, variant long"
-    repeats = sharding.receive(extensions, _compare, f"{key}, positions array<int>")
-    starts = repeats.groupBy("doc_id", "variant").agg(F.sort_array(gathered).alias("positions"))
-    chain = partial(map, partial(_chain, window=window))
-    return store(map_partitions(starts, chain, f"{key}, {_SPANS}"))
+    repeats = sharding.receive(extensions, partial(_compare, sharding=sharding), PARCELS)
+    chain = partial(_chain, window=window)
+    return store(sharding.receive(repeats, chain, f"doc_id long, variant long, {_SPANS}"))
 
 
 def _probe(batch: pa.RecordBatch, block: int, sharding: Sharding) -> Columns:
@@ -101,13 +97,13 @@ def _probe(batch: pa.RecordBatch, block: int, sharding: Sharding) -> Columns:
     return _send(sharding, hashes, {"key": hashes.astype(np.uint32)}, records, travels, crowded)
 
 
-def _look_up(_: int, records: Columns, block: int) -> Columns:
+def _look_up(_: int, records: Columns, block: int, sharding: Sharding) -> Columns:
     """The probes of a shard that meet an anchor besides themselves, and the anchors they meet."""
     members, group = group_rows(records["key"])
     anchored = np.zeros(len(members), bool)
     anchored[group[records["position"] % block == 0]] = True
     hit = (anchored & (np.bincount(group) > 1))[group]
-    return _positions(records, hit | records["settled"], "doc_id")
+    return _send_home(sharding, records, hit, "doc_id")
 
 
 def _extend(batch: pa.RecordBatch, block: int, window: int, sharding: Sharding) -> Columns:
@@ -129,9 +125,9 @@ def _extend(batch: pa.RecordBatch, block: int, window: int, sharding: Sharding)
     return _send(sharding, high, {"high": high, "low": low}, records, ~repeated, repeated)
 
 
-def _compare(_: int, records: Columns) -> Columns:
+def _compare(_: int, records: Columns, sharding: Sharding) -> Columns:
     repeated = _has_earlier(records["high"], records["low"], records["doc_id"])
-    return _positions(records, repeated | records["settled"], "doc_id", "variant")
+    return _send_home(sharding, records, repeated, "doc_id", "variant")
 
 
 def _has_earlier(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -158,29 +154,35 @@ def _send(
     return sharding.send(addresses, {**columns, "settled": passing})
 
 
-def _positions(records: Columns, chosen: np.ndarray, *keys: str) -> Columns:
-    """One row per document, with the positions of its chosen records."""
-    columns = [records[key][chosen] for key in keys]
-    order = np.lexsort(columns)
-    offsets = run_offsets(*[column[order] for column in columns])
-    documents = {key: column[order[offsets[:-1]]] for key, column in zip(keys, columns)}
-    return {**documents, "positions": to_lists(records["position"][chosen][order], offsets)}
+def _send_home(sharding: Sharding, records: Columns, found: np.ndarray, *keys: str) -> Columns:
+    """Send the positions that were found, here or before, to the shard of their document."""
+    chosen = {name: records[name][found | records["settled"]] for name in (*keys, "position")}
+    return sharding.send(scramble(chosen["doc_id"]), chosen)
 
 
-def _chain(batch: pa.RecordBatch, window: int) -> Columns:
+def _by_document(records: Columns, *keys: str) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The keys of each document, all positions in order, and the offsets of each document's."""
+    order, _ = group_rows(*(records[name] for name in (*keys, "position")))
+    offsets = run_offsets(*(records[key][order] for key in keys))
+    documents = {key: records[key][order[offsets[:-1]]] for key in keys}
+    return documents, records["position"][order], offsets
+
+
+def _list_hits(_: int, records: Columns) -> Columns:
+    documents, positions, offsets = _by_document(records, "doc_id")
+    return {**documents, "positions": to_lists(positions, offsets)}
+
+
+def _chain(_: int, records: Columns, window: int) -> Columns:
     """Join each document's repeated windows where they overlap or touch."""
-    starts, offsets = from_lists(batch["positions"])
+    documents, starts, offsets = _by_document(records, "doc_id", "variant")
     breaks = np.ones(len(starts) + 1, bool)
     breaks[1:-1] = np.diff(starts) > window
     breaks[offsets] = True
     cuts = np.flatnonzero(breaks)
     bounds = [starts[cuts[:-1]], starts[cuts[1:] - 1] + window]
     spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
-    return {
-        "doc_id": batch["doc_id"],
-        "variant": batch["variant"],
-        "spans": to_lists(spans, np.searchsorted(cuts, offsets)),
-    }
+    return {**documents, "spans": to_lists(spans, np.searchsorted(cuts, offsets))}
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
