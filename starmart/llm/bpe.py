@@ -10,8 +10,7 @@ import base64
 import heapq
 import json
 from collections.abc import Callable, Mapping
-from functools import partial
-from itertools import chain
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +26,7 @@ from starmart.llm.arrays import from_lists, group_rows, offsets_of, owners, rang
 from starmart.llm.corpus import doc_id, whole_text
 from starmart.llm.storage import store
 from starmart.llm.tasks import BATCH_BYTES, Columns, map_batches
-from starmart.llm.words import spaced_words
+from starmart.llm.words import is_plain, spaced_words
 
 Ranks = Mapping[bytes, int]
 
@@ -38,18 +37,30 @@ SPLIT = regex.compile(
 # No more words than this are broadcast, none of them longer than LONGEST_SHARED bytes.
 SHARED_WORDS = 600_000
 LONGEST_SHARED = 32
-# The fold takes time with the square of a word's length, so longer words are merged with a heap.
-LONGEST_FOLDED = 256
-# Pads a word on both sides. It is no hexadecimal digit, so no pair with it has a rank.
-_EDGE = "|"
+# The fold keeps one bit for each byte of a word. The rare longer ones are merged with a heap.
+LONGEST_FOLDED = 61
+# A merge is packed into 31 bits: 6 each for its start and its size, and the rest for its rank.
+MAX_TOKENS = 1 << 19
+_BUCKETS = 1 << 15
 
 
-def load_ranks(path: str) -> dict[bytes, int]:
-    """Read a rank file: one line per token, with its bytes in base64 and its rank."""
+@lru_cache(maxsize=4)
+def load_ranks(path: str) -> Ranks:
+    """Read a rank file: one line per token, with its bytes in base64 and its rank.
+
+    The ranks must be the order in which BPE learned the tokens, so that no merge ever makes one of
+    a lower rank possible. This is checked, since a single fold in order of rank relies on it.
+    """
     lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError(f"{path} is not byte-level: some bytes have no rank")
+    if len(ranks) > MAX_TOKENS or sorted(ranks.values()) != list(range(len(ranks))):
+        raise ValueError(f"the ranks in {path} must count up from 0, to at most {MAX_TOKENS}")
+    for token, rank in ranks.items():
+        ids, applied = _merge_by_heap(token, ranks)
+        if ids == [rank] and max(applied, default=rank) > rank:
+            raise ValueError(f"{path} ranks {token!r} before one of its parts")
     return ranks
 
 
@@ -64,10 +75,10 @@ def encode_documents(docs: DataFrame, ranks: Ranks, shared_words: int = SHARED_W
     merged = _commonest(rows, shared_words).withColumn("ids", merge_word(F.col("word"), ranks))
     shared = docs.sparkSession.sparkContext.broadcast((merged.toArrow().combine_chunks(), ranks))
     schema = "doc_id long, runs array<array<int>>, gaps array<int>, words array<binary>"
-    laid_out = map_batches(rows, partial(_lay_out, shared=shared), schema, "text", 2 * BATCH_BYTES)
+    laid_out = map_batches(rows, partial(_lay_out, shared=shared), schema)
 
     def fill_gaps(fillings: Column) -> Column:
-        return F.zip_with("runs", "gaps", lambda run, gap: F.concat(run, fillings[gap]))
+        return F.zip_with("runs", "gaps", lambda run, gap: F.coalesce(fillings[gap], run))
 
     own_words = F.transform("words", lambda word: merge_word(word, ranks))
     return laid_out.select("doc_id", F.flatten(_let(own_words, fill_gaps)).alias("ids"))
@@ -75,63 +86,63 @@ def encode_documents(docs: DataFrame, ranks: Ranks, shared_words: int = SHARED_W
 
 def decode_ids(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. An id without a token fails the job."""
-    pieces = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = base64.b64encode(token).decode()
-    by_id = F.from_json(F.lit(json.dumps(pieces)), "array<binary>")
-    unknown = F.raise_error("an id has no token")
+    pieces = [base64.b64encode(token).decode() for token in sorted(ranks, key=ranks.get)]
     # Spark joins arrays of strings but not of binaries. The casts leave every byte as it is.
-    parts = F.transform(ids, lambda i: F.coalesce(F.get(by_id, i).cast("string"), unknown))
-    return F.array_join(parts, "").cast("binary")
+    by_id = F.from_json(F.lit(json.dumps(pieces)), "array<binary>").cast("array<string>")
+    joined = F.concat_ws("", F.transform(ids, lambda i: by_id[i])).cast("binary")
+    unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces))
+    return F.when(unknown, F.raise_error("an id has no token")).otherwise(joined)
 
 
 def merge_word(word: Column, ranks: Ranks) -> Column:
-    """The ids of a binary word: the pair with the lowest rank merges first, leftmost on a tie."""
+    """The ids of a binary word of at most ``LONGEST_FOLDED`` bytes.
 
-    def with_table(table: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return table[F.pmod(F.xxhash64(piece), F.size(table)).cast("int")][piece]
+    Every stretch of the word that is a token is a possible merge. These are folded in order of rank
+    and place over the cuts between the word's parts, which are the bits of one integer. A merge
+    applies if its stretch is then exactly two parts, and removes the cut between them.
+    """
+    length, one = F.length(word), F.lit(1).cast("long")
 
-        def start(parts: Column) -> Column:
-            pairs = F.zip_with(_head(parts, F.size(parts) - 1), _tail(parts, 2), _joined)
-            return F.struct(parts.alias("parts"), F.transform(pairs, rank).alias("ranks"))
+    def fold(table: Column, digits: Column) -> Column:
+        def rank(start: Column, size: Column) -> Column:
+            piece = F.substring(digits, _twice(start).bitwiseOR(1), _twice(size))
+            return table[F.xxhash64(piece).bitwiseAND(_BUCKETS - 1)][piece]
 
-        def step(state: Column, _: Column) -> Column:
-            lowest = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
-            return _let(lowest, lambda at: F.when(at > 0, _merge(state, at, rank)).otherwise(state))
+        def merges_from(start: Column) -> Column:
+            def packed(size: Column) -> Column:
+                return F.shiftleft(rank(start, size), 12) + F.shiftleft(start, 6) + size
 
-        padded = F.concat(F.lit(_EDGE * 2), F.hex(word), F.lit(_EDGE * 2))
-        folded = F.aggregate(
-            F.array_repeat(F.lit(0), F.length(word) - 1),
-            _let(F.regexp_extract_all(padded, F.lit(".."), 0), start),
-            step,
-            lambda state: F.transform(F.slice(state["parts"], 2, F.size(state["parts"]) - 2), rank),
-        )
-        return _let(rank(F.hex(word)), lambda own: F.when(own >= 0, F.array(own)).otherwise(folded))
+            return F.transform(F.sequence(F.lit(2), length - start), packed)
 
-    return _let(_rank_map(ranks), with_table)
+        def apply(cuts: Column, merge: Column) -> Column:
+            start, size = F.shiftright(merge, 6).bitwiseAND(63), merge.bitwiseAND(63)
+            inner = cuts.bitwiseAND(_shifted(_shifted(one, size) - 2, start))
+            is_bounded = (F.getbit(cuts, start) == 1) & (F.getbit(cuts, start + size) == 1)
+            return F.when(is_bounded & (F.bit_count(inner) == 1), cuts - inner).otherwise(cuts)
 
+        def parts(cuts: Column) -> Column:
+            def part_from(start: Column) -> Column:
+                later = F.call_function("shiftright", cuts, start + 1)
+                return rank(start, F.bit_count(later.bitwiseXOR(later - 1)))
 
-def _merge(state: Column, at: Column, rank: Callable[[Column], Column]) -> Column:
-    """Join the parts ``at`` and ``at + 1``, counted from 1, and rank the two pairs that change."""
-    parts, ranks = state["parts"], state["ranks"]
-    joined = F.concat(parts[at - 1], parts[at])
-    changed = F.array(F.concat(parts[at - 2], joined), F.concat(joined, parts[at + 1]))
-    parts = F.concat(_head(parts, at - 1), F.array(joined), _tail(parts, at + 2))
-    ranks = F.concat(_head(ranks, at - 2), F.transform(changed, rank), _tail(ranks, at + 2))
-    return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+            starts = F.filter(F.sequence(F.lit(0), length - 1), lambda at: F.getbit(cuts, at) == 1)
+            return F.transform(starts, part_from)
 
+        merges = F.flatten(F.transform(F.sequence(F.lit(0), length - 2), merges_from))
+        every_cut = _shifted(one, length + 1) - 1
+        folded = F.aggregate(F.sort_array(F.array_compact(merges)), every_cut, apply, parts)
+        whole = rank(F.lit(0), length)
+        return F.when(whole.isNull(), folded).otherwise(F.array(whole))
 
-def _joined(left: Column, right: Column) -> Column:
-    return F.concat(left, right)
+    return F.zip_with(F.array(_rank_map(ranks)), F.array(F.hex(word).cast("binary")), fold)[0]
 
 
-def _head(array: Column, count: Column) -> Column:
-    return F.slice(array, 1, count)
+def _twice(value: Column) -> Column:
+    return F.shiftleft(value, 1)
 
 
-def _tail(array: Column, first: Column) -> Column:
-    return F.slice(array, first, F.size(array))
+def _shifted(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", value, bits)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -144,18 +155,19 @@ def _rank_map(ranks: Ranks) -> Column:
 
     Spark searches a map from start to end, so this one is cut into small maps by hash.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(1 << (len(ranks) // 4).bit_length())]
+    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
     for token, rank in ranks.items():
         if token:
             key = token.hex().upper()
             buckets[xxhash.xxh64_intdigest(key.encode(), 42) % len(buckets)][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    literal = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    return literal.cast("array<map<binary, int>>")
 
 
 def _commonest(rows: DataFrame, most: int) -> DataFrame:
     """At most so many of the words that repeat, taken from the most frequent down."""
     schema = "word binary, count long"
-    counts = map_batches(rows.select("text"), _count_words, schema, "text", 4 * BATCH_BYTES)
+    counts = map_batches(rows.select("text"), _count_words, schema, "text", 2 * BATCH_BYTES)
     totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
     # Eight grades to each doubling of the count, and sixteen lots to each grade.
     lot = F.floor(8 * F.log2("count")) * 16 + F.pmod(F.xxhash64("word"), 16)
@@ -174,9 +186,13 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray,
     the texts and the offsets of each text in them.
     """
     stretches, offsets = spaced_words(texts)
-    found = list(map(SPLIT.findall, stretches.dictionary.cast(pa.large_string()).to_pylist()))
-    words = pa.array(chain.from_iterable(found), pa.string()).cast(pa.binary()).dictionary_encode()
-    bounds = offsets_of(np.fromiter(map(len, found), np.int64, len(found)))
+    plain = is_plain(stretches.dictionary)
+    others = stretches.dictionary.filter(~plain).cast(pa.large_string()).to_pylist()
+    found = pa.array(map(SPLIT.findall, others), pa.list_(pa.string())).cast(pa.list_(pa.binary()))
+    whole = to_lists(stretches.dictionary.cast(pa.binary()), np.arange(len(plain) + 1))
+    rows = np.where(plain, np.arange(len(plain)), len(plain) + np.cumsum(~plain) - 1)
+    split = pa.concat_arrays([whole, found]).take(rows)
+    words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
     return words, bounds, stretches.indices.to_numpy(), offsets
 
 
@@ -188,28 +204,28 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
 
 
 def _lay_out(batch: pa.RecordBatch, shared: Broadcast) -> Columns:
-    """Give each text as runs of known ids, each followed by a gap for one of its own ``words``."""
+    """Give each text as runs of known ids, and between them gaps that name its own ``words``."""
     merged, ranks = shared.value
     words, bounds, stretches, offsets = _split(batch["text"])
     sizes = np.diff(bounds)[stretches]
     sequence = words.indices.to_numpy()[ranges(bounds[stretches], sizes)]
-    # The empty word closes every text, so that its last run has a gap too.
-    distinct = pa.concat_arrays([words.dictionary, pa.array([b""])])
-    text_ends = offsets_of(sizes)[offsets[1:]]
-    sequence = np.insert(sequence, text_ends, len(distinct) - 1)
+    text_offsets = offsets_of(sizes)[offsets]
 
-    known = _known_ids(distinct, merged, ranks)
+    known = _known_ids(words.dictionary, merged, ranks)
     ids, id_offsets = from_lists(known.take(sequence))
     gaps = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False)[sequence])
-    gap_offsets = np.append(0, np.searchsorted(gaps, text_ends + np.arange(len(batch))) + 1)
-    text = owners(gap_offsets)
+    text = np.searchsorted(text_offsets, gaps, side="right") - 1
     members, groups = group_rows(text, sequence[gaps])
     word_offsets = np.searchsorted(text[members], np.arange(len(batch) + 1))
+    edges = np.unique(np.concatenate([text_offsets, gaps, gaps + 1]))
+    fillings = np.full(len(edges) - 1, -1)
+    fillings[np.searchsorted(edges, gaps)] = groups - word_offsets[text]
+    run_offsets = np.searchsorted(edges, text_offsets)
     return {
         "doc_id": batch["doc_id"],
-        "runs": to_lists(to_lists(ids, np.append(0, id_offsets[gaps])), gap_offsets),
-        "gaps": to_lists(groups - word_offsets[text], gap_offsets),
-        "words": to_lists(distinct.take(sequence[gaps][members]), word_offsets),
+        "runs": to_lists(to_lists(ids, id_offsets[edges]), run_offsets),
+        "gaps": to_lists(pa.array(fillings, mask=fillings < 0), run_offsets),
+        "words": to_lists(words.dictionary.take(sequence[gaps][members]), word_offsets),
     }
 
 
@@ -218,19 +234,21 @@ def _known_ids(words: pa.Array, merged: pa.Table, ranks: Ranks) -> pa.ListArray:
     places = pc.index_in(words, merged["word"].combine_chunks()).fill_null(-1).to_numpy().copy()
     long = np.flatnonzero(pc.binary_length(words).to_numpy() > LONGEST_FOLDED)
     places[long] = len(merged) + np.arange(len(long))
-    extra = [_merge_long_word(word, ranks) for word in words.take(long).to_pylist()]
+    extra = [
+        [ranks[word]] if word in ranks else _merge_by_heap(word, ranks)[0]
+        for word in words.take(long).to_pylist()
+    ]
     table = pa.concat_arrays([*merged["ids"].chunks, pa.array(extra, merged["ids"].type)])
     return table.take(pa.array(places, mask=places < 0))
 
 
-def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
-    """The same merges as in ``merge_word``, in time n log n."""
-    if word in ranks:
-        return [ranks[word]]
+def _merge_by_heap(word: bytes, ranks: Ranks) -> tuple[list[int], list[int]]:
+    """Merge a word of any length in time n log n. Returns its ids, and the ranks of the merges."""
     # The end of the part that starts at each byte, or None within a part; and the way back.
     ends: list[int | None] = [*range(1, len(word) + 1), None]
     starts = [None, *range(len(word))]
     heap: list[tuple[int, int, int, int]] = []
+    applied = []
 
     def offer(left: int | None) -> None:
         right = None if left is None else ends[ends[left]]
@@ -240,9 +258,10 @@ def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
     for left in range(len(word)):
         offer(left)
     while heap:
-        _, left, middle, right = heapq.heappop(heap)
+        rank, left, middle, right = heapq.heappop(heap)
         if ends[left] == middle and ends[middle] == right:
             ends[left], ends[middle], starts[right] = right, None, left
+            applied.append(rank)
             offer(left)
             offer(starts[left])
-    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end], applied

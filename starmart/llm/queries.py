@@ -76,7 +76,7 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     return bpe.encode_documents(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _sha256(_comma_separated(F.col("ids"))).alias("ids_sha256"),
         _sha256(bpe.decode_ids(F.col("ids"), ranks)).alias("decoded_sha256"),
         "ids",
     )
@@ -115,3 +115,13 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def _sha256(value: Column) -> Column:
     return F.sha2(value.cast("binary"), 256)
+
+
+def _comma_separated(numbers: Column) -> Column:
+    """JSON without its brackets, which is several times faster than casting and joining."""
+    listed = F.transform(F.array(F.to_json(numbers).cast("binary")), _without_ends)
+    return listed[0]
+
+
+def _without_ends(value: Column) -> Column:
+    return F.substring(value, 2, F.length(value) - 2)
