@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from starmart.errors import ConflictError
 from starmart.operators.cleaning import split_rejects
-from starmart.operators.facts import build_fact_payments, build_fact_sales, key_orders
+from starmart.operators.facts import (
+    build_fact_payments,
+    build_fact_sales,
+    key_orders,
+    with_date_keys,
+)
 from starmart.operators.joins import lookup
 from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches, progress_table
 from starmart.plans.mart import (
@@ -21,10 +26,10 @@ from starmart.plans.mart import (
     MART_JOB,
     SALES_DIMENSIONS,
     MartLoad,
+    add_days,
     create_facts,
     open_mart,
     read_dimensions,
-    with_new_days,
 )
 from starmart.plans.validation import publish_checked
 from starmart.rules import TRANSACTION_RULES, newest_headers, rejects_table
@@ -81,18 +86,20 @@ def load_batch(mart: Layer, batch: Batch) -> None:
     """
     if batch.is_loaded(mart):
         return
-    writes, accepted = batch.progress_writes(mart), {}
+    writes, accepted, dated = batch.progress_writes(mart), {}, []
     for feed, rows in batch.rows.items():
         accepted[feed], rejected = split_rejects(rows, TRANSACTION_RULES[feed])
         writes[rejects_table(feed)] = partial(append_rows, mart, rejects_table(feed), rejected)
     if "order_line" in accepted:
-        headers, lines = accepted["order_header"], accepted["order_line"]
-        writes |= _sales_writes(mart, batch.number, headers, lines)
+        changed = materialize(_changed_orders(mart, accepted["order_header"]))
+        writes |= _sales_writes(mart, batch.number, changed, accepted["order_line"])
+        dated.append(changed)
     if "payment" in accepted:
         payments = build_fact_payments(accepted["payment"], read_dimensions(mart))
         writes["fact_payments"] = partial(append_rows, mart, "fact_payments", payments)
-    tables = with_new_days(mart, side_by_side(mart.spark, writes))
-    publish_checked(mart, tables, batch.rows, **batch.notes(mart))
+        dated.append(with_date_keys(accepted["payment"], "payment_date"))
+    writes["dim_time"] = partial(add_days, mart, dated)
+    publish_checked(mart, side_by_side(mart.spark, writes), batch.rows, **batch.notes(mart))
 
 
 def _catch_up(
@@ -112,9 +119,8 @@ def _catch_up(
 
 
 def _sales_writes(
-    mart: Layer, number: int, headers: DataFrame, lines: DataFrame
+    mart: Layer, number: int, changed: DataFrame, lines: DataFrame
 ) -> dict[str, Callable[[], TableFiles]]:
-    changed = materialize(_changed_orders(mart, headers))
     origins = changed.select("old_year", "file").distinct().collect()
     old_years, stale = {year for year, _ in origins}, {file for _, file in origins if file}
     changed = changed.select(*ORDER_KEYS.names)

@@ -224,9 +224,13 @@ def with_new_days(mart: Layer, tables: dict[str, TableFiles]) -> dict[str, Table
     """Add to written tables a time dimension that has gained the days of their new rows."""
     draft = mart.preview(tables)
     keyed = [name for name in tables if "date_sk" in draft.schema(name).names]
-    dated = [rows_only_in(draft, mart, name) for name in keyed]
+    return tables | {"dim_time": add_days(mart, [rows_only_in(draft, mart, n) for n in keyed])}
+
+
+def add_days(mart: Layer, dated: Iterable[DataFrame]) -> TableFiles:
+    """Write the mart's time dimension with the further days behind some rows' ``date_sk``."""
     known = [mart.read("dim_time")] if "dim_time" in mart else []
-    return tables | mart.write_all({"dim_time": build_dim_time(keyed_dates(dated + known))})
+    return mart.write("dim_time", build_dim_time(keyed_dates([*dated, *known])))
 
 
 def read_dimensions(layer: Layer) -> dict[str, DataFrame]:

@@ -113,14 +113,17 @@ class Layer:
         schema, files, base = self.schema(name), self.tables[name], f"{self.root}/{name}"
         paths = []
         for part in files.folders if parts is None else parts:
-            dropped = set(files.dropped_from(part))
-            entries = Folder(self.spark, f"{base}/{part}").names() if dropped else []
-            held = [f"{part}/{entry}" for entry in entries if entry.endswith(".parquet")]
-            paths += [f"{base}/{path}" for path in held or [part] if path not in dropped]
+            paths += self.files_in(name, part) if files.dropped_from(part) else [part]
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*[f"{base}/{path}" for path in paths]).select(*schema.names)
+
+    def files_in(self, name: str, folder: str) -> list[str]:
+        """The files that one of a table's folders still holds."""
+        entries = Folder(self.spark, f"{self.root}/{name}/{folder}").names()
+        written = {f"{folder}/{entry}" for entry in entries if entry.endswith(".parquet")}
+        return sorted(written.difference(self.tables[name].dropped))
 
     def write(
         self,

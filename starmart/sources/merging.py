@@ -96,11 +96,14 @@ def supersede_rows(layer: Layer, name: str, rows: DataFrame, key: str) -> TableF
 def replace_files(layer: Layer, name: str, rows: DataFrame, stale: Collection[str]) -> TableFiles:
     """Put ``rows`` in place of some files of a table. The caller publishes.
 
-    What is rewritten comes back in ranges of ids, so the next change touches fewer files still.
+    A large rewrite comes back in ranges of ids, so that the next change touches fewer files.
     """
-    files = layer.tables[name]
-    kept = layer.preview({name: replace(files, dropped=[*files.dropped, *stale])})
-    return append_rows(kept, name, clustered(rows, files) if stale else rows)
+    files = replace(layer.tables[name], dropped=[*layer.tables[name].dropped, *stale])
+    thinned, folders = layer.preview({name: files}), {file.rpartition("/")[0] for file in stale}
+    kept = files.without([folder for folder in folders if not thinned.files_in(name, folder)])
+    if stale and not fits_broadcast(layer.scan(name, stale)):
+        rows = clustered(rows, files)
+    return append_rows(layer.preview({name: kept}), name, rows)
 
 
 def replace_rows(
