@@ -3,7 +3,7 @@
 An index vector is a few random signs in an otherwise empty vector, and follows from a hash, so
 every word has one without any table. A word's vector has three parts: the index vector of its
 spelling, that of its shape (such as "capitalised, ends in a comma"), and its context vector, which
-is the sum of the index vectors of its neighbours in the training texts. A document is the mean of
+is the sum of the index vectors of its neighbours in the whole corpus. A document is the mean of
 the vectors of all its words, and a small network turns that into a probability.
 """
 
@@ -57,14 +57,21 @@ class QualityClassifier:
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    training_rows: int = TRAINING_ROWS,
+    context_words: int = CONTEXT_WORDS,
+    seed: int = 0,
 ) -> QualityClassifier:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
-    It learns from a repeatable sample of at most ``training_rows`` labels. Only those ids are
-    broadcast, and one vector is collected for each. Other labels, null ids and labels without a
-    document are passed over. Copies of a text with one label count once, and of several texts
-    under one id the greatest counts. With nothing to learn from, every score is one half.
+    The context vectors of the ``context_words`` commonest words need no labels, and are summed over
+    all documents. The network learns from a repeatable sample of at most ``training_rows`` labels.
+    Only those ids are broadcast, and one vector is collected for each.
+
+    Other labels, null ids and labels without a document are passed over. Copies of a text with one
+    label count once, and of several texts under one id the greatest counts. With no labels to learn
+    from, every score is one half.
     """
     marked = labels.select(doc_id(), F.col("label").cast("int")).where("label IN (0, 1)").dropna()
     shuffled = marked.distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), "label")
@@ -73,7 +80,7 @@ def fit_classifier(
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = store(texts.drop("doc_id").distinct())
 
-    vectors = _learn_vectors(sample.select("text"))
+    vectors = _learn_vectors(docs.select(whole_text()), context_words)
     pool = text_function(lambda t, v: {"mean": list(_pool(t, v))}, vectors, "mean array<float>")
     order = F.xxhash64("text", "label").alias("order")
     rows = sample.select(order, "label", pool(F.col("text"))["mean"].alias("features"))
@@ -89,13 +96,13 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _learn_vectors(texts: DataFrame) -> WordVectors:
+def _learn_vectors(texts: DataFrame, context_words: int) -> WordVectors:
     def count(batch: pa.RecordBatch) -> Columns:
         words, counts = np.unique(Words(batch["text"]).hashes(), return_counts=True)
         return {"word": words.view(np.int64), "count": counts}
 
     counts = map_batches(texts, count, "word long, count long").groupBy("word").sum("count")
-    frequent = counts.orderBy(F.desc("sum(count)"), "word").limit(CONTEXT_WORDS)
+    frequent = counts.orderBy(F.desc("sum(count)"), "word").limit(context_words)
     words = frequent.toArrow()["word"].to_numpy().view(np.uint64)
     sums = map_partitions(texts, partial(_sum_neighbours, known=words), "cell long, value long")
     cells, values = sums.groupBy("cell").sum("value").toArrow().columns
