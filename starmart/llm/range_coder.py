@@ -19,7 +19,7 @@ import numpy as np
 
 from starmart.errors import JobError
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 # The weights of a block add up to less than 2**14, so every id gets a share of a 32-bit range.
 MAX_ALPHABET = 1 << 18
 
@@ -61,7 +61,7 @@ def encode(ids: np.ndarray, alphabet: int) -> list[Block]:
             part = ((second != symbols) * (beyond + 1)).astype(np.intp)
             start, count = _interval(part, symbols, runs)
             coder.narrow(coder.range // total, *model.enter(part))
-            coder.narrow(coder.range // sizes[part], start, count)
+            coder.narrow(coder.range // sizes.take(part), start, count)
             coder.shift()
             model.update(symbols, count, begin)
     return [
@@ -87,7 +87,7 @@ def decode(blocks: Sequence[Block], alphabet: int) -> np.ndarray:
             unit = coder.range // total
             part = model.part_at((coder.offset // unit).astype(np.uint32))
             coder.narrow(unit, *model.enter(part))
-            unit = coder.range // sizes[part]
+            unit = coder.range // sizes.take(part)
             value = (coder.offset // unit).astype(np.uint32)
             slots = rows + value * (part == _ORDER_0)
             symbols[:] = model.pick(second, first, seen.take(slots, mode="clip"), value)
@@ -127,12 +127,12 @@ class _Mixture:
         """Lay out the parts for the next id. Returns the two predicted ids and the total weight."""
         rows = self._contexts >> 32 - _SLOT_BITS
         self._slots = (rows * self._tables.size + self._tables).astype(np.intp)
-        entries = self._successors[self._slots]
+        entries = self._successors.take(self._slots)
         second, first = entries & MAX_ALPHABET - 1
         self._shares = entries >> _ID_BITS
         agree, edges = second == first, self._edges
         self._set = self._recent + 4 * len(agree) * agree
-        self._used = self._weights[self._set]
+        self._used = self._weights.take(self._set)
         weights = self._used.view("<u2").reshape(-1, 4).T.astype(np.uint32, order="C")
         from_order_0 = self._shares * weights[_ORDER_0] >> _SHARE_BITS
         np.add(weights[_ORDER_2] + from_order_0[0], weights[_ORDER_1] * agree, out=edges[1])
@@ -149,15 +149,15 @@ class _Mixture:
     def enter(self, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Settle on a part for each lane. Returns where it starts, and its weight."""
         self._recent = part * len(part) + self._lanes
-        self._weights[self._set] = self._used + _ONE_MORE[part]
-        start = self._edges.ravel()[self._recent]
-        return start, self._edges[1:].ravel()[self._recent] - start
+        self._weights[self._set] = self._used + _ONE_MORE.take(part)
+        start = self._edges.take(self._recent)
+        return start, self._edges[1:].take(self._recent) - start
 
     def pick(self, *choices: np.ndarray | int) -> np.ndarray:
         """For each lane, the one of four values that belongs to the part that it entered."""
         for row, choice in enumerate(choices):
             self._choices[row] = choice
-        return self._choices.ravel()[self._recent]
+        return self._choices.take(self._recent)
 
     def update(self, symbols: np.ndarray, count: np.ndarray, seen: int) -> None:
         """Learn the coded ids. Those that order 0 coded occur ``count`` times among ``seen``."""

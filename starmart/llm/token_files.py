@@ -36,8 +36,8 @@ from starmart.llm.tasks import BATCH_BYTES, Batches, Columns, map_partitions, re
 from starmart.llm.words import is_plain, spaced_words, text_bytes
 from starmart.operators.sizing import shuffle_partitions
 
-# A file is closed once it has this many ids, which bounds the memory of writers and readers.
-FILE_IDS = 6_000_000
+# A file holds about once to twice this many ids, which bounds the memory of writers and readers.
+FILE_IDS = 4_000_000
 # A worker remembers the ids of this many words, which takes about 140 MB.
 REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
@@ -190,15 +190,19 @@ def _write_slice(
 def _file_contents(
     batches: Batches, description: str, end_id: int, file_ids: int
 ) -> Iterator[list[tuple]]:
-    """For each file, its batches as (document ids, lengths, token ids)."""
-    parts, size = [], 0
+    """For each file, its batches as (document ids, lengths, token ids).
+
+    The coder is slow on few blocks, so a full buffer gives up only its older half. That way a slice
+    never ends in a tiny file.
+    """
+    parts = []
     for batch in resized(batches):
+        if sum(len(ids) for _, _, ids in parts) >= 2 * file_ids:
+            half = (len(parts) + 1) // 2
+            yield parts[:half]
+            parts = parts[half:]
         ids, offsets = _word_tokenizer(description).encode(batch["text"])
         parts.append((batch["doc_id"], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
-        size += len(ids) + len(batch)
-        if size >= file_ids:
-            yield parts
-            parts, size = [], 0
     if parts:
         yield parts
 
