@@ -29,7 +29,7 @@ _FOLDS = 4
 _SHORT_TEXT = 400
 # However alike the calibration texts are, a text may need this many more bits per character.
 _LEAST_MARGIN = 1.0
-_VERDICT = "lang_pred string, score double, rejected boolean, cross_entropy double"
+_DECISION = "lang_pred string, score double, rejected boolean, cross_entropy double"
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class LanguageIdentifier:
     usual: np.ndarray
     margin: np.ndarray
 
-    def judge(self, text: Column) -> Column:
+    def classify(self, text: Column) -> Column:
         """A struct of ``lang_pred``, ``score``, ``rejected`` and ``cross_entropy`` for a text.
 
         ``lang_pred`` is the nearest language even if the text is rejected; on a tie it is the first
@@ -52,7 +52,7 @@ class LanguageIdentifier:
         A null text and one without letters are ``und``, with score 0, and rejected. An identifier
         that has learned no language says ``und`` for all texts, but rejects only those.
         """
-        return text_function(_judge, self, _VERDICT)(F.make_valid_utf8(text))
+        return text_function(_classify, self, _DECISION)(F.make_valid_utf8(text))
 
 
 def fit_identifier(
@@ -93,8 +93,9 @@ def fit_identifier(
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """For each input row its ``doc_id``, which only labels it, and the identifier's judgement."""
-    return docs.select(doc_id(), identifier.judge(whole_text()).alias("j")).select("doc_id", "j.*")
+    """For each input row its ``doc_id``, which only labels it, and the identifier's decision."""
+    decision = identifier.classify(whole_text()).alias("decision")
+    return docs.select(doc_id(), decision).select("doc_id", "decision.*")
 
 
 def _fit(grams: pd.Series, counts: pd.Series, order: int) -> CharacterModel:
@@ -187,7 +188,7 @@ def _measure(texts: pa.Array, identifier: LanguageIdentifier) -> Columns:
     return {"bits": list(bits), "length": lengths}
 
 
-def _judge(texts: pa.Array, identifier: LanguageIdentifier) -> Columns:
+def _classify(texts: pa.Array, identifier: LanguageIdentifier) -> Columns:
     bits, lengths = _cross_entropies(texts, identifier)
     blank = lengths == 0
     if not identifier.languages:

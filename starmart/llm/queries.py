@@ -104,8 +104,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, as learned from four fifths of the corpus."""
     docs = read_table(spark, folder)
-    judged = identify_languages(docs, fit_identifier(docs.where(~_in_fold(0, 5))))
-    return judged.select("doc_id", _in_fold(0, 5).alias("held_out"), *judged.columns[1:])
+    decided = identify_languages(docs, fit_identifier(docs.where(~_in_fold(0, 5))))
+    return decided.select("doc_id", _in_fold(0, 5).alias("held_out"), *decided.columns[1:])
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -1,6 +1,7 @@
 """Byte-level BPE, held against the tiktoken library."""
 
 import random
+from base64 import b64encode
 from collections import Counter
 from hashlib import sha256
 
@@ -37,11 +38,19 @@ def test_ids_do_not_depend_on_which_words_are_shared(spark, ranks, encode, share
     draw = random.Random(1)
     signs = [*"aaeb  \n\t'.1é  　日\U0001f600\x1c\x85あ", "'s", "'ll", "the"]
     texts = ["".join(draw.choices(signs, k=n % 60)) for n in range(600)]
-    texts += ["".join(draw.choices("abet", k=size)) for size in (255, 256, 257, 20_000)]
+    texts += ["".join(draw.choices("abet", k=size)) for size in (59, 60, 61, 62, 257, 20_000)]
     encoded = bpe.encode_documents(as_frame(spark, list(enumerate(texts))), ranks, shared_words)
     assert [ids for _, ids in sorted(encoded.collect())] == list(map(encode, texts))
 
 
+def test_ranks_that_are_not_in_merge_order_are_refused(tmp_path):
+    tokens = [*(bytes([value]) for value in range(256)), b"abc", b"ab"]
+    lines = (b"%s %d\n" % (b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "ranks").write_bytes(b"".join(lines))
+    with pytest.raises(ValueError, match="before one of its parts"):
+        bpe.load_ranks(str(tmp_path / "ranks"))
+
+
 def test_half_a_character_decodes_to_its_bytes(spark, ranks):
     ids = F.lit([ranks[b"\xe6"], ranks[b"\x97"]])
     assert spark.range(1).select(bpe.decode_ids(ids, ranks)).first()[0] == b"\xe6\x97"

@@ -33,7 +33,7 @@ def test_a_character_with_many_predecessors_is_likelier_in_a_new_context():
     assert chances[ord("x")] > chances[ord("u")]
 
 
-def test_every_document_gets_a_verdict(spark, corpus):
+def test_every_document_gets_a_decision(spark, corpus):
     rows = queries.language_predictions(spark, corpus).collect()
     assert Counter((row.doc_id, row.held_out, row.lang_pred == "und") for row in rows) == Counter(
         (doc_id, in_fold(doc_id, 0, 5), not any(map(str.isalpha, text)))
@@ -43,8 +43,8 @@ def test_every_document_gets_a_verdict(spark, corpus):
 
 
 def test_held_out_documents_are_identified_and_kept(spark, medium):
-    judged = queries.language_predictions(spark, medium).where("held_out")
-    rows = judged.join(read_table(spark, medium), "doc_id").collect()
+    decided = queries.language_predictions(spark, medium).where("held_out")
+    rows = decided.join(read_table(spark, medium), "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.95
     assert np.mean([row.rejected for row in rows]) < 0.01
 
@@ -60,8 +60,8 @@ def test_unknown_languages_are_rejected_even_after_a_small_sample(spark):
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = as_frame(spark, [(1, "words"), (2, "123")])
-    judged = identify_languages(docs, fit_identifier(docs))
-    assert bag(judged) == {(1, "und", 0.0, False, None): 1, (2, "und", 0.0, True, None): 1}
+    decided = identify_languages(docs, fit_identifier(docs))
+    assert bag(decided) == {(1, "und", 0.0, False, None): 1, (2, "und", 0.0, True, None): 1}
 
 
 def test_a_tie_goes_to_the_first_language(spark):
