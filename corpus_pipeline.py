@@ -18,8 +18,8 @@ from starmart.llm.storage import store
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters, or are unlike every language named in ``lang``."""
-    verdict = fit_identifier(docs).judge(whole_text())
-    return docs.select(*DOCUMENT_COLUMNS).where(~verdict["rejected"])
+    decision = fit_identifier(docs).classify(whole_text())
+    return docs.select(*DOCUMENT_COLUMNS).where(~decision["rejected"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
