@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 ``merge_word`` folds the ranked merges over the bytes of a word, and looks ranks up in a literal
-map. It runs on distinct words only. Words that repeat in the corpus are merged once, and a bounded
-number of them is broadcast. The other words are merged where they occur, once per document. Texts
+map. It runs on distinct words only. A bounded number of the commonest words are merged once, into a
+table that every task reads. The other words are merged where they occur, once per document. Texts
 therefore never pass through a shuffle. Tasks in Python only split texts and put ids in place.
 """
 
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import from_lists, group_rows, offsets_of, owners, ranges, to_lists
 from starmart.llm.corpus import doc_id, whole_text
-from starmart.llm.storage import store
+from starmart.llm.storage import load_table, store
 from starmart.llm.tasks import BATCH_BYTES, Columns, map_batches
 from starmart.llm.words import is_plain, spaced_words
+from starmart.scratch import scratch_path
 
 Ranks = Mapping[bytes, int]
 
@@ -34,14 +35,14 @@ Ranks = Mapping[bytes, int]
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# No more words than this are broadcast, none of them longer than LONGEST_SHARED bytes.
+# No more words than this are shared, none of them longer than LONGEST_SHARED bytes.
 SHARED_WORDS = 600_000
 LONGEST_SHARED = 32
 # The fold keeps one bit for each byte of a word. The rare longer ones are merged with a heap.
 LONGEST_FOLDED = 61
 # A merge is packed into 31 bits: 6 each for its start and its size, and the rest for its rank.
 MAX_TOKENS = 1 << 19
-_BUCKETS = 1 << 15
+_BUCKETS = 1 << 14
 
 
 @lru_cache(maxsize=4)
@@ -73,7 +74,9 @@ def encode_documents(docs: DataFrame, ranks: Ranks, shared_words: int = SHARED_W
     """
     rows = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
     merged = _commonest(rows, shared_words).withColumn("ids", merge_word(F.col("word"), ranks))
-    shared = docs.sparkSession.sparkContext.broadcast((merged.toArrow().combine_chunks(), ranks))
+    folder = scratch_path(docs.sparkSession, "words")
+    store(merged, folder)
+    shared = docs.sparkSession.sparkContext.broadcast((folder, ranks))
     schema = "doc_id long, runs array<array<int>>, gaps array<int>, words array<binary>"
     laid_out = map_batches(rows, partial(_lay_out, shared=shared), schema)
 
@@ -87,9 +90,9 @@ def encode_documents(docs: DataFrame, ranks: Ranks, shared_words: int = SHARED_W
 def decode_ids(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. An id without a token fails the job."""
     pieces = [base64.b64encode(token).decode() for token in sorted(ranks, key=ranks.get)]
+    by_id = F.from_json(F.lit(json.dumps(pieces)), "array<binary>")
     # Spark joins arrays of strings but not of binaries. The casts leave every byte as it is.
-    by_id = F.from_json(F.lit(json.dumps(pieces)), "array<binary>").cast("array<string>")
-    joined = F.concat_ws("", F.transform(ids, lambda i: by_id[i])).cast("binary")
+    joined = F.concat_ws("", F.transform(ids, lambda i: by_id[i].cast("string"))).cast("binary")
     unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces))
     return F.when(unknown, F.raise_error("an id has no token")).otherwise(joined)
 
@@ -205,13 +208,13 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
 
 def _lay_out(batch: pa.RecordBatch, shared: Broadcast) -> Columns:
     """Give each text as runs of known ids, and between them gaps that name its own ``words``."""
-    merged, ranks = shared.value
+    folder, ranks = shared.value
     words, bounds, stretches, offsets = _split(batch["text"])
     sizes = np.diff(bounds)[stretches]
     sequence = words.indices.to_numpy()[ranges(bounds[stretches], sizes)]
     text_offsets = offsets_of(sizes)[offsets]
 
-    known = _known_ids(words.dictionary, merged, ranks)
+    known = _known_ids(words.dictionary, load_table(folder), ranks)
     ids, id_offsets = from_lists(known.take(sequence))
     gaps = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False)[sequence])
     text = np.searchsorted(text_offsets, gaps, side="right") - 1

@@ -3,8 +3,10 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -68,6 +70,13 @@ def map_file(folder: str, name: str) -> pa.Buffer:
         return source.read_buffer()
 
 
+@lru_cache(maxsize=1)
+def load_table(folder: str) -> pa.Table:
+    """In a task, a stored table of a bounded size. A worker keeps the last one it read."""
+    system, path = _resolve(folder)
+    return pq.read_table(path, filesystem=system, use_threads=False).combine_chunks()
+
+
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
     if ":" not in folder:
         return fs.LocalFileSystem(), folder
