@@ -19,7 +19,7 @@ import numpy as np
 
 from starmart.errors import JobError
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 4096
 # The weights of a block add up to less than 2**14, so every id gets a share of a 32-bit range.
 MAX_ALPHABET = 1 << 18
 
