@@ -65,12 +65,13 @@ def text_identities(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     pieces, finished = _blocks(docs, block_bytes), []
     while True:
         named = _name_by_sorting(pieces)
+        if not finished:
+            widest = named.agg(F.max("width")).first()[0] or 1
         level = F.lit(len(finished)).alias("level")
         finished.append(named.where("width = 1").select("row", level, "name", "repeats"))
-        unfinished = named.where("width > 1")
-        if unfinished.isEmpty():
+        if widest == 1:
             return union_all(finished)
-        pieces = _pairs(unfinished)
+        pieces, widest = _pairs(named.where("width > 1")), (widest + 1) // 2
 
 
 def _blocks(docs: DataFrame, size: int) -> DataFrame:

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 from starmart.scratch import scratch_path
 from starmart.session import session_settings
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark keeps the text of every plan that it has run, and a literal table may fill megabytes.
+    "spark.sql.maxPlanStringLength": "16k",
+}
 # Rows may take megabytes each. Small row groups bound a reader's memory and let files be split.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -30,7 +34,7 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = path or scratch_path(spark, "step")
-    with session_settings(spark, _RELEASE_SHUFFLES):
+    with session_settings(spark, _STEP_SETTINGS):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
