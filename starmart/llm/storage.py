@@ -7,8 +7,9 @@ from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.scratch import scratch_path
 from starmart.session import session_settings
@@ -30,15 +31,38 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder, by default in scratch space, and continue from the copy.
 
     The shuffles that led to it are released at once, so a job with several corpus-sized steps
-    needs the disk of its largest step and not that of all together.
+    needs the disk of its largest step and not that of all together. The same goes for the native
+    memory that it took to plan the step.
     """
     spark = df.sparkSession
     path = path or scratch_path(spark, "step")
     with session_settings(spark, _STEP_SETTINGS):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)
+    release_native_memory(spark)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_native_memory(spark: SparkSession) -> bool:
+    """Hand memory that the session's JVM has freed back to the system. False if the JVM cannot.
+
+    The C allocator otherwise keeps the most that each thread has ever used, so the process grows
+    with the number of jobs until its container is ended. This is ``jcmd System.trim_native_heap``.
+    """
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The registry's own class is closed to reflection, so the call goes through its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    registry = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    try:
+        invoke.invoke(registry, arguments)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 @contextmanager
 def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
     """Store ``df`` in a scratch folder that is made for this block and removed after it."""
