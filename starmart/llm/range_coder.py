@@ -25,6 +25,8 @@ MAX_ALPHABET = 1 << 18
 
 _ID_BITS, _SHARE_BITS, _SLOT_BITS = 18, 12, 9
 _FIRST_COUNT = 32
+# So many lanes are counted at a time, which keeps their arrays in the processor's cache.
+_STRIP = 32
 _ORDER_2, _ORDER_1, _ORDER_0, _UNIFORM = range(4)
 _ONE_MORE = np.array([1 << 16 * part for part in range(4)], np.uint64)
 _FULL_RANGE = np.iinfo(np.uint64).max
@@ -79,7 +81,7 @@ def decode(blocks: Sequence[Block], alphabet: int) -> np.ndarray:
     model, coder = _Mixture(len(blocks)), _Decoder([block.payload for block in blocks])
     for begin, end in _epochs(steps):
         sizes = _sizes(begin, alphabet)
-        seen, seen_runs = _count_runs(grid[:, : max(begin, 1)])
+        seen = _ids_by_unit(grid[:, : max(begin, 1)])
         rows = np.arange(len(blocks)) * seen.shape[1]
         decoded = np.empty((end - begin, len(blocks)), np.uint32)
         for symbols in decoded:
@@ -90,8 +92,9 @@ def decode(blocks: Sequence[Block], alphabet: int) -> np.ndarray:
             unit = coder.range // sizes.take(part)
             value = (coder.offset // unit).astype(np.uint32)
             slots = rows + value * (part == _ORDER_0)
-            symbols[:] = model.pick(second, first, seen.take(slots, mode="clip"), value)
-            start, count = _interval(part, symbols, seen_runs.take(slots, mode="clip"))
+            found = seen.take(slots, mode="clip").view("<u4")
+            symbols[:] = model.pick(second, first, found[::2], value)
+            start, count = _interval(part, symbols, found[1::2])
             coder.narrow(unit, start, count)
             coder.shift()
             model.update(symbols, count, begin)
@@ -186,7 +189,7 @@ class _Encoder:
         self._carried[self._step] = self._low < self._before
         self._digits[self._step] = self._low >> 32
         self._emitted[self._step] = short = self.range < 1 << 32
-        bits = short * np.uint64(32)
+        bits = short.astype(np.uint64) << 5
         self._low = self._before = self._low << bits
         self.range <<= bits
         self._step += 1
@@ -221,11 +224,11 @@ class _Decoder:
         self.range = unit * count
 
     def shift(self) -> None:
-        short = self.range < 1 << 32
-        bits = short * np.uint64(32)
-        self.offset = self.offset << bits | self._digits.take(self._next, mode="clip") * short
-        self.range <<= bits
-        self._next += short
+        short = (self.range < 1 << 32).nonzero()[0]
+        places = self._next.take(short)
+        self.offset[short] = self.offset.take(short) << 32 | self._digits.take(places, mode="clip")
+        self.range[short] = self.range.take(short) << 32
+        self._next[short] = places + 1
 
 
 def _epochs(steps: int) -> Iterator[tuple[int, int]]:
@@ -250,29 +253,42 @@ def _interval(
     return (runs >> 16) + symbols * (part == _UNIFORM), (runs & 0xFFFF) + ~counted
 
 
-def _count_runs(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each lane's ids in sorted order, and for each its run: start << 16 | length.
+def _count_runs(history: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each strip of lanes its first lane, the distinct ids of each lane, and their runs.
 
-    The start of a run is the cumulative frequency of its id, and the length its frequency.
+    A run is start << 16 | length: the cumulative frequency of its id, and the id's frequency.
     """
-    seen = np.sort(history, axis=1)
-    begins = np.ones(seen.shape, bool)
-    begins[:, 1:] = seen[:, 1:] != seen[:, :-1]
-    starts = np.flatnonzero(begins)
-    lengths = np.diff(starts, append=seen.size)
-    runs = starts.astype(np.uint32) % seen.shape[1] << 16 | lengths.astype(np.uint32)
-    return seen, np.repeat(runs, lengths).reshape(seen.shape)
+    places = np.tile(np.arange(history.shape[1], dtype=np.uint32) << 16, _STRIP)
+    for lane in range(0, len(history), _STRIP):
+        seen = np.sort(history[lane : lane + _STRIP], axis=1)
+        begins = np.ones(seen.size + 1, bool)
+        np.not_equal(seen.ravel()[1:], seen.ravel()[:-1], out=begins[1:-1])
+        begins[:: seen.shape[1]] = True
+        edges = np.flatnonzero(begins)
+        starts = edges[:-1]
+        yield lane, seen.take(starts), places.take(starts) | (edges[1:] - starts).astype(np.uint32)
+
+
+def _ids_by_unit(history: np.ndarray) -> np.ndarray:
+    """Each lane's ids in sorted order, as run << 32 | id, so that one read finds both."""
+    table = np.empty(history.shape, "<u8")
+    for lane, ids, runs in _count_runs(history):
+        both = runs.astype(np.uint64) << 32 | ids
+        table[lane : lane + _STRIP].ravel()[:] = np.repeat(both, runs & 0xFFFF)
+    return table
 
 
 def _find_runs(history: np.ndarray, upcoming: np.ndarray, alphabet: int) -> np.ndarray:
     """The run of each upcoming id in its lane's history, or zero if it has none."""
     found, by_id = np.zeros(upcoming.shape, np.uint32), np.zeros(alphabet, np.uint32)
-    if history.size:
-        for lane, (seen, runs) in enumerate(zip(*_count_runs(history))):
-            seen = seen.astype(np.intp)
-            by_id[seen] = runs
-            found[lane] = by_id.take(upcoming[lane])
-            by_id[seen] = 0
+    if not history.size:
+        return found
+    for first, ids, runs in _count_runs(history):
+        ids, edges = ids.astype(np.intp), [*np.flatnonzero(runs < 1 << 16).tolist(), len(ids)]
+        for lane, (start, end) in enumerate(zip(edges, edges[1:]), first):
+            by_id[ids[start:end]] = runs[start:end]
+            by_id.take(upcoming[lane], out=found[lane], mode="clip")
+            by_id[ids[start:end]] = 0
     return found
 
 

@@ -15,9 +15,9 @@ import struct
 import zlib
 from array import array
 from codecs import charmap_decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +41,7 @@ FILE_IDS = 4_000_000
 # A worker remembers the ids of this many words, which takes about 140 MB.
 REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
+_WORDS_AT_ONCE = 256
 
 # Byte-level vocabularies write a printable byte as itself, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -67,8 +68,9 @@ def write_token_files(
     by text, and repeated rows are all written. No rows give an index without files.
     """
     description = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    rows = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    sliced = docs.select(doc_id(), whole_text()).repartitionByRange("doc_id")
+    rows = sliced.withColumn("text", F.make_valid_utf8("text"))
+    ordered = rows.sortWithinPartitions("doc_id", "text")
     write = partial(
         _write_slice, description=description, folder=folder, end_id=end_id, file_ids=file_ids
     )
@@ -148,21 +150,34 @@ class _WordTokenizer:
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         coded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         new = np.flatnonzero(~coded.astype(bool))
-        learned = map(self._learn, distinct[new], is_plain(words.dictionary.take(new)).tolist())
-        coded[new] = np.fromiter(learned, object, len(new))
+        plain = is_plain(words.dictionary.take(new))
+        for rows, tokenize in ((new[plain], self._merged), (new[~plain], self._split_and_merged)):
+            for start in range(0, len(rows), _WORDS_AT_ONCE):
+                some = rows[start : start + _WORDS_AT_ONCE]
+                coded[some] = self._learn(distinct[some].tolist(), tokenize)
         data, bounds = text_bytes(pa.array(coded, pa.large_binary()).take(words.indices))
         return data.view(np.uint32), bounds[offsets] // 4
 
-    def _learn(self, word: bytes, plain: bool) -> bytes:
-        """A plain word needs no splitting, and takes half the time if the model gets it as is."""
-        if plain:
-            ids = [token.id for token in self._merge(charmap_decode(word, None, _BYTE_NAMES)[0])]
-        else:
-            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        coded = array("I", ids).tobytes()
-        if len(self._known) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self._known[word] = coded
-        return coded
+    def _learn(self, words: list[bytes], tokenize: Callable) -> np.ndarray:
+        """The ids of each word as bytes, from a function that gives all ids and their counts."""
+        ids, counts = tokenize(words)
+        data, ends = array("I", ids).tobytes(), [4 * end for end in accumulate(counts, initial=0)]
+        coded = [data[start:end] for start, end in pairwise(ends)]
+        short = [pair for pair in zip(words, coded) if len(pair[0]) <= _LONGEST_REMEMBERED]
+        self._known.update(short[: REMEMBERED_WORDS - len(self._known)])
+        return np.fromiter(coded, object, len(coded))
+
+    def _merged(self, words: list[bytes]) -> tuple[list[int], Iterator[int]]:
+        """Plain words need no splitting, and take half the time if the model gets them as is."""
+        names = charmap_decode(b"\0".join(words), None, _BYTE_NAMES)[0].split(_BYTE_NAMES[0])
+        tokens = list(map(self._merge, names))
+        return [token.id for word in tokens for token in word], map(len, tokens)
+
+    def _split_and_merged(self, words: list[bytes]) -> tuple[list[int], Iterator[int]]:
+        texts = [word.decode() for word in words]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return list(chain.from_iterable(ids)), map(len, ids)
 
 
 @lru_cache(maxsize=1)
