@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.errors import ConflictError
 from starmart.functions.dates import utc_instant
 from starmart.functions.money import line_total, line_value, money_sum
 from starmart.operators.cleaning import accepted_rows
 from starmart.operators.frames import union_all
-from starmart.rules import HEADER_RULES, LINE_RULES, TRANSACTION_RULES
+from starmart.operators.joins import Salting
+from starmart.rules import LINE_RULES, TRANSACTION_RULES
 from starmart.scratch import materialize
 from starmart.session import session_settings, side_by_side
 from starmart.sources.layer import Layer, TableFiles
 from starmart.sources.merging import append_rows
+from starmart.streaming.backlog import Backlog, advanced, time_on, time_slot
 from starmart.streaming.feeds import on_arrival_clock
 from starmart.streaming.sink import Sink
 
@@ -32,6 +35,8 @@ SALTS = 4
 # The width of a time slot in matching spans. Only headers near its edge belong to two slots.
 SPANS_PER_SLOT = 8
 
+_FROM_HEADER = ("src_seq", "customer_id", "order_date")
+
 
 def match_lines_to_headers(
     lines: DataFrame,
@@ -43,43 +48,37 @@ def match_lines_to_headers(
 ) -> StreamingQuery:
     """Store each sale with every header of its order that arrives ``within`` a span of it.
 
-    A sale that no such header arrives for is stored once with nulls. Besides the order, the join is
-    keyed by a time slot, so a line is never compared with headers that are weeks away. A stream
-    cannot know its hot orders beforehand, so every order is also split ``salts`` ways, at the cost
-    of that many copies of each header in the state. Neither setting can change once it has run.
+    A sale that no such header arrives for is stored once with nulls. Each batch is matched by a
+    batch join, and only the rows near the watermark are kept, in ``waiting_<table>``. A join of two
+    streams would put every row of the batch into the state store first. An order that is hot in a
+    batch is split more than ``salts`` ways. ``within`` cannot change once the stream has run.
     """
-
-    def slot(moment: Column) -> Column:
-        return F.floor(F.unix_seconds(moment) / (SPANS_PER_SLOT * within.total_seconds()))
-
-    line_at, header_at = F.col("line_at"), F.col("header_at")
-    salt = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), salts)
-    sales = accepted_rows(on_arrival_clock(lines, "line_at", disorder), LINE_RULES).select(
-        "order_id",
-        "line_number",
-        line_total().alias("line_total"),
-        line_at,
-        (slot(line_at) * salts + salt).alias("line_cell"),
-    )
-    cells = F.sequence(slot(header_at - within) * salts, (slot(header_at + within) + 1) * salts - 1)
-    entries = (
-        on_arrival_clock(headers, "header_at", disorder)
-        .dropDuplicates(["src_seq", "header_at"])
-        .transform(accepted_rows, HEADER_RULES)
-        .selectExpr("order_id AS header_id", "src_seq", "customer_id", "order_date", "header_at")
-        .withColumn("header_cell", F.explode(cells))
-    )
-    belongs = (
-        (F.col("order_id") == F.col("header_id"))
-        & (F.col("line_cell") == F.col("header_cell"))
-        & (header_at >= line_at - within)
-        & (header_at <= line_at + within)
-    )
-    matched = sales.join(entries, belongs, "left").select(
-        "order_id", "line_number", "line_total", "src_seq", "customer_id", "order_date"
-    )
     feeds = {"order_line": lines, "order_header": headers}
-    return _store(matched, MATCHED_LINES, feeds, sink, lambda behind, _: behind)
+    # A header outlasts all lines that it can match, so a line that expires knows if it had a match.
+    spans = {"order_line": within, "order_header": 2 * within}
+    backlogs = {n: Backlog(f"waiting_{n}", spans[n], SPANS_PER_SLOT * within) for n in feeds}
+
+    def write(layer: Layer, batch: DataFrame) -> dict[str, TableFiles]:
+        before = layer.notes.get("clock", {})
+        after = layer.notes["clock"] = advanced(before, batch, list(feeds), disorder)
+        is_late = F.coalesce(F.col("received_at") <= time_on(before), F.lit(False))
+        writes, known = {}, []
+        for name, backlog in backlogs.items():
+            arrived = batch.where(F.col("feed") == name).select(*feeds[name].columns)
+            rows = accepted_rows(arrived, TRANSACTION_RULES[name])
+            late, timely = rows.where(is_late), rows.where(~is_late)
+            writes[late_table(name)] = partial(append_rows, layer, late_table(name), late)
+            writes[backlog.table] = partial(backlog.write, layer, timely, after)
+            known.append(backlog.along_with(layer, timely, before))
+        matched = _new_matches(*known, backlogs["order_line"].is_waiting(after), within, salts)
+        writes[MATCHED_LINES] = partial(append_rows, layer, MATCHED_LINES, matched)
+        return side_by_side(layer.spark, writes)
+
+    stored = Layer(lines.sparkSession, sink.root)
+    if MATCHED_LINES in stored and "clock" not in stored.notes:
+        raise ConflictError(f"{sink.root} has no record of its waiting rows; use a new target")
+    tagged = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+    return sink.start(union_all(tagged), write)
 
 
 def close_order_runs(
@@ -111,6 +110,36 @@ def late_table(feed: str) -> str:
     return f"late_{feed}"
 
 
+def _new_matches(
+    lines: DataFrame, headers: DataFrame, is_waiting: Column, within: timedelta, salts: int
+) -> DataFrame:
+    """The pairs with a new line or header, and the lines that stop waiting without any header.
+
+    Besides the order, the join is keyed by a time slot, so a line is never compared with headers
+    that are weeks away.
+    """
+    at, slot = F.col("received_at"), partial(time_slot, width=SPANS_PER_SLOT * within)
+    sales = lines.withColumns({"slot": slot(at), "is_waiting": is_waiting})
+    entries = (
+        headers.groupBy("order_id", *_FROM_HEADER, at)
+        .agg(F.min("is_new").alias("is_new_header"))
+        .withColumns({"opens": at - within, "closes": at + within})
+        .withColumn("slot", F.explode(F.sequence(slot(F.col("opens")), slot(F.col("closes")))))
+        .drop("received_at")
+    )
+    salting = Salting.measure(sales, ["order_id"], salts)
+    belongs = at.between(F.col("opens"), F.col("closes"))
+    for key in (*salting.keys, "slot"):
+        belongs &= F.col(f"line.{key}") == F.col(f"header.{key}")
+    return (
+        salting.scatter(sales)
+        .alias("line")
+        .join(salting.replicate(entries).alias("header"), belongs, "left")
+        .where("IF(is_new_header IS NULL, NOT is_waiting, is_new OR is_new_header)")
+        .select("line.order_id", "line_number", line_total().alias("line_total"), *_FROM_HEADER)
+    )
+
+
 def _store(
     results: DataFrame,
     table: str,

@@ -40,8 +40,8 @@ def run_stream(
     given a ``source`` of static tables, daily-sales, balances, products and customer-history. With
     an ``interval`` such as "1 minute" the stream keeps running; without one it works off what has
     arrived and returns. The two order streams take rows up to ``disorder`` out of order, and store
-    later ones in ``late_order_line`` and ``late_order_header``. Matching splits every order
-    ``salts`` ways; raise that from the start if single orders can be very large.
+    later ones in ``late_order_line`` and ``late_order_header``. Matching splits an order that is
+    hot in a batch more than ``salts`` ways.
     """
     if name not in STREAMS:
         raise ValueError(f"there is no stream {name}; choose from {', '.join(STREAMS)}")

@@ -167,6 +167,35 @@ def test_lines_meet_the_headers_that_arrive_within_a_day(spark, stream, salts):
     stream.assert_table(orders.MATCHED_LINES, sql)
 
 
+def test_matching_keeps_only_the_rows_near_the_watermark(spark, stream):
+    moments = {day: NOON + timedelta(days=day) for day in range(100)}
+    stream.deliver("order_line", [(n, 1, 1, 1, "5.00", at) for n, at in moments.items()])
+    stream.deliver("order_header", [(n, 1, None, n, at) for n, at in moments.items()])
+    feeds = [read_feed(spark, str(stream.landing), n) for n in ("order_line", "order_header")]
+    query = orders.match_lines_to_headers(*feeds, Sink(str(stream.target)))
+    query.awaitTermination()
+    assert sum(s.numRowsUpdated for p in query.recentProgress for s in p.stateOperators) == 0
+    assert rows_of(stream.read("waiting_order_line"), "order_id") == [(98,), (99,)]
+    assert rows_of(stream.read("waiting_order_header"), "order_id") == [(97,), (98,), (99,)]
+    assert rows_of(stream.read(orders.MATCHED_LINES), "src_seq") == [(n,) for n in moments]
+
+
+def test_matches_across_batches_are_stored_once_and_include_the_bounds(stream):
+    day, tick = timedelta(days=1), timedelta(microseconds=1)
+    first = (1, 1, None, 10, NOON)
+    stream.deliver("order_line", [(n, 1, 1, 1, "5.00", NOON) for n in (1, 2, 3)])
+    stream.deliver("order_header", [first])
+    stream.deliver("order_line", [(1, 2 + n, 1, 1, "5.00", NOON + day + n * tick) for n in (0, 1)])
+    later = [(2, 1, None, 20, NOON + day), (3, 1, None, 30, NOON + day + tick)]
+    stream.deliver("order_header", [first, *later])
+    stream.heartbeat("order_line")
+    stream.heartbeat("order_header")
+    stream.run("order-matching", files_per_batch=1)
+    matched = rows_of(stream.read(orders.MATCHED_LINES), "order_id", "line_number", "src_seq")
+    assert matched == [(1, 1, 10), (1, 2, 10), (1, 3, None), (2, 1, 20), (3, 1, None)]
+    assert stream.read("waiting_order_line").isEmpty()
+
+
 def test_runs_equal_a_walk_through_each_orders_sales(stream):
     stream.deliver_in_order("order_line")
     stream.run("order-runs", files_per_batch=1)
