@@ -13,11 +13,11 @@ from starmart.plans.mart import SALES_DIMENSIONS, MartLoad, open_mart, read_dime
 from starmart.plans.validation import publish_checked
 from starmart.rules import clean_members
 from starmart.schemas import CATEGORY, FACT_TABLES, PRODUCT, UNKNOWN_KEY, Dimension
-from starmart.scratch import checkpoint
+from starmart.scratch import materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.merging import files_of, replace_files, with_file
+from starmart.sources.merging import files_of, replace_files, rows_to_rewrite, with_file
 
 
 def load_fact_sales(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -66,13 +66,13 @@ def absorb_late_members(
 
     old_keys, keys = ["old_product_sk", "old_category_sk"], ["product_sk", "category_sk"]
     fact = with_file(mart.scan("fact_sales"))
-    waiting = fact.where(f"product_sk = {UNKNOWN_KEY} OR category_sk = {UNKNOWN_KEY}")
-    changed = checkpoint(
-        resolve_unknown_products(waiting, products).where(F.array(*old_keys) != F.array(*keys))
-    )
+    is_waiting = f"product_sk = {UNKNOWN_KEY} OR category_sk = {UNKNOWN_KEY}"
+    resolved = materialize(resolve_unknown_products(fact.where(is_waiting), products))
+    changed = resolved.where(F.array(*old_keys) != F.array(*keys))
     stale = files_of(changed)
-    repaired = resolve_unknown_products(mart.scan("fact_sales", stale), products)
-    tables["fact_sales"] = replace_files(mart, "fact_sales", repaired, stale)
+    keyed = rows_to_rewrite(mart, "fact_sales", stale).where(f"({is_waiting}) IS NOT TRUE")
+    repaired = resolved.where(F.col("file").isin(stale)).select(*keyed.columns)
+    tables["fact_sales"] = replace_files(mart, "fact_sales", keyed.union(repaired), stale)
     publish_checked(mart, tables)
     return changed.select("order_id", "line_number", "product_id", "line_total", *old_keys, *keys)
 
