@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_range, month_start
 from starmart.functions.money import money_sum, or_zero
 from starmart.operators.allocation import allocate_oldest_first
+from starmart.operators.sizing import bounded_partitions, dealt_out
 from starmart.reports.receivables import account_totals, owed_orders, receipts
 from starmart.reports.star import LAST_CLOSE, open_star
 from starmart.scratch import materialize
@@ -38,10 +39,14 @@ def load_monthly_balances(
     quiet_until = F.coalesce(F.add_months(next_active, -1), F.lit(through))
     net = F.col("revenue") - F.col("paid")
     is_active = F.col("month") == F.col("active_month")
+    monthly = account_totals(star, month_start("date").alias("active_month"))
+    # Filling in the quiet months multiplies the rows after the last shuffle has sized its tasks.
+    partitions = bounded_partitions(monthly)
     balances = (
-        account_totals(star, month_start("date").alias("active_month"))
-        .where(F.col("active_month") <= through)
-        .join(star.customers, "customer_key")
+        monthly.where(F.col("active_month") <= through)
+        .transform(dealt_out, partitions, "customer_key")
+        .join(dealt_out(star.customers, partitions, "customer_key"), "customer_key")
+        .transform(dealt_out, partitions, "customer_id")
         .groupBy("customer_id", "active_month")
         .agg(*[money_sum(flow).alias(flow) for flow in _FLOWS])
         .withColumns({"closing_balance": F.sum(net).over(by_month), "quiet_until": quiet_until})

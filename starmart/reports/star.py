@@ -28,6 +28,7 @@ from starmart.operators.history import (
 )
 from starmart.operators.joins import lookup, lookup_as_of
 from starmart.operators.ordering import assign_surrogate_keys
+from starmart.operators.sizing import bounded_partitions, dealt_out
 from starmart.rules import CleanSource
 from starmart.schemas import CATEGORY, CUSTOMER, PRODUCT
 from starmart.sources.extracts import Source
@@ -202,7 +203,9 @@ class ExtractStar(Star):
     def order_totals(self, *product_columns: str) -> DataFrame:
         lines = self.with_product(self.lines, *product_columns)
         totals = lines.groupBy("order_id", *product_columns).agg(*line_measures())
-        return totals.join(self._headers, "order_id", "left")
+        partitions = bounded_partitions(totals, self._headers)
+        headers = dealt_out(self._headers, partitions, "order_id")
+        return dealt_out(totals, partitions, "order_id").join(headers, "order_id", "left")
 
     @cached_property
     def _customer_census(self) -> DataFrame:

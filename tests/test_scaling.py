@@ -2,10 +2,16 @@
 
 import pytest
 
+from starmart.operators import sizing
 from starmart.plans.facts import absorb_late_members, load_fact_sales
 from starmart.plans.mart import open_mart
+from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
+from starmart.reports.star import open_star
+from starmart.session import session_settings
 from starmart.sources import merging
+from tests.compare import assert_same_table, run_sql
 from tests.costs import record_writes, rows_shuffled
+from tests.jobs import definition_of
 from tests.tables import garden_shop, write_extracts
 
 AT, LATER = "2024-06-01 12:00:00", "2026-01-01 00:00:00"
@@ -22,6 +28,20 @@ def tables(monkeypatch):
     }
 
 
+@pytest.fixture
+def tasks(spark, odd, monkeypatch):
+    """Makes the order lines alone fill this many tasks, which is more than there are cores."""
+    count = spark.sparkContext.defaultParallelism + 8
+    size = sizing.planned_bytes(spark.read.parquet(f"{odd}/order_line.parquet"))
+    monkeypatch.setattr(sizing, "BOUNDED_TASK_BYTES", size // count)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield count
+
+
+def assert_as_defined(spark, job, source):
+    assert_same_table(job(spark, source).toArrow(), run_sql(definition_of(job), source))
+
+
 def test_a_late_product_is_stored_unshuffled(spark, tables, tmp_path, as_if_large, monkeypatch):
     late = [(99, "Cubo", None, "TOOLS", "5", 9)]
     source, target = write_extracts(tmp_path, **tables, product_update=late), f"{tmp_path}/dw"
@@ -30,3 +50,10 @@ def test_a_late_product_is_stored_unshuffled(spark, tables, tmp_path, as_if_larg
     assert absorb_late_members(spark, source, target).count() == 2
     assert rows_shuffled(written["fact_sales"], "line_total") == 0
     assert open_mart(spark, target).read("fact_sales").where("product_sk > 0").count() == LINES
+
+
+def test_balances_are_written_by_more_tasks_as_the_input_grows(spark, odd, tasks, monkeypatch):
+    written = record_writes(monkeypatch)
+    assert_as_defined(spark, load_monthly_balances, odd)
+    assert written[MONTHLY_BALANCES].rdd.getNumPartitions() >= tasks
+    assert open_star(spark, odd).order_totals().rdd.getNumPartitions() >= tasks
