@@ -10,6 +10,7 @@ from starmart.operators.facts import rekey_customers
 from starmart.operators.frames import union_all
 from starmart.operators.history import merge_states, restate_history
 from starmart.operators.joins import lookup
+from starmart.operators.key_filter import KeyFilter
 from starmart.plans.etl import ensure_mart
 from starmart.plans.mart import FACT_AMOUNTS, customer_states
 from starmart.plans.validation import publish_checked
@@ -19,7 +20,7 @@ from starmart.scratch import materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source
 from starmart.sources.layer import Layer, TableFiles
-from starmart.sources.merging import files_of, replace_files, with_file
+from starmart.sources.merging import files_of, replace_files, rows_to_rewrite, with_file
 
 # The tables whose rows belong to a version of a customer.
 _KEYED_TABLES = (*FACT_AMOUNTS, "fact_till_payments", "order_keys")
@@ -62,14 +63,16 @@ def restate(
     tables |= mart.write_all({CUSTOMER.table: history})
     history = mart.preview(tables).read(CUSTOMER.table)
     owners, moved = materialize(_owners(stored, history, merges)), {}
+    owned = KeyFilter(owners, ["customer_id"])
 
     def rekey(name: str) -> TableFiles:
         affected = lookup(with_file(mart.scan(name)), owners, "customer_id", "inner")
         changed = rekey_customers(affected, history).where("customer_sk != old_customer_sk")
         moved[name] = materialize(changed)
         stale = files_of(moved[name])
-        rows = rekey_customers(lookup(mart.scan(name, stale), owners, "customer_id"), history)
-        return replace_files(mart, name, rows, stale)
+        candidates, others = owned.split(rows_to_rewrite(mart, name, stale))
+        rows = rekey_customers(lookup(candidates, owners, "customer_id"), history)
+        return replace_files(mart, name, others.union(rows.select(*others.columns)), stale)
 
     writes = {name: partial(rekey, name) for name in _KEYED_TABLES if name in mart}
     publish_checked(mart, tables | side_by_side(mart.spark, writes))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starmart.operators import sizing
+from starmart.operators import key_filter, sizing
+from starmart.plans.consolidation import merge_customers
 from starmart.plans.facts import absorb_late_members, load_fact_sales
 from starmart.plans.mart import open_mart
 from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
@@ -12,7 +13,7 @@ from starmart.sources import merging
 from tests.compare import assert_same_table, run_sql
 from tests.costs import record_writes, rows_shuffled
 from tests.jobs import definition_of
-from tests.tables import garden_shop, write_extracts
+from tests.tables import garden_shop, rows_of, table, write_extracts
 
 AT, LATER = "2024-06-01 12:00:00", "2026-01-01 00:00:00"
 LINES = 1000
@@ -57,3 +58,21 @@ def test_balances_are_written_by_more_tasks_as_the_input_grows(spark, odd, tasks
     assert_as_defined(spark, load_monthly_balances, odd)
     assert written[MONTHLY_BALANCES].rdd.getNumPartitions() >= tasks
     assert open_star(spark, odd).order_totals().rdd.getNumPartitions() >= tasks
+
+
+@pytest.mark.parametrize("words", [1, key_filter.FILTER_WORDS])
+def test_a_key_filter_never_sets_a_listed_key_aside(spark, words, monkeypatch):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", words)
+    listed, every = [(-3,), (7,), (None,)], [*((n,) for n in range(-100, 100)), (None,)]
+    keys = key_filter.KeyFilter(table(spark, "id long", listed), ["id"])
+    candidates, others = keys.split(table(spark, "id int", every))
+    assert set(listed) <= set(rows_of(candidates)) and candidates.count() < 30
+    assert rows_of(candidates.union(others)) == every
+
+
+def test_a_merge_shuffles_only_its_customers(spark, tables, tmp_path, as_if_large, monkeypatch):
+    load_fact_sales(spark, write_extracts(tmp_path, **tables), f"{tmp_path}/dw")
+    mart, written = open_mart(spark, f"{tmp_path}/dw"), record_writes(monkeypatch)
+    merge_customers(mart, table(spark, "customer_id long, survivor_id long", [(2, 1)]))
+    assert rows_shuffled(written["fact_sales"], "line_total") <= 4
+    assert rows_of(mart.read("fact_sales").groupBy("customer_sk").count()) == [(1, LINES)]
