@@ -11,9 +11,11 @@ from starmart.operators.cleaning import accepted_rows
 from starmart.operators.facts import join_order_lines
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
+from starmart.operators.key_filter import KeyFilter
+from starmart.operators.sizing import in_bounded_tasks
 from starmart.plans.batches import Batch, pending_batches
-from starmart.rules import LINE_RULES, newest_headers
-from starmart.scratch import checkpoint, materialize
+from starmart.rules import HEADER_RULES, LINE_RULES, newest_headers
+from starmart.scratch import materialize
 from starmart.session import side_by_side
 from starmart.sources.extracts import Source, extract_table
 from starmart.sources.layer import Layer, open_layer
@@ -21,7 +23,8 @@ from starmart.sources.merging import (
     files_of,
     mentioned_in,
     partitions_of,
-    replace_rows,
+    replace_files,
+    rows_to_rewrite,
     with_file,
     without_keys,
 )
@@ -38,9 +41,10 @@ def build_summary(layer: Layer, batch: Batch) -> None:
     headers = newest_headers(batch.rows["order_header"])
     months = headers.select("order_id", month_start("order_date").alias("month"))
     summary = (
-        join_order_lines(accepted_rows(batch.rows["order_line"], LINE_RULES), months)
+        join_order_lines(accepted_rows(batch.rows["order_line"], LINE_RULES), months, bounded=True)
         .groupBy(*_GROUP)
         .agg(F.count("*").alias("line_count"), money_sum(line_value()).alias("revenue"))
+        .transform(in_bounded_tasks, *_GROUP)
         .withColumn("year", F.year("month"))
     )
     writes = batch.progress_writes(layer) | {SUMMARY: lambda: layer.write(SUMMARY, summary, "year")}
@@ -52,13 +56,17 @@ def refresh_summary(layer: Layer, batch: Batch) -> None:
 
     The groups that changed are stored beside the summary with their ``action``.
     """
-    deltas = checkpoint(_deltas(batch))
-    stored = with_file(layer.read(SUMMARY, partitions_of(deltas, F.year("month"))))
-    located = checkpoint(_apply(deltas, stored))
+    deltas = materialize(_deltas(batch))
+    touched = KeyFilter(deltas, _GROUP)
+    years = partitions_of(deltas, F.year("month"))
+    stored, _ = touched.split(with_file(layer.read(SUMMARY, years)))
+    located = materialize(_apply(deltas, stored))
     stale, changes = files_of(located), located.drop("file")
     surviving = changes.where(F.col("action") != "deleted").withColumn("year", F.year("month"))
+    kept = _unchanged(rows_to_rewrite(layer, SUMMARY, stale), changes, touched)
+    rows = kept.union(surviving.select(*kept.columns))
     writes = batch.progress_writes(layer) | {
-        SUMMARY: lambda: replace_rows(layer, SUMMARY, surviving, _GROUP, stale, removed=changes),
+        SUMMARY: lambda: replace_files(layer, SUMMARY, rows, stale),
         CHANGES: lambda: layer.write(CHANGES, changes),
     }
     layer.publish(side_by_side(layer.spark, writes), **batch.notes(layer))
@@ -84,7 +92,13 @@ def refresh_sales_summary(
     if CHANGES not in layer:
         return summary
     changes = layer.read(CHANGES)
-    return without_keys(summary, changes, _GROUP).unionByName(changes)
+    return _unchanged(summary, changes, KeyFilter(changes, _GROUP)).unionByName(changes)
+
+
+def _unchanged(summary: DataFrame, changes: DataFrame, touched: KeyFilter) -> DataFrame:
+    """The groups that are not among the ``changes``. Only those that may be are shuffled."""
+    candidates, others = touched.split(summary)
+    return others.unionByName(without_keys(candidates, changes, _GROUP))
 
 
 def _deltas(batch: Batch) -> DataFrame:
@@ -99,7 +113,8 @@ def _deltas(batch: Batch) -> DataFrame:
     touched = union_all(rows.where(~is_old).select("order_id") for rows in (headers, lines))
     month = month_start("order_date")
     orders = materialize(
-        mentioned_in(touched, headers, "order_id")
+        mentioned_in(touched, headers.where(is_old), "order_id")
+        .unionByName(accepted_rows(headers.where(~is_old), HEADER_RULES))
         .groupBy("order_id")
         .agg(
             F.max_by(month, "src_seq").alias("month"),

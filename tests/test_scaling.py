@@ -1,5 +1,7 @@
 """Jobs shuffle only the rows that they change, and keep their tasks small as the input grows."""
 
+from datetime import date
+
 import pytest
 
 from starmart.operators import key_filter, sizing
@@ -7,6 +9,7 @@ from starmart.plans.consolidation import merge_customers
 from starmart.plans.facts import absorb_late_members, load_fact_sales
 from starmart.plans.mart import open_mart
 from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
+from starmart.plans.summary import SUMMARY, refresh_sales_summary
 from starmart.reports.star import open_star
 from starmart.session import session_settings
 from starmart.sources import merging
@@ -76,3 +79,19 @@ def test_a_merge_shuffles_only_its_customers(spark, tables, tmp_path, as_if_larg
     merge_customers(mart, table(spark, "customer_id long, survivor_id long", [(2, 1)]))
     assert rows_shuffled(written["fact_sales"], "line_total") <= 4
     assert rows_of(mart.read("fact_sales").groupBy("customer_sk").count()) == [(1, LINES)]
+
+
+def test_a_summary_is_built_by_more_tasks_as_the_input_grows(spark, odd, tasks, monkeypatch):
+    written = record_writes(monkeypatch)
+    refresh_sales_summary(spark, odd, first_cutoff=date.max)
+    assert written[SUMMARY].rdd.getNumPartitions() >= tasks
+    assert_as_defined(spark, refresh_sales_summary, odd)
+
+
+def test_a_refresh_shuffles_only_changed_groups(spark, tables, tmp_path, as_if_large, monkeypatch):
+    lines = [(1, n, n, 1, "2.00", AT) for n in range(LINES)] + [(1, 0, 0, 1, "2.00", LATER)]
+    source = write_extracts(tmp_path, **tables | {"order_line": lines})
+    written = record_writes(monkeypatch)
+    actions = refresh_sales_summary(spark, source).groupBy("action").count()
+    assert rows_of(actions) == [("unchanged", LINES - 1), ("updated", 1)]
+    assert rows_shuffled(written[SUMMARY], "revenue") == 1
