@@ -19,7 +19,9 @@ from starmart.operators.facts import (
     key_orders,
     with_date_keys,
 )
+from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
+from starmart.operators.key_filter import KeyFilter
 from starmart.plans.batches import BACKFILL_CUTOFFS, Batch, pending_batches, progress_table
 from starmart.plans.mart import (
     FACT_FEEDS,
@@ -45,6 +47,7 @@ from starmart.sources.merging import (
     mentioned_in,
     replace_files,
     replace_rows,
+    rows_to_rewrite,
     with_file,
 )
 
@@ -152,14 +155,17 @@ def _merge_sales(
     rows = build_fact_sales(lines, orders, read_dimensions(mart), number)
 
     candidates = with_file(mart.read("fact_sales", old_years))
-    stale = files_of(mentioned_in(changed, candidates, "order_id"))
+    found = materialize(mentioned_in(changed, candidates, "order_id").select("order_id", "file"))
+    stale = files_of(found)
     if stale:
         new_keys = F.struct(*_FROM_HEADER, F.lit(number).alias("last_batch"))
-        corrections = changed.select("order_id", new_keys.alias("_new"))
+        corrected = KeyFilter(found, ["order_id"])
+        corrections, _ = corrected.split(changed.select("order_id", new_keys.alias("_new")))
         rekeyed = {
             name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col(f"_new.{name}"))
             for name in (*_FROM_HEADER, "last_batch")
         }
-        stored = lookup(mart.scan("fact_sales", stale), corrections, "order_id")
-        rows = rows.unionByName(stored.withColumns(rekeyed).drop("_new"))
+        affected, others = corrected.split(rows_to_rewrite(mart, "fact_sales", stale))
+        stored = lookup(affected, corrections, "order_id", census=found)
+        rows = union_all([rows, others, stored.withColumns(rekeyed).drop("_new")])
     return replace_files(mart, "fact_sales", rows, stale)

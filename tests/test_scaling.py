@@ -7,6 +7,7 @@ import pytest
 from starmart.operators import key_filter, sizing
 from starmart.plans.consolidation import merge_customers
 from starmart.plans.facts import absorb_late_members, load_fact_sales
+from starmart.plans.incremental import update_fact_sales
 from starmart.plans.mart import open_mart
 from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
 from starmart.plans.summary import SUMMARY, refresh_sales_summary
@@ -95,3 +96,12 @@ def test_a_refresh_shuffles_only_changed_groups(spark, tables, tmp_path, as_if_l
     actions = refresh_sales_summary(spark, source).groupBy("action").count()
     assert rows_of(actions) == [("unchanged", LINES - 1), ("updated", 1)]
     assert rows_shuffled(written[SUMMARY], "revenue") == 1
+
+
+def test_a_correction_shuffles_only_its_order(spark, tables, tmp_path, as_if_large, monkeypatch):
+    load_fact_sales(spark, write_extracts(tmp_path / "first", **tables), f"{tmp_path}/dw")
+    tables["order_header"].append((7, 3, "2025-03-02", LINES, LATER))
+    source, written = write_extracts(tmp_path / "second", **tables), record_writes(monkeypatch)
+    fact = update_fact_sales(spark, source, f"{tmp_path}/dw", [])
+    assert rows_of(fact.groupBy("year").count()) == [(2024, LINES - 2), (2025, 2)]
+    assert rows_shuffled(written["fact_sales"], "line_total") == 2
