@@ -8,13 +8,15 @@ from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.schemas import KEY_TABLES
 
-# What the overview takes from the dimension behind each key.
+# What the overview takes from the dimension behind each key, in the order of the joins. Categories
+# come last, so that their text passes through no join's shuffle.
 _ATTRIBUTES = {
     "date_sk": "year",
     "customer_sk": "country",
-    "category_sk": "category_id",
     "product_sk": "product_id",
+    "category_sk": "category_id",
 }
+_LEVELS = ("year", "country", "category_id")
 
 
 def totals_in_catalog(spark: SparkSession, namespace: str) -> DataFrame:
@@ -23,18 +25,16 @@ def totals_in_catalog(spark: SparkSession, namespace: str) -> DataFrame:
     It reads nothing but the tables of ``namespace``, and so shows what analysts get at this moment.
     """
     facts = []
-    for name in ("fact_sales", "fact_payments"):
+    for name, amount in (("fact_sales", "line_total"), ("fact_payments", "amount")):
         rows = fact = spark.table(f"{namespace}.{name}").drop("year")
         for key in (key for key in _ATTRIBUTES if key in fact.columns):
             dim = spark.table(f"{namespace}.{KEY_TABLES[key]}").select(key, _ATTRIBUTES[key])
             rows = lookup(rows, dim, key, "inner", census=fact)
-        facts.append(rows.withColumn("table_name", F.lit(name)))
-    return (
-        union_all(facts)
-        .groupBy("table_name", "year", "country", "category_id")
-        .agg(
+        products = F.count_distinct("product_id") if "product_id" in rows.columns else F.lit(0)
+        totals = rows.groupBy(*[level for level in _LEVELS if level in rows.columns]).agg(
             F.count("*").alias("row_count"),
-            money_sum(F.coalesce("line_total", "amount")).alias("total"),
-            F.count_distinct("product_id").alias("product_count"),
+            money_sum(amount).alias("total"),
+            products.alias("product_count"),
         )
-    )
+        facts.append(totals.select(F.lit(name).alias("table_name"), "*"))
+    return union_all(facts)

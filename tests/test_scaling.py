@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from starmart.operators import key_filter, sizing
+from starmart.operators.facts import build_fact_sales
 from starmart.plans.consolidation import merge_customers
 from starmart.plans.facts import absorb_late_members, load_fact_sales
 from starmart.plans.incremental import update_fact_sales
-from starmart.plans.mart import open_mart
+from starmart.plans.mart import open_mart, read_dimensions
 from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
 from starmart.plans.summary import SUMMARY, refresh_sales_summary
 from starmart.reports.star import open_star
@@ -105,3 +106,13 @@ def test_a_correction_shuffles_only_its_order(spark, tables, tmp_path, as_if_lar
     fact = update_fact_sales(spark, source, f"{tmp_path}/dw", [])
     assert rows_of(fact.groupBy("year").count()) == [(2024, LINES - 2), (2025, 2)]
     assert rows_shuffled(written["fact_sales"], "line_total") == 2
+
+
+def test_broadcast_product_keys_are_not_shuffled_with_the_lines(spark, tables, tmp_path):
+    source = write_extracts(tmp_path, **tables)
+    load_fact_sales(spark, source, f"{tmp_path}/dw")
+    mart = open_mart(spark, f"{tmp_path}/dw")
+    lines = spark.read.parquet(f"{source}/order_line.parquet")
+    fact = build_fact_sales(lines, mart.read("order_keys").hint("merge"), read_dimensions(mart))
+    assert rows_shuffled(fact, "quantity") == LINES
+    assert rows_shuffled(fact, "product_sk") == 0
