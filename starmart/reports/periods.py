@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import GRAINS, calendar_parts, date_key, month_start
-from starmart.functions.money import money_sum, ratio
+from starmart.functions.money import line_value, money_sum, ratio
 from starmart.operators.calendar import fill_months
 from starmart.operators.frames import union_all
 from starmart.reports.star import Star, line_measures, open_star, summed_measures
@@ -141,13 +141,10 @@ def category_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     Every category has every month from the first sale of any to the last, with 0 where it is quiet.
     """
     star = open_star(spark, source)
-    monthly = (
-        star.sales.where(F.isnotnull("date"))
-        .groupBy("product_key", month_start("date").alias("month"))
-        .agg(money_sum("line_total").alias("revenue"))
-        .join(star.catalogue, "product_key", "left")
-    )
-    series = fill_months(monthly, "category_id", ["revenue"])
+    dated = star.sales.where(F.isnotnull("date")).withColumn("month", month_start("date"))
+    # Summed by category at once, a task holds few groups however many products there are.
+    placed = star.with_product(dated, "category_id").withColumn("revenue", line_value())
+    series = fill_months(placed, "category_id", ["revenue"])
     by_month = Window.partitionBy("category_id").orderBy("month")
     within_year = Window.partitionBy("category_id", F.year("month")).orderBy("month")
     return series.withColumns(

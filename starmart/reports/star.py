@@ -124,7 +124,7 @@ class Star(ABC):
             return sales
         products = self.catalogue if "category_id" in columns else self.products
         table = products.select("product_key", *columns)
-        return lookup(sales, table, "product_key", how, census=self.lines)
+        return lookup(sales, table, "product_key", how, census=self.lines, bounded=True)
 
     def with_customer(self, sales: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Add columns of the ``customers`` to rows in which a customer may be hot."""
@@ -161,7 +161,8 @@ class ExtractStar(Star):
     @cached_property
     def sales(self) -> DataFrame:
         # The wide line total is worked out after the shuffle, which then moves only its factors.
-        return join_order_lines(self.lines, self._headers).withColumn("line_total", line_value())
+        dated = join_order_lines(self.lines, self._headers, bounded=True)
+        return dated.withColumn("line_total", line_value())
 
     @cached_property
     def payments(self) -> DataFrame:

@@ -12,6 +12,7 @@ from starmart.plans.incremental import update_fact_sales
 from starmart.plans.mart import open_mart, read_dimensions
 from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
 from starmart.plans.summary import SUMMARY, refresh_sales_summary
+from starmart.reports.periods import category_monthly_growth
 from starmart.reports.star import open_star
 from starmart.session import session_settings
 from starmart.sources import merging
@@ -116,3 +117,10 @@ def test_broadcast_product_keys_are_not_shuffled_with_the_lines(spark, tables, t
     fact = build_fact_sales(lines, mart.read("order_keys").hint("merge"), read_dimensions(mart))
     assert rows_shuffled(fact, "quantity") == LINES
     assert rows_shuffled(fact, "product_sk") == 0
+
+
+def test_sales_get_their_categories_in_more_tasks_as_the_input_grows(spark, odd, tasks):
+    star = open_star(spark, odd)
+    for joined in (star.sales, star.with_product(star.sales, "category_id")):
+        assert joined.rdd.getNumPartitions() >= tasks
+    assert_as_defined(spark, category_monthly_growth, odd)
