@@ -55,7 +55,8 @@ def restate(
     """Publish the history that follows from ``states``, the re-keyed facts and ``further`` tables.
 
     The facts of each ``customer_id`` in ``merges`` pass to its ``survivor_id``. Only files with
-    rows that move are rewritten. Returns those rows by table, with their ``old_customer_sk``.
+    rows that move are rewritten, and the facts of unchanged customers are copied without a shuffle.
+    Returns the rows that moved by table, with their ``old_customer_sk``.
     """
     stored = mart.read(CUSTOMER.table)
     tables = mart.write_all({CUSTOMER_STATES: states, **further})
@@ -66,13 +67,13 @@ def restate(
     owned = KeyFilter(owners, ["customer_id"])
 
     def rekey(name: str) -> TableFiles:
-        affected = lookup(with_file(mart.scan(name)), owners, "customer_id", "inner")
-        changed = rekey_customers(affected, history).where("customer_sk != old_customer_sk")
-        moved[name] = materialize(changed)
+        candidates, _ = owned.split(with_file(mart.scan(name)))
+        rekeyed = materialize(rekey_customers(lookup(candidates, owners, "customer_id"), history))
+        moved[name] = rekeyed.where("customer_sk != old_customer_sk")
         stale = files_of(moved[name])
-        candidates, others = owned.split(rows_to_rewrite(mart, name, stale))
-        rows = rekey_customers(lookup(candidates, owners, "customer_id"), history)
-        return replace_files(mart, name, others.union(rows.select(*others.columns)), stale)
+        _, others = owned.split(rows_to_rewrite(mart, name, stale))
+        rows = rekeyed.where(F.col("file").isin(stale)).select(*others.columns)
+        return replace_files(mart, name, others.union(rows), stale)
 
     writes = {name: partial(rekey, name) for name in _KEYED_TABLES if name in mart}
     publish_checked(mart, tables | side_by_side(mart.spark, writes))

@@ -6,10 +6,11 @@ import pytest
 
 from starmart.operators import key_filter, sizing
 from starmart.operators.facts import build_fact_sales
+from starmart.plans import restatement
 from starmart.plans.consolidation import merge_customers
 from starmart.plans.facts import absorb_late_members, load_fact_sales
 from starmart.plans.incremental import update_fact_sales
-from starmart.plans.mart import open_mart, read_dimensions
+from starmart.plans.mart import load_mart, open_mart, read_dimensions
 from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
 from starmart.plans.summary import SUMMARY, refresh_sales_summary
 from starmart.reports.periods import category_monthly_growth
@@ -124,3 +125,20 @@ def test_sales_get_their_categories_in_more_tasks_as_the_input_grows(spark, odd,
     for joined in (star.sales, star.with_product(star.sales, "category_id")):
         assert joined.rdd.getNumPartitions() >= tasks
     assert_as_defined(spark, category_monthly_growth, odd)
+
+
+def test_a_back_dated_change_looks_up_only_its_facts_and_once(spark, tables, tmp_path, monkeypatch):
+    change = (2, "Huerta", "Quito", "Ecuador", None, 99, "2024-01-01", LATER)
+    source, target = write_extracts(tmp_path, **tables, customer_update=[change]), f"{tmp_path}/dw"
+    load_mart(source, open_mart(spark, target))
+    looked_up, rekey = [], restatement.rekey_customers
+
+    def recording(rows, history):
+        looked_up.append(rows)
+        return rekey(rows, history)
+
+    monkeypatch.setattr(restatement, "rekey_customers", recording)
+    moved = restatement.restate_customer_history(spark, source, target)
+    assert rows_of(moved.where("table_name = 'fact_sales'"), "row_count") == [(2,)]
+    assert [rows.count() for rows in looked_up if "line_total" in rows.columns] == [2]
+    assert open_mart(spark, target).read("fact_sales").count() == LINES
