@@ -5,15 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import money_sum, or_zero, prorate, ratio
+from starmart.functions.money import line_value, money_sum, or_zero, prorate, ratio
 from starmart.functions.text import or_unknown
 from starmart.operators.ordering import running_totals
+from starmart.operators.sizing import bounded_partitions, dealt_out
 from starmart.reports.star import LAST_CLOSE, Star, line_measures, open_star, summed_measures
 from starmart.scratch import checkpoint
 from starmart.sources.extracts import Source
 
 # A product is in the first class whose percentage of revenue the products before it fall short of.
 ABC_LIMITS = {"A": 80, "B": 95}
+# A product's sales of one period are first summed in so many pieces, in case they are very many.
+PIECES_PER_GROUP = 64
 
 
 def sales_by_product(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +78,8 @@ def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
 def product_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Units per product and day of sale, with the totals of the last 7 and 28 calendar days."""
     star = open_star(spark, source)
-    daily = product_totals(star, "date").join(star.products, "product_key")
+    listed = dealt_out(star.products, bounded_partitions(star.sales), "product_key")
+    daily = product_totals(star, "date").join(listed, "product_key")
     by_day = Window.partitionBy("product_key").orderBy(F.unix_date("date"))
     trailing = [
         F.sum("quantity").over(by_day.rangeBetween(1 - days, 0)).alias(f"quantity_{days}d")
@@ -174,7 +178,22 @@ def dormant_products(
 def product_totals(star: Star, period: Column | str) -> DataFrame:
     """The measures of the dated sales per product key and ``period``."""
     dated = star.sales.where(F.isnotnull("date"))
-    return dated.groupBy("product_key", period).agg(*line_measures())
+    partitions = bounded_partitions(dated)
+    if not partitions:
+        return dated.groupBy("product_key", period).agg(*line_measures())
+    # Groups can be nearly as many as sales, so both steps get tasks in proportion to the input.
+    piece = F.pmod(F.spark_partition_id(), PIECES_PER_GROUP).alias("_piece")
+    rows = dated.select("product_key", period, piece, "quantity", "unit_price")
+    keys = rows.columns[:2]
+    return (
+        rows.repartition(partitions, *keys, "_piece")
+        .withColumn("line_total", line_value())
+        .groupBy(*keys, "_piece")
+        .agg(*line_measures())
+        .repartition(partitions, "product_key")
+        .groupBy(*keys)
+        .agg(*summed_measures())
+    )
 
 
 def _yearly_totals(star: Star) -> DataFrame:

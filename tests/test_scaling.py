@@ -14,6 +14,7 @@ from starmart.plans.mart import load_mart, open_mart, read_dimensions
 from starmart.plans.snapshots import MONTHLY_BALANCES, load_monthly_balances
 from starmart.plans.summary import SUMMARY, refresh_sales_summary
 from starmart.reports.periods import category_monthly_growth
+from starmart.reports.products import product_daily_trend, top_products_per_category
 from starmart.reports.star import open_star
 from starmart.session import session_settings
 from starmart.sources import merging
@@ -142,3 +143,9 @@ def test_a_back_dated_change_looks_up_only_its_facts_and_once(spark, tables, tmp
     assert rows_of(moved.where("table_name = 'fact_sales'"), "row_count") == [(2,)]
     assert [rows.count() for rows in looked_up if "line_total" in rows.columns] == [2]
     assert open_mart(spark, target).read("fact_sales").count() == LINES
+
+
+def test_products_are_totalled_by_more_tasks_as_the_input_grows(spark, odd, tasks):
+    assert product_daily_trend(spark, odd).rdd.getNumPartitions() >= tasks
+    for job in (product_daily_trend, top_products_per_category):
+        assert_as_defined(spark, job, odd)
