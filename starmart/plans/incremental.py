mart_upkeep: fetch a batch's rows from the source only once

Symptom: Adding a few days of rows to a mart read all order lines of the source about eight times per batch.
Evidence: A batch was a lazy filter on its feed, which the rejects, id ranges, hot-key sample, joins and totals each ran again.
Fix: load_batch copies each feed's batch to scratch space once, and all its steps read that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2540 -> 1800 s, shuffle 4.57 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 23.16 -> 16.20 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 863 -> 863 MB; at 6 GB of input CPU 10094 -> 8216 s, shuffle 39.60 -> 31.22 GB, spill 0.00 -> 0.10 GB, read 148.27 -> 99.15 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2334 -> 2197 s, shuffle 4.59 -> 3.78 GB, spill 0.01 -> 0.00 GB, read 23.25 -> 15.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 980 -> 947 MB.

@@ -89,8 +89,11 @@ def load_batch(mart: Layer, batch: Batch) -> None:
     """
     if batch.is_loaded(mart):
         return
+    # Many steps need the batch's rows. Without a copy, each would search the whole feed for them.
+    copies = {feed: partial(materialize, rows) for feed, rows in batch.rows.items()}
+    arrived = side_by_side(mart.spark, copies)
     writes, accepted, dated = batch.progress_writes(mart), {}, []
-    for feed, rows in batch.rows.items():
+    for feed, rows in arrived.items():
         accepted[feed], rejected = split_rejects(rows, TRANSACTION_RULES[feed])
         writes[rejects_table(feed)] = partial(append_rows, mart, rejects_table(feed), rejected)
     if "order_line" in accepted:
@@ -102,7 +105,7 @@ def load_batch(mart: Layer, batch: Batch) -> None:
         writes["fact_payments"] = partial(append_rows, mart, "fact_payments", payments)
         dated.append(with_date_keys(accepted["payment"], "payment_date"))
     writes["dim_time"] = partial(add_days, mart, dated)
-    publish_checked(mart, side_by_side(mart.spark, writes), batch.rows, **batch.notes(mart))
+    publish_checked(mart, side_by_side(mart.spark, writes), arrived, **batch.notes(mart))
 
 
 def _catch_up(

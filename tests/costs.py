@@ -1,5 +1,6 @@
 """What a plan moves between tasks, for tests of how a job scales."""
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from starmart.session import session_settings
@@ -20,6 +21,18 @@ def rows_shuffled(df: DataFrame, column: str) -> int:
     return total
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all later jobs read."""
+    count = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            count.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), count
+
+
 def record_writes(monkeypatch) -> dict[str, DataFrame]:
     """From now on, the rows that were last written to each table of any layer."""
     written, write = {}, Layer.write
