@@ -21,6 +21,14 @@ def rows_shuffled(df: DataFrame, column: str) -> int:
     return total
 
 
+def scans_of(df: DataFrame, name: str) -> int:
+    """How many scans of a stored table the plan of ``df`` has."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    plans = (leaves.apply(n) for n in range(leaves.size()))
+    scans = (plan.relation() for plan in plans if plan.nodeName() == "LogicalRelation")
+    return sum(any(f"/{name}/" in file for file in scan.inputFiles()) for scan in scans)
+
+
 def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a count of how many of them all later jobs read."""
     count = df.sparkSession.sparkContext.accumulator(0)

@@ -1,13 +1,17 @@
 """Jobs pass over their large tables no more often than they must, whatever the rows are like."""
 
+import pytest
+
+from starmart.operators.validation import check_foreign_keys
 from starmart.plans.incremental import update_mart
 from starmart.plans.mart import load_mart, open_mart
+from starmart.plans.validation import foreign_key_report
 from starmart.rules import TRANSACTION_RULES, rejects_table
 from starmart.schemas import FACT_TABLES
 from starmart.sources.extracts import extract_table
 from tests.compare import assert_same_rows
-from tests.costs import counting_reads
-from tests.tables import garden_shop, write_extracts
+from tests.costs import counting_reads, rows_shuffled, scans_of
+from tests.tables import garden_shop, rows_of, table, write_extracts
 
 LATER = "2025-02-01 09:00:00"
 
@@ -29,3 +33,55 @@ def test_a_batch_reads_each_feed_to_find_its_rows_and_to_fetch_them(spark, tmp_p
     for name in (*FACT_TABLES, *map(rejects_table, feeds)):
         assert_same_rows(*(mart.read(name).drop("last_batch") for mart in (updated, rebuilt)))
     assert [reads[feed].value / len(tables[feed]) for feed in feeds] == [2, 2, 1]
+
+
+def test_all_keys_of_a_fact_are_checked_in_one_scan(spark):
+    mart, ids = open_mart(spark, None), spark.range(-1, 1000, 1, 1).where("id != 0")
+    keys = {name: f"id AS {name}_sk" for name in ("customer", "product", "category")}
+    tables = {f"dim_{name}": ids.selectExpr(key) for name, key in keys.items()}
+    tables["dim_time"] = table(spark, "date_sk int", [(20240301,)])
+    tables["fact_sales"] = ids.selectExpr(*keys.values(), "20240301 AS date_sk")
+    mart.publish(mart.write_all(tables))
+    report = foreign_key_report(mart)
+    assert rows_of(report, "row_count", "passed") == [(1000, True)] * 4
+    assert scans_of(report, "fact_sales") == 1
+    assert rows_shuffled(report, "key") < 30
+
+
+@pytest.mark.parametrize(
+    "held",
+    [
+        [-1, 1, 2, 3],
+        [-1, -1, 1, 2, 2],
+        [-1, 1, 1, 3],
+        [1, 2, 3],
+        [0, 1, 2, 3],
+        [-2, -1, 1, 3],
+        [-1, 1, 2, None],
+        [-1, 2**63 - 1],
+        [-1],
+        [None],
+        [],
+    ],
+)
+def test_orphans_are_counted_exactly_whatever_keys_a_dimension_has(spark, held):
+    used, products = [None, -2, -1, -1, 0, 1, 2, 2, 3, 4], [-1, 1, 2]
+    dims = {
+        "dim_customer": table(spark, "customer_sk long", [(key,) for key in held]),
+        "dim_product": table(spark, "product_sk long", [(key,) for key in products]),
+        "dim_time": table(spark, "date_sk int", [(3,)]),
+    }
+    fact = table(spark, "customer_sk long, product_sk long, date_sk int", [(k,) * 3 for k in used])
+    for rows, keys in ((fact, used), (fact.limit(0), [])):
+        assert rows_of(check_foreign_keys(rows, dims).drop("passed")) == [
+            (name, len(keys), sum(key not in members for key in keys), keys.count(-1))
+            for name, members in (("customer_sk", held), ("date_sk", [3]), ("product_sk", products))
+        ]
+
+
+def test_a_fact_is_checked_without_any_gapless_dimension(spark):
+    fact = table(spark, "customer_sk long, date_sk int", [(1, 1), (2, -1)])
+    dims = {"dim_customer": fact.where("customer_sk = 2"), "dim_time": fact.where("date_sk = -1")}
+    for columns in (["customer_sk"], ["customer_sk", "date_sk"]):
+        report = check_foreign_keys(fact.select(*columns), dims)
+        assert rows_of(report, "column_name", "orphan_rows") == [(name, 1) for name in columns]
