@@ -24,12 +24,16 @@ def totals_in_catalog(spark: SparkSession, namespace: str) -> DataFrame:
 
     It reads nothing but the tables of ``namespace``, and so shows what analysts get at this moment.
     """
+    # Opening a view lists its files and runs a job for their schema, so the facts share these.
+    dims = {
+        key: spark.table(f"{namespace}.{KEY_TABLES[key]}").select(key, attribute)
+        for key, attribute in _ATTRIBUTES.items()
+    }
     facts = []
     for name, amount in (("fact_sales", "line_total"), ("fact_payments", "amount")):
         rows = fact = spark.table(f"{namespace}.{name}").drop("year")
         for key in (key for key in _ATTRIBUTES if key in fact.columns):
-            dim = spark.table(f"{namespace}.{KEY_TABLES[key]}").select(key, _ATTRIBUTES[key])
-            rows = lookup(rows, dim, key, "inner", census=fact)
+            rows = lookup(rows, dims[key], key, "inner", census=fact)
         products = F.count_distinct("product_id") if "product_id" in rows.columns else F.lit(0)
         totals = rows.groupBy(*[level for level in _LEVELS if level in rows.columns]).agg(
             F.count("*").alias("row_count"),

@@ -4,10 +4,12 @@ import pytest
 
 from starmart.operators.validation import check_foreign_keys
 from starmart.plans.incremental import update_mart
+from starmart.plans.maintenance import register_views
 from starmart.plans.mart import load_mart, open_mart
 from starmart.plans.validation import foreign_key_report
+from starmart.reports.published import totals_in_catalog
 from starmart.rules import TRANSACTION_RULES, rejects_table
-from starmart.schemas import FACT_TABLES
+from starmart.schemas import FACT_TABLES, MART_TABLES
 from starmart.sources.extracts import extract_table
 from tests.compare import assert_same_rows
 from tests.costs import counting_reads, rows_shuffled, scans_of
@@ -85,3 +87,22 @@ def test_a_fact_is_checked_without_any_gapless_dimension(spark):
     for columns in (["customer_sk"], ["customer_sk", "date_sk"]):
         report = check_foreign_keys(fact.select(*columns), dims)
         assert rows_of(report, "column_name", "orphan_rows") == [(name, 1) for name in columns]
+
+
+def test_the_overview_opens_each_view_once(spark, tmp_path, monkeypatch):
+    # Made up for the test: a repeated line without header or product, and no payments.
+    lines = [(100, 1, 10, 2, "10.00", LATER), *[(999, None, None, 1, "7.00", LATER)] * 2]
+    source = write_extracts(tmp_path, **garden_shop() | {"order_line": lines, "payment": []})
+    register_views(spark, load_mart(source, open_mart(spark, None)).root, "overview")
+    opened, open_view = [], spark.table
+
+    def recording(name):
+        opened.append(name)
+        return open_view(name)
+
+    monkeypatch.setattr(spark, "table", recording)
+    assert rows_of(totals_in_catalog(spark, "overview")) == [
+        ("fact_sales", 2023, "Colombia", "TOOLS", 1, "20.00", 1),
+        ("fact_sales", None, "UNKNOWN", None, 2, "14.00", 0),
+    ]
+    assert sorted(opened) == sorted(f"overview.{name}" for name in MART_TABLES)
